@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.times import clock_time
+from tripstrata.functions.trips import fare_per_mile
 from tripstrata.maintenance import late_days
+from tripstrata.maintenance.history import trip_history
 from tripstrata.maintenance.upsert import upsert_latest
 from tripstrata.operators.frames import small_frame
 from tripstrata.plans.queries import new_layers
@@ -47,3 +49,9 @@ def silver_late_day_reload(spark: SparkSession, data_dir: str, first_load_at: st
         .join(small_frame(spark, history, "day date, rows_before bigint, rewritten boolean"), F.expr("day <=> pickup_date"))
         .select("pickup_date", "rows_before", "rows_after", "rewritten", "fare_total")
     )
+
+
+def silver_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's amounts as first sent and after every correction, with the time for which each version held."""
+    trips = read_trips(spark, data_dir).withColumn("fare_per_mile", fare_per_mile())
+    return trip_history(trips, "fare_amount", "total_amount", "fare_per_mile")

@@ -1,17 +1,17 @@
 """How likely a card-paying rider is to tip: a logistic regression on traits of the trip."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.columns import clamp
 from tripstrata.models.training import fit_or_fall_back
 from tripstrata.operators.records import once_per_record
 from tripstrata.reports.revenue import PAYMENT_TYPES
-from tripstrata.sources.workspace import materialize
+from tripstrata.sources.workspace import materialize, new_workspace
 
 _CATEGORIES = ["vendor_id", "ratecodeid", "passenger_count", "pickup_zone_id", "part_of_day"]
 _TRAITS = [*_CATEGORIES, "whole_miles"]
@@ -42,7 +42,17 @@ def train(examples: DataFrame) -> PipelineModel:
     penalty = _PENALTY_RECORDS / (counts.agg(F.sum("weight")).first()[0] or 1)
     hasher = FeatureHasher(inputCols=_TRAITS, categoricalCols=_CATEGORIES, numFeatures=_HASHED_FEATURES, outputCol="features")
     regression = LogisticRegression(family="binomial", weightCol="weight", regParam=penalty, maxIter=20, tol=1e-4)
-    return PipelineModel(fit_or_fall_back(counts, [hasher], regression, {"tip_probability": "0.5d"}))
+    stages = fit_or_fall_back(counts, [hasher], regression, {"tip_probability": "0.5d"})
+    return PipelineModel([_without_summary(stage, counts.sparkSession) for stage in stages])
+
+
+def _without_summary(stage: Transformer, spark: SparkSession) -> Transformer:
+    """A fresh fit carries its session in a summary, which cannot be sent to tasks once it has observed a write."""
+    if not isinstance(stage, LogisticRegressionModel):
+        return stage
+    location = new_workspace(spark, "fit")
+    stage.save(location)
+    return LogisticRegressionModel.load(location)
 
 
 def score(model: PipelineModel, scored: DataFrame) -> DataFrame:

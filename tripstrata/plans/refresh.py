@@ -1,8 +1,8 @@
 """The daily refresh: load bronze, count it, make silver, count it, compare. Each run replaces both layers."""
 
 import logging
-import time
 from dataclasses import dataclass, field
+from time import sleep
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 STEPS = ("ingest", "count_bronze", "make_silver", "count_silver", "compare")
 FINISHED = ("success", "kept")
+RETRY_WAIT_SECONDS = 300
 
 
 class StepOutcome(NamedTuple):
@@ -47,7 +48,7 @@ class DailyRefresh:
     csv_format: CsvFormat = INFERRED
     progress: str | None = None
     retries: int = 1
-    retry_wait_seconds: float = 300
+    retry_wait_seconds: float = RETRY_WAIT_SECONDS
     outcomes: dict[str, StepOutcome] = field(default_factory=dict, init=False)
 
     def run(self) -> int:
@@ -110,7 +111,7 @@ class DailyRefresh:
                 if attempt > self.retries:
                     raise RefreshFailedError(f"Step {step} failed {attempt} time(s): {reason}") from error
                 log.warning("Step %s failed; trying again in %g s: %s", step, self.retry_wait_seconds, reason)
-                time.sleep(self.retry_wait_seconds)
+                sleep(self.retry_wait_seconds)
             else:
                 self.outcomes[step] = StepOutcome(step, attempt, "success", row_count)
                 return

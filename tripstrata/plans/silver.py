@@ -25,18 +25,21 @@ class SilverRule:
     numerator: str
     denominator: str
 
+    @property
+    def operands(self) -> tuple[str, str]:
+        return self.numerator, self.denominator
+
     def apply(self, bronze: DataFrame) -> DataFrame:
         """Silver rows for a batch or a stream: one projection, no shuffle.
 
         The ratio is null if an operand is null or unreadable, or the denominator is 0.
         """
         present = {name.lower() for name in bronze.columns} - {STAMP}
-        operands = (self.numerator, self.denominator)
-        missing = [name for name in operands if name.lower() not in present]
+        missing = [name for name in self.operands if name.lower() not in present]
         # Bronze loaded from nothing but empty files has no columns at all, which is no fault of the rule.
         if present and missing:
             raise JobError(f"Cannot compute {self.ratio_name}: bronze has no column {' or '.join(missing)}")
-        ratio = F.try_divide(*(typed_column(bronze, name, "double") for name in operands))
+        ratio = F.try_divide(*(typed_column(bronze, name, "double") for name in self.operands))
         unwanted = {name.lower() for name in self.drop}
         silver = stamp(bronze).withColumn(self.ratio_name, ratio)
         return silver.drop(*(name for name in bronze.columns if name.lower() in unwanted))

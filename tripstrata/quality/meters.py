@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.columns import is_finite
 from tripstrata.functions.times import seconds_between
-from tripstrata.functions.trips import duration_seconds
+from tripstrata.functions.trips import duration_seconds, pickup_month
 from tripstrata.operators.frames import broadcast_if_small, spread_if_narrow
 from tripstrata.operators.intervals import overlapping_pairs
 from tripstrata.operators.polygons import with_containing_zone
@@ -14,6 +14,10 @@ from tripstrata.operators.records import current_rides, once_per_record
 # Meters move in steps of 0.50, so a fare must exceed the tariff by more than two steps to count.
 OVERCHARGE_MARGIN = 1.0001
 
+# The charges that total_amount is meant to be the sum of.
+TOTAL_PARTS = ("fare_amount", "extra", "tax_amount", "tip_amount", "tolls_amount", "surcharge")
+HALF_A_CENT = 0.005
+
 
 def overlapping_rides(trips: DataFrame) -> DataFrame:
     """Pairs of current trips that one cab seems to have driven at once, with the seconds they share."""
@@ -55,6 +59,26 @@ def overcharging_by_cab(bronze: DataFrame, tariffs: DataFrame) -> DataFrame:
     )
 
 
+def total_mismatches(trips: DataFrame) -> DataFrame:
+    """Per vendor and month: records whose total is above or below the sum of its parts, and by how much in all.
+
+    A record with a missing or endless amount cannot be checked and is counted apart.
+    """
+    gap = F.expr(f"total_amount - ({' + '.join(TOTAL_PARTS)})")
+    gaps = trips.withColumns({"pickup_month": pickup_month(), "gap": F.when(is_finite(gap), gap)})
+    return (
+        once_per_record(gaps, "vendor_id", "pickup_month", "gap")
+        .groupBy("vendor_id", "pickup_month")
+        .agg(
+            F.expr("count(*) AS records"),
+            F.expr("count_if(gap IS NULL) AS unchecked_records"),
+            F.expr(f"count_if(gap > {HALF_A_CENT}) AS over_records"),
+            F.expr(f"count_if(gap < -{HALF_A_CENT}) AS under_records"),
+            F.expr(f"sum(if(abs(gap) > {HALF_A_CENT}, gap, 0)) AS net_gap"),
+        )
+    )
+
+
 def zone_agreement(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Rows per reported pickup zone and zone that holds the pickup position.
 

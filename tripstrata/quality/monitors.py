@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.columns import clamp, is_finite
 from tripstrata.functions.times import DAY_SECONDS, HOUR_SECONDS, seconds_between
-from tripstrata.functions.trips import fare_per_mile, pickup_month
+from tripstrata.functions.trips import fare_per_mile, pickup_date, pickup_month
 from tripstrata.operators.records import once_per_record
 from tripstrata.sources.workspace import materialize
 
 BASELINE_DAYS = 7
+SETTLED_PERCENT = 99
 
 # Fares per mile fall in bins of width 1 up to this value. Three more take the unknown, negative and higher ones.
 _TOP_BIN = 20
@@ -40,6 +41,28 @@ def arrival_delays(trips: DataFrame) -> DataFrame:
     )
 
 
+def day_completeness(trips: DataFrame) -> DataFrame:
+    """Per pickup date: the share of its records that the runs after 0, 1 and 7 more days had seen.
+
+    ``settled_after_days`` is the first number of further days with 99% in, which tells how long to reload a date.
+    """
+    waits = trips.where(F.isnotnull("pickup_at")).withColumns(
+        {"pickup_date": pickup_date(), "wait": F.expr("greatest(datediff(to_date(received_at), to_date(pickup_at)), 0)")}
+    )
+    day = Window.partitionBy("pickup_date")
+    return (
+        once_per_record(waits, "pickup_date", "wait")
+        .groupBy("pickup_date", "wait")
+        .agg(F.expr("count(*) AS arrived"))
+        .withColumns({"so_far": F.sum("arrived").over(day.orderBy("wait")), "records": F.sum("arrived").over(day)})
+        .groupBy("pickup_date", "records")
+        .agg(
+            *(F.expr(f"sum(if(wait <= {days}, arrived, 0)) / records AS share_after_{days}_days") for days in (0, 1, 7)),
+            F.expr(f"min(wait) FILTER (WHERE so_far * 100 >= records * {SETTLED_PERCENT}) AS settled_after_days"),
+        )
+    )
+
+
 def volume_alerts(trips: DataFrame) -> DataFrame:
     """Per vendor and day of receipt, silent days included: its rows against the median of the seven days before.
 

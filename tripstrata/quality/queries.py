@@ -32,6 +32,11 @@ def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.arrival_delays(read_trips(spark, data_dir))
 
 
+def pickup_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each pickup date fills up, and so how long it must be reloaded."""
+    return monitors.day_completeness(read_trips(spark, data_dir))
+
+
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a vendor delivered far fewer or far more rows than usual."""
     return monitors.volume_alerts(read_trips(spark, data_dir))
@@ -52,6 +57,11 @@ def tariff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return meters.overcharging_by_cab(read_trips(spark, data_dir), read_table(spark, data_dir, "tariffs"))
 
 
+def total_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals that are not the sum of their parts, per vendor and month."""
+    return meters.total_mismatches(read_trips(spark, data_dir))
+
+
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refund with the charge that it reverses, if there is one."""
     return match_refunds(read_trips(spark, data_dir))

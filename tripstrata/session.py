@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this encoding has min/max statistics and every Parquet reader knows it.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression takes longer than a small job runs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

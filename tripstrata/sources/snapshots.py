@@ -41,11 +41,6 @@ class SnapshotTable:
         """The files, or the one partitioned folder, that make up the table."""
         return self._journal.entry.get("paths", [])
 
-    def holds_batch(self, batch_id: int | None) -> bool:
-        """True if this micro-batch of the writing stream is in the table already."""
-        last = self._journal.entry.get("batch_id")
-        return batch_id is not None and last is not None and batch_id <= last
-
     def read(self) -> DataFrame:
         if not self.exists:
             raise StorageError(f"No snapshot has been published at {self.location}")
@@ -69,7 +64,7 @@ class SnapshotTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``. A micro-batch that comes again is skipped."""
-        if not self.holds_batch(batch_id):
+        if not self._skips(rows, batch_id):
             self._publish_with(self._own_files(), rows, batch_id)
 
     def merge(
@@ -85,7 +80,7 @@ class SnapshotTable:
         ``combine`` reduces stored and changed rows together to one row per key. The result is written in ranges
         of ``cluster_by``, so that old rows settle in files which later merges leave alone.
         """
-        if self.holds_batch(batch_id):
+        if self._skips(changes, batch_id):
             return
         kept = self._own_files()
         with temporary_table(changes, "changes") as rows:
@@ -106,6 +101,16 @@ class SnapshotTable:
         present = reader.parquet(self.location, storage.child(self.location, _DATA_FOLDER, "*")).inputFiles()
         return sorted(unquote(urlsplit(file).geturl()) for file in present if file not in used)
 
+    def _skips(self, rows: DataFrame, batch_id: int | None) -> bool:
+        """True if the table holds this micro-batch already. Its rows are still computed, to rebuild the stream's state."""
+        last = self._journal.entry.get("batch_id")
+        if batch_id is None or last is None or batch_id > last:
+            return False
+        if batch_id < last:
+            raise StorageError(f"{self.location} is ahead of the stream; it was written with another checkpoint")
+        rows.write.format("noop").mode("overwrite").save()
+        return True
+
     def _own_files(self) -> list[str]:
         """The table's files, refusing a location whose content was not written by ``append`` or ``merge``."""
         if self.exists:

@@ -22,6 +22,8 @@ def start_csv_to_bronze(
     Fields map to ``types`` by position, and an unreadable value becomes null. Files must appear whole.
     """
     reader = settings.reader(spark, text_schema(list(types))).options(header=True, **CSV_DIALECT)
+    # Without this, one name with a bracket or star in it makes Spark read the other files of its batch twice.
+    reader = reader.option("recursiveFileLookup", True)
     text = reader.csv(storage.child(storage.without_wildcards(source), "*.csv"))
     # The pattern also matches a subfolder whose name ends in .csv, and the files in there are not wanted.
     such_folders_above = storage.child(storage.qualified(spark, source), "").count(".csv/")
