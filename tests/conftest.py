@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
         "tests",
         {
             "spark.master": "local[4]",
+            # Tests run many short jobs, on which the JVM's optimizing compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "3g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "3",

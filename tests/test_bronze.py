@@ -8,7 +8,7 @@ import pytest
 from tests.support import parquet_files, rows_of, write_files
 from tripstrata.errors import HeaderMismatchError, NoInputError, StorageError
 from tripstrata.operators.column_types import conform
-from tripstrata.plans.bronze import CsvFormat, load_bronze
+from tripstrata.plans.bronze import RECORDS_TO_GUESS_FROM, CsvFormat, load_bronze
 from tripstrata.schema import STAMP
 from tripstrata.session import session_settings
 from tripstrata.sources.datasets import read_dataset
@@ -43,6 +43,34 @@ def test_types_come_from_all_values_of_all_files(load):
     ]
 
 
+@pytest.mark.parametrize(
+    ("usual", "late", "data_type", "expected"),
+    [
+        ("1", "2.5", "double", [1.0, 2.5]),
+        ("1", "3000000000", "bigint", [1, 3000000000]),
+        ("1", " 2", "string", [" 2", "1"]),
+        (".5", "12d", "string", [".5", "12d"]),
+        ("9" * 20, "1.5", "double", [1.5, 1e20]),
+        ("true", "y", "string", ["true", "y"]),
+        ("2024-01-31 23:59:59", "2024", "string", ["2024", "2024-01-31 23:59:59"]),
+        ("2024-01-31", "2024-02-30", "string", ["2024-01-31", "2024-02-30"]),
+        ("", "7", "int", [None, 7]),
+    ],
+)
+def test_a_value_beyond_the_first_records_still_decides_the_type(load, usual, late, data_type, expected):
+    bronze = load({"a.csv": "id,value\n" + f"1,{usual}\n" * RECORDS_TO_GUESS_FROM + f"2,{late}\n"})
+    assert bronze.dtypes == [("id", "int"), ("value", data_type)]
+    assert bronze.count() == RECORDS_TO_GUESS_FROM + 1
+    assert [value for (value,) in rows_of(bronze.select("value").distinct())] == expected
+
+
+def test_types_that_hold_need_no_second_pass(load, caplog):
+    records = "".join(f"{number},{number}.5e1,2024-01-31 23:59:59,x,\n" for number in range(2 * RECORDS_TO_GUESS_FROM))
+    bronze = load({"a.csv": "a,b,c,d,e\n" + records})
+    assert [kind for _, kind in bronze.dtypes] == ["int", "double", "timestamp_ntz", "string", "string"]
+    assert "every record" not in caplog.text
+
+
 def test_only_visible_csv_files_directly_in_the_folder_are_loaded(spark, tmp_path):
     skipped = ["_a.csv", ".a.csv", "A.CSV", "a.csv.tmp", "k=1/a.csv", "folder.csv/a.csv"]
     files = {"one.csv": "n\n1\n", "two [2].csv": "\n  \nn\n2\n2", "empty.csv": "", **dict.fromkeys(skipped, "n\n9\n")}
@@ -61,6 +89,7 @@ def test_only_visible_csv_files_directly_in_the_folder_are_loaded(spark, tmp_pat
         ({"a.csv": "a,b\n1,2\n", "b.csv": "b,a\n1,2\n"}, HeaderMismatchError, "b.csv"),
         ({"a.csv": "a,b\n1,2\n", "b.csv": "a,b,c\n"}, HeaderMismatchError, "b.csv"),
         ({"a.csv": "a,a\n1,2\n", "b.csv": "a,b\n1,2\n"}, HeaderMismatchError, "b.csv"),
+        ({f"{n}.csv": "a\n" + "1\n" * 1500 for n in range(9)} | {"b.csv": "b\n1\n"}, HeaderMismatchError, "b.csv"),
         ({"a.txt": "a\n1\n"}, NoInputError, "No CSV file"),
     ],
 )

@@ -14,6 +14,7 @@ from tripstrata.ingest.quarantine import load_with_quarantine
 from tripstrata.operators.frames import small_frame
 from tripstrata.schema import STAMP
 from tripstrata.session import session_settings
+from tripstrata.sources import csv_lines
 from tripstrata.sources.csv_lines import CsvFolderLines
 from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.journal import Journal
@@ -50,7 +51,9 @@ def test_an_archived_path_cannot_leave_the_root(spark, tmp_path):
     assert not (tmp_path / "a.csv").exists()
 
 
-def test_audits_read_a_file_that_is_split_across_tasks(spark, tmp_path):
+@pytest.mark.parametrize("stop_early_from", [0, csv_lines.STOP_EARLY_FROM_BYTES])
+def test_audits_read_a_file_that_is_split_across_tasks(spark, tmp_path, monkeypatch, stop_early_from):
+    monkeypatch.setattr(csv_lines, "STOP_EARLY_FROM_BYTES", stop_early_from)
     records = "".join(f'{number},"x,{number}"\n' for number in range(150))
     source = write_files(tmp_path, {"big.csv": f"\na,b\n{records}a,b\n1\n1,2,\n", "empty.csv": ""})
     with session_settings(spark, SMALL_SPLITS):

@@ -14,7 +14,6 @@ from tripstrata.quality.validation import split_by_quality, value_findings
 from tripstrata.reports.gold import make_gold
 from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.storage import require_outside
-from tripstrata.sources.workspace import materialize
 
 COMMANDS = Commands()
 
@@ -55,7 +54,7 @@ def train(spark: SparkSession, options: Namespace) -> None:
     kind, trips = _MODELS[options.kind], read_dataset(spark, options.bronze)
     if options.before:
         trips, _ = split_by_pickup(trips, options.before)
-    store_model(kind.train(materialize(kind.records(trips), "examples")), options.model)
+    store_model(kind.train(kind.records(trips)), options.model)
 
 
 @COMMANDS.add("score", *_MODEL, *RESULT)

@@ -1,7 +1,11 @@
 """Splitting CSV lines into fields, reading fields as types, and telling which types a field fits."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import IntFlag, auto
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +20,9 @@ _DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*|\.\d+)"
 _DATE = r"\d{4}-\d\d-\d\d"
 _BOOLEAN = r"(?i:true|false)"
 
+# A field made of these characters only is a plainly written number exactly if a cast takes it.
+_NUMBER_CHARACTERS = {"int": "-+0-9", "bigint": "-+0-9", "double": "-+.0-9"}
+
 
 @dataclass(frozen=True)
 class Notation:
@@ -24,6 +31,18 @@ class Notation:
     double: str
     time: str
 
+    def pattern(self, data_type: str) -> str | None:
+        """How a value of the type is written; none for a type that is left to Spark's cast."""
+        return {
+            "int": _WHOLE_NUMBER,
+            "bigint": _WHOLE_NUMBER,
+            "decimal(38,0)": _WHOLE_NUMBER,
+            "double": self.double,
+            "date": _DATE,
+            "timestamp_ntz": self.time,
+            "boolean": _BOOLEAN,
+        }.get(data_type)
+
 
 # What a declared column accepts: 12, -3.5, .80 and 2024-01-31 23:59:59.
 PLAIN = Notation(double=_DECIMAL_NUMBER, time=rf"{_DATE} \d\d:\d\d:\d\d")
@@ -35,6 +54,13 @@ EXTENDED = Notation(
 )
 
 
+class Field(NamedTuple):
+    """The text of a field, and the type that it is to be read as."""
+
+    text: Column
+    data_type: str
+
+
 class Fit(IntFlag):
     """The types that a value can be read as. ANDed over a column, the types that all its values fit."""
 
@@ -87,18 +113,41 @@ def read_as(field: Column, data_type: str, notation: Notation = PLAIN) -> Column
     """
     if data_type == "string":
         return F.nullif(field, F.lit(""))
-    pattern = {
-        "int": _WHOLE_NUMBER,
-        "bigint": _WHOLE_NUMBER,
-        "double": notation.double,
-        "date": _DATE,
-        "timestamp_ntz": notation.time,
-        "boolean": _BOOLEAN,
-    }.get(data_type)
-    value = field.try_cast(data_type)
+    pattern, value = notation.pattern(data_type), field.try_cast(data_type)
     return F.when(_matches(field, pattern), value) if pattern else value
 
 
+def read_all(fields: Sequence[Field]) -> list[Column]:
+    """``read_as`` for each field of a record. Numbers are matched one by one only if one has a stray character."""
+
+    def value(field: Field) -> Column:
+        if field.data_type not in _NUMBER_CHARACTERS:
+            return read_as(*field)
+        readable = all_clean[_NUMBER_CHARACTERS[field.data_type]] | _matches(field.text, PLAIN.pattern(field.data_type))
+        return F.when(readable, field.text.try_cast(field.data_type))
+
+    all_clean = {
+        characters: _hold_only([text for text, kind in fields if _NUMBER_CHARACTERS.get(kind) == characters], characters)
+        for characters in set(_NUMBER_CHARACTERS.values())
+    }
+    return [value(field) for field in fields]
+
+
+def safe_to_cast(fields: Sequence[Field]) -> Column:
+    """True if a strict cast of each field fails unless the field fits its type. One match covers all numbers."""
+    numbers = _hold_only([text for text, kind in fields if kind in _NUMBER_CHARACTERS], "-+.0-9eE")
+    others = (
+        F.isnull(text) | _matches(text, pattern)
+        for text, kind in fields
+        if kind not in _NUMBER_CHARACTERS and (pattern := EXTENDED.pattern(kind))
+    )
+    return reduce(and_, others, numbers)
+
+
+def _hold_only(texts: Sequence[Column], characters: str) -> Column:
+    return _matches(F.concat_ws("", *texts), f"[{characters}]*+")
+
+
 def fitting_types(field: Column) -> Column:
     """The ``Fit`` flags of a field; null for an empty one, which says nothing about its column."""
 

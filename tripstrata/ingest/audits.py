@@ -36,7 +36,7 @@ def peek(delivery: CsvLines, records: int = PEEK_RECORDS) -> DataFrame:
     Each task keeps only its own first lines of a file before the shuffle, so a huge file costs no more there.
     """
     file_order = Window.partitionBy("file_id").orderBy("block", "line_no")
-    first_lines = delivery.filled_lines.withColumn("place", F.row_number().over(file_order))
+    first_lines = delivery.leading_lines(records + 1).withColumn("place", F.row_number().over(file_order))
     first_lines = first_lines.where(F.col("place") <= records + 1).withColumn("fields", split_fields("line_text"))
     return (
         first_lines.withColumn("names", F.first("fields").over(file_order))

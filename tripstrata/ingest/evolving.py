@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tripstrata.errors import HeaderMismatchError
-from tripstrata.functions.csv_text import EXTENDED, read_as
+from tripstrata.functions.csv_text import EXTENDED, Field, read_all, read_as
 from tripstrata.ingest.layouts import AlignedRecords, Slot
 from tripstrata.operators.column_types import infer_types
 from tripstrata.plans.bronze import write_bronze
@@ -25,8 +25,10 @@ def records_by_name(headers: DataFrame, records: DataFrame, declared: Mapping[st
     fields = {name: aligned.field(Slot(name)) for name in aligned.names}
     new_names = [name for name in fields if name not in declared]
     inferred = infer_types(aligned.rows.select(*(fields[name] for name in new_names)).toDF(*new_names))
+    known = {name: Field(field, declared[name]) for name, field in fields.items() if name in declared}
+    read = dict(zip(known, read_all(list(known.values())), strict=True))
     values = (
-        read_as(field, declared[name]) if name in declared else read_as(field, inferred[name], EXTENDED)
+        read[name] if name in declared else read_as(field, inferred.get(name, "string"), EXTENDED)
         for name, field in fields.items()
     )
     return aligned.rows.select("file_id", *values).toDF("file_id", *fields)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.csv_text import read_as
+from tripstrata.functions.csv_text import Field, read_all
 from tripstrata.ingest.layouts import AlignedRecords, Slot
 from tripstrata.operators.frames import broadcast_if_small
 from tripstrata.plans.bronze import stamp, write_bronze
@@ -38,9 +38,8 @@ def judge_records(delivery: CsvLines, declared: Mapping[str, str], required: Seq
     aligned = AlignedRecords(delivery.headers, delivery.records)
     slots = list(dict.fromkeys([*map(Slot, declared), *aligned.slots]))
     value_names = {slot: f"_value_{number}" for number, slot in enumerate(slots)}
-    read = aligned.rows.withColumns(
-        {name: read_as(aligned.field(slot), declared.get(slot.name, "string")) for slot, name in value_names.items()}
-    )
+    values = read_all([Field(aligned.field(slot), declared.get(slot.name, "string")) for slot in slots])
+    read = aligned.rows.withColumns(dict(zip(value_names.values(), values, strict=True)))
 
     def fault(slot: Slot) -> Column:
         unreadable = F.isnull(value_names[slot]) & (aligned.field(slot) != "")

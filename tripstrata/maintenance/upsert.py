@@ -14,16 +14,21 @@ def upsert_latest(batch: DataFrame, silver: str, unkeyed: str, rule: SilverRule
     A newer record replaces the stored row whole; an older or repeated one changes nothing, so batches may come
     in any order and more than once. Records without a trip_id go to the table ``unkeyed``, once each.
     """
-    rows = rule.apply(batch)
-    _keep_latest(rows.where(F.isnull("trip_id")), unkeyed, "record_id")
-    _keep_latest(rows.where(F.isnotnull("trip_id")), silver, "trip_id")
+    spark, rows = batch.sparkSession, rule.apply(batch)
+    _add_unseen(rows.where(F.isnull("trip_id")), SnapshotTable(spark, unkeyed))
+    _keep_latest(rows.where(F.isnotnull("trip_id")), SnapshotTable(spark, silver))
 
 
-def _keep_latest(rows: DataFrame, location: str, key: str) -> None:
-    table = SnapshotTable(rows.sparkSession, location)
-    changes = latest_per_key(rows, [key])
+def _add_unseen(rows: DataFrame, table: SnapshotTable) -> None:
+    records = rows.dropDuplicates(["record_id"])
+    table.append(records.join(table.read(), "record_id", "anti") if table.exists else records)
+
+
+def _keep_latest(rows: DataFrame, table: SnapshotTable) -> None:
+    changes = latest_per_key(rows, ["trip_id"])
     if table.exists:
-        stored = table.read().select(F.col(key).alias("_key"), F.struct(*RECENCY).alias("_recency"))
-        outdated = (F.col(key) == F.col("_key")) & (F.struct(*RECENCY) <= F.col("_recency"))
-        changes = changes.join(stored, outdated, "left_anti")
-    table.merge(changes, [key], lambda both: latest_per_key(both, [key]), cluster_by=RECENCY)
+        stored = table.read().select(F.col("trip_id").alias("_trip_id"), F.struct(*RECENCY).alias("_recency"))
+        outdated = (F.col("trip_id") == F.col("_trip_id")) & (F.struct(*RECENCY) <= F.col("_recency"))
+        changes = changes.join(stored, outdated, "anti")
+    # Corrections follow their trip within weeks, so files in order of receipt are seldom rewritten after that.
+    table.upsert(changes.repartitionByRange(*RECENCY), ["trip_id"], cluster_by=RECENCY)

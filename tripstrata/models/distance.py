@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.columns import above_zero_up_to
 from tripstrata.functions.geometry import has_position, straight_miles
 from tripstrata.functions.trips import LONGEST_MILES, LONGEST_SECONDS, duration_seconds
-from tripstrata.models.training import POSITIONS, adding, fit_linear
+from tripstrata.models.training import POSITIONS, adding, cell_means, fit_linear
 from tripstrata.operators.records import once_per_record
 
 SHORTEST_MILES = 0.05
@@ -44,9 +44,13 @@ def records(trips: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame) -> PipelineModel:
     """Learn from those of ``examples`` whose distance is known."""
-    stages = fit_linear(examples.where(is_example()).withColumn("label", F.col("trip_distance")), _TERMS, fallback=2)
+    cells = cell_means(
+        examples.where(is_example()),
+        cells={"tenths": "round(straight_miles * 10)", "minutes": f"if(straight_miles IS NULL, ceil({_MINUTES}), 0)"},
+        means={"straight_miles": "straight_miles", "duration_seconds": f"{_MINUTES} * 60", "label": "trip_distance"},
+    )
     miles = f"least(greatest(prediction, {SHORTEST_MILES}d), {LONGEST_MILES}d)"
-    return PipelineModel([*stages, adding({"estimated_distance": miles})])
+    return PipelineModel([fit_linear(cells, _TERMS, fallback=2), adding({"estimated_distance": miles})])
 
 
 def score(model: PipelineModel, scored: DataFrame) -> DataFrame:

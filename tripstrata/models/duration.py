@@ -12,22 +12,27 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.columns import above_zero_up_to
 from tripstrata.functions.trips import LONGEST_MILES, LONGEST_SECONDS, duration_seconds
-from tripstrata.models.training import adding, fit_linear
+from tripstrata.models.training import adding, cell_means, fit_linear
 from tripstrata.operators.records import once_per_record
 
 UPPER_COVERAGE = 0.9
 
-_LOG_MILES = f"ln(least(greatest(trip_distance, 0), {LONGEST_MILES}) + 0.25)"
+# What the model knows of a trip. A token distance says that the meter failed, not that the trip was short.
+_TRAITS = {
+    "log_miles": f"ln(least(greatest(trip_distance, 0), {LONGEST_MILES}) + 0.25)",
+    "token_distance": "trip_distance < 0.05",
+    "weekend": "weekday(to_date(pickup_at)) >= 5",
+    "half_hour": "hour(pickup_at) * 2 + minute(pickup_at) DIV 30",
+}
 _TERMS = (
-    _LOG_MILES,
-    f"pow({_LOG_MILES}, 2)",
-    # A token distance says that the meter failed, not that the trip was short.
-    "trip_distance < 0.05",
-    "weekday(to_date(pickup_at)) >= 5",
+    "log_miles",
+    "log_miles * log_miles",
+    "token_distance",
+    "weekend",
     # The course of traffic over a working day and over a weekend day, each as a sum of four waves.
     *(
-        f"if(weekday(to_date(pickup_at)) {days}, {wave}({turns} * (hour(pickup_at) + minute(pickup_at) / 60) * pi() / 12), 0)"
-        for days in ("< 5", ">= 5")
+        f"if({days}, {wave}({turns} * half_hour * pi() / 24), 0)"
+        for days in ("NOT weekend", "weekend")
         for wave in ("sin", "cos")
         for turns in (1, 2, 3, 5)
     ),
@@ -45,15 +50,22 @@ def records(trips: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> PipelineModel:
-    examples = examples.withColumn("label", F.log("duration_seconds"))
-    stages = fit_linear(examples, _TERMS, fallback=math.log(600))
-    errors = PipelineModel(stages).transform(examples).selectExpr("label - prediction AS error")
-    median, upper = errors.agg(F.percentile_approx("error", [0.5, UPPER_COVERAGE], 1000)).first()[0] or (0.0, 1.0)
+    traits = adding(_TRAITS)
+    # Cells are 5% wide in duration too, so that they keep the spread of the errors and not only their mean.
+    cells = cell_means(
+        traits.transform(examples),
+        cells={name: name for name in _TRAITS if name != "log_miles"}
+        | {"length": "round(log_miles * 8)", "duration": "round(ln(duration_seconds) * 20)"},
+        means={"log_miles": "log_miles", "label": "ln(duration_seconds)"},
+    )
+    fit = fit_linear(cells, _TERMS, fallback=math.log(600))
+    percentiles = F.percentile(F.expr("round(label - prediction, 2)"), [0.5, UPPER_COVERAGE], F.col("weight"))
+    median, upper = fit.transform(cells).agg(percentiles).first()[0] or (0.0, 1.0)
 
     def seconds(error: float) -> str:
         return f"least(greatest(exp(prediction + double({error})), 1d), {LONGEST_SECONDS}d)"
 
-    return PipelineModel([*stages, adding({"predicted_seconds": seconds(median), "upper_seconds": seconds(upper)})])
+    return PipelineModel([traits, fit, adding({"predicted_seconds": seconds(median), "upper_seconds": seconds(upper)})])
 
 
 def score(model: PipelineModel, scored: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.columns import above_zero_up_to
 from tripstrata.functions.trips import LONGEST_MILES, LONGEST_SECONDS, duration_seconds
-from tripstrata.models.training import adding, fit_linear
+from tripstrata.models.training import adding, cell_means, fit_linear
 from tripstrata.operators.records import once_per_record
 
 HIGHEST_FARE = 300
 
 # Tariffs change, so a record's weight halves with every two weeks of its age, down to a floor.
-_HALF_LIFE_DAYS = 14
+_HALF_LIFE_WEEKS = 2
 _LEAST_WEIGHT = 0.01
 
 # The commonest codes get prices of their own. Rare, unseen and missing codes are priced as the commonest.
@@ -41,16 +41,25 @@ def records(trips: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> PipelineModel:
-    day = F.unix_date(F.to_date("pickup_at"))
-    usage = examples.groupBy("ratecodeid").agg(F.expr("count(*) AS records"), F.max(day).alias("last_day"))
+    cells = cell_means(
+        examples,
+        cells={
+            "ratecodeid": "ratecodeid",
+            "week": "floor(unix_date(to_date(pickup_at)) / 7)",
+            "length": "round(sqrt(trip_distance) * 4)",
+            "duration": "round(sqrt(duration_seconds) / 4)",
+        },
+        means={"trip_distance": "trip_distance", "duration_seconds": "duration_seconds", "label": "fare_amount"},
+    )
+    usage = cells.groupBy("ratecodeid").agg(F.sum("weight").alias("records"), F.max("week").alias("last_week"))
     commonest = usage.orderBy(F.desc("records"), "ratecodeid").take(_PRICED_CODES)
-    codes = [row.ratecodeid for row in commonest if row.ratecodeid is not None and row.records >= _FEWEST_RECORDS_PER_CODE]
-    terms = [*_PRICE_TERMS[1:], *(f"if(ratecodeid = {code}, {term}, 0)" for code in codes[1:] for term in _PRICE_TERMS)]
+    codes = [code for code, uses, _ in commonest if code is not None and uses >= _FEWEST_RECORDS_PER_CODE]
+    own_prices = [f"if(ratecodeid = {code}, {term}, 0)" for code in codes[1:] for term in _PRICE_TERMS]
 
-    age_days = F.greatest(max((row.last_day for row in commonest), default=0) - day, F.lit(0))
-    weight = F.greatest(F.pow(0.5, age_days / _HALF_LIFE_DAYS), F.lit(_LEAST_WEIGHT))
-    stages = fit_linear(examples.withColumns({"label": F.col("fare_amount"), "weight": weight}), terms, fallback=10)
-    return PipelineModel([*stages, adding({"predicted_fare": "greatest(prediction, 0d)"})])
+    age_weeks = F.greatest(max((row.last_week for row in commonest), default=0) - F.col("week"), F.lit(0))
+    weight = F.col("weight") * F.greatest(F.pow(0.5, age_weeks / _HALF_LIFE_WEEKS), F.lit(_LEAST_WEIGHT))
+    fit = fit_linear(cells.withColumn("weight", weight), [*_PRICE_TERMS[1:], *own_prices], fallback=10)
+    return PipelineModel([fit, adding({"predicted_fare": "greatest(prediction, 0d)"})])
 
 
 def score(model: PipelineModel, scored: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ from tripstrata.models.stands import propose_stands
 from tripstrata.models.training import split_by_pickup, store_model
 from tripstrata.models.unusual import score_trips
 from tripstrata.sources.tables import read_trips, read_zones
-from tripstrata.sources.workspace import materialize, new_workspace
+from tripstrata.sources.workspace import new_workspace
 
 SCORED_FROM = "2024-03-01"
 
 
 def _train_store_and_score(kind: ModuleType, trips: DataFrame, scored_from: str) -> DataFrame:
     earlier, later = (kind.records(part) for part in split_by_pickup(trips, scored_from))
-    model = kind.train(materialize(earlier, "examples"))
+    model = kind.train(earlier)
     store_model(model, new_workspace(trips.sparkSession, "model"))
     return kind.score(model, later)
 
@@ -39,7 +39,7 @@ def tip_model(spark: SparkSession, data_dir: str, scored_from: str = SCORED_FROM
 def distance_imputation(spark: SparkSession, data_dir: str, scored_from: str = SCORED_FROM) -> DataFrame:
     """An estimated distance and fare per mile for every record that the model did not learn from."""
     earlier, later = split_by_pickup(read_trips(spark, data_dir), scored_from)
-    model = distance.train(materialize(distance.records(earlier), "examples"))
+    model = distance.train(distance.records(earlier))
     return distance.score(model, distance.records(later.unionByName(earlier.where(~distance.is_example()))))
 
 

@@ -1,6 +1,6 @@
 """How likely a card-paying rider is to tip: a logistic regression on traits of the trip."""
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.columns import clamp
-from tripstrata.models.training import fit_or_fall_back
+from tripstrata.models.training import adding, cell_means, has_examples
 from tripstrata.operators.records import once_per_record
 from tripstrata.reports.revenue import PAYMENT_TYPES
-from tripstrata.sources.workspace import materialize, new_workspace
+from tripstrata.sources.workspace import new_workspace
 
 _CATEGORIES = ["vendor_id", "ratecodeid", "passenger_count", "pickup_zone_id", "part_of_day"]
 _TRAITS = [*_CATEGORIES, "whole_miles"]
@@ -37,21 +37,21 @@ def records(trips: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame) -> PipelineModel:
     """Records with equal traits are counted first, so the solver's many passes run over the counts only."""
-    counts = examples.groupBy(*_TRAITS, F.expr("double(tipped) AS label")).agg(F.expr("count(*) AS weight"))
-    counts = materialize(counts, "trait-counts")
-    penalty = _PENALTY_RECORDS / (counts.agg(F.sum("weight")).first()[0] or 1)
-    hasher = FeatureHasher(inputCols=_TRAITS, categoricalCols=_CATEGORIES, numFeatures=_HASHED_FEATURES, outputCol="features")
+    cells = cell_means(examples, cells={name: name for name in _TRAITS} | {"label": "double(tipped)"}, means={})
+    if not has_examples(cells):
+        return PipelineModel([adding({"tip_probability": "0.5d"})])
+    hasher = FeatureHasher(
+        inputCols=_TRAITS, categoricalCols=_CATEGORIES, numFeatures=_HASHED_FEATURES, outputCol="features"
+    )
+    penalty = _PENALTY_RECORDS / cells.agg(F.sum("weight")).first()[0]
     regression = LogisticRegression(family="binomial", weightCol="weight", regParam=penalty, maxIter=20, tol=1e-4)
-    stages = fit_or_fall_back(counts, [hasher], regression, {"tip_probability": "0.5d"})
-    return PipelineModel([_without_summary(stage, counts.sparkSession) for stage in stages])
+    return PipelineModel([hasher, _without_summary(regression.fit(hasher.transform(cells)), cells.sparkSession)])
 
 
-def _without_summary(stage: Transformer, spark: SparkSession) -> Transformer:
+def _without_summary(fit: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
     """A fresh fit carries its session in a summary, which cannot be sent to tasks once it has observed a write."""
-    if not isinstance(stage, LogisticRegressionModel):
-        return stage
     location = new_workspace(spark, "fit")
-    stage.save(location)
+    fit.save(location)
     return LogisticRegressionModel.load(location)
 
 

@@ -4,13 +4,14 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.times import clock_time
+from tripstrata.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -32,28 +33,37 @@ def adding(columns: Mapping[str, str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
 
 
-def fit_or_fall_back(
-    examples: DataFrame, features: Sequence[Transformer], estimator: Estimator, fallback: Mapping[str, str]
-) -> list[Transformer]:
-    """The stages ``features`` and the fitted ``estimator``; without examples, a stage that adds ``fallback``."""
-    if examples.isEmpty():
-        log.warning("No records to learn from; the model gives every record %s", dict(fallback))
-        return [adding(fallback)]
-    return [*features, estimator.fit(PipelineModel(list(features)).transform(examples))]
+def cell_means(examples: DataFrame, cells: Mapping[str, str], means: Mapping[str, str]) -> DataFrame:
+    """Store one row per cell of alike examples: the expressions ``cells``, the ``means`` and their number ``weight``.
+
+    This is the only pass over the examples. A solver then works on the cells, whose number stops growing.
+    """
+    grouped = examples.groupBy(*(F.expr(cell).alias(name) for name, cell in cells.items()))
+    averages = (F.avg(F.expr(value)).alias(name) for name, value in means.items())
+    return materialize(grouped.agg(F.expr("count(*) AS weight"), *averages), "cells")
+
+
+def has_examples(cells: DataFrame) -> bool:
+    if cells.isEmpty():
+        log.warning("No records to learn from; the model will give every record the same estimate")
+        return False
+    return True
 
 
-def fit_linear(examples: DataFrame, terms: Sequence[str], fallback: float) -> list[Transformer]:
-    """Stages that add ``prediction``, the least-squares fit of ``label`` on the SQL expressions ``terms``.
+def fit_linear(cells: DataFrame, terms: Sequence[str], fallback: float) -> SQLTransformer:
+    """A stage that adds ``prediction``, the weighted least-squares fit of ``label`` on the SQL expressions ``terms``.
 
-    The normal equations are summed in one pass over all examples, weighted by ``weight`` if there is such a
-    column. A null term counts as 0.
+    The stage is the fitted formula itself, so scoring needs no vectors. A null term counts as 0, and without
+    examples the prediction is ``fallback``.
     """
-    columns = {f"_term_{number}": f"coalesce(double({term}), 0d)" for number, term in enumerate(terms)}
-    features = [adding(columns), VectorAssembler(inputCols=list(columns), outputCol="features")]
-    regression = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY)
-    if "weight" in examples.columns:
-        regression.setWeightCol("weight")
-    return fit_or_fall_back(examples, features, regression, {"prediction": f"double({fallback})"})
+    if not has_examples(cells):
+        return adding({"prediction": f"double({fallback})"})
+    values = {f"_term_{number}": f"coalesce(double({term}), 0d)" for number, term in enumerate(terms)}
+    inputs = cells.selectExpr("label", "weight", *(f"{value} AS {name}" for name, value in values.items()))
+    vectors = VectorAssembler(inputCols=list(values), outputCol="features").transform(inputs)
+    fit = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY, weightCol="weight").fit(vectors)
+    products = (f"{factor}d * {value}" for factor, value in zip(fit.coefficients.toArray(), values.values(), strict=True))
+    return adding({"prediction": " + ".join([f"{fit.intercept}d", *products])})
 
 
 def with_outputs(model: PipelineModel, records: DataFrame, *outputs: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Finding and applying column types for data that arrived as text."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.columns import named
-from tripstrata.functions.csv_text import PLAIN, Notation, fitting_types, preferred_type, read_as
+from tripstrata.functions.csv_text import Field, fitting_types, preferred_type, read_all, read_as, safe_to_cast
 
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 _NUMBER_TYPES = (*_WHOLE_TYPES, "float", "double", "decimal")
@@ -33,15 +35,27 @@ def fits_by_position(records: DataFrame, fields: Column, *keys: str) -> DataFram
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:
-    """The narrowest type of each text column that fits all its values. One pass; one row per column is fetched."""
+    """The narrowest type that fits all values of each text column; a column without values is left out.
+
+    One pass; one row per column is fetched.
+    """
     if not text.columns:
         return {}
-    fits = fits_by_position(text, F.array(*map(named, text.columns)))
-    found = dict(fits.select("position", preferred_type("fits")).collect())
-    return {name: found.get(position, "string") for position, name in enumerate(text.columns)}
+    fits = fits_by_position(text, F.array(*map(named, text.columns))).where("value_count > 0")
+    return {text.columns[position]: kind for position, kind in fits.select("position", preferred_type("fits")).collect()}
+
+
+def failing_on_misfits(text: DataFrame, guessed: Mapping[str, str | None]) -> DataFrame:
+    """``text``, made to fail on a value that does not fit its ``guessed`` type but that a strict cast would take.
 
+    A column guessed as ``None`` must stay without values.
+    """
+    typed = safe_to_cast([Field(named(name), kind) for name, kind in guessed.items() if kind])
+    as_guessed = reduce(and_, (F.isnull(named(name)) for name, kind in guessed.items() if not kind), typed)
+    return text.where(F.isnull(F.assert_true(as_guessed, "A value does not fit the type guessed for its column")))
 
-def typed_column(rows: DataFrame, name: str, data_type: str, notation: Notation = PLAIN) -> Column:
+
+def typed_column(rows: DataFrame, name: str, data_type: str) -> Column:
     """The column ``name``, in any case, as ``data_type``. A missing column or an unreadable value gives null."""
     stored = next((pair for pair in rows.dtypes if pair[0].lower() == name.lower()), None)
     if stored is None:
@@ -55,9 +69,15 @@ def typed_column(rows: DataFrame, name: str, data_type: str, notation: Notation
         return F.when(converted == value, converted) if may_lose_fraction else converted
     if is_time_type(stored_type) and is_time_type(data_type):
         return value.cast(data_type)
-    return read_as(value if stored_type == "string" else value.cast("string"), data_type, notation)
-
-
-def conform(rows: DataFrame, types: Mapping[str, str], notation: Notation = PLAIN) -> DataFrame:
-    """Exactly the columns of ``types``, under those names and in those types."""
-    return rows.select(*(typed_column(rows, name, kind, notation) for name, kind in types.items())).toDF(*types)
+    return read_as(value if stored_type == "string" else value.cast("string"), data_type)
+
+
+def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Exactly the columns of ``types``, under those names and in those types, as by ``typed_column``."""
+    text_names = {name.lower(): name for name, kind in rows.dtypes if kind == "string"}
+    fields = {
+        name: Field(named(text_names[name.lower()]), kind) for name, kind in types.items() if name.lower() in text_names
+    }
+    read = dict(zip(fields, read_all(list(fields.values())), strict=True))
+    columns = (read[name] if name in read else typed_column(rows, name, kind) for name, kind in types.items())
+    return rows.select(*columns).toDF(*types)

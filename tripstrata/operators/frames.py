@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +45,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def matching_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: Literal["semi", "anti"]) -> DataFrame:
+    """The ``rows`` whose keys are (semi) or are not (anti) among those of ``others``. Null equals null."""
+    other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+
+
 def computed_once(value: Column) -> Column:
     """``value`` behind a one-row generator, so that Spark does not copy it into every filter that uses it."""
     return F.explode(F.array(value))

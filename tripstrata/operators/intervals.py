@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.operators.running import with_row_number
+from tripstrata.operators.frames import broadcast_if_small
+from tripstrata.operators.running import with_place
 from tripstrata.sources.workspace import materialize
 
 _PLACES_PER_BLOCK = 16
@@ -26,7 +27,7 @@ def overlapping_pairs(intervals: DataFrame) -> DataFrame:
         "end",
         F.expr("inline(array(struct(start AS time, true AS opens), struct(end AS time, false AS opens)))"),
     )
-    numbered = materialize(with_row_number(events, [], ["owner", "time", "opens", "id"], "place"), "events")
+    numbered = with_place(events, ["owner", "time", "opens", "id"])
 
     stretches = (
         numbered.groupBy(F.col("id").alias("earlier_id"), F.col("end").alias("earlier_end"))
@@ -34,6 +35,7 @@ def overlapping_pairs(intervals: DataFrame) -> DataFrame:
         .where("first_place <= last_place")
     )
     blocks = F.expr(f"explode(sequence(first_place DIV {_PLACES_PER_BLOCK}, last_place DIV {_PLACES_PER_BLOCK}))")
+    reached = broadcast_if_small(materialize(stretches.withColumn("block", blocks), "stretches"))
     starts = numbered.where("opens").withColumn("block", F.expr(f"place DIV {_PLACES_PER_BLOCK}"))
-    pairs = starts.join(stretches.withColumn("block", blocks), "block").where("place BETWEEN first_place AND last_place")
+    pairs = starts.join(reached, "block").where("place BETWEEN first_place AND last_place")
     return pairs.selectExpr("owner", "earlier_id", "id AS later_id", "time AS start", "least(end, earlier_end) AS end")

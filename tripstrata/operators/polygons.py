@@ -9,36 +9,54 @@ from tripstrata.operators.frames import broadcast_if_small
 from tripstrata.sources.workspace import materialize
 
 # A typical zone is about this many cells wide, and no zone is wider than the second number.
-_CELLS_ACROSS_TYPICAL = 4
+_CELLS_ACROSS_TYPICAL = 8
 _CELLS_ACROSS_WIDEST = 256
 
 
 def with_containing_zone(points: DataFrame, lon: Column, lat: Column, zones: DataFrame, name: str) -> DataFrame:
     """Add the lowest zone_id whose outline contains (lon, lat), edges included; null if there is none.
 
-    Each grid cell lists the zones whose bounding box reaches it, and a point is tested against those only.
+    A point is tested only against the few edges that matter in its grid cell, and not at all inside a zone.
     """
     shapes = _shapes(zones)
-    cell_size = _cell_size(shapes)
+    size = _cell_size(shapes)
+    grid = materialize(_grid(shapes, size), "grid")
+    in_cell = (_cell(lon, size) == F.col("_cell_x")) & (_cell(lat, size) == F.col("_cell_y"))
+    containing = F.filter("_bordering", lambda zone: polygon_contains(zone.edges, lon, lat))
+    lowest = F.least("_covering", F.array_min(containing.zone_id))
+    return (
+        points.join(broadcast_if_small(grid), in_cell, "left")
+        .withColumn(name, F.when(is_finite(lon) & is_finite(lat), lowest))
+        .drop(*grid.columns)
+    )
+
+
+def _cell(coordinate: Column, size: float) -> Column:
+    return F.floor(clamp(coordinate / size, -(2.0**60), 2.0**60))
+
 
-    def cell(coordinate: Column) -> Column:
-        return F.floor(clamp(coordinate / cell_size, -(2.0**60), 2.0**60))
+def _grid(shapes: DataFrame, size: float) -> DataFrame:
+    """Per cell: the lowest zone ``_covering`` all of it, and the zones ``_bordering`` in it with their edges."""
+    x, y = F.col("_cell_x"), F.col("_cell_y")
 
     def cells(low: str, high: str) -> Column:
-        return F.explode(F.sequence(cell(F.col(low)), cell(F.col(high))))
+        return F.explode(F.sequence(_cell(F.col(low), size), _cell(F.col(high), size)))
 
-    grid = (
+    def meets_eastward_ray(edge: Column) -> Column:
+        level = y.between(_cell(F.least(edge.y1, edge.y2), size), _cell(F.greatest(edge.y1, edge.y2), size))
+        return level & (_cell(F.greatest(edge.x1, edge.x2), size) >= x)
+
+    borders = F.exists("edges", lambda edge: _cell(F.least(edge.x1, edge.x2), size) <= x)
+    covers = ~borders & polygon_contains(F.col("edges"), (x + 0.5) * size, (y + 0.5) * size)
+    return (
         shapes.withColumn("_cell_x", cells("west", "east"))
         .withColumn("_cell_y", cells("south", "north"))
-        .groupBy("_cell_x", "_cell_y")
-        .agg(F.collect_list(F.struct("zone_id", "edges")).alias("_candidates"))
-    )
-    in_cell = (cell(lon) == F.col("_cell_x")) & (cell(lat) == F.col("_cell_y"))
-    containing = F.filter("_candidates", lambda zone: polygon_contains(zone.edges, lon, lat))
-    return (
-        points.join(broadcast_if_small(materialize(grid, "grid")), in_cell, "left")
-        .withColumn(name, F.when(is_finite(lon) & is_finite(lat), F.array_min(containing.zone_id)))
-        .drop(*grid.columns)
+        .withColumn("edges", F.filter("edges", meets_eastward_ray))
+        .groupBy(x, y)
+        .agg(
+            F.min(F.when(covers, F.col("zone_id"))).alias("_covering"),
+            F.collect_list(F.when(borders, F.struct("zone_id", "edges"))).alias("_bordering"),
+        )
     )
 
 

@@ -57,6 +57,23 @@ def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     return with_running_total(rows, group, order, F.lit(1)).withColumnRenamed("running_total", name).drop("group_total")
 
 
+def with_place(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort all rows and add each one's ``place``, counted from 1. Neighbours can then be joined on their places.
+
+    The result reads a stored table, so it can be used several times. Rows must differ in ``order``.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marks = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    sliced = materialize(ranged.withColumns(marks), "slices")
+    # The window and the broadcast hold one row per slice.
+    shifts = (
+        sliced.groupBy("_slice")
+        .agg(F.count("_row").alias("_rows"), F.max("_row").alias("_last"))
+        .select("_slice", (F.sum("_rows").over(Window.orderBy("_slice")) - F.col("_last")).alias("_shift"))
+    )
+    return sliced.join(F.broadcast(shifts), "_slice").select(*rows.columns, F.expr("_row + _shift AS place"))
+
+
 def values_at_places(rows: DataFrame, group: Sequence[str], value: str, places: Mapping[str, Column]) -> DataFrame:
     """Per group, its number of rows ``n`` and the values at ``places`` in ascending order, counted from 1.
 

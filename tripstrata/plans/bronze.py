@@ -1,23 +1,30 @@
 """Bronze: every delivered record as Parquet, typed and stamped but otherwise untouched."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.functions.columns import named
-from tripstrata.functions.csv_text import EXTENDED, read_as
-from tripstrata.operators.column_types import infer_types
+from tripstrata.functions.csv_text import EXTENDED, Field, read_all, read_as
+from tripstrata.operators.column_types import failing_on_misfits, infer_types
 from tripstrata.schema import STAMP
+from tripstrata.session import session_settings
 from tripstrata.sources import storage
-from tripstrata.sources.csv_folder import read_csv_text, reporting_header_mismatch, require_csv_files
+from tripstrata.sources.csv_folder import ONE_TASK_PER_FILE, read_csv_text, reporting_header_mismatch, require_csv_files
 from tripstrata.sources.datasets import replace_dataset
 
 log = logging.getLogger(__name__)
 
+RECORDS_TO_GUESS_FROM = 1_000
+
+# Spark's names for the errors with which a write stops at a value that does not fit its guessed type.
+_MISFIT_ERRORS = ("CAST_", "NUMERIC_", "USER_RAISED_EXCEPTION")
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -25,7 +32,7 @@ class CsvFormat:
 
     ``options`` go to Spark's CSV reader, for example ``sep``, ``multiLine`` or ``mode``.
     ``types`` declares columns by lower-case name; a value unreadable as its declared type becomes null. The other
-    columns are inferred, and declaring all of them saves that pass.
+    columns get the narrowest type that fits all their values.
     ``sampling_ratio`` below 1 infers from that share of the records. A value that does not fit such a guess fails
     the load; it is never dropped.
     """
@@ -58,29 +65,70 @@ def write_bronze(records: DataFrame, bronze: str) -> int:
 def load_bronze(spark: SparkSession, source: str, bronze: str, csv_format: CsvFormat = INFERRED) -> LoadReport:
     """Replace the bronze dataset by the records of all CSV files directly in the folder ``source``.
 
-    The first pass checks the headers and infers the types, before bronze is touched. The second converts, counts
-    and writes without a shuffle.
+    The headers are compared before bronze is touched. The write converts and counts without a shuffle.
     """
     files = require_csv_files(spark, source)
     storage.require_outside(spark, source, bronze)
     with reporting_header_mismatch():
-        records = _typed(read_csv_text(spark, files, csv_format.options), csv_format)
-        report = LoadReport(tuple(file.name for file in files), write_bronze(records, bronze), stamp(records).schema)
+        text = read_csv_text(spark, files, csv_format.options)
+        write = _write_sampled if csv_format.sampling_ratio < 1 else _write_inferred
+        rows, records = write(text, bronze, csv_format)
+    report = LoadReport(tuple(file.name for file in files), rows, stamp(records).schema)
     log.info("Loaded %d rows into %s\n%s", report.rows, bronze, report.schema.treeString())
     return report
 
 
-def _typed(text: DataFrame, csv_format: CsvFormat) -> DataFrame:
-    undeclared = text.drop(*(name for name in text.columns if name.lower() in csv_format.types))
-    sampled = csv_format.sampling_ratio < 1
-    inferred = infer_types(undeclared.sample(csv_format.sampling_ratio, seed=0) if sampled else undeclared)
+def _write_inferred(text: DataFrame, bronze: str, csv_format: CsvFormat) -> tuple[int, DataFrame]:
+    """Write the records in the types that fit all values, as a rule in a single pass.
 
-    def convert(name: str) -> Column:
-        if name not in inferred:
-            return read_as(named(name), csv_format.types[name.lower()])
-        return _read_or_fail(name, inferred[name]) if sampled else named(name).cast(inferred[name])
-
-    return text.select(*map(convert, text.columns)).toDF(*text.columns)
+    The types are guessed from the first records, and the write itself proves them on all others. Only if a value
+    does not fit does a pass of its own infer them, after which the write starts again.
+    """
+    undeclared = _undeclared(text, csv_format)
+    found = _types_of_first_records(text)
+    try:
+        with session_settings(text.sparkSession, {"spark.sql.ansi.enabled": "true"}):
+            checked = failing_on_misfits(text, {name: found.get(name) for name in undeclared.columns})
+            return _write_as(checked, bronze, csv_format, found)
+    except PySparkException as error:
+        if not (error.getCondition() or "").startswith(_MISFIT_ERRORS):
+            raise
+    log.warning("The types of the first records do not fit all; inferring them from every record")
+    return _write_as(text, bronze, csv_format, infer_types(undeclared))
+
+
+def _write_sampled(text: DataFrame, bronze: str, csv_format: CsvFormat) -> tuple[int, DataFrame]:
+    found = infer_types(text.sample(csv_format.sampling_ratio, seed=0))
+    return _write_as(text, bronze, csv_format, found, _read_or_fail)
+
+
+def _undeclared(text: DataFrame, csv_format: CsvFormat) -> DataFrame:
+    return text.drop(*(name for name in text.columns if name.lower() in csv_format.types))
+
+
+def _types_of_first_records(text: DataFrame) -> dict[str, str]:
+    """Each task opens one file and stops at the limit, so this also has every header checked."""
+    with session_settings(text.sparkSession, ONE_TASK_PER_FILE):
+        return infer_types(text.limit(RECORDS_TO_GUESS_FROM))
+
+
+def _cast(name: str, data_type: str) -> Column:
+    return named(name).cast(data_type)
+
+
+def _write_as(
+    text: DataFrame,
+    bronze: str,
+    csv_format: CsvFormat,
+    found: Mapping[str, str],
+    convert: Callable[[str, str], Column] = _cast,
+) -> tuple[int, DataFrame]:
+    """Write declared columns in their types and the others in those ``found``. Returns the count and the records."""
+    declared = {name: csv_format.types[name.lower()] for name in text.columns if name.lower() in csv_format.types}
+    read = dict(zip(declared, read_all([Field(named(name), kind) for name, kind in declared.items()]), strict=True))
+    columns = (read[name] if name in read else convert(name, found.get(name, "string")) for name in text.columns)
+    records = text.select(*columns).toDF(*text.columns)
+    return write_bronze(records, bronze), records
 
 
 def _read_or_fail(name: str, data_type: str) -> Column:

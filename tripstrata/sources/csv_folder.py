@@ -25,6 +25,13 @@ CSV_FILE_NAME = r"(?s)[^._].*\.csv"
 # Spark's default escape character is the backslash; in CSV a quote is escaped by doubling it.
 CSV_DIALECT = {"escape": '"'}
 
+# With these, a scan neither splits a file nor packs several into one task. Only for scans that stop early.
+ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": 2**50,
+    "spark.sql.files.openCostInBytes": 2**50,
+    "spark.sql.files.maxPartitionNum": 2**31 - 1,
+}
+
 
 def find_csv_files(spark: SparkSession, folder: str) -> list[StoredFile]:
     """The files to load that lie directly in ``folder``, empty ones included."""

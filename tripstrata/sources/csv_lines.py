@@ -6,18 +6,23 @@ Headers are found once, stored as a table with one row per file, and joined to t
 
 from datetime import datetime, timedelta
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.csv_text import is_blank, split_fields
 from tripstrata.operators.frames import broadcast_if_small, small_frame
-from tripstrata.sources.csv_folder import reader_paths, require_csv_files, source_file_name
+from tripstrata.session import session_settings
+from tripstrata.sources.csv_folder import ONE_TASK_PER_FILE, reader_paths, require_csv_files, source_file_name
 from tripstrata.sources.workspace import materialize
 
 # Spark's CSV reader with nothing to split or unquote: it skips headers and blank lines and leaves the rest whole.
 _WHOLE_LINES = {"header": True, "sep": "\n", "quote": "", "escape": ""}
 
+# From this mean file size on, a task per file that stops after the first lines is cheaper than a scan of all.
+STOP_EARLY_FROM_BYTES = 64 * 2**20
+
 
 class CsvLines:
     """A set of CSV files and their physical lines.
@@ -35,11 +40,15 @@ class CsvLines:
     def filled_lines(self) -> DataFrame:
         return self.lines.where(~is_blank("line_text"))
 
+    def leading_lines(self, count: int) -> DataFrame:
+        """Lines that are not blank, among them the first ``count`` of every file."""
+        return self.filled_lines
+
     @cached_property
     def headers(self) -> DataFrame:
         """file_id, file_name, header_line_no and ``names`` of every file that has a line which is not blank."""
         first_line = F.min(F.struct("block", "line_no", "line_text")).alias("first")
-        first_lines = self.filled_lines.groupBy("file_id").agg(first_line)
+        first_lines = self.leading_lines(1).groupBy("file_id").agg(first_line)
         headers = first_lines.join(broadcast_if_small(self.files.select("file_id", "file_name")), "file_id").select(
             "file_id",
             "file_name",
@@ -70,6 +79,7 @@ class CsvFolderLines(CsvLines):
         found = require_csv_files(spark, folder)
         self.folder = folder
         self._paths = reader_paths(found)
+        self._mean_size = sum(file.size for file in found) / len(found)
         listed = small_frame(
             spark,
             [
@@ -79,13 +89,22 @@ class CsvFolderLines(CsvLines):
             "file_id bigint, file_name string, arrived_at timestamp_ntz",
         )
         files = listed if register is None else _registered(listed, register)
-        lines = spark.read.text(self._paths, lineSep=line_end).select(
+        self._scan = spark.read.text(self._paths, lineSep=line_end).select(
             source_file_name().alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line_no"),
             F.col("value").alias("line_text"),
         )
-        super().__init__(files, _with_file_id(lines, files))
+        super().__init__(files, _with_file_id(self._scan, files))
+
+    def leading_lines(self, count: int) -> DataFrame:
+        if self._mean_size < STOP_EARLY_FROM_BYTES:
+            return self.filled_lines
+        # DataFrames have no limit per partition, hence the step through an RDD.
+        with session_settings(self._scan.sparkSession, ONE_TASK_PER_FILE):
+            files = self._scan.where(~is_blank("line_text")).rdd
+        starts = files.mapPartitions(lambda lines: islice(lines, count)).toDF(self._scan.schema)
+        return _with_file_id(starts, self.files)
 
     @property
     def records(self) -> DataFrame:

@@ -6,9 +6,7 @@ deleted here; ``superseded_files`` names those that a retention rule may expire.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.errors import StorageError
+from tripstrata.operators.frames import matching_keys
 from tripstrata.sources import storage
 from tripstrata.sources.journal import Journal
-from tripstrata.sources.workspace import temporary_table
 
 _DATA_FOLDER = "_data"
 _JOURNAL_FOLDER = "_snapshots"
@@ -65,34 +63,20 @@ class SnapshotTable:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``. A micro-batch that comes again is skipped."""
         if not self._skips(rows, batch_id):
-            self._publish_with(self._own_files(), rows, batch_id)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        cluster_by: Sequence[str],
-        batch_id: int | None = None,
+            self.publish([*self._own_files(), *self._write_files(rows)], rows.schema, batch_id)
+
+    def upsert(
+        self, changes: DataFrame, keys: Sequence[str], cluster_by: Sequence[str], batch_id: int | None = None
     ) -> None:
-        """Merge ``changes``, one row per key, rewriting only the files that hold one of their keys.
+        """Add ``changes``, one row per key, in place of the stored rows with those keys. Null equals null.
 
-        ``combine`` reduces stored and changed rows together to one row per key. The result is written in ranges
-        of ``cluster_by``, so that old rows settle in files which later merges leave alone.
+        The changes are computed and written once. Only files that lose a row are rewritten, in ranges of
+        ``cluster_by``, so that old rows settle in files which later upserts leave alone.
         """
-        if self._skips(changes, batch_id):
-            return
-        kept = self._own_files()
-        with temporary_table(changes, "changes") as rows:
-            if kept:
-                if rows.isEmpty():
-                    return
-                stored = self.read()
-                names = _names_of_files_with_keys(stored, rows, keys)
-                touched = [path for path in kept if path.rpartition("/")[2] in names]
-                kept = [path for path in kept if path.rpartition("/")[2] not in names]
-                rows = combine(self.read_paths(touched, stored.schema).unionByName(rows, allowMissingColumns=True))
-            self._publish_with(kept, rows.repartitionByRange(*cluster_by), batch_id)
+        if not self.exists:
+            self.append(changes, batch_id)
+        elif not self._skips(changes, batch_id):
+            self._replace_rows(changes, keys, cluster_by, batch_id)
 
     def superseded_files(self) -> list[str]:
         """Addresses of the Parquet files at this location that the newest snapshot does not use."""
@@ -102,7 +86,7 @@ class SnapshotTable:
         return sorted(unquote(urlsplit(file).geturl()) for file in present if file not in used)
 
     def _skips(self, rows: DataFrame, batch_id: int | None) -> bool:
-        """True if the table holds this micro-batch already. Its rows are still computed, to rebuild the stream's state."""
+        """True if the table holds this micro-batch already. Its rows are still computed, for the stream's state."""
         last = self._journal.entry.get("batch_id")
         if batch_id is None or last is None or batch_id > last:
             return False
@@ -112,7 +96,7 @@ class SnapshotTable:
         return True
 
     def _own_files(self) -> list[str]:
-        """The table's files, refusing a location whose content was not written by ``append`` or ``merge``."""
+        """The table's files, refusing a location whose content was not written by ``append`` or ``upsert``."""
         if self.exists:
             foreign = any(not path.endswith(".parquet") for path in self.paths)
         else:
@@ -121,16 +105,23 @@ class SnapshotTable:
             raise StorageError(f"{self.location} holds a dataset that another kind of job maintains")
         return self.paths
 
-    def _publish_with(self, kept: Sequence[str], rows: DataFrame, batch_id: int | None) -> None:
+    def _write_files(self, rows: DataFrame) -> list[str]:
         folder = self.write_folder(rows)
         written = storage.list_files(self.spark, storage.child(self.location, folder))
-        added = [storage.child(folder, file.name) for file in written if file.name.endswith(".parquet")]
-        self.publish([*kept, *added], rows.schema, batch_id)
+        return [storage.child(folder, file.name) for file in written if file.name.endswith(".parquet")]
 
-
-def _names_of_files_with_keys(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> set[str]:
-    """Reads only the key columns and fetches at most one name per file of the table."""
-    located = stored.select(*keys, F.col("_metadata.file_name").alias("_file_name"))
-    same_key = reduce(and_, (located[key].eqNullSafe(changes[key]) for key in keys))
-    names = located.join(changes.select(*keys), same_key, "left_semi").select("_file_name").distinct()
-    return {name for (name,) in names.collect()}
+    def _replace_rows(
+        self, changes: DataFrame, keys: Sequence[str], cluster_by: Sequence[str], batch_id: int | None
+    ) -> None:
+        kept = {path.rpartition("/")[2]: path for path in self._own_files()}
+        added = self._write_files(changes)
+        stored, new = self.read(), self.read_paths(added, changes.schema)
+        if new.isEmpty():
+            return
+        # This reads only the key columns and fetches at most one name per file of the table.
+        located = stored.select(*keys, F.col("_metadata.file_name").alias("_file_name"))
+        names = matching_keys(located, new, keys, "semi").select("_file_name").distinct()
+        if touched := [kept.pop(name) for (name,) in names.collect()]:
+            survivors = matching_keys(self.read_paths(touched, stored.schema), new, keys, "anti")
+            added += self._write_files(survivors.repartitionByRange(*cluster_by))
+        self.publish([*kept.values(), *added], stored.unionByName(new, allowMissingColumns=True).schema, batch_id)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripstrata.functions.times import DAY_SECONDS, HOUR_SECONDS, hour_start, seconds_between
-from tripstrata.operators.records import latest_per_key
+from tripstrata.operators.frames import matching_keys
 from tripstrata.operators.zones import with_zone_columns
 from tripstrata.sources.snapshots import SnapshotTable
 from tripstrata.streaming.redelivery import first_arrivals
@@ -41,7 +41,10 @@ def start_hourly_revenue(trips: DataFrame, totals: str, late_rows: str, settings
             F.when(~is_late, F.col("total_amount")).alias("revenue"),
         )
         SnapshotTable(spark, late_rows).append(batch.where(is_late).hint("rebalance"), batch_id)
-        SnapshotTable(spark, totals).merge(added_up(counts), _ZONE_HOUR, added_up, _ZONE_HOUR, batch_id)
+        table, changes = SnapshotTable(spark, totals), added_up(counts)
+        if table.exists:
+            changes = added_up(changes.unionByName(matching_keys(table.read(), changes, _ZONE_HOUR, "semi")))
+        table.upsert(changes, _ZONE_HOUR, _ZONE_HOUR, batch_id)
 
     hourly = trips.where(F.isnotnull("pickup_at")).withColumn("hour_start", hour_start("pickup_at"))
     return settings.start(spark, hourly.writeStream.foreachBatch(store))
@@ -61,7 +64,7 @@ def sliding_fare_per_mile(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def start_sliding_fares(trips: DataFrame, zones: DataFrame, target: str, settings: StreamSettings) -> StreamingQuery:
     """Keep ``sliding_fare_per_mile`` in ``target``. Windows stay open: 96 rows of state per district and day."""
     windows = sliding_fare_per_mile(trips, zones)
-    return _start_updating(windows, target, ["window_start", "district"], "row_count", settings)
+    return _start_updating(windows, target, ["window_start", "district"], settings)
 
 
 def cab_status(trips: DataFrame) -> DataFrame:
@@ -83,17 +86,14 @@ def cab_status(trips: DataFrame) -> DataFrame:
 
 def start_cab_status(trips: DataFrame, target: str, settings: StreamSettings) -> StreamingQuery:
     """Keep ``cab_status`` in ``target``."""
-    return _start_updating(cab_status(trips), target, ["cab_id"], "records", settings)
+    return _start_updating(cab_status(trips), target, ["cab_id"], settings)
 
 
-def _start_updating(
-    totals: DataFrame, target: str, keys: Sequence[str], counter: str, settings: StreamSettings
-) -> StreamingQuery:
-    """Merge the rows that each batch changes into ``target``. Of two rows, the newer has the higher ``counter``."""
+def _start_updating(totals: DataFrame, target: str, keys: Sequence[str], settings: StreamSettings) -> StreamingQuery:
+    """Put the rows that each batch changes into ``target``."""
     spark = totals.sparkSession
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        table = SnapshotTable(spark, target)
-        table.merge(changed, keys, lambda both: latest_per_key(both, keys, [counter]), keys, batch_id)
+        SnapshotTable(spark, target).upsert(changed, keys, keys, batch_id)
 
     return settings.start(spark, totals.writeStream.outputMode("update").foreachBatch(store))
