@@ -66,8 +66,8 @@ def test_a_value_beyond_the_first_records_still_decides_the_type(load, usual, la
 
 def test_types_that_hold_need_no_second_pass(load, caplog):
     records = "".join(f"{number},{number}.5e1,2024-01-31 23:59:59,x,\n" for number in range(2 * RECORDS_TO_GUESS_FROM))
-    bronze = load({"a.csv": "a,b,c,d,e\n" + records})
-    assert [kind for _, kind in bronze.dtypes] == ["int", "double", "timestamp_ntz", "string", "string"]
+    bronze = load({"a.csv": "a,b,c,d,e,f\n" + records, "b.csv": "a,b,c,d,e,f\n3000000000,1,,,,7\n"})
+    assert [kind for _, kind in bronze.dtypes] == ["bigint", "double", "timestamp_ntz", "string", "string", "int"]
     assert "every record" not in caplog.text
 
 
@@ -117,6 +117,11 @@ def test_empty_files_give_an_empty_bronze(load):
     assert load({"a.csv": "", "b.csv": "\n \n"}).count() == 0
 
 
+def test_a_header_alone_gives_text_columns(load):
+    bronze = load({"a.csv": "a,b\n"})
+    assert (bronze.dtypes, bronze.count()) == ([("a", "string"), ("b", "string")], 0)
+
+
 def test_reader_options_and_declared_types(load):
     files = {"a.csv": 'Code;note\r\n007;"two\nlines"\r\nx;a\\\r\n'}
     bronze = load(files, options={"sep": ";", "multiLine": "true"}, types={"code": "bigint"})

@@ -11,7 +11,9 @@ from tripstrata.maintenance import compaction, late_days
 from tripstrata.maintenance.diff import snapshot_diff
 from tripstrata.maintenance.history import as_of, trip_history
 from tripstrata.maintenance.upsert import upsert_latest
+from tripstrata.operators.frames import small_frame
 from tripstrata.plans.silver import write_silver
+from tripstrata.reports.gold import update_gold
 from tripstrata.sources.datasets import count_rows, read_dataset
 from tripstrata.sources.journal import Journal
 from tripstrata.sources.snapshots import SnapshotTable
@@ -55,6 +57,21 @@ def test_upsert_rewrites_only_files_with_corrected_trips(spark, tmp_path, monkey
     assert SnapshotTable(spark, silver).paths == table.paths
 
 
+def test_gold_follows_a_trip_to_another_day_without_reading_settled_files(spark, tmp_path, caplog):
+    *current, file_sums, gold = (str(tmp_path / name) for name in ("silver", "unkeyed", "sums", "gold"))
+    zones = small_frame(spark, [], "zone_id bigint, zone_name string, district string")
+    first = [*(trip(number) for number in range(8)), trip(8, pickup_at=after(days=1)), trip(50, trip_id=None)]
+    caplog.set_level("INFO", "tripstrata")
+    for batch in (first, [trip(20, trip_id=8, pickup_at=after(days=2), total_amount=5.0)]):
+        caplog.clear()
+        upsert_latest(trips_frame(spark, batch), *current)
+        assert update_gold(spark, current, zones, file_sums, gold) == 10
+    stored = rows_of(read_dataset(spark, gold), "pickup_date", "trip_count", "revenue")
+    assert stored == [(date(2024, 1, 15), 9, 108.0), (date(2024, 1, 17), 1, 5.0)]
+    summed_files, all_files, _ = next(record.args for record in caplog.records if record.msg.startswith("Summing"))
+    assert 0 < summed_files < all_files
+
+
 def test_a_plain_dataset_is_not_taken_for_an_empty_table(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "plain"))
     with pytest.raises(StorageError, match="another kind of job"):

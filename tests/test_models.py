@@ -1,5 +1,7 @@
 """Accuracy of the models on held-out trips, and their behaviour on odd input."""
 
+from datetime import timedelta
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.support import after, rows_of, run_duckdb, trip, trips_frame
 from tripstrata.models import distance, duration, fare, queries, tips
+from tripstrata.models.demand import forecast_pickups
 from tripstrata.models.stands import propose_stands
 from tripstrata.models.training import store_model
 from tripstrata.models.unusual import score_trips
@@ -74,6 +77,31 @@ def test_tips(spark, tables, records):
     assert result.tip_probability.mean() == pytest.approx((later.tip_amount > 0).mean(), abs=0.03)
 
 
+def test_demand_beats_last_weeks_counts_and_each_zones_mean(spark, tables, records):
+    counts = records.groupby(["pickup_zone_id", records.pickup_at.dt.floor("h")]).size()
+    forecast = queries.zone_demand_forecast(spark, tables).toArrow().to_pandas()
+
+    def counted(weeks_before):
+        hours = zip(forecast.pickup_zone_id, forecast.hour_start - timedelta(weeks=weeks_before), strict=True)
+        return counts.reindex(list(hours), fill_value=0).to_numpy()
+
+    def error(estimate):
+        return ((forecast.pickups - estimate) ** 2).mean()
+
+    assert (forecast.pickups == counted(0)).all()
+    assert error(forecast.expected_pickups) < 0.6 * error(counted(1))
+    assert error(forecast.expected_pickups) < error(forecast.groupby("pickup_zone_id").pickups.transform("mean"))
+
+
+def test_demand_is_forecast_from_earlier_records_counted_once(spark):
+    earlier = [trip(1, pickup_zone_id=1), trip(1, pickup_zone_id=1), trip(2), trip(3, pickup_zone_id=1, pickup_at=None)]
+    later = [trip(4, pickup_zone_id=2, pickup_at=after(days=7, minutes=59))]
+    forecast = forecast_pickups(trips_frame(spark, earlier + later), after(days=1), weeks_back=2, weeks_ahead=1)
+    assert forecast.count() == 2 * 168
+    busy_hours = rows_of(forecast.where("expected_pickups + pickups > 0"))
+    assert busy_hours == [(1, after(days=7), 0.5, 0), (2, after(days=7), 0.0, 1)]
+
+
 def test_later_trips_do_not_affect_the_model(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.001")
     doubled = F.expr(f"if(pickup_at >= '{CUTOFF}' AND fare_amount < 100, 2 * fare_amount, fare_amount)")

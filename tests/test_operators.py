@@ -10,7 +10,7 @@ from tripstrata.operators import frames, running
 from tripstrata.operators.components import connected_components
 from tripstrata.operators.frames import broadcast_if_small, small_frame
 from tripstrata.operators.intervals import overlapping_pairs
-from tripstrata.operators.polygons import with_containing_zone
+from tripstrata.operators.polygons import ZoneGrid
 from tripstrata.session import session_settings
 from tripstrata.sources.workspace import materialize
 
@@ -31,6 +31,18 @@ def test_running_total_cuts_a_hot_group_into_slices(spark, monkeypatch):
     assert max(count for _, count in rows_of(stored[0].groupBy("_slice").count())) < 300
 
 
+def test_places_and_next_rows_carry_over_slice_borders(spark):
+    chance = random.Random(4)
+    rows = [(chance.choice([None, 1, 2, 2, 2, 2, 2, 2, 3]), order) for order in chance.sample(range(900), 300)]
+    frame = small_frame(spark, rows, "key int, position int")
+    ordered = rows_of(frame)
+    assert rows_of(running.with_place(frame, ["key", "position"])) == [(*row, n) for n, row in enumerate(ordered, 1)]
+
+    following = running.with_next(frame, ["key"], ["position"]).selectExpr("key", "position", "next.position AS next")
+    expected = [(*row, later[1] if later[0] == row[0] else None) for row, later in pairwise([*ordered, (4, 0)])]
+    assert rows_of(following) == expected
+
+
 def test_values_at_places_count_every_copy(spark):
     values = [1.0] * 50 + [float(number) for number in range(-20, 30)]
     frame = small_frame(spark, [(None, value) for value in values], "key int, value double")
@@ -71,7 +83,7 @@ def test_points_on_edges_and_in_notches(spark):
     zones = small_frame(spark, outlines, "zone_id bigint, outline array<struct<lon: double, lat: double>>")
     expected = [(0.0, -50.0, 3), (1.0, 1.0, 2), (2.0, 1.0, 2), (2.0, 2.0, None), (2.0, 4.0, None), (4.0, 2.0, 1), (1e300, 0.0, None)]
     points = small_frame(spark, [row[:2] for row in expected], "x double, y double")
-    assert set(rows_of(with_containing_zone(points, F.col("x"), F.col("y"), zones, "zone"))) == set(expected)
+    assert set(rows_of(ZoneGrid(zones).locate(points, F.col("x"), F.col("y"), "zone"))) == set(expected)
 
 
 def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, monkeypatch):

@@ -27,6 +27,22 @@ def test_findings_that_equal_counts_would_hide(spark):
     ]
 
 
+def test_checksums_find_changed_moved_and_retyped_values(spark):
+    stored = [(1, 5, 5, 5, 5, None), (2, 6, 6, 6, 6, 6)]
+    bronze = small_frame(spark, stored, "record_id int, a int, b int, c int, d int, e int")
+    silver = small_frame(spark, [(2, 6, 5, 7, 6), (1, 5, 6, 5, 5)], "record_id int, a int, b int, c int, d bigint")
+    assert rows_of(validation.column_findings(bronze, silver), "column_name", "status", "bronze_values") == [
+        ("a", "same", 2),
+        ("b", "changed", 2),
+        ("c", "changed", 2),
+        ("d", "changed", 2),
+        ("e", "dropped", 1),
+        ("record_id", "same", 2),
+    ]
+    doubled = validation.column_findings(bronze, bronze.union(bronze).union(bronze))
+    assert set(rows_of(doubled, "status")) == {("changed",)}
+
+
 def test_quarantined_rows_stay_whole_and_must_add_up(spark, tmp_path, monkeypatch):
     bronze = trips_frame(spark, [trip(1), trip(2, fare_amount=-1.0, ratecodeid=4)])
     silver, quarantine = str(tmp_path / "silver"), str(tmp_path / "quarantine")

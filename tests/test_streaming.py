@@ -1,5 +1,6 @@
 """Streams across restarts, including a batch that must be done again."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,15 @@ def test_files_flow_through_both_layers(spark, tmp_path):
     assert stored == [("a b.csv", 5.0), ("a b.csv", 5.0), ("c.csv", None)]
 
 
+def test_a_file_that_arrives_long_after_it_was_written_is_loaded(spark, tmp_path):
+    source, bronze, settings = tmp_path / "in", str(tmp_path / "bronze"), StreamSettings(str(tmp_path / "progress"))
+    for name, modified in {"new.csv": after(days=60), "old.csv": NOON}.items():
+        write_files(source, {name: "n\n1\n"})
+        os.utime(source / name, (modified.timestamp(), modified.timestamp()))
+        start_csv_to_bronze(spark, str(source), bronze, settings, {"n": "int"}).awaitTermination()
+    assert rows_of(read_dataset(spark, bronze), "file_name") == [("new.csv",), ("old.csv",)]
+
+
 def test_hourly_totals_count_a_repeated_batch_once(feed):
     just_in_time, too_late = after(hours=25), after(hours=25, microseconds=1)
     batches = [trip(1), trip(2, received_at=too_late)], [trip(3, received_at=just_in_time), trip(4, pickup_at=None)]

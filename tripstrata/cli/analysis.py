@@ -10,8 +10,8 @@ from tripstrata.cli.commands import RESULT, Commands, argument, deliver, layer
 from tripstrata.models import distance, duration, fare, tips
 from tripstrata.models.training import split_by_pickup, store_model
 from tripstrata.quality.profile import profile_columns
-from tripstrata.quality.validation import split_by_quality, value_findings
-from tripstrata.reports.gold import make_gold
+from tripstrata.quality.validation import column_findings, split_by_quality, value_findings
+from tripstrata.reports.gold import make_gold, update_gold
 from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.storage import require_outside
 
@@ -34,6 +34,12 @@ def compare_values(spark: SparkSession, options: Namespace) -> None:
     deliver(value_findings(read_dataset(spark, options.bronze), read_dataset(spark, options.silver)), options)
 
 
+@COMMANDS.add("compare-columns", layer("bronze"), layer("silver"), *RESULT)
+def compare_columns(spark: SparkSession, options: Namespace) -> None:
+    """Tell by checksums which columns silver holds unchanged."""
+    deliver(column_findings(read_dataset(spark, options.bronze), read_dataset(spark, options.silver)), options)
+
+
 @COMMANDS.add("silver-valid", layer("bronze"), layer("silver"), argument("quarantine", "dataset for the other rows"))
 def silver_valid(spark: SparkSession, options: Namespace) -> None:
     """Replace silver by the valid trips only, and set the others aside with a verdict."""
@@ -48,6 +54,20 @@ def gold(spark: SparkSession, options: Namespace) -> None:
     make_gold(spark, options.silver, read_dataset(spark, options.zones), options.gold)
 
 
+@COMMANDS.add(
+    "gold-update",
+    layer("silver"),
+    argument("unkeyed", "the table in which upsert keeps records without a trip_id"),
+    argument("zones", "the zones table"),
+    argument("file_sums", "table that keeps each silver file's sums between runs"),
+    layer("gold"),
+)
+def gold_update(spark: SparkSession, options: Namespace) -> None:
+    """Bring gold up to date after an upsert, reading only the silver files that changed."""
+    zones = read_dataset(spark, options.zones)
+    update_gold(spark, [options.silver, options.unkeyed], zones, options.file_sums, options.gold)
+
+
 @COMMANDS.add("train", *_MODEL, argument("--before", "learn only from pickups before this time"))
 def train(spark: SparkSession, options: Namespace) -> None:
     """Train a model and store it at a new location."""

@@ -1,6 +1,7 @@
 """Commands for unusual deliveries, for maintaining silver, and for streams."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +10,7 @@ from tripstrata.ingest import audits, inference
 from tripstrata.ingest.evolving import load_evolving
 from tripstrata.ingest.incremental import load_new_files
 from tripstrata.ingest.multiline import load_multiline
-from tripstrata.ingest.quarantine import load_with_quarantine
+from tripstrata.ingest.quarantine import load_with_quarantine, unreadable_values
 from tripstrata.maintenance import compaction, late_days
 from tripstrata.maintenance.diff import snapshot_diff
 from tripstrata.maintenance.upsert import upsert_latest
@@ -33,6 +34,8 @@ _AUDITS = {
     "resent": audits.resent_files,
     "types": inference.file_schemas,
     "sampled-types": inference.sampled_file_schemas,
+    "unreadable": partial(unreadable_values, declared=TRIP_FILE_TYPES),
+    "coverage": audits.weekly_coverage,
 }
 
 _TARGET = argument("target", "table to keep current")
@@ -57,8 +60,10 @@ def audit(spark: SparkSession, options: Namespace) -> None:
     """Report on the CSV files of a folder without loading them."""
     delivery = CsvFolderLines(spark, options.source)
     report = _AUDITS[options.audit](delivery).drop("file_name")
-    order = [name for name in ("file_id", "row_no", "ordinal") if name in report.columns]
-    deliver(delivery.files.select("file_id", "file_name").join(report, "file_id").orderBy(*order), options)
+    if "file_id" in report.columns:
+        order = [name for name in ("file_id", "row_no", "ordinal") if name in report.columns]
+        report = delivery.files.select("file_id", "file_name").join(report, "file_id").orderBy(*order)
+    deliver(report, options)
 
 
 @COMMANDS.add("ingest-evolving", SOURCE, layer("bronze"), TYPES)

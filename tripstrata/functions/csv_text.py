@@ -1,6 +1,6 @@
 """Splitting CSV lines into fields, reading fields as types, and telling which types a field fits."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import IntFlag, auto
 from functools import reduce
@@ -117,20 +117,21 @@ def read_as(field: Column, data_type: str, notation: Notation = PLAIN) -> Column
     return F.when(_matches(field, pattern), value) if pattern else value
 
 
-def read_all(fields: Sequence[Field]) -> list[Column]:
+def read_all(fields: Mapping[str, Field]) -> dict[str, Column]:
     """``read_as`` for each field of a record. Numbers are matched one by one only if one has a stray character."""
 
-    def value(field: Field) -> Column:
-        if field.data_type not in _NUMBER_CHARACTERS:
-            return read_as(*field)
-        readable = all_clean[_NUMBER_CHARACTERS[field.data_type]] | _matches(field.text, PLAIN.pattern(field.data_type))
-        return F.when(readable, field.text.try_cast(field.data_type))
+    def all_clean(characters: str) -> Column:
+        alike = [text for text, kind in fields.values() if _NUMBER_CHARACTERS.get(kind) == characters]
+        return _hold_only(alike, characters)
 
-    all_clean = {
-        characters: _hold_only([text for text, kind in fields if _NUMBER_CHARACTERS.get(kind) == characters], characters)
-        for characters in set(_NUMBER_CHARACTERS.values())
-    }
-    return [value(field) for field in fields]
+    clean = {kind: all_clean(characters) for kind, characters in _NUMBER_CHARACTERS.items()}
+
+    def value(text: Column, kind: str) -> Column:
+        if kind not in clean:
+            return read_as(text, kind)
+        return F.when(clean[kind] | _matches(text, PLAIN.pattern(kind)), text.try_cast(kind))
+
+    return {name: value(*field) for name, field in fields.items()}
 
 
 def safe_to_cast(fields: Sequence[Field]) -> Column:
@@ -176,3 +177,8 @@ def preferred_type(fits: Column | str, among: Fit = ~Fit(0)) -> Column:
     flags = as_column(fits)
     choices = [F.when(flags.bitwiseAND(int(fit)) != 0, name) for fit, name in _TYPE_OF_FIT.items() if fit in among]
     return F.coalesce(*choices, F.lit("string"))
+
+
+def preferred_type_name(fits: int) -> str:
+    """``preferred_type`` for flags that are at hand."""
+    return next((name for fit, name in _TYPE_OF_FIT.items() if fit & fits), "string")

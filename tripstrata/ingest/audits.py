@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.csv_text import split_fields
+from tripstrata.ingest.evolving import declared_columns
 from tripstrata.operators.frames import broadcast_if_small
+from tripstrata.schema import TRIP_FILE_TYPES
 from tripstrata.sources.csv_lines import CsvLines
 
 PEEK_RECORDS = 5
@@ -108,3 +110,34 @@ def resent_files(delivery: CsvLines) -> DataFrame:
         "file_id", "row_count", "seen_rows", F.nullif(original, F.col("file_id")).alias("copy_of_file_id")
     )
     return delivery.files.select("file_id").join(report, "file_id", "left").fillna(0, ["row_count", "seen_rows"])
+
+
+def weekly_coverage(delivery: CsvLines) -> DataFrame:
+    """Per vendor and week of pickups, from Monday: its records and files, and the file that brought most of them.
+
+    ``days_late`` counts from the Monday after the week to that file's arrival. ``weeks_missing_before`` is the
+    number of weeks without any record since the vendor's previous one.
+    """
+    records = declared_columns(delivery, {name: TRIP_FILE_TYPES[name] for name in ("vendor_id", "pickup_at")})
+    week_before = F.lag("week_start").over(Window.partitionBy("vendor_id").orderBy("week_start"))
+    return (
+        records.groupBy("vendor_id", F.expr("next_day(to_date(pickup_at), 'Monday') - 7 AS week_start"), "file_id")
+        .agg(F.expr("count(*) AS records"))
+        .dropna()
+        .join(broadcast_if_small(delivery.files.select("file_id", "arrived_at")), "file_id")
+        .groupBy("vendor_id", "week_start")
+        .agg(
+            F.expr("sum(records) AS records"),
+            F.expr("count(*) AS file_count"),
+            F.expr("min(struct(-records, arrived_at, file_id)) AS main"),
+        )
+        .select(
+            "vendor_id",
+            "week_start",
+            "records",
+            "file_count",
+            F.expr("main.file_id AS main_file_id"),
+            F.expr("datediff(to_date(main.arrived_at), week_start + 7) AS days_late"),
+            (F.datediff("week_start", week_before) / 7 - 1).cast("int").alias("weeks_missing_before"),
+        )
+    )

@@ -103,6 +103,28 @@ INGEST_WITH_QUARANTINE = f"""
     FROM judged
 """
 
+UNREADABLE_VALUE_REPORT = f"""
+    {delivered("fleets")}
+    SELECT lower(names[i]) AS column_name, regexp_replace(fields[i], '[0-9]+', '9', 'g') AS shape,
+           count(*) AS value_count, count(DISTINCT file_id) AS file_count, min(fields[i]) AS example
+    FROM (SELECT *, generate_subscripts(names, 1) AS i FROM records)
+    WHERE fields[i] != '' AND CASE lower(names[i]) {_IS_UNREADABLE} END GROUP BY ALL
+"""
+
+DELIVERY_COVERAGE_REPORT = f"""
+    {delivered("inbox")}, shares AS (
+        SELECT vendor_id, date_trunc('week', pickup_at)::DATE AS week_start, file_id, arrived_at, count(*) AS n
+        FROM (SELECT file_id, arrived_at, {columns_by_name(TRIP_FILE_TYPES)} FROM records)
+        WHERE vendor_id IS NOT NULL AND pickup_at IS NOT NULL GROUP BY ALL
+    )
+    SELECT vendor_id, week_start, sum(n)::BIGINT AS records, count(*) AS file_count,
+           first(file_id ORDER BY n DESC, arrived_at, file_id) AS main_file_id,
+           (first(arrived_at ORDER BY n DESC, arrived_at)::DATE - week_start - 7)::INTEGER AS days_late,
+           ((week_start - lag(week_start) OVER (PARTITION BY vendor_id ORDER BY week_start)) // 7 - 1)::INTEGER
+               AS weeks_missing_before
+    FROM shares GROUP BY vendor_id, week_start
+"""
+
 INGEST_MULTILINE_CSV = f"""
     {delivered("feedback", spanning_lines=True)} SELECT {columns_by_name(FEEDBACK_TYPES)} FROM records
 """

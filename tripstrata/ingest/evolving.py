@@ -10,23 +10,29 @@ from tripstrata.ingest.layouts import AlignedRecords, Slot
 from tripstrata.operators.column_types import infer_types
 from tripstrata.plans.bronze import write_bronze
 from tripstrata.sources import storage
-from tripstrata.sources.csv_lines import CsvFolderLines
+from tripstrata.sources.csv_lines import CsvFolderLines, CsvLines
 
 
-def records_by_name(headers: DataFrame, records: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+def declared_columns(delivery: CsvLines, declared: Mapping[str, str]) -> DataFrame:
+    """file_id and exactly the ``declared`` columns of every record, with null for a missing or unreadable value."""
+    aligned = AlignedRecords(delivery.headers, delivery.records)
+    read = read_all({name: Field(aligned.field(Slot(name)), kind) for name, kind in declared.items()})
+    return aligned.rows.select("file_id", *read.values()).toDF("file_id", *read)
+
+
+def records_by_name(delivery: CsvLines, declared: Mapping[str, str]) -> DataFrame:
     """file_id and every column of any file, matched by header name in any case.
 
     Of repeated names the first counts, and a column that a file lacks is null. ``declared`` columns get their
     type, with null for an unreadable value. Any other column gets the narrowest type that fits all its values.
     """
-    aligned = AlignedRecords(headers, records)
+    aligned = AlignedRecords(delivery.headers, delivery.records)
     if "file_id" in aligned.names:
         raise HeaderMismatchError("A header uses the name file_id, which is kept for the source file")
     fields = {name: aligned.field(Slot(name)) for name in aligned.names}
     new_names = [name for name in fields if name not in declared]
     inferred = infer_types(aligned.rows.select(*(fields[name] for name in new_names)).toDF(*new_names))
-    known = {name: Field(field, declared[name]) for name, field in fields.items() if name in declared}
-    read = dict(zip(known, read_all(list(known.values())), strict=True))
+    read = read_all({name: Field(field, declared[name]) for name, field in fields.items() if name in declared})
     values = (
         read[name] if name in declared else read_as(field, inferred.get(name, "string"), EXTENDED)
         for name, field in fields.items()
@@ -37,4 +43,4 @@ def records_by_name(headers: DataFrame, records: DataFrame, declared: Mapping[st
 def load_evolving(delivery: CsvFolderLines, bronze: str, declared: Mapping[str, str]) -> int:
     """Replace bronze by the records of all files, each read by its own header. Returns their number."""
     storage.require_outside(delivery.files.sparkSession, delivery.folder, bronze)
-    return write_bronze(records_by_name(delivery.headers, delivery.records, declared), bronze)
+    return write_bronze(records_by_name(delivery, declared), bronze)

@@ -55,17 +55,22 @@ def whole_records(lines: DataFrame, longest_record_bytes: int = LONGEST_RECORD_B
     return records.withColumn("line_text", F.expr(r"trim(TRAILING '\r' FROM line_text)")).where(~is_blank("line_text"))
 
 
+def with_lines_joined(delivery: CsvLines) -> CsvLines:
+    """The same files with each whole record as one line."""
+    spark = delivery.files.sparkSession
+    # Unless this is fixed, block borders follow the number of live executors and could differ between two scans.
+    setting = "spark.sql.files.minPartitionNum"
+    with session_settings(spark, {setting: spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism}):
+        return CsvLines(delivery.files, materialize(whole_records(delivery.lines), "records"))
+
+
 def load_multiline(
     spark: SparkSession, source: str, bronze: str, declared: Mapping[str, str], register: DataFrame | None = None
 ) -> int:
     """Replace bronze by the records of the CSV files in ``source``, which may span lines. Returns their number."""
     delivery = CsvFolderLines(spark, source, register, line_end="\n")
     storage.require_outside(spark, source, bronze)
-    # Unless this is fixed, block borders follow the number of live executors and could differ between two scans.
-    setting = "spark.sql.files.minPartitionNum"
-    with session_settings(spark, {setting: spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism}):
-        joined = CsvLines(delivery.files, materialize(whole_records(delivery.lines), "records"))
-    return write_bronze(records_by_name(joined.headers, joined.records, declared), bronze)
+    return write_bronze(records_by_name(with_lines_joined(delivery), declared), bronze)
 
 
 def _joined_text(*order: str) -> Column:

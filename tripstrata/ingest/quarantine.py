@@ -36,31 +36,37 @@ def judge_records(delivery: CsvLines, declared: Mapping[str, str], required: Seq
     bad_value (``bad_column`` is the leftmost unreadable one) and accepted. Undeclared columns stay text.
     """
     aligned = AlignedRecords(delivery.headers, delivery.records)
-    slots = list(dict.fromkeys([*map(Slot, declared), *aligned.slots]))
-    value_names = {slot: f"_value_{number}" for number, slot in enumerate(slots)}
-    values = read_all([Field(aligned.field(slot), declared.get(slot.name, "string")) for slot in slots])
-    read = aligned.rows.withColumns(dict(zip(value_names.values(), values, strict=True)))
-
-    def fault(slot: Slot) -> Column:
-        unreadable = F.isnull(value_names[slot]) & (aligned.field(slot) != "")
-        return F.when(unreadable, F.named_struct(F.lit("place"), aligned.place(slot), F.lit("name"), F.lit(slot.name)))
-
-    bad_column = F.array_min(F.array(*(fault(slot) for slot in slots if slot.name in declared)))["name"]
     lacks_required = reduce(or_, (aligned.place(Slot(name)) < 0 for name in required), F.lit(False))
     outcome = (
         F.when(lacks_required, "missing_column")
         .when(F.expr("size(fields) != width"), "field_count")
-        .when(F.isnotnull("_bad_column"), "bad_value")
+        .when(F.isnotnull("first_fault"), "bad_value")
         .otherwise(ACCEPTED)
     )
-    record = F.struct(*(F.col(name).alias(slot.name) for slot, name in value_names.items() if slot.repeat == 0))
-    judged = read.withColumn("_bad_column", bad_column).withColumn("outcome", outcome)
-    return judged.select(
-        "file_id",
-        "line_text",
-        "outcome",
-        F.expr("if(outcome = 'bad_value', _bad_column, NULL) AS bad_column"),
-        record.alias("record"),
+    return (
+        _read_records(aligned, declared)
+        .withColumn("first_fault", F.array_min("faults"))
+        .withColumn("outcome", outcome)
+        .withColumn("bad_column", F.expr("if(outcome = 'bad_value', first_fault.name, NULL)"))
+        .select("file_id", "line_text", "outcome", "bad_column", "record")
+    )
+
+
+def unreadable_values(delivery: CsvLines, declared: Mapping[str, str]) -> DataFrame:
+    """Per declared column and ``shape`` of unreadable text: how often and in how many files it occurs, and an example.
+
+    A shape is the text with each run of digits written as 9, so that ``$12.50`` and ``$7.00`` are one finding.
+    """
+    records = _read_records(AlignedRecords(delivery.headers, delivery.records), declared)
+    return (
+        records.select("file_id", F.inline("faults"))
+        .where(F.isnotnull("name"))
+        .groupBy(F.col("name").alias("column_name"), F.regexp_replace("text", r"\d+", "9").alias("shape"))
+        .agg(
+            F.expr("count(*) AS value_count"),
+            F.expr("count(DISTINCT file_id) AS file_count"),
+            F.expr("min(text) AS example"),
+        )
     )
 
 
@@ -82,3 +88,19 @@ def load_with_quarantine(
     require_equal_counts({"records": judged.count(), "bronze plus quarantine": sum(counts)})
     log.info("Accepted %d records and quarantined %d", *counts)
     return counts
+
+
+def _read_records(aligned: AlignedRecords, declared: Mapping[str, str]) -> DataFrame:
+    """Add the struct ``record``, and the array ``faults``: place, name and text of each unreadable field, or null."""
+    slots = list(dict.fromkeys([*map(Slot, declared), *aligned.slots]))
+    value_names = {slot: f"_value_{number}" for number, slot in enumerate(slots)}
+    fields = {name: Field(aligned.field(slot), declared.get(slot.name, "string")) for slot, name in value_names.items()}
+
+    def fault(slot: Slot) -> Column:
+        text = fields[value_names[slot]].text
+        found = F.struct(aligned.place(slot).alias("place"), F.lit(slot.name).alias("name"), text.alias("text"))
+        return F.when(F.isnull(value_names[slot]) & (text != ""), found)
+
+    record = F.struct(*(F.col(name).alias(slot.name) for slot, name in value_names.items() if slot.repeat == 0))
+    faults = F.array(*(fault(slot) for slot in slots if slot.name in declared))
+    return aligned.rows.withColumns(read_all(fields)).withColumns({"record": record, "faults": faults})

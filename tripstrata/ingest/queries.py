@@ -10,22 +10,19 @@ from tripstrata.ingest import audits, inference
 from tripstrata.ingest.evolving import load_evolving
 from tripstrata.ingest.incremental import load_new_files
 from tripstrata.ingest.multiline import load_multiline
-from tripstrata.ingest.quarantine import ACCEPTED, load_with_quarantine
+from tripstrata.ingest.quarantine import ACCEPTED, load_with_quarantine, unreadable_values
 from tripstrata.operators.column_types import conform
 from tripstrata.operators.frames import union_all
 from tripstrata.plans.checks import reconcile_layers
-from tripstrata.plans.queries import INBOX, SILVER_FILE_TYPES, new_layers, restored_folder
+from tripstrata.plans.queries import SILVER_FILE_TYPES, new_layers, restored_folder
 from tripstrata.plans.silver import TAXI_RULE, for_export, make_silver
 from tripstrata.schema import FEEDBACK_TYPES, TRIP_FILE_TYPES, TRIP_RECORD_TYPES
 from tripstrata.sources import storage
 from tripstrata.sources.csv_lines import CsvFolderLines
 from tripstrata.sources.datasets import read_dataset
-from tripstrata.sources.landing import DeliveryReplay, LandingArchive
+from tripstrata.sources.landing import FEEDBACK, FLEETS, INBOX, DeliveryReplay, LandingArchive
 from tripstrata.sources.workspace import new_workspace
 
-FLEETS = "fleets"
-FEEDBACK = "feedback"
-
 # Silver made from the fleets' files, as exported. The load itself is not told about the two added columns.
 FLEET_SILVER_TYPES = {
     "file_id": "bigint",
@@ -78,6 +75,16 @@ def resent_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.resent_files(LandingArchive.read(spark, data_dir, INBOX).csv_lines())
 
 
+def unreadable_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of text in the fleet files that do not fit their column's type, to take up with the senders."""
+    return unreadable_values(LandingArchive.read(spark, data_dir, FLEETS).csv_lines(), TRIP_RECORD_TYPES)
+
+
+def delivery_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which weeks each vendor's inbox files cover, which came late, and where weeks are missing."""
+    return audits.weekly_coverage(LandingArchive.read(spark, data_dir, INBOX).csv_lines())
+
+
 def ingest_evolving_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fleet files by their own headers into bronze and on to silver, and return stored silver."""
     (fleets,) = _restored_deliveries(spark, data_dir, FLEETS)

@@ -1,8 +1,8 @@
 """The changes between two snapshots of the current trips."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.columns import quoted
@@ -11,18 +11,20 @@ from tripstrata.functions.columns import quoted
 NOT_COMPARED = ("record_id", "received_at", "ratecodeid", "store_and_fwd_flag", "etl_processed_at")
 
 
+def changed_columns(old: Mapping[str, Column], new: Mapping[str, Column], ignored: Collection[str]) -> Column:
+    """The names of the values that differ, sorted and joined by commas. Null equals only null or a missing value."""
+    compared = sorted(name for name in {*old, *new} if name.lower() not in ignored)
+    null = F.lit(None)
+    return F.concat_ws(",", *(F.when(~old.get(name, null).eqNullSafe(new.get(name, null)), name) for name in compared))
+
+
 def snapshot_diff(old: DataFrame, new: DataFrame, ignored: Collection[str] = NOT_COMPARED) -> DataFrame:
     """One row per trip that was added, removed or changed, with the names of the columns that differ.
 
-    Each snapshot holds one record per trip_id, so the join is even. Null equals only null, and a column that one
-    snapshot lacks counts as null there.
+    Each snapshot holds one record per trip_id, so the join is even.
     """
-    compared = sorted(name for name in {*old.columns, *new.columns} if name.lower() not in {"trip_id", *ignored})
-
-    def value(side: str, snapshot: DataFrame, name: str) -> str:
-        return f"{side}.{quoted(name)}" if name in snapshot.columns else "NULL"
-
-    differing = (F.when(F.expr(f"NOT {value('old', old, name)} <=> {value('new', new, name)}"), name) for name in compared)
+    old_values = {name: F.col(f"old.{quoted(name)}") for name in old.columns}
+    new_values = {name: F.col(f"new.{quoted(name)}") for name in new.columns}
     in_both = F.expr("old.trip_id = new.trip_id")
     return (
         old.alias("old")
@@ -32,7 +34,7 @@ def snapshot_diff(old: DataFrame, new: DataFrame, ignored: Collection[str] = NOT
             F.when(in_both, "changed").when(F.isnull("old.trip_id"), "added").otherwise("removed").alias("change_type"),
             F.expr("old.record_id AS old_record_id"),
             F.expr("new.record_id AS new_record_id"),
-            F.when(in_both, F.concat_ws(",", *differing)).alias("changed_columns"),
+            F.when(in_both, changed_columns(old_values, new_values, ignored)).alias("changed_columns"),
         )
         .where("change_type != 'changed' OR changed_columns != ''")
     )

@@ -1,6 +1,7 @@
 """What the queries of this package return, stated in DuckDB's SQL for the tests."""
 
-from tripstrata.sources.duckdb_sql import NEWEST_OF_TRIP, SILVER
+from tripstrata.schema import TRIP_FILE_TYPES
+from tripstrata.sources.duckdb_sql import NEWEST_OF_TRIP, RECORDS, SILVER, seconds
 
 SILVER_UPSERT_LATEST = f"SELECT * FROM {SILVER} WHERE trip_id IS NOT NULL QUALIFY {NEWEST_OF_TRIP}"
 
@@ -16,3 +17,19 @@ SILVER_TRIP_HISTORY = f"""
     FROM (SELECT DISTINCT * FROM {SILVER}) WHERE trip_id IS NOT NULL
     WINDOW versions AS (PARTITION BY trip_id ORDER BY received_at, record_id)
 """
+
+_CHANGED_COLUMNS = ", ".join(
+    f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)"
+    for name in sorted(set(TRIP_FILE_TYPES) - {"ratecodeid", "store_and_fwd_flag"})
+)
+
+CORRECTION_IMPACT_REPORT = f"""
+    WITH versions AS (
+        SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY received_at, record_id) AS version_no FROM {RECORDS}
+    )
+    SELECT b.vendor_id, concat_ws(',', {_CHANGED_COLUMNS}) AS changed_columns, count(*) AS corrections,
+           sum(b.total_amount - a.total_amount) AS total_change,
+           avg({seconds("a.received_at", "b.received_at")} / 3600) AS mean_hours_later
+    FROM versions a JOIN versions b ON b.trip_id = a.trip_id AND b.version_no = a.version_no + 1
+    GROUP BY ALL
+"""

@@ -1,13 +1,17 @@
-"""Every version of every trip, to tell what silver said at an earlier time."""
+"""The versions of a trip: what silver said at an earlier time, and what corrections changed."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.times import clock_time
+from tripstrata.functions.columns import named
+from tripstrata.functions.times import HOUR_SECONDS, clock_time, seconds_between
+from tripstrata.maintenance.diff import NOT_COMPARED, changed_columns
+from tripstrata.operators.frames import broadcast_if_small
 from tripstrata.operators.records import RECENCY, once_per_record
-from tripstrata.operators.running import with_row_number
+from tripstrata.operators.running import with_next, with_row_number
+from tripstrata.sources.workspace import materialize
 
 
 def trip_history(trips: DataFrame, *columns: str) -> DataFrame:
@@ -29,3 +33,26 @@ def as_of(history: DataFrame, moment: datetime | str) -> DataFrame:
     """The version of each trip that was current at ``moment``."""
     time = clock_time(moment)
     return history.where((F.col("valid_from") <= time) & (F.isnull("valid_until") | (time < F.col("valid_until"))))
+
+
+def correction_impact(trips: DataFrame) -> DataFrame:
+    """Per vendor and set of changed columns: the corrections, how they moved totals, and how long they took.
+
+    A correction is compared with the version before it. The many trips that have none leave before the sort.
+    """
+    by_trip = trips.where(F.isnotnull("trip_id")).groupBy("trip_id")
+    corrected = by_trip.agg(F.expr("min(record_id) < max(record_id) AS corrected")).where("corrected")
+    versions = trips.join(broadcast_if_small(materialize(corrected, "corrected")), "trip_id", "semi")
+    before = {name: named(name) for name in trips.columns}
+    after = {name: F.col("next")[name] for name in trips.columns}
+    return (
+        with_next(versions.dropDuplicates(["record_id"]), ["trip_id"], RECENCY)
+        .where(F.isnotnull("next"))
+        .withColumn("changed_columns", changed_columns(before, after, NOT_COMPARED))
+        .groupBy(F.col("next.vendor_id").alias("vendor_id"), "changed_columns")
+        .agg(
+            F.expr("count(*) AS corrections"),
+            F.expr("sum(next.total_amount - total_amount) AS total_change"),
+            F.avg(seconds_between("received_at", "next.received_at") / HOUR_SECONDS).alias("mean_hours_later"),
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.times import clock_time
 from tripstrata.functions.trips import fare_per_mile
 from tripstrata.maintenance import late_days
-from tripstrata.maintenance.history import trip_history
+from tripstrata.maintenance.history import correction_impact, trip_history
 from tripstrata.maintenance.upsert import upsert_latest
 from tripstrata.operators.frames import small_frame
 from tripstrata.plans.queries import new_layers
@@ -55,3 +55,8 @@ def silver_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's amounts as first sent and after every correction, with the time for which each version held."""
     trips = read_trips(spark, data_dir).withColumn("fare_per_mile", fare_per_mile())
     return trip_history(trips, "fare_amount", "total_amount", "fare_per_mile")
+
+
+def correction_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns each vendor's corrections change, and by how much they restate revenue."""
+    return correction_impact(read_trips(spark, data_dir))

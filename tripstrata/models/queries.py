@@ -5,6 +5,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.models import distance, duration, fare, tips
+from tripstrata.models.demand import forecast_pickups
 from tripstrata.models.stands import propose_stands
 from tripstrata.models.training import split_by_pickup, store_model
 from tripstrata.models.unusual import score_trips
@@ -43,6 +44,11 @@ def distance_imputation(spark: SparkSession, data_dir: str, scored_from: str = S
     return distance.score(model, distance.records(later.unionByName(earlier.where(~distance.is_example()))))
 
 
+def zone_demand_forecast(spark: SparkSession, data_dir: str, scored_from: str = SCORED_FROM) -> DataFrame:
+    """The pickups to expect per zone and hour over two weeks, beside those that came."""
+    return forecast_pickups(read_trips(spark, data_dir), scored_from)
+
+
 def pickup_stand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty taxi stands placed where pickups gather."""
     return propose_stands(read_trips(spark, data_dir), read_zones(spark, data_dir))

@@ -4,11 +4,12 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripstrata.functions.columns import named
-from tripstrata.functions.csv_text import Field, fitting_types, preferred_type, read_all, read_as, safe_to_cast
+from tripstrata.functions.csv_text import Field, fitting_types, preferred_type_name, read_all, read_as, safe_to_cast
+from tripstrata.session import session_settings
 
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 _NUMBER_TYPES = (*_WHOLE_TYPES, "float", "double", "decimal")
@@ -42,7 +43,24 @@ def infer_types(text: DataFrame) -> dict[str, str]:
     if not text.columns:
         return {}
     fits = fits_by_position(text, F.array(*map(named, text.columns))).where("value_count > 0")
-    return {text.columns[position]: kind for position, kind in fits.select("position", preferred_type("fits")).collect()}
+    return {text.columns[row.position]: preferred_type_name(row.fits) for row in fits.collect()}
+
+
+def guess_types(text: DataFrame, rows_per_task: int) -> dict[str, str]:
+    """As ``infer_types``, but every task stops after its first rows.
+
+    A limit does that, yet keeps the rows of one task only. So the types are observed on the way to it.
+    """
+    if not text.columns:
+        return {}
+    seen = Observation()
+    judged = text.select(F.transform(F.array(*map(named, text.columns)), fitting_types).alias("fits"))
+    fits = (F.expr(f"bit_and(fits[{position}]) AS `{position}`") for position in range(len(text.columns)))
+    # Adaptive execution would drop the observation together with a stage that turns out empty.
+    with session_settings(text.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        judged.observe(seen, *fits).limit(rows_per_task).write.format("noop").mode("overwrite").save()
+    found = {text.columns[int(position)]: flags for position, flags in seen.get.items()}
+    return {name: preferred_type_name(flags) for name, flags in found.items() if flags is not None}
 
 
 def failing_on_misfits(text: DataFrame, guessed: Mapping[str, str | None]) -> DataFrame:
@@ -74,10 +92,7 @@ def typed_column(rows: DataFrame, name: str, data_type: str) -> Column:
 
 def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly the columns of ``types``, under those names and in those types, as by ``typed_column``."""
-    text_names = {name.lower(): name for name, kind in rows.dtypes if kind == "string"}
-    fields = {
-        name: Field(named(text_names[name.lower()]), kind) for name, kind in types.items() if name.lower() in text_names
-    }
-    read = dict(zip(fields, read_all(list(fields.values())), strict=True))
+    texts = {name.lower(): named(name) for name, kind in rows.dtypes if kind == "string"}
+    read = read_all({name: Field(texts[name.lower()], kind) for name, kind in types.items() if name.lower() in texts})
     columns = (read[name] if name in read else typed_column(rows, name, kind) for name, kind in types.items())
     return rows.select(*columns).toDF(*types)

@@ -13,22 +13,27 @@ _CELLS_ACROSS_TYPICAL = 8
 _CELLS_ACROSS_WIDEST = 256
 
 
-def with_containing_zone(points: DataFrame, lon: Column, lat: Column, zones: DataFrame, name: str) -> DataFrame:
-    """Add the lowest zone_id whose outline contains (lon, lat), edges included; null if there is none.
+class ZoneGrid:
+    """The outlines of ``zones``, cut into square cells.
 
-    A point is tested only against the few edges that matter in its grid cell, and not at all inside a zone.
+    A point is tested only against the few edges that matter in its cell, and not at all well inside a zone.
     """
-    shapes = _shapes(zones)
-    size = _cell_size(shapes)
-    grid = materialize(_grid(shapes, size), "grid")
-    in_cell = (_cell(lon, size) == F.col("_cell_x")) & (_cell(lat, size) == F.col("_cell_y"))
-    containing = F.filter("_bordering", lambda zone: polygon_contains(zone.edges, lon, lat))
-    lowest = F.least("_covering", F.array_min(containing.zone_id))
-    return (
-        points.join(broadcast_if_small(grid), in_cell, "left")
-        .withColumn(name, F.when(is_finite(lon) & is_finite(lat), lowest))
-        .drop(*grid.columns)
-    )
+
+    def __init__(self, zones: DataFrame) -> None:
+        shapes = _shapes(zones)
+        self._size = _cell_size(shapes)
+        self._cells = materialize(_grid(shapes, self._size), "grid")
+
+    def locate(self, points: DataFrame, lon: Column, lat: Column, name: str) -> DataFrame:
+        """Add the lowest zone_id whose outline contains (lon, lat), edges included; null if there is none."""
+        containing = F.filter("_bordering", lambda zone: polygon_contains(zone.edges, lon, lat))
+        lowest = F.least("_covering", F.array_min(containing.zone_id))
+        return (
+            points.withColumns({"_cell_x": _cell(lon, self._size), "_cell_y": _cell(lat, self._size)})
+            .join(broadcast_if_small(self._cells), ["_cell_x", "_cell_y"], "left")
+            .withColumn(name, F.when(is_finite(lon) & is_finite(lat), lowest))
+            .drop(*self._cells.columns)
+        )
 
 
 def _cell(coordinate: Column, size: float) -> Column:

@@ -1,7 +1,8 @@
-"""Running totals and exact ranks over groups of any size.
+"""Running totals, exact ranks and neighbouring rows in groups of any size.
 
 A window sends each group to one task. Here the rows are instead cut into ranges of (group, order), so a large
-group spans many slices. Each slice is summed on its own and then lifted by the slices before it.
+group spans many slices. Each slice is worked on alone and then completed from a table with a row or two per slice,
+which is all that is ever broadcast. Rows must differ in (group, order), since a range cannot part equal rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,23 +12,22 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstrata.functions.columns import named
 from tripstrata.sources.workspace import materialize
 
 
 def with_running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:
     """Add ``running_total`` of the whole number ``amount`` through each row, and the group's ``group_total``.
 
-    Rows must differ in (group, order), since equal rows cannot be told apart by a range. ``group`` may be empty.
+    ``group`` may be empty.
     """
-    ranged = rows.withColumn("_amount", amount).repartitionByRange(*group, *order)
-    # Range borders are drawn from a sample. Storing the slices makes both readers below see the same ones.
-    sliced = materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_all": F.lit(0)}), "slices")
+    sliced = _stored_slices(rows.withColumns({"_amount": amount, "_all": F.lit(0)}), [*group, *order])
     group = list(group) or ["_all"]
 
     slices_of_group = Window.partitionBy(*group).orderBy("_slice")
     earlier = slices_of_group.rowsBetween(Window.unboundedPreceding, -1)
     every = slices_of_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Only the first and the last group of a slice can continue in another: at most two rows per slice.
+    # Only the first and the last group of a slice can continue in another.
     spanning = (
         sliced.groupBy(*group, "_slice")
         .agg(F.sum("_amount").alias("_sum"))
@@ -40,13 +40,12 @@ def with_running_total(rows: DataFrame, group: Sequence[str], order: Sequence[st
         .where("_slices > 1")
     )
 
-    within_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
+    within_slice = Window.partitionBy(*group, "_slice").orderBy("_row")
     so_far = within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = within_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summed = sliced.withColumns({"_so_far": F.sum("_amount").over(so_far), "_whole": F.sum("_amount").over(whole)})
-    same_place = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_place.{name}")) for name in [*group, "_slice"]))
-    return summed.join(F.broadcast(spanning), same_place, "left").select(
-        *rows.columns,
+    return summed.join(F.broadcast(spanning), _agrees_with("_place", [*group, "_slice"]), "left").select(
+        *map(named, rows.columns),
         F.expr("_so_far + coalesce(_before, 0) AS running_total"),
         F.expr("coalesce(_total, _whole) AS group_total"),
     )
@@ -54,24 +53,35 @@ def with_running_total(rows: DataFrame, group: Sequence[str], order: Sequence[st
 
 def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1."""
-    return with_running_total(rows, group, order, F.lit(1)).withColumnRenamed("running_total", name).drop("group_total")
+    numbered = with_running_total(rows, group, order, F.lit(1))
+    return numbered.withColumnRenamed("running_total", name).drop("group_total")
 
 
 def with_place(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort all rows and add each one's ``place``, counted from 1. Neighbours can then be joined on their places.
-
-    The result reads a stored table, so it can be used several times. Rows must differ in ``order``.
-    """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    marks = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    sliced = materialize(ranged.withColumns(marks), "slices")
-    # The window and the broadcast hold one row per slice.
+    """Sort all rows and add each one's ``place``, counted from 1. The result can be read again without a shuffle."""
+    sliced = _stored_slices(rows, order)
     shifts = (
         sliced.groupBy("_slice")
         .agg(F.count("_row").alias("_rows"), F.max("_row").alias("_last"))
         .select("_slice", (F.sum("_rows").over(Window.orderBy("_slice")) - F.col("_last")).alias("_shift"))
     )
-    return sliced.join(F.broadcast(shifts), "_slice").select(*rows.columns, F.expr("_row + _shift AS place"))
+    placed = sliced.join(F.broadcast(shifts), "_slice")
+    return placed.select(*map(named, rows.columns), F.expr("_row + _shift AS place"))
+
+
+def with_next(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the struct ``next``: the whole row that follows in the group, or null after its last."""
+    sliced = _stored_slices(rows, [*group, *order])
+    row = F.struct(*map(named, rows.columns))
+    borders = (
+        sliced.groupBy("_slice")
+        .agg(F.min_by(row, "_row").alias("_first"))
+        .select("_slice", F.lead("_first").over(Window.orderBy("_slice")).alias("_beyond"))
+    )
+    in_slice = F.lead(row).over(Window.partitionBy(*group, "_slice").orderBy("_row"))
+    following = F.coalesce("_in_slice", F.when(_agrees_with("_beyond", group), F.col("_beyond")))
+    joined = sliced.withColumn("_in_slice", in_slice).join(F.broadcast(borders), "_slice")
+    return joined.select(*map(named, rows.columns), following.alias("next"))
 
 
 def values_at_places(rows: DataFrame, group: Sequence[str], value: str, places: Mapping[str, Column]) -> DataFrame:
@@ -88,3 +98,17 @@ def values_at_places(rows: DataFrame, group: Sequence[str], value: str, places:
         .groupBy(*group, "n")
         .agg(*(F.max(F.when(held, F.col(value))).alias(name) for name, held in holds.items()))
     )
+
+
+def _stored_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``rows`` with their ``_slice`` and a number ``_row`` that rises in ``order``, within a slice by one.
+
+    Range borders are drawn from a sample. Storing the slices makes every reader see the same ones.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marks = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return materialize(ranged.withColumns(marks), "slices")
+
+
+def _agrees_with(struct: str, columns: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(name).eqNullSafe(F.col(struct)[name]) for name in columns), F.lit(True))

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.functions.columns import named
+from tripstrata.session import session_settings
 from tripstrata.sources.datasets import read_dataset
 
 log = logging.getLogger(__name__)
@@ -13,6 +14,9 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 10
 SHOWN_ROWS = 5
 
+# Without these, Spark would take "Fare per mile" for a piece of text rather than a column.
+_STANDARD_QUOTING = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+
 
 def preview(spark: SparkSession, location: str, rows: int = PREVIEW_ROWS, order_by: Sequence[str] = ()) -> DataFrame:
     """Fetch ``rows`` rows of a dataset with all columns, and log their number and the first five.
@@ -28,8 +32,10 @@ def preview(spark: SparkSession, location: str, rows: int = PREVIEW_ROWS, order_
 def run_sql(spark: SparkSession, statement: str, tables: Mapping[str, str]) -> DataFrame:
     """Run a Spark SQL statement in which each name in ``tables`` stands for the dataset at its location.
 
-    A column name with spaces is written in back-ticks, as in ``SELECT avg(`Fare per mile`) FROM silver``.
+    A name with spaces stands in double quotes or back-ticks, as in ``SELECT avg("Fare per mile") FROM silver``.
+    Text stands in single quotes.
     """
     for name, location in tables.items():
         read_dataset(spark, location).createOrReplaceTempView(name)
-    return spark.sql(statement)
+    with session_settings(spark, _STANDARD_QUOTING):
+        return spark.sql(statement)

@@ -1,7 +1,7 @@
 """Bronze: every delivered record as Parquet, typed and stamped but otherwise untouched."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkException
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tripstrata.functions.columns import named
 from tripstrata.functions.csv_text import EXTENDED, Field, read_all, read_as
-from tripstrata.operators.column_types import failing_on_misfits, infer_types
+from tripstrata.operators.column_types import failing_on_misfits, guess_types, infer_types
 from tripstrata.schema import STAMP
 from tripstrata.session import session_settings
 from tripstrata.sources import storage
@@ -20,7 +20,9 @@ from tripstrata.sources.datasets import replace_dataset
 
 log = logging.getLogger(__name__)
 
-RECORDS_TO_GUESS_FROM = 1_000
+# Types are guessed from this many records, shared out over the starts of all files.
+RECORDS_TO_GUESS_FROM = 4_000
+_FEWEST_RECORDS_PER_FILE = 50
 
 # Spark's names for the errors with which a write stops at a value that does not fit its guessed type.
 _MISFIT_ERRORS = ("CAST_", "NUMERIC_", "USER_RAISED_EXCEPTION")
@@ -65,70 +67,48 @@ def write_bronze(records: DataFrame, bronze: str) -> int:
 def load_bronze(spark: SparkSession, source: str, bronze: str, csv_format: CsvFormat = INFERRED) -> LoadReport:
     """Replace the bronze dataset by the records of all CSV files directly in the folder ``source``.
 
-    The headers are compared before bronze is touched. The write converts and counts without a shuffle.
+    The start of each file is read first, to compare the headers and guess the types before bronze is touched. One
+    pass without a shuffle then converts, counts and writes, and proves the guess on every value. Only if one does
+    not fit are the types inferred in a pass of their own, after which the write starts again.
     """
     files = require_csv_files(spark, source)
     storage.require_outside(spark, source, bronze)
-    with reporting_header_mismatch():
+
+    def write(text: DataFrame, types: Mapping[str, str]) -> LoadReport:
+        records = _typed(text, types, csv_format)
+        return LoadReport(tuple(file.name for file in files), write_bronze(records, bronze), stamp(records).schema)
+
+    with reporting_header_mismatch(), session_settings(spark, {"spark.sql.ansi.enabled": "true"}):
         text = read_csv_text(spark, files, csv_format.options)
-        write = _write_sampled if csv_format.sampling_ratio < 1 else _write_inferred
-        rows, records = write(text, bronze, csv_format)
-    report = LoadReport(tuple(file.name for file in files), rows, stamp(records).schema)
+        undeclared = text.drop(*(name for name in text.columns if name.lower() in csv_format.types))
+        with session_settings(spark, ONE_TASK_PER_FILE):
+            guess = guess_types(text, max(RECORDS_TO_GUESS_FROM // len(files), _FEWEST_RECORDS_PER_FILE))
+        if csv_format.sampling_ratio < 1:
+            report = write(text, infer_types(undeclared.sample(csv_format.sampling_ratio, seed=0)))
+        else:
+            try:
+                report = write(failing_on_misfits(text, {name: guess.get(name) for name in undeclared.columns}), guess)
+            except PySparkException as error:
+                if not (error.getCondition() or "").startswith(_MISFIT_ERRORS):
+                    raise
+                log.warning("The types of the first records do not fit all; inferring them from every record")
+                report = write(text, infer_types(undeclared))
     log.info("Loaded %d rows into %s\n%s", report.rows, bronze, report.schema.treeString())
     return report
 
 
-def _write_inferred(text: DataFrame, bronze: str, csv_format: CsvFormat) -> tuple[int, DataFrame]:
-    """Write the records in the types that fit all values, as a rule in a single pass.
+def _typed(text: DataFrame, inferred: Mapping[str, str], csv_format: CsvFormat) -> DataFrame:
+    """Declared columns in their types, and the others in those ``inferred``."""
+    declared = [name for name in text.columns if name.lower() in csv_format.types]
+    read = read_all({name: Field(named(name), csv_format.types[name.lower()]) for name in declared})
 
-    The types are guessed from the first records, and the write itself proves them on all others. Only if a value
-    does not fit does a pass of its own infer them, after which the write starts again.
-    """
-    undeclared = _undeclared(text, csv_format)
-    found = _types_of_first_records(text)
-    try:
-        with session_settings(text.sparkSession, {"spark.sql.ansi.enabled": "true"}):
-            checked = failing_on_misfits(text, {name: found.get(name) for name in undeclared.columns})
-            return _write_as(checked, bronze, csv_format, found)
-    except PySparkException as error:
-        if not (error.getCondition() or "").startswith(_MISFIT_ERRORS):
-            raise
-    log.warning("The types of the first records do not fit all; inferring them from every record")
-    return _write_as(text, bronze, csv_format, infer_types(undeclared))
-
-
-def _write_sampled(text: DataFrame, bronze: str, csv_format: CsvFormat) -> tuple[int, DataFrame]:
-    found = infer_types(text.sample(csv_format.sampling_ratio, seed=0))
-    return _write_as(text, bronze, csv_format, found, _read_or_fail)
-
-
-def _undeclared(text: DataFrame, csv_format: CsvFormat) -> DataFrame:
-    return text.drop(*(name for name in text.columns if name.lower() in csv_format.types))
-
-
-def _types_of_first_records(text: DataFrame) -> dict[str, str]:
-    """Each task opens one file and stops at the limit, so this also has every header checked."""
-    with session_settings(text.sparkSession, ONE_TASK_PER_FILE):
-        return infer_types(text.limit(RECORDS_TO_GUESS_FROM))
-
-
-def _cast(name: str, data_type: str) -> Column:
-    return named(name).cast(data_type)
-
-
-def _write_as(
-    text: DataFrame,
-    bronze: str,
-    csv_format: CsvFormat,
-    found: Mapping[str, str],
-    convert: Callable[[str, str], Column] = _cast,
-) -> tuple[int, DataFrame]:
-    """Write declared columns in their types and the others in those ``found``. Returns the count and the records."""
-    declared = {name: csv_format.types[name.lower()] for name in text.columns if name.lower() in csv_format.types}
-    read = dict(zip(declared, read_all([Field(named(name), kind) for name, kind in declared.items()]), strict=True))
-    columns = (read[name] if name in read else convert(name, found.get(name, "string")) for name in text.columns)
-    records = text.select(*columns).toDF(*text.columns)
-    return write_bronze(records, bronze), records
+    def convert(name: str) -> Column:
+        if name in read:
+            return read[name]
+        data_type = inferred.get(name, "string")
+        return _read_or_fail(name, data_type) if csv_format.sampling_ratio < 1 else named(name).cast(data_type)
+
+    return text.select(*map(convert, text.columns)).toDF(*text.columns)
 
 
 def _read_or_fail(name: str, data_type: str) -> Column:

@@ -19,12 +19,11 @@ from tripstrata.schema import FARE_PER_MILE, TRIP_FILE_TYPES
 from tripstrata.sources import storage
 from tripstrata.sources.csv_folder import find_csv_files, require_csv_files
 from tripstrata.sources.datasets import dataset_path, read_dataset
-from tripstrata.sources.landing import DeliveryReplay, LandingArchive
+from tripstrata.sources.landing import INBOX, DeliveryReplay, LandingArchive
 from tripstrata.sources.object_store import ObjectStore, require_writable
 from tripstrata.sources.tables import read_trips, table_path
 from tripstrata.sources.workspace import new_workspace
 
-INBOX = "inbox"
 INPUT_TABLES = ("trips", "landing_lines", "landing_files", "zones", "tariffs")
 
 # Silver made from trip files, as exported.
@@ -71,7 +70,8 @@ def stored_silver(spark: SparkSession, data_dir: str) -> str:
     return silver
 
 
-def _stored_layers(spark: SparkSession, data_dir: str) -> Layers:
+def stored_layers(spark: SparkSession, data_dir: str) -> Layers:
+    """Store the received trips as bronze, make silver from that, and return both locations."""
     layers = new_layers(spark)
     write_bronze(read_trips(spark, data_dir), layers.bronze)
     make_silver(spark, *layers)
@@ -87,7 +87,7 @@ def csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the received trips as bronze, make silver from it, and return stored silver."""
-    return for_export(read_dataset(spark, _stored_layers(spark, data_dir).silver))
+    return for_export(read_dataset(spark, stored_layers(spark, data_dir).silver))
 
 
 def count_dataset_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def adhoc_sql_over_silver(spark: SparkSession, data_dir: str, statement: str = P
 
 def layer_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of stored bronze and silver."""
-    return checks.schema_report(spark, _stored_layers(spark, data_dir)._asdict())
+    return checks.schema_report(spark, stored_layers(spark, data_dir)._asdict())
 
 
 def layer_stamp_audit(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:

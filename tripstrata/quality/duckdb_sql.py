@@ -1,7 +1,7 @@
 """What the queries of this package return, stated in DuckDB's SQL for the tests."""
 
 from tripstrata.schema import TRIP_RECORD_TYPES
-from tripstrata.sources.duckdb_sql import MONTH, RATIO, RECORDS, RIDES, seconds
+from tripstrata.sources.duckdb_sql import MONTH, RATIO, RECORDS, RIDES, SILVER, seconds
 
 SILVER_QUALITY_SPLIT = f"""
     SELECT record_id,
@@ -130,9 +130,10 @@ REFUND_MATCHING = f"""
     WHERE r.total_amount < 0
 """
 
-PICKUP_ZONE_AUDIT = """
+# Defines ``pickups``, and ``located``: the zone of every pickup position and of its mirror image.
+_LOCATED = """
     WITH pickups AS (
-        SELECT pickup_zone_id, pickup_longitude AS x, pickup_latitude AS y,
+        SELECT record_id, pickup_zone_id, pickup_longitude AS x, pickup_latitude AS y,
                coalesce(isfinite(x) AND isfinite(y) AND (x != 0 OR y != 0), false) AS has_position
         FROM trips
     ), edges AS (
@@ -142,17 +143,44 @@ PICKUP_ZONE_AUDIT = """
               WHERE len(outline) >= 3 AND len([c FOR c IN outline IF c.lon + c.lat IS NULL]) = 0)
     ), containing AS (
         SELECT x, y, zone_id
-        FROM (SELECT DISTINCT x, y FROM pickups WHERE has_position)
+        FROM (SELECT x, y FROM pickups WHERE has_position UNION SELECT y, x FROM pickups WHERE has_position)
         JOIN edges ON y BETWEEN least(y1, y2) AND greatest(y1, y2)
         GROUP BY ALL
         HAVING bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1) AND x BETWEEN least(x1, x2) AND greatest(x1, x2))
             OR count(*) FILTER ((y1 > y) != (y2 > y) AND x < x1 + (y - y1) * (x2 - x1) / (y2 - y1)) % 2 = 1
+    ), located AS (
+        SELECT x, y, min(zone_id) AS located_zone_id FROM containing GROUP BY ALL
     )
+"""
+
+PICKUP_ZONE_AUDIT = f"""
+    {_LOCATED}
     SELECT pickup_zone_id, located_zone_id,
            CASE WHEN NOT has_position THEN 'no_position' WHEN located_zone_id IS NULL THEN 'outside'
                 WHEN pickup_zone_id IS NULL THEN 'unreported'
                 WHEN pickup_zone_id = located_zone_id THEN 'agrees' ELSE 'differs' END AS status,
            count(*) AS row_count
-    FROM pickups LEFT JOIN (SELECT x, y, min(zone_id) AS located_zone_id FROM containing GROUP BY ALL) USING (x, y)
+    FROM pickups LEFT JOIN located USING (x, y)
     GROUP BY ALL
 """
+
+PICKUP_POSITION_REPAIR = f"""
+    {_LOCATED}
+    SELECT record_id, 'zone_filled' AS repair, x AS pickup_longitude, y AS pickup_latitude,
+           located_zone_id AS pickup_zone_id
+    FROM pickups JOIN located USING (x, y) ANTI JOIN zones ON zone_id = pickups.pickup_zone_id
+    UNION
+    SELECT record_id, 'swapped', mirror.*
+    FROM (SELECT * FROM pickups ANTI JOIN located USING (x, y)) lost
+    JOIN located mirror ON mirror.x = lost.y AND mirror.y = lost.x
+"""
+
+RECONCILE_LAYER_COLUMNS = f"""
+    SELECT replace(column_name, 'fare_per_mile', 'Fare per mile') AS column_name,
+           CASE WHEN silver_values IS NULL THEN 'dropped' WHEN bronze_values IS NULL THEN 'added' ELSE 'same' END
+               AS status,
+           bronze_values, silver_values
+    FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM trips) ON * INTO NAME column_name VALUE bronze_values)
+    FULL JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM {SILVER}) ON * INTO NAME column_name VALUE silver_values)
+    USING (column_name)
+"""

@@ -1,4 +1,4 @@
-"""Audits of what meters report: times, fares and zones."""
+"""Audits of what meters report: times, fares and totals."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tripstrata.functions.columns import is_finite
 from tripstrata.functions.times import seconds_between
 from tripstrata.functions.trips import duration_seconds, pickup_month
-from tripstrata.operators.frames import broadcast_if_small, spread_if_narrow
+from tripstrata.operators.frames import broadcast_if_small
 from tripstrata.operators.intervals import overlapping_pairs
-from tripstrata.operators.polygons import with_containing_zone
 from tripstrata.operators.records import current_rides, once_per_record
 
 # Meters move in steps of 0.50, so a fare must exceed the tariff by more than two steps to count.
@@ -77,25 +76,3 @@ def total_mismatches(trips: DataFrame) -> DataFrame:
             F.expr(f"sum(if(abs(gap) > {HALF_A_CENT}, gap, 0)) AS net_gap"),
         )
     )
-
-
-def zone_agreement(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Rows per reported pickup zone and zone that holds the pickup position.
-
-    ``status`` is the first that applies of no_position, outside, unreported, agrees and differs.
-    """
-    lon, lat = F.col("pickup_longitude"), F.col("pickup_latitude")
-    has_position = is_finite(lon) & is_finite(lat) & ((lon != 0) | (lat != 0))
-    pickups = spread_if_narrow(trips.select("pickup_zone_id", F.when(has_position, lon).alias("lon"), lat.alias("lat")))
-    status = F.expr("""
-        CASE WHEN lon IS NULL THEN 'no_position'
-             WHEN located_zone_id IS NULL THEN 'outside'
-             WHEN pickup_zone_id IS NULL THEN 'unreported'
-             WHEN pickup_zone_id = located_zone_id THEN 'agrees'
-             ELSE 'differs' END
-    """)
-    return (
-        with_containing_zone(pickups, F.col("lon"), F.col("lat"), zones, "located_zone_id")
-        .groupBy("pickup_zone_id", "located_zone_id", status.alias("status"))
-        .agg(F.expr("count(*) AS row_count"))
-    )

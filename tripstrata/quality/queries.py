@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.plans.queries import new_layers
+from tripstrata.plans.queries import new_layers, stored_layers
 from tripstrata.plans.silver import for_export
-from tripstrata.quality import meters, monitors
+from tripstrata.quality import meters, monitors, positions
 from tripstrata.quality.profile import profile_columns
 from tripstrata.quality.refunds import match_refunds
-from tripstrata.quality.validation import VALID, split_by_quality
+from tripstrata.quality.validation import VALID, column_findings, split_by_quality
 from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.tables import read_table, read_trips, read_zones
 from tripstrata.sources.workspace import new_workspace
@@ -22,6 +22,11 @@ def silver_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.unionByName(read_dataset(spark, quarantine).select("record_id", "verdict"), allowMissingColumns=True)
 
 
+def reconcile_layer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns reach stored silver unchanged, proved by a checksum over all their values."""
+    return column_findings(*(read_dataset(spark, layer) for layer in stored_layers(spark, data_dir)))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and ranges of every column of the received trips."""
     return profile_columns(read_trips(spark, data_dir))
@@ -69,4 +74,9 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickup_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones that meters report against the zones that their positions lie in."""
-    return meters.zone_agreement(read_trips(spark, data_dir), read_zones(spark, data_dir))
+    return positions.zone_agreement(read_trips(spark, data_dir), read_zones(spark, data_dir))
+
+
+def pickup_position_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The right position and zone for records with swapped coordinates or without a known pickup zone."""
+    return positions.position_repairs(read_trips(spark, data_dir), read_zones(spark, data_dir))

@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.columns import is_finite, named
 from tripstrata.functions.trips import fare_per_mile
+from tripstrata.operators.frames import small_frame
 from tripstrata.plans.bronze import stamp
 from tripstrata.plans.checks import require_equal_counts
 from tripstrata.plans.silver import write_silver
-from tripstrata.schema import FARE_PER_MILE
+from tripstrata.schema import FARE_PER_MILE, STAMP
 from tripstrata.sources import storage
 from tripstrata.sources.datasets import count_rows, replace_dataset
 
 VALID = "valid"
 
+# A 64-bit hash is added up in three parts of this width, whose sums cannot overflow below 2**42 rows.
+_CHECKSUM_BITS = 21
+
 
 def verdict() -> Column:
     """The first that applies of missing_value, bad_time, bad_distance, negative_fare and valid."""
@@ -76,3 +80,38 @@ def value_findings(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         .select("record_id", finding.alias("finding"), "bronze_rows", "silver_rows", "expected_ratio", "stored_ratio")
         .where(F.isnotnull("finding"))
     )
+
+
+def column_findings(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per column of either layer but the stamp: whether silver has it the same, changed, dropped or added.
+
+    Each layer is read once and reduced to a checksum per column that does not depend on the order of the rows, so
+    this costs no shuffle of records. Where both layers have a record_id, a value must also stay with its record.
+    """
+    keys = [name for name in ["record_id"] if name in bronze.columns and name in silver.columns]
+    status = F.expr("""
+        CASE WHEN silver_values IS NULL THEN 'dropped'
+             WHEN bronze_values IS NULL THEN 'added'
+             WHEN bronze_checksum = silver_checksum THEN 'same'
+             ELSE 'changed' END
+    """)
+    return (
+        _checksums(bronze, keys, "bronze")
+        .join(_checksums(silver, keys, "silver"), "column_name", "full")
+        .select("column_name", status.alias("status"), "bronze_values", "silver_values")
+    )
+
+
+def _checksums(layer: DataFrame, keys: list[str], label: str) -> DataFrame:
+    names = layer.drop(STAMP).columns
+    hashes = F.array(*(F.when(F.isnotnull(named(name)), F.xxhash64(*keys, named(name))) for name in names))
+    parts = (F.shiftright("hash", part * _CHECKSUM_BITS).bitwiseAND(2**_CHECKSUM_BITS - 1) for part in range(3))
+    sums = (
+        layer.select(F.posexplode(hashes).alias("position", "hash"))
+        .groupBy("position")
+        .agg(F.count("hash").alias("values"), F.array(F.count(F.lit(1)), *map(F.sum, parts)).alias("checksum"))
+    )
+    columns = small_frame(layer.sparkSession, enumerate(names), "position int, column_name string")
+    return columns.join(sums, "position", "left").selectExpr(
+        "column_name", f"coalesce(values, 0) AS {label}_values", f"checksum AS {label}_checksum"
+    )

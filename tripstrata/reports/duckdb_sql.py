@@ -1,6 +1,17 @@
 """What the queries of this package return, stated in DuckDB's SQL for the tests."""
 
-from tripstrata.sources.duckdb_sql import MONTH, NEWEST_OF_TRIP, RATIO, RECORDS, RIDES, SILVER, seconds
+from tripstrata.schema import FEEDBACK_TYPES, TRIP_FILE_TYPES
+from tripstrata.sources.duckdb_sql import (
+    MONTH,
+    NEWEST_OF_TRIP,
+    RATIO,
+    RECORDS,
+    RIDES,
+    SILVER,
+    columns_by_name,
+    delivered,
+    seconds,
+)
 
 GOLD_DAILY_REVENUE = f"""
     SELECT pickup_at::DATE AS pickup_date, pickup_zone_id, zone_name, district, count(*) AS trip_count,
@@ -13,6 +24,8 @@ GOLD_DAILY_REVENUE = f"""
     GROUP BY ALL
 """
 
+GOLD_INCREMENTAL_REFRESH = GOLD_DAILY_REVENUE
+
 REVENUE_SUBTOTALS = f"""
     SELECT grouping(pickup_month, vendor_id, payment_type)::INTEGER AS total_level, pickup_month, vendor_id,
            payment_type, count(*) AS row_count, count(DISTINCT cab_id) AS cabs, sum(total_amount) AS revenue,
@@ -142,3 +155,33 @@ CAB_SHIFTS = f"""
           FROM marked)
     GROUP BY ALL
 """
+
+WAIT_FOR_NEXT_FARE = f"""
+    WITH followed AS (
+        SELECT *, {seconds("dropoff_at", "lead(pickup_at) OVER in_order")} AS wait,
+               lead(pickup_zone_id) OVER in_order AS next_zone_id
+        FROM {RIDES} WHERE cab_id IS NOT NULL WINDOW in_order AS (PARTITION BY cab_id ORDER BY pickup_at, trip_id)
+    )
+    SELECT dropoff_zone_id, (hour(dropoff_at) // 6 * 6)::INTEGER AS from_hour, count(*) AS dropoffs,
+           count(*) FILTER (wait BETWEEN 0 AND 7200) AS rehired,
+           count(*) FILTER (wait BETWEEN 0 AND 7200 AND next_zone_id = dropoff_zone_id) AS rehired_in_zone,
+           avg(wait) FILTER (wait BETWEEN 0 AND 7200) AS mean_wait_seconds
+    FROM followed GROUP BY ALL
+"""
+
+RIDER_RATING_REPORT = f"""
+    SELECT vendor_id, rating, count(*) AS comments, count(*) FILTER (wants_reply) AS replies_wanted,
+           avg(fare) AS mean_fare, avg(tip) AS mean_tip, avg(minutes) AS mean_minutes
+    FROM (
+        {delivered("feedback", spanning_lines=True)}
+        SELECT DISTINCT feedback_id, trip_id, rating, wants_reply
+        FROM (SELECT {columns_by_name(FEEDBACK_TYPES)} FROM records)
+    ) LEFT JOIN (
+        {delivered("inbox", "fleets")}
+        SELECT trip_id, min(vendor_id) AS vendor_id, avg(fare_amount) AS fare, avg(tip_amount) AS tip,
+               avg(epoch(dropoff_at - pickup_at) / 60) FILTER (epoch(dropoff_at - pickup_at) BETWEEN 1 AND 10800)
+                   AS minutes
+        FROM (SELECT {columns_by_name(TRIP_FILE_TYPES)} FROM records) GROUP BY trip_id
+    ) USING (trip_id)
+    GROUP BY ALL
+"""

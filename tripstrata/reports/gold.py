@@ -1,16 +1,24 @@
 """Gold: trips and revenue per day and pickup zone, with each trip counted once."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.trips import pickup_date
+from tripstrata.operators.frames import small_frame, union_all
 from tripstrata.operators.records import RECENCY, latest_per_key
 from tripstrata.operators.zones import with_zone_columns
 from tripstrata.plans.bronze import stamp
 from tripstrata.plans.checks import require_equal_counts
 from tripstrata.sources import storage
 from tripstrata.sources.datasets import read_dataset, replace_dataset
+from tripstrata.sources.snapshots import SnapshotTable
+
+log = logging.getLogger(__name__)
 
+_ZONE_DAY = ("pickup_date", "pickup_zone_id")
 _SUMS = {
     "passengers": "passenger_count",
     "miles": "trip_distance",
@@ -18,6 +26,13 @@ _SUMS = {
     "tips": "tip_amount",
     "revenue": "total_amount",
 }
+# What one trip adds to its day and zone. The last two make the pooled fare per mile.
+_CONTRIBUTIONS = {
+    "trip_count": "1",
+    **_SUMS,
+    "rated_fares": "if(trip_distance > 0, fare_amount, NULL)",
+    "rated_miles": "if(trip_distance > 0 AND fare_amount IS NOT NULL, trip_distance, NULL)",
+}
 
 # A record without a trip_id stands for a trip of its own.
 _TRIP_KEY = ("trip_id", "if(trip_id IS NULL, record_id, NULL) AS unkeyed_record_id")
@@ -25,28 +40,56 @@ _TRIP_KEY = ("trip_id", "if(trip_id IS NULL, record_id, NULL) AS unkeyed_record_
 
 def daily_revenue(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Per pickup date and zone: the count and the sums of each trip's newest record, and the pooled fare per mile."""
-    records = silver.withColumn("pickup_date", pickup_date()).selectExpr(
-        *_TRIP_KEY, *RECENCY, "pickup_date", "pickup_zone_id", *_SUMS.values()
-    )
-    rated = "FILTER (WHERE fare_amount IS NOT NULL AND trip_distance > 0)"
-    totals = (
-        latest_per_key(records, ["trip_id", "unkeyed_record_id"])
-        .groupBy("pickup_date", "pickup_zone_id")
-        .agg(
-            F.expr("count(*) AS trip_count"),
-            *(F.sum(column).alias(name) for name, column in _SUMS.items()),
-            F.expr(f"try_divide(sum(fare_amount) {rated}, sum(trip_distance) {rated}) AS fare_per_mile"),
-        )
-    )
-    return with_zone_columns(totals, "pickup_zone_id", zones, zone_name="zone_name", district="district").select(
-        "pickup_date", "pickup_zone_id", "zone_name", "district", "trip_count", *_SUMS, "fare_per_mile"
-    )
+    records = silver.selectExpr(*_TRIP_KEY, *RECENCY, "pickup_at", "pickup_zone_id", *_SUMS.values())
+    return _gold_rows(_contributions(latest_per_key(records, ["trip_id", "unkeyed_record_id"])), zones)
 
 
 def make_gold(spark: SparkSession, silver: str, zones: DataFrame, gold: str) -> int:
     """Replace the gold dataset from stored silver. Fails unless it accounts for every trip; returns their number."""
     storage.require_outside(spark, silver, gold)
     records = read_dataset(spark, silver)
-    replace_dataset(stamp(daily_revenue(records, zones)), gold)
-    in_gold = read_dataset(spark, gold).agg(F.sum("trip_count")).first()[0] or 0
-    return require_equal_counts({"silver trips": records.selectExpr(*_TRIP_KEY).distinct().count(), "gold": in_gold})
+    return _store(daily_revenue(records, zones), gold, records.selectExpr(*_TRIP_KEY).distinct().count())
+
+
+def update_gold(spark: SparkSession, current: Sequence[str], zones: DataFrame, file_sums: str, gold: str) -> int:
+    """As ``make_gold``, but from the tables of ``upsert_latest`` and reading only the files that are new in them.
+
+    Those tables hold each trip once and never change a file. So the table ``file_sums`` keeps every file's sums,
+    forgets those of files that have left, and adds up to gold without a shuffle of trips. A run can be repeated.
+    """
+    for source in (*current, file_sums):
+        storage.require_outside(spark, source, gold)
+    tables, summed = [SnapshotTable(spark, location) for location in current], SnapshotTable(spark, file_sums)
+    parts, known = [], set()
+    if summed.exists:
+        present = small_frame(spark, [(name,) for table in tables for name in table.files], "file_name string")
+        parts.append(summed.read().join(present, "file_name", "semi"))
+        known = {name for (name,) in summed.read().select("file_name").distinct().collect()}
+    for table in tables:
+        new_paths = [path for name, path in table.files.items() if name not in known]
+        log.info("Summing %d of the %d files of %s", len(new_paths), len(table.files), table.location)
+        trips = table.read_paths(new_paths, table.schema, file_name="file_name")
+        parts.append(_added_up(_contributions(trips, "file_name"), "file_name"))
+    summed.replace(union_all(parts).hint("rebalance"))
+    return _store(_gold_rows(summed.read(), zones), gold, sum(table.read().count() for table in tables))
+
+
+def _contributions(trips: DataFrame, *kept: str) -> DataFrame:
+    values = (f"{value} AS {name}" for name, value in _CONTRIBUTIONS.items())
+    return trips.withColumn("pickup_date", pickup_date()).selectExpr(*kept, *_ZONE_DAY, *values)
+
+
+def _added_up(contributions: DataFrame, *keys: str) -> DataFrame:
+    return contributions.groupBy(*keys, *_ZONE_DAY).agg(*(F.sum(name).alias(name) for name in _CONTRIBUTIONS))
+
+
+def _gold_rows(contributions: DataFrame, zones: DataFrame) -> DataFrame:
+    totals = _added_up(contributions).withColumn("fare_per_mile", F.try_divide("rated_fares", "rated_miles"))
+    labelled = with_zone_columns(totals, "pickup_zone_id", zones, zone_name="zone_name", district="district")
+    return labelled.select(*_ZONE_DAY, "zone_name", "district", "trip_count", *_SUMS, "fare_per_mile")
+
+
+def _store(rows: DataFrame, gold: str, trips: int) -> int:
+    replace_dataset(stamp(rows), gold)
+    in_gold = read_dataset(rows.sparkSession, gold, rows.schema).agg(F.sum("trip_count")).first()[0] or 0
+    return require_equal_counts({"silver trips": trips, "gold": in_gold})

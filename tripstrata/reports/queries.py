@@ -1,13 +1,19 @@
 """The gold table and the reports, run on a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripstrata.functions.times import clock_time
+from tripstrata.ingest.evolving import declared_columns
+from tripstrata.ingest.multiline import with_lines_joined
+from tripstrata.maintenance.upsert import upsert_latest
 from tripstrata.plans.queries import stored_silver
-from tripstrata.reports import demand, fares, revenue
-from tripstrata.reports.gold import make_gold
-from tripstrata.reports.shifts import shifts
-from tripstrata.schema import STAMP
+from tripstrata.reports import demand, fares, ratings, revenue
+from tripstrata.reports.gold import make_gold, update_gold
+from tripstrata.reports.shifts import shifts, waits_by_zone
+from tripstrata.schema import FEEDBACK_TYPES, STAMP, TRIP_FILE_TYPES
 from tripstrata.sources.datasets import read_dataset
+from tripstrata.sources.landing import FEEDBACK, FLEETS, INBOX, LandingArchive
 from tripstrata.sources.tables import read_trips, read_zones
 from tripstrata.sources.workspace import new_workspace
 
@@ -19,6 +25,17 @@ def gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, gold).drop(STAMP)
 
 
+def gold_incremental_refresh(spark: SparkSession, data_dir: str, first_run_at: str = "2024-03-25") -> DataFrame:
+    """Build gold as of ``first_run_at``, bring it up to date from the changed silver files alone, and return it."""
+    trips, zones = read_trips(spark, data_dir), read_zones(spark, data_dir)
+    *current, file_sums, gold = (new_workspace(spark, name) for name in ("silver", "unkeyed", "file-sums", "gold"))
+    is_early = F.col("received_at") < clock_time(first_run_at)
+    for batch in (is_early, ~is_early):
+        upsert_latest(trips.where(batch), *current)
+        update_gold(spark, current, zones, file_sums, gold)
+    return read_dataset(spark, gold).drop(STAMP)
+
+
 def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by month, vendor and payment type, with every subtotal and the grand total."""
     return revenue.subtotals(read_trips(spark, data_dir))
@@ -72,3 +89,15 @@ def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
 def cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cab's working shifts with hired time and takings."""
     return shifts(read_trips(spark, data_dir))
+
+
+def wait_for_next_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a cab stays empty after a dropoff, by zone and time of day."""
+    return waits_by_zone(read_trips(spark, data_dir))
+
+
+def rider_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Riders' ratings per vendor, with the fare, tip and duration of the delivered trips that they concern."""
+    comments = with_lines_joined(LandingArchive.read(spark, data_dir, FEEDBACK).csv_lines())
+    trips = declared_columns(LandingArchive.read(spark, data_dir, INBOX, FLEETS).csv_lines(), TRIP_FILE_TYPES)
+    return ratings.by_vendor_and_rating(declared_columns(comments, FEEDBACK_TYPES), trips)

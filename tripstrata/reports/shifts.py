@@ -1,11 +1,12 @@
-"""Working shifts of cabs."""
+"""How cabs spend their time: working shifts, and the waits between fares."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.times import HOUR_SECONDS, seconds_between, time_slot
-from tripstrata.functions.trips import duration_seconds
+from tripstrata.functions.trips import ROUTE, duration_seconds
 from tripstrata.operators.records import current_rides
+from tripstrata.operators.running import with_next
 
 LONGEST_BREAK_SECONDS = 2 * HOUR_SECONDS
 
@@ -43,3 +44,23 @@ def shifts(trips: DataFrame, longest_break_seconds: int = LONGEST_BREAK_SECONDS)
             F.expr("sum(revenue) AS revenue"),
         )
     )
+
+
+def waits_by_zone(trips: DataFrame, longest_break_seconds: int = LONGEST_BREAK_SECONDS) -> DataFrame:
+    """Per dropoff zone and quarter of the day: how often, how soon and where a cab is hired again.
+
+    A cab counts as ``rehired`` if its next trip starts after the dropoff and within the same shift.
+    """
+    rides = current_rides(trips, "cab_id", *ROUTE).where(F.isnotnull("cab_id"))
+    wait = seconds_between("dropoff_at", "next.pickup_at")
+    return (
+        with_next(rides, ["cab_id"], ["pickup_at", "trip_id"])
+        .withColumn("wait", F.when(wait.between(0, longest_break_seconds), wait))
+        .groupBy("dropoff_zone_id", F.expr("hour(dropoff_at) - hour(dropoff_at) % 6 AS from_hour"))
+        .agg(
+            F.expr("count(*) AS dropoffs"),
+            F.expr("count(wait) AS rehired"),
+            F.expr("count(wait) FILTER (WHERE next.pickup_zone_id = dropoff_zone_id) AS rehired_in_zone"),
+            F.expr("avg(wait) AS mean_wait_seconds"),
+        )
+    )

@@ -17,6 +17,11 @@ from tripstrata.sources.csv_lines import CsvLines
 from tripstrata.sources.tables import read_table
 from tripstrata.sources.workspace import new_workspace
 
+# The folders of the landing area: vendors' trip files, fleets' trip files with headers of their own, riders' comments.
+INBOX = "inbox"
+FLEETS = "fleets"
+FEEDBACK = "feedback"
+
 # A file holds no line_no twice, so this bounds the lines that are ever gathered in one place.
 LINES_PER_BLOCK = 4096
 
@@ -73,12 +78,12 @@ class DeliveryReplay:
         storage.make_folder(self._spark, self.path)
 
     def show(self, condition: Column) -> None:
-        """Make the source folder hold exactly the files that meet ``condition``. Each appears whole."""
-        wanted = {name for (name,) in self._files.where(condition).select("file_name").collect()}
-        for name in sorted(wanted ^ self._shown):
-            origin, target = (self._waiting, self.path) if name in wanted else (self.path, self._waiting)
-            storage.move(self._spark, storage.child(origin, name), storage.child(target, name))
-        self._shown = wanted
+        """Make the source folder hold exactly the files that meet ``condition``. They come in order of arrival."""
+        for _, name, wanted in sorted(self._files.select("arrived_at", "file_name", condition).collect()):
+            if wanted != (name in self._shown):
+                origin, target = (self._waiting, self.path) if wanted else (self.path, self._waiting)
+                storage.move(self._spark, storage.child(origin, name), storage.child(target, name))
+                self._shown ^= {name}
 
 
 def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -39,16 +39,34 @@ class SnapshotTable:
         """The files, or the one partitioned folder, that make up the table."""
         return self._journal.entry.get("paths", [])
 
-    def read(self) -> DataFrame:
+    @property
+    def files(self) -> dict[str, str]:
+        """The path of each file by its name. A location that was written in another way is refused."""
+        if self.exists:
+            foreign = any(not path.endswith(".parquet") for path in self.paths)
+        else:
+            foreign = storage.exists(self.spark, self.location) and self.read_paths([""], StructType()).inputFiles()
+        if foreign:
+            raise StorageError(f"{self.location} holds a dataset that another kind of job maintains")
+        return {path.rpartition("/")[2]: path for path in self.paths}
+
+    @property
+    def schema(self) -> StructType:
         if not self.exists:
             raise StorageError(f"No snapshot has been published at {self.location}")
-        return self.read_paths(self.paths, StructType.fromJson(self._journal.entry["schema"]))
+        return StructType.fromJson(self._journal.entry["schema"])
 
-    def read_paths(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+    def read(self) -> DataFrame:
+        return self.read_paths(self.paths, self.schema)
+
+    def read_paths(self, paths: Sequence[str], schema: StructType, file_name: str | None = None) -> DataFrame:
+        """The rows at ``paths``; with ``file_name``, also a column of that name that tells each row's file."""
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        locations = [storage.without_wildcards(storage.child(self.location, path)) for path in paths]
-        return self.spark.read.schema(schema).parquet(*locations)
+            rows, source = self.spark.createDataFrame([], schema).limit(0), F.lit("")
+        else:
+            locations = [storage.without_wildcards(storage.child(self.location, path)) for path in paths]
+            rows, source = self.spark.read.schema(schema).parquet(*locations), F.col("_metadata.file_name")
+        return rows.withColumn(file_name, source) if file_name else rows
 
     def write_folder(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``rows`` into a new folder that readers do not see yet, and return its path."""
@@ -60,10 +78,14 @@ class SnapshotTable:
         """Make ``paths`` the content of the table."""
         self._journal.append({"paths": list(paths), "schema": schema.jsonValue(), "batch_id": batch_id})
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may be read from the table itself, its whole content."""
+        self.publish(self._write_files(rows), rows.schema)
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``. A micro-batch that comes again is skipped."""
         if not self._skips(rows, batch_id):
-            self.publish([*self._own_files(), *self._write_files(rows)], rows.schema, batch_id)
+            self.publish([*self.files.values(), *self._write_files(rows)], rows.schema, batch_id)
 
     def upsert(
         self, changes: DataFrame, keys: Sequence[str], cluster_by: Sequence[str], batch_id: int | None = None
@@ -95,16 +117,6 @@ class SnapshotTable:
         rows.write.format("noop").mode("overwrite").save()
         return True
 
-    def _own_files(self) -> list[str]:
-        """The table's files, refusing a location whose content was not written by ``append`` or ``upsert``."""
-        if self.exists:
-            foreign = any(not path.endswith(".parquet") for path in self.paths)
-        else:
-            foreign = storage.exists(self.spark, self.location) and self.read_paths([""], StructType()).inputFiles()
-        if foreign:
-            raise StorageError(f"{self.location} holds a dataset that another kind of job maintains")
-        return self.paths
-
     def _write_files(self, rows: DataFrame) -> list[str]:
         folder = self.write_folder(rows)
         written = storage.list_files(self.spark, storage.child(self.location, folder))
@@ -113,15 +125,15 @@ class SnapshotTable:
     def _replace_rows(
         self, changes: DataFrame, keys: Sequence[str], cluster_by: Sequence[str], batch_id: int | None
     ) -> None:
-        kept = {path.rpartition("/")[2]: path for path in self._own_files()}
-        added = self._write_files(changes)
-        stored, new = self.read(), self.read_paths(added, changes.schema)
+        kept, added = self.files, self._write_files(changes)
+        new = self.read_paths(added, changes.schema)
         if new.isEmpty():
             return
         # This reads only the key columns and fetches at most one name per file of the table.
-        located = stored.select(*keys, F.col("_metadata.file_name").alias("_file_name"))
+        located = self.read_paths(self.paths, self.schema, file_name="_file_name")
         names = matching_keys(located, new, keys, "semi").select("_file_name").distinct()
         if touched := [kept.pop(name) for (name,) in names.collect()]:
-            survivors = matching_keys(self.read_paths(touched, stored.schema), new, keys, "anti")
+            survivors = matching_keys(self.read_paths(touched, self.schema), new, keys, "anti")
             added += self._write_files(survivors.repartitionByRange(*cluster_by))
-        self.publish([*kept.values(), *added], stored.unionByName(new, allowMissingColumns=True).schema, batch_id)
+        schema = self.read_paths([], self.schema).unionByName(new, allowMissingColumns=True).schema
+        self.publish([*kept.values(), *added], schema, batch_id)

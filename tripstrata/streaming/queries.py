@@ -7,11 +7,11 @@ from tripstrata.functions.times import clock_time
 from tripstrata.functions.trips import fare_per_mile
 from tripstrata.plans.bronze import stamp
 from tripstrata.plans.checks import reconcile_layers
-from tripstrata.plans.queries import INBOX, new_layers
+from tripstrata.plans.queries import new_layers
 from tripstrata.plans.silver import for_export
 from tripstrata.schema import STAMP
 from tripstrata.sources.datasets import read_dataset
-from tripstrata.sources.landing import DeliveryReplay, LandingArchive
+from tripstrata.sources.landing import INBOX, DeliveryReplay, LandingArchive
 from tripstrata.sources.tables import read_trips, read_zones
 from tripstrata.sources.workspace import new_workspace
 from tripstrata.streaming.corrections import ALERT_INPUT, start_correction_alerts

@@ -34,7 +34,8 @@ class StreamSettings:
     state_partitions: int | None = None
 
     def reader(self, spark: SparkSession, schema: StructType) -> DataStreamReader:
-        reader = spark.readStream.schema(schema)
+        # By default Spark ignores a new file that was last modified a week before the newest one.
+        reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
     def read_parquet(self, spark: SparkSession, location: str) -> DataFrame:
