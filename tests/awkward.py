@@ -44,11 +44,17 @@ OUTLINES = {
     7: None,
 }
 
+FURTHER_CHARGES = ("extra", "tax_amount", "tip_amount", "tolls_amount", "surcharge")
+NOT_TO_LOAD = ("_x.csv", ".x.csv", "X.CSV", "x.csv.tmp", "k=1/x.csv", "d.csv/x.csv")
+
 FIELD_TEXTS = {
     "int": (["1", "2", "+3", "-4", ""], ["two", "3000000000", " 1", "1.5"]),
     "bigint": (["7", "9007199254740993", "-12", ""], ["T-1x", "99999999999999999999"]),
     "double": (["12", "12.00", ".80", "0", "-3.5", "5.", ""], ["n/a", "$12.50", "12d", "1..2"]),
-    "timestamp_ntz": (["2024-01-31 23:59:59", "2024-03-10 02:30:00", ""], ["2024-02-30 10:00:00", "2024-01-01 24:00:00"]),
+    "timestamp_ntz": (
+        ["2024-01-31 23:59:59", "2024-03-10 02:30:00", ""],
+        ["2024-02-30 10:00:00", "2024-01-01 24:00:00"],
+    ),
     "string": (["N", " Y", "a,b", 'say "hi"', "back\\", "#", ""], []),
     "boolean": (["true", "FALSE", ""], ["y"]),
     "date": (["2024-02-29", ""], ["2023-02-29", "2024"]),
@@ -113,7 +119,7 @@ def _trips(chance: random.Random) -> list[tuple]:
             "payment_type": pick([1, 1, 2, 3, 4, 0]),
             "fare_amount": fare,
             "total_amount": fare,
-            **{name: pick([0.0, 0.0, 0.5]) for name in ("extra", "tax_amount", "tip_amount", "tolls_amount", "surcharge")},
+            **{name: pick([0.0, 0.0, 0.5]) for name in FURTHER_CHARGES},
         }
         for end in ("pickup", "dropoff"):
             values[f"{end}_zone_id"] = pick([1, 1, 1, 2, 3, 999] + [7] * (end == "dropoff"))
@@ -139,7 +145,8 @@ def _file_text(chance: random.Random, header: list[str], records: int, corrupt_s
     for _ in range(records):
         fields = []
         for name in header:
-            sound, corrupt = (COMMENTS, []) if name == "comment_text" else FIELD_TEXTS[types.get(name.lower(), "string")]
+            kind = types.get(name.lower(), "string")
+            sound, corrupt = (COMMENTS, []) if name == "comment_text" else FIELD_TEXTS[kind]
             fields.append(chance.choice(corrupt if corrupt and chance.random() < corrupt_share else sound))
         line = _line(chance, chance.choice([fields] * 8 + [fields[:3], [*fields, ""], [*fields, "dump,1", "2"]]))
         lines += chance.choice([[line]] * 6 + [[line, line], ["", line], [line, "   "]])
@@ -163,7 +170,7 @@ def _landing_area(chance: random.Random, records: int) -> tuple[list[tuple], lis
         "inbox/f.csv": text(count=0),
         "inbox/g.csv": "",
         "inbox/h.csv": original,
-        **{f"inbox/{name}": text(["other"]) for name in ("_x.csv", ".x.csv", "X.CSV", "x.csv.tmp", "k=1/x.csv", "d.csv/x.csv")},
+        **{f"inbox/{name}": text(["other"]) for name in NOT_TO_LOAD},
         "paused/notes.txt": "Nothing today.\n",
         "fleets/0.csv": "",
         "fleets/1.csv": text(corrupt_share=0.03) + (",".join(usual) + "\n" if records else ""),

@@ -14,9 +14,11 @@ from tripstrata.session import session_settings
 from tripstrata.sources.datasets import read_dataset
 
 
-@pytest.fixture
-def load(spark, tmp_path):
-    """Load the given files and return stored bronze without its stamp."""
+@pytest.fixture(params=["small", "large"])
+def load(request, spark, tmp_path, monkeypatch):
+    """Load the given files, as a small delivery and as a large one, and return stored bronze without its stamp."""
+    if request.param == "large":
+        monkeypatch.setattr("tripstrata.plans.bronze.GUESS_FROM_BYTES", 0)
 
     def run(files, folder="source", **csv_format):
         bronze = str(tmp_path / "bronze")

@@ -38,12 +38,15 @@ def test_the_daily_job_step_by_step(run):
 
 
 def test_refresh_with_other_parameters(spark, run, tmp_path):
-    run("refresh @in @b.parquet @s.parquet --drop FARE_AMOUNT --ratio pace trip_distance fare_amount --type RateCodeID=string")
+    rule = "--drop FARE_AMOUNT --ratio pace trip_distance fare_amount"
+    run(f"refresh @in @b.parquet @s.parquet {rule} --type RateCodeID=string --write-check")
     silver = spark.read.parquet(str(tmp_path / "s.parquet")).drop("etl_processed_at")
     assert rows_of(silver) == [("1", 0, 0.0), ("1", 2, 2 / 9)]
 
 
-@pytest.mark.parametrize("line", ["ingest @none @bronze", "refresh @none @bronze @silver", "count @none", "silver @a @a"])
+@pytest.mark.parametrize(
+    "line", ["ingest @none @bronze", "refresh @none @bronze @silver", "count @none", "silver @a @a"]
+)
 def test_a_refused_job_exits_with_one(run, tmp_path, line):
     assert run(line, exit_code=1) == ""
     assert [path.name for path in tmp_path.iterdir()] == ["in"]
@@ -68,6 +71,21 @@ def test_audit_names_the_files(run):
     assert "a.csv" in run("audit headers @in")
 
 
+def test_audit_lists_unreadable_values(run, tmp_path):
+    # The broken fare is made up for the test.
+    write_files(tmp_path / "in", {"b.csv": "fare_amount\n$12.50\n"})
+    assert "$9.9" in run("audit unreadable @in")
+
+
+def test_gold_after_an_upsert(spark, run, tmp_path):
+    trips_frame(spark, [trip(1), trip(1), trip(2)]).write.parquet(str(tmp_path / "batch.parquet"))
+    spark.sql("SELECT 1L AS zone_id, 'Docks' AS zone_name, 'South' AS district").write.parquet(str(tmp_path / "zones"))
+    run("upsert @batch.parquet @silver @unkeyed")
+    run("gold-update @silver @unkeyed @zones @sums @gold")
+    assert "24.0" in run("preview @gold")
+    assert "dropped" in run("compare-columns @batch.parquet @silver")
+
+
 def test_commands_on_stored_records(spark, run, tmp_path):
     trips_frame(spark, [trip(1), trip(1), trip(2, trip_distance=0.0)]).write.parquet(str(tmp_path / "trips.parquet"))
     run("silver-valid @trips.parquet @valid.parquet @refused")

@@ -55,7 +55,8 @@ def test_flow_rank_solves_the_balance_equations(spark, data_dir):
 
 def test_flow_rank_by_joins(spark):
     routes = [(1, 1), (1, 2), (1, 2), (1, 3), (2, 1), (2, 2), (2, 3)]
-    trips = trips_frame(spark, [trip(number, pickup_zone_id=a, dropoff_zone_id=b) for number, (a, b) in enumerate(routes)])
+    rows = [trip(number, pickup_zone_id=a, dropoff_zone_id=b) for number, (a, b) in enumerate(routes)]
+    trips = trips_frame(spark, rows)
     ranked = rows_of(flow_rank(trips, tolerance=1e-4, routes_in_memory=0))
     assert ranked == [pytest.approx(row, abs=1e-4) for row in solved_flow_rank(routes)]
 

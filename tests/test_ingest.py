@@ -39,7 +39,11 @@ def archive_of(spark, files):
 
 @pytest.mark.parametrize("mounted", [True, False])
 def test_restored_files_are_exact(spark, other_store, mounted):
-    files = {("in", "a b.csv"): [f"ロ{'x' * number}" for number in range(40)], ("in/k=1", "_e"): [], ("in", "z"): ["", " "]}
+    files = {
+        ("in", "a b.csv"): [f"ロ{'x' * number}" for number in range(40)],
+        ("in/k=1", "_e"): [],
+        ("in", "z"): ["", " "],
+    }
     archive_of(spark, files).restore(str(other_store.folder) if mounted else other_store.address)
     for (folder, name), lines in files.items():
         assert (other_store.folder / folder / name).read_text() == "".join(f"{line}\n" for line in lines)
@@ -74,7 +78,8 @@ def test_a_sample_sees_a_change_of_type_late_in_a_file(spark, tmp_path):
 
 def test_files_smaller_than_the_sample_get_their_exact_types(spark, data_root):
     data_dir = str(data_root / "sf0.001")
-    guessed = rows_of(queries.sampled_schema_inference(spark, data_dir), "file_id", "ordinal", "column_name", "data_type")
+    report = queries.sampled_schema_inference(spark, data_dir)
+    guessed = rows_of(report, "file_id", "ordinal", "column_name", "data_type")
     assert set(rows_of(run_duckdb(duckdb_sql.INFER_CSV_SCHEMAS, data_dir))) <= set(guessed)
 
 
@@ -101,7 +106,8 @@ def test_quarantine_keeps_file_line_and_reason(spark, tmp_path):
 
 def test_records_that_span_lines_survive_split_borders(spark, tmp_path):
     comments = [f'say "{number}",\r\n\n  \n' + "line\\\n" * (number % 4) for number in range(40)] + ["long\n" * 300]
-    records = "".join('{},"{}"\r\n \r\n'.format(number, text.replace('"', '""')) for number, text in enumerate(comments))
+    escaped = [text.replace('"', '""') for text in comments]
+    records = "".join(f'{number},"{text}"\r\n \r\n' for number, text in enumerate(escaped))
     source = write_files(tmp_path / "in", {"a.csv": f"id,text\r\n{records}", "stray.csv": 'id,text\n-2,ok\n-1,"open\n'})
     with session_settings(spark, SMALL_SPLITS):
         load_multiline(spark, source, str(tmp_path / "bronze"), {"id": "int", "text": "string"})

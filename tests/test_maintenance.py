@@ -102,7 +102,8 @@ def test_reload_replaces_touched_dates_only_and_can_be_repeated(spark, tmp_path)
     untouched = parquet_files(silver / "pickup_date=2024-01-16")
 
     for _ in range(2):
-        assert set(late_days.reload_dates(trips_frame(spark, early + late), str(silver), cutoff)) == {date(2024, 1, 15), None}
+        replaced = late_days.reload_dates(trips_frame(spark, early + late), str(silver), cutoff)
+        assert set(replaced) == {date(2024, 1, 15), None}
         assert rows_of(read_dataset(spark, str(silver)), "record_id") == [(1,), (1,), (2,), (3,), (4,), (4,), (5,)]
     assert parquet_files(silver / "pickup_date=2024-01-16") == untouched != set()
     assert late_days.reload_dates(trips_frame(spark, early), str(silver), cutoff) == []
@@ -133,7 +134,7 @@ def test_compaction_that_loses_rows_is_not_published(spark, tmp_path, monkeypatc
 
 
 def test_history_tells_which_version_held(spark):
-    versions = [trip(3, trip_id=1), trip(1, trip_id=1, received_at=after(days=1)), trip(2, trip_id=1, received_at=after(days=1))]
+    versions = [trip(3, trip_id=1), *(trip(number, trip_id=1, received_at=after(days=1)) for number in (1, 2))]
     history = trip_history(trips_frame(spark, versions))
     assert rows_of(as_of(history, after(hours=1)), "record_id") == [(3,)]
     assert rows_of(as_of(history, after(days=1)), "record_id", "version_no") == [(2, 3)]
@@ -141,7 +142,8 @@ def test_history_tells_which_version_held(spark):
 
 def test_diff_names_the_changed_columns(spark):
     old = trips_frame(spark, [trip(1), trip(2), trip(3), trip(4)])
-    new = trips_frame(spark, [trip(12, trip_id=2, ratecodeid=5), trip(13, trip_id=3, fare_amount=None, cab_id=2), trip(4), trip(5)])
+    corrected = [trip(12, trip_id=2, ratecodeid=5), trip(13, trip_id=3, fare_amount=None, cab_id=2)]
+    new = trips_frame(spark, [*corrected, trip(4), trip(5)])
     new = new.withColumn("new fee", F.when(F.col("trip_id") == 4, 1.0))
     assert rows_of(snapshot_diff(old, new)) == [
         (1, "removed", 1, None, None),

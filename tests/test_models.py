@@ -66,7 +66,8 @@ def test_distances(spark, tables, records):
     result = scored(queries.distance_imputation(spark, tables), timed[~is_training])
     assert (result.row_kind == "holdout").equals(known[~is_training])
     holdout = result[result.row_kind == "holdout"]
-    assert error_against_median(holdout.trip_distance, holdout.estimated_distance, timed.trip_distance[is_training]) < 0.25
+    training = timed.trip_distance[is_training]
+    assert error_against_median(holdout.trip_distance, holdout.estimated_distance, training) < 0.25
 
 
 def test_tips(spark, tables, records):
@@ -106,7 +107,8 @@ def test_later_trips_do_not_affect_the_model(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.001")
     doubled = F.expr(f"if(pickup_at >= '{CUTOFF}' AND fare_amount < 100, 2 * fare_amount, fare_amount)")
     read_trips(spark, data_dir).withColumn("fare_amount", doubled).write.parquet(str(tmp_path / "trips.parquet"))
-    plain, changed = (dict(rows_of(queries.fare_model(spark, folder), "record_id", "predicted_fare")) for folder in (data_dir, str(tmp_path)))
+    results = (queries.fare_model(spark, folder) for folder in (data_dir, str(tmp_path)))
+    plain, changed = (dict(rows_of(result, "record_id", "predicted_fare")) for result in results)
     assert changed == pytest.approx(plain)
 
 

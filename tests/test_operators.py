@@ -62,7 +62,8 @@ def test_overlapping_pairs_match_all_pairs(spark):
         for a, b in combinations(sorted(intervals, key=lambda row: (row[2], row[1])), 2)
         if a[0] == b[0] and b[2] < a[3]
     ]
-    assert rows_of(overlapping_pairs(small_frame(spark, intervals, "owner int, id int, start int, end int"))) == sorted(expected)
+    pairs = overlapping_pairs(small_frame(spark, intervals, "owner int, id int, start int, end int"))
+    assert rows_of(pairs) == sorted(expected)
 
 
 def test_a_busy_owner_without_overlaps_gives_no_pairs(spark):
@@ -79,9 +80,14 @@ def test_components_follow_long_chains_and_large_stars(spark):
 
 
 def test_points_on_edges_and_in_notches(spark):
-    outlines = [(2, [(0, 0), (4, 0), (4, 4), (2, 1), (0, 4)]), (1, [(4, 0), (5, 0), (4, 4)]), (3, [(-99, -99), (99, -99), (0, -9)])]
+    outlines = [
+        (2, [(0, 0), (4, 0), (4, 4), (2, 1), (0, 4)]),
+        (1, [(4, 0), (5, 0), (4, 4)]),
+        (3, [(-99, -99), (99, -99), (0, -9)]),
+    ]
     zones = small_frame(spark, outlines, "zone_id bigint, outline array<struct<lon: double, lat: double>>")
-    expected = [(0.0, -50.0, 3), (1.0, 1.0, 2), (2.0, 1.0, 2), (2.0, 2.0, None), (2.0, 4.0, None), (4.0, 2.0, 1), (1e300, 0.0, None)]
+    inside = [(0.0, -50.0, 3), (1.0, 1.0, 2), (2.0, 1.0, 2), (4.0, 2.0, 1)]
+    expected = [*inside, (2.0, 2.0, None), (2.0, 4.0, None), (1e300, 0.0, None)]
     points = small_frame(spark, [row[:2] for row in expected], "x double, y double")
     assert set(rows_of(ZoneGrid(zones).locate(points, F.col("x"), F.col("y"), "zone"))) == set(expected)
 

@@ -14,7 +14,7 @@ from tripstrata.sources.datasets import read_dataset
 
 
 def test_findings_that_equal_counts_would_hide(spark):
-    bronze = trips_frame(spark, [trip(1), trip(2), trip(3), trip(4), trip(4), trip(5, trip_distance=0.0), trip(6), trip(6)])
+    bronze = trips_frame(spark, [*map(trip, [1, 2, 3, 4, 4, 6, 6]), trip(5, trip_distance=0.0)])
     stored = [(1, 5.0), (3, 5.0), (3, 5.0), (4, 5.0), (4, 6.0), (5, 0.0), (6, 5.0), (6, None), (7, 1.0)]
     silver = small_frame(spark, stored, "record_id bigint, `Fare per mile` double")
     assert rows_of(validation.value_findings(bronze, silver)) == [

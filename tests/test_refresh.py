@@ -6,7 +6,6 @@ from tests.support import rows_of, run_duckdb, write_files
 from tripstrata.errors import NoInputError, RefreshFailedError, StorageError
 from tripstrata.plans import duckdb_sql, queries, refresh
 from tripstrata.plans.refresh import DailyRefresh
-from tripstrata.sources.datasets import count_rows
 from tripstrata.sources.object_store import ObjectStore, require_writable
 
 TRIP_FILES = {"a.csv": "fare_amount,trip_distance\n10,2\n10,2\n7,0\n"}
@@ -84,7 +83,11 @@ def test_nothing_is_written_if_the_run_cannot_succeed(job, tmp_path, part, locat
 
 def test_store_settings_come_from_the_environment():
     # The address and the keys are made up for the test.
-    environment = {"AWS_ENDPOINT_URL": "http://store.test", "AWS_ACCESS_KEY_ID": "id-1", "AWS_SECRET_ACCESS_KEY": "key-1"}
+    environment = {
+        "AWS_ENDPOINT_URL": "http://store.test",
+        "AWS_ACCESS_KEY_ID": "id-1",
+        "AWS_SECRET_ACCESS_KEY": "key-1",
+    }
     store = ObjectStore.from_environment(environment)
     assert store.hadoop_settings() == {
         "fs.s3a.endpoint": "http://store.test",

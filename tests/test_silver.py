@@ -20,7 +20,9 @@ FARES_AND_MILES = [(12.0, 1.59), (14.5, 0.0), (0.0, 0.0), (5.5, None), (None, 2.
 @pytest.fixture(scope="module")
 def layers(spark):
     layers = queries.new_layers(spark)
-    trips = [trip(number, fare_amount=fare, trip_distance=miles) for number, (fare, miles) in enumerate(FARES_AND_MILES)]
+    trips = [
+        trip(number, fare_amount=fare, trip_distance=miles) for number, (fare, miles) in enumerate(FARES_AND_MILES)
+    ]
     write_bronze(trips_frame(spark, trips), layers.bronze)
     bronze_files = parquet_files(layers.bronze.removeprefix("file:"))
     make_silver(spark, *layers)

@@ -18,7 +18,9 @@ def large_tables(data_root):
 
 
 def test_quantiles_lie_within_their_rank_error(spark, large_tables):
-    sql = f"SELECT vendor_id, {MONTH} AS m, list_sort(list({RATIO})) AS v FROM trips WHERE isfinite({RATIO}) GROUP BY ALL"
+    sql = f"""
+        SELECT vendor_id, {MONTH} AS m, list_sort(list({RATIO})) AS v FROM trips WHERE isfinite({RATIO}) GROUP BY ALL
+    """
     groups = {(vendor, month): values for vendor, month, values in rows_of(run_duckdb(sql, large_tables))}
     estimates = rows_of(queries.approx_fare_per_mile_quantiles(spark, large_tables))
     assert len(estimates) == 6 * len(groups)
@@ -55,7 +57,9 @@ def test_sample_covers_every_zone_whatever_the_partitioning(spark, data_dir):
     columns = ("pickup_zone_id", "draw_no", "zone_records", "weight", "record_id")
     sample = rows_of(queries.stratified_silver_sample(spark, data_dir), *columns)
 
-    expected = {(zone, draw + 1, size, size / min(size, 20)) for zone, size in sizes.items() for draw in range(min(size, 20))}
+    expected = {
+        (zone, draw + 1, size, size / min(size, 20)) for zone, size in sizes.items() for draw in range(min(size, 20))
+    }
     assert {row[:4] for row in sample} == expected
     assert len({row[4] for row in sample}) == len(sample) == len(expected)
     assert all(zone_of[row[4]] == row[0] for row in sample)
@@ -64,7 +68,11 @@ def test_sample_covers_every_zone_whatever_the_partitioning(spark, data_dir):
 
 def test_sample_is_even_and_thins_a_zone_before_the_shuffle(spark):
     trips = spark.range(40_000).selectExpr(
-        "id AS record_id", "id DIV 100 AS pickup_zone_id", "NULL AS pickup_at", "1d AS trip_distance", "1d AS fare_amount"
+        "id AS record_id",
+        "id DIV 100 AS pickup_zone_id",
+        "NULL AS pickup_at",
+        "1d AS trip_distance",
+        "1d AS fare_amount",
     )
     sample = sample_by_zone(trips, seed=1).select("record_id")
     drawn = rows_of(sample)

@@ -67,7 +67,8 @@ def test_hourly_totals_count_a_repeated_batch_once(feed):
 
 def test_an_earlier_ride_that_comes_late_does_not_move_the_cab(feed):
     latest = trip(1, dropoff_at=after(hours=2), dropoff_zone_id=None)
-    (status,) = feed(start_cab_status, ["cabs"], [latest], [latest, trip(2, dropoff_zone_id=7, received_at=after(days=9))])
+    earlier = trip(2, dropoff_zone_id=7, received_at=after(days=9))
+    (status,) = feed(start_cab_status, ["cabs"], [latest], [latest, earlier])
     assert rows_of(status) == [(1, 2, 24.0, after(days=9), 1, after(hours=2), None)]
 
 
@@ -78,4 +79,8 @@ def test_each_alert_is_raised_once_whichever_record_comes_first(feed):
     first_batch = [version(2, 72, None), version(3, 73, 9.0)]
     second_batch = [version(1, 0, 5.0), version(2, 72, None), version(4, 73, 9.0)]
     alerts, _ = feed(start_correction_alerts, ["alerts", "history"], first_batch, second_batch)
-    assert rows_of(alerts) == [(1, 2, 1, 259_200.0, 5.0, None), (2, 3, 1, 3600.0, None, 9.0), (2, 4, 1, 3600.0, None, 9.0)]
+    assert rows_of(alerts) == [
+        (1, 2, 1, 259_200.0, 5.0, None),
+        (2, 3, 1, 3600.0, None, 9.0),
+        (2, 4, 1, 3600.0, None, 9.0),
+    ]

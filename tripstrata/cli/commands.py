@@ -44,7 +44,8 @@ class Commands:
 
 
 def layer(name: str) -> Argument:
-    return argument(name, f"folder or bucket that holds {DATASET_NAME}, or a dataset named *.parquet", type=dataset_path)
+    description = f"folder or bucket that holds {DATASET_NAME}, or a dataset named *.parquet"
+    return argument(name, description, type=dataset_path)
 
 
 def assignments(name: str, description: str, form: str) -> Argument:

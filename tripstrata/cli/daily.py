@@ -21,6 +21,7 @@ from tripstrata.plans import adhoc, checks
 from tripstrata.plans.bronze import CsvFormat, load_bronze
 from tripstrata.plans.refresh import RETRY_WAIT_SECONDS, DailyRefresh
 from tripstrata.plans.silver import make_silver
+from tripstrata.sources import storage
 from tripstrata.sources.datasets import count_rows
 from tripstrata.sources.object_store import require_writable
 
@@ -44,11 +45,15 @@ def _csv_format(options: Namespace) -> CsvFormat:
     layer("silver"),
     *_CSV_FORMAT,
     *RULE,
+    argument("--write-check", "first prove that executors can write beside both datasets", action="store_true"),
     argument("--progress", "folder for this run's outcomes; give it again to resume after a stop"),
     argument("--retry-wait", "seconds before a failed step is tried again", type=float, default=RETRY_WAIT_SECONDS),
 )
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Run the daily job: load bronze, count it, make silver, count it, compare."""
+    if options.write_check:
+        for dataset in (options.bronze, options.silver):
+            require_writable(spark, storage.parent(spark, dataset))
     DailyRefresh(
         spark,
         options.source,

@@ -73,6 +73,8 @@ class Fit(IntFlag):
     BOOLEAN = auto()
 
 
+_FROM_BIGINT_UP = Fit.BIGINT | Fit.DECIMAL | Fit.DOUBLE
+
 # Spark's type for each fit, in order of preference.
 _TYPE_OF_FIT = {
     Fit.INT: "int",
@@ -155,19 +157,19 @@ def fitting_types(field: Column) -> Column:
     def flags(fit: Fit | int) -> Column:
         return F.lit(int(fit))
 
-    whole = field.try_cast("bigint")
-    whole_number_fit = (
-        F.when(whole.between(-(2**31), 2**31 - 1), flags(Fit.INT | Fit.BIGINT | Fit.DECIMAL | Fit.DOUBLE))
-        .when(F.isnotnull(whole), flags(Fit.BIGINT | Fit.DECIMAL | Fit.DOUBLE))
-        .when(F.length(field) <= 38, flags(Fit.DECIMAL | Fit.DOUBLE))
-        .otherwise(flags(Fit.DOUBLE))
+    whole, length = field.try_cast("bigint"), F.octet_length(field)
+    number_fit = (
+        F.when(field.contains(".") | (length > 38), flags(Fit.DOUBLE))
+        .when((length < 10) | whole.between(-(2**31), 2**31 - 1), flags(Fit.INT | _FROM_BIGINT_UP))
+        .when(F.isnotnull(whole), flags(_FROM_BIGINT_UP))
+        .otherwise(flags(Fit.DECIMAL | Fit.DOUBLE))
     )
     return (
-        F.when(_matches(field, _WHOLE_NUMBER), whole_number_fit)
-        .when(_matches(field, EXTENDED.double), flags(Fit.DOUBLE))
+        F.when(_matches(field, PLAIN.double), number_fit)
         .when(F.isnotnull(read_as(field, "date")), flags(Fit.DATE | Fit.TIMESTAMP))
         .when(F.isnotnull(read_as(field, "timestamp_ntz", EXTENDED)), flags(Fit.TIMESTAMP))
         .when(_matches(field, _BOOLEAN), flags(Fit.BOOLEAN))
+        .when(_matches(field, EXTENDED.double), flags(Fit.DOUBLE))
         .when(field != "", flags(0))
     )
 

@@ -51,10 +51,11 @@ def _schemas(headers: DataFrame, records: DataFrame) -> DataFrame:
     fields = F.slice(split_fields("line_text"), 1, F.col("width"))
     fits = fits_by_position(records.join(widths, "file_id"), fields, "file_id")
     columns = headers.select("file_id", "names", F.posexplode("names").alias("position", "name"))
+    is_repeated = "size(filter(names, other -> lower(other) = lower(name))) > 1"
     return columns.join(fits, ["file_id", "position"], "left").select(
         "file_id",
         F.expr("position + 1 AS ordinal"),
-        F.expr("if(size(filter(names, other -> lower(other) = lower(name))) > 1, name || position, name) AS column_name"),
+        F.expr(f"if({is_repeated}, name || position, name) AS column_name"),
         F.replace(preferred_type("fits", among=~Fit.DECIMAL), F.lit("_ntz")).alias("data_type"),
         F.expr("coalesce(value_count, 0) AS value_count"),
     )

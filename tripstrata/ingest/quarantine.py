@@ -14,6 +14,7 @@ from tripstrata.ingest.layouts import AlignedRecords, Slot
 from tripstrata.operators.frames import broadcast_if_small
 from tripstrata.plans.bronze import stamp, write_bronze
 from tripstrata.plans.checks import require_equal_counts
+from tripstrata.session import FOR_WIDE_EXPRESSIONS, session_settings
 from tripstrata.sources import storage
 from tripstrata.sources.csv_lines import CsvFolderLines, CsvLines
 from tripstrata.sources.datasets import replace_dataset
@@ -59,7 +60,7 @@ def unreadable_values(delivery: CsvLines, declared: Mapping[str, str]) -> DataFr
     """
     records = _read_records(AlignedRecords(delivery.headers, delivery.records), declared)
     return (
-        records.select("file_id", F.inline("faults"))
+        records.select("file_id", F.inline_outer("faults"))
         .where(F.isnotnull("name"))
         .groupBy(F.col("name").alias("column_name"), F.regexp_replace("text", r"\d+", "9").alias("shape"))
         .agg(
@@ -80,7 +81,8 @@ def load_with_quarantine(
     spark = delivery.files.sparkSession
     for source, target in [(delivery.folder, bronze), (delivery.folder, quarantine), (bronze, quarantine)]:
         storage.require_outside(spark, source, target)
-    judged = materialize(judge_records(delivery, declared, required), "verdicts")
+    with session_settings(spark, FOR_WIDE_EXPRESSIONS):
+        judged = materialize(judge_records(delivery, declared, required), "verdicts")
     accepted = judged.where(F.col("outcome") == ACCEPTED).select("file_id", "record.*", "line_text")
     file_names = broadcast_if_small(delivery.files.select("file_id", "file_name"))
     refused = judged.where(F.col("outcome") != ACCEPTED).drop("record").join(file_names, "file_id")
@@ -95,12 +97,15 @@ def _read_records(aligned: AlignedRecords, declared: Mapping[str, str]) -> DataF
     slots = list(dict.fromkeys([*map(Slot, declared), *aligned.slots]))
     value_names = {slot: f"_value_{number}" for number, slot in enumerate(slots)}
     fields = {name: Field(aligned.field(slot), declared.get(slot.name, "string")) for slot, name in value_names.items()}
+    record = F.struct(*(F.col(name).alias(slot.name) for slot, name in value_names.items() if slot.repeat == 0))
+    is_null = F.array(*(F.isnull(value_names[slot]) for slot in aligned.slots)).cast("array<boolean>")
+    names = F.lit([slot.name for slot in aligned.slots]).cast("array<string>")
 
-    def fault(slot: Slot) -> Column:
-        text = fields[value_names[slot]].text
-        found = F.struct(aligned.place(slot).alias("place"), F.lit(slot.name).alias("name"), text.alias("text"))
-        return F.when(F.isnull(value_names[slot]) & (text != ""), found)
+    def fault(null: Column, index: Column) -> Column:
+        place = F.get("places", index)
+        text = F.get("fields", place)
+        found = F.struct(place.alias("place"), F.get(names, index).alias("name"), text.alias("text"))
+        return F.when(null & (text != ""), found)
 
-    record = F.struct(*(F.col(name).alias(slot.name) for slot, name in value_names.items() if slot.repeat == 0))
-    faults = F.array(*(fault(slot) for slot in slots if slot.name in declared))
+    faults = F.when(F.array_contains(is_null, True), F.transform(is_null, fault))
     return aligned.rows.withColumns(read_all(fields)).withColumns({"record": record, "faults": faults})

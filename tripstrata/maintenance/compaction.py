@@ -87,4 +87,5 @@ def _one_task_per_file(rows: DataFrame, month_rows: dict, rows_per_file: int) ->
         .join(broadcast_if_small(plan), F.col(DIVISION).eqNullSafe(F.col("_month")))
         .repartitionById(max(tasks, 1), task)
         .drop("_row", *plan.columns)
+        .sortWithinPartitions(DIVISION, "pickup_at")
     )

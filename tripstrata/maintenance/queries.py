@@ -40,13 +40,14 @@ def silver_late_day_reload(spark: SparkSession, data_dir: str, first_load_at: st
     late_days.write_by_date(trips.where(F.col("received_at") < clock_time(first_load_at)), silver)
     rows_before = dict(read_dataset(spark, silver, schema).groupBy("pickup_date").count().collect())
     rewritten = set(late_days.reload_dates(trips, silver, first_load_at))
-    history = [(day, rows_before.get(day, 0), day in rewritten) for day in {*rows_before, *rewritten}]
+    days = [(day, rows_before.get(day, 0), day in rewritten) for day in {*rows_before, *rewritten}]
+    history = small_frame(spark, days, "day date, rows_before bigint, rewritten boolean")
 
     return (
         read_dataset(spark, silver, schema)
         .groupBy("pickup_date")
         .agg(F.expr("count(*) AS rows_after"), F.expr("sum(fare_amount) AS fare_total"))
-        .join(small_frame(spark, history, "day date, rows_before bigint, rewritten boolean"), F.expr("day <=> pickup_date"))
+        .join(history, F.expr("day <=> pickup_date"))
         .select("pickup_date", "rows_before", "rows_after", "rewritten", "fare_total")
     )
 

@@ -71,7 +71,10 @@ def _with_nearest(positions: DataFrame, centres: list[Position]) -> DataFrame:
     gaps = [(f"(x - double('{x!r}'))", f"(y - double('{y!r}'))") for x, y in centres]
     distances = F.expr(f"array({', '.join(f'{dx} * {dx} + {dy} * {dy}' for dx, dy in gaps)})")
     return positions.withColumn("distances", distances).selectExpr(
-        "x", "y", "array_position(distances, array_min(distances)) AS nearest", "array_min(distances) AS squared_distance"
+        "x",
+        "y",
+        "array_position(distances, array_min(distances)) AS nearest",
+        "array_min(distances) AS squared_distance",
     )
 
 

@@ -62,7 +62,7 @@ def fit_linear(cells: DataFrame, terms: Sequence[str], fallback: float) -> SQLTr
     inputs = cells.selectExpr("label", "weight", *(f"{value} AS {name}" for name, value in values.items()))
     vectors = VectorAssembler(inputCols=list(values), outputCol="features").transform(inputs)
     fit = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY, weightCol="weight").fit(vectors)
-    products = (f"{factor}d * {value}" for factor, value in zip(fit.coefficients.toArray(), values.values(), strict=True))
+    products = map("{}d * {}".format, fit.coefficients.toArray(), values.values())
     return adding({"prediction": " + ".join([f"{fit.intercept}d", *products])})
 
 

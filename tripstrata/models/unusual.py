@@ -13,6 +13,7 @@ from tripstrata.functions.geometry import straight_miles
 from tripstrata.models import distance, duration, fare
 from tripstrata.models.training import POSITIONS, with_outputs
 from tripstrata.operators.records import once_per_record
+from tripstrata.session import FOR_WIDE_EXPRESSIONS, session_settings
 from tripstrata.sources.workspace import materialize
 
 UNUSUAL_FROM_SCORE = 6.0
@@ -33,7 +34,8 @@ def score_trips(trips: DataFrame) -> DataFrame:
     """
     inputs = ["pickup_at", "ratecodeid", "fare_amount", "trip_distance", "duration_seconds", "straight_miles"]
     records = materialize(once_per_record(distance.with_inputs(trips), *inputs, *POSITIONS), "records")
-    gaps = materialize(_gaps(records), "gaps")
+    with session_settings(trips.sparkSession, FOR_WIDE_EXPRESSIONS):
+        gaps = materialize(_gaps(records), "gaps")
     parts = gaps.columns[1:]
 
     quartiles = gaps.agg(*(F.percentile_approx(part, [0.25, 0.5, 0.75], 1000) for part in parts)).first()
@@ -64,13 +66,13 @@ def _gaps(records: DataFrame) -> DataFrame:
         difference = clamp(F.expr(f"asinh({actual}) - asinh({usual})"), -_WIDEST_GAP, _WIDEST_GAP)
         return F.when(F.expr(f"{actual} IS NOT NULL AND {given} IS NOT NULL"), difference)
 
-    return expected.select(
-        "record_id",
-        gap("fare_amount", "predicted_fare", given="trip_distance + duration_seconds").alias("fare"),
-        gap("duration_seconds / 60", "predicted_seconds / 60", given="trip_distance").alias("duration"),
-        gap("trip_distance", "estimated_distance", given="coalesce(straight_miles, duration_seconds)").alias("distance"),
-        F.asinh(F.greatest(miles_from_centre("pickup"), miles_from_centre("dropoff"))).alias("position"),
-    )
+    gaps = {
+        "fare": gap("fare_amount", "predicted_fare", given="trip_distance + duration_seconds"),
+        "duration": gap("duration_seconds / 60", "predicted_seconds / 60", given="trip_distance"),
+        "distance": gap("trip_distance", "estimated_distance", given="coalesce(straight_miles, duration_seconds)"),
+        "position": F.asinh(F.greatest(miles_from_centre("pickup"), miles_from_centre("dropoff"))),
+    }
+    return expected.select("record_id", *(value.alias(part) for part, value in gaps.items()))
 
 
 def _in_spreads(part: str, lower: float, median: float, upper: float) -> Column:

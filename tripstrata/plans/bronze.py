@@ -1,7 +1,8 @@
 """Bronze: every delivered record as Parquet, typed and stamped but otherwise untouched."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkException
@@ -20,6 +21,9 @@ from tripstrata.sources.datasets import replace_dataset
 
 log = logging.getLogger(__name__)
 
+# Below this size, a pass that infers the types costs less than opening every file to guess them.
+GUESS_FROM_BYTES = 16 * 2**20
+
 # Types are guessed from this many records, shared out over the starts of all files.
 RECORDS_TO_GUESS_FROM = 4_000
 _FEWEST_RECORDS_PER_FILE = 50
@@ -67,36 +71,49 @@ def write_bronze(records: DataFrame, bronze: str) -> int:
 def load_bronze(spark: SparkSession, source: str, bronze: str, csv_format: CsvFormat = INFERRED) -> LoadReport:
     """Replace the bronze dataset by the records of all CSV files directly in the folder ``source``.
 
-    The start of each file is read first, to compare the headers and guess the types before bronze is touched. One
-    pass without a shuffle then converts, counts and writes, and proves the guess on every value. Only if one does
-    not fit are the types inferred in a pass of their own, after which the write starts again.
+    The headers are compared before bronze is touched. A large delivery is as a rule read only once: its types are
+    guessed from the start of each file, and the pass that converts, counts and writes proves them on every value.
+    Only if one does not fit are the types inferred in a pass of their own, after which the write starts again.
     """
     files = require_csv_files(spark, source)
     storage.require_outside(spark, source, bronze)
+    sampled, report = csv_format.sampling_ratio < 1, None
 
     def write(text: DataFrame, types: Mapping[str, str]) -> LoadReport:
         records = _typed(text, types, csv_format)
         return LoadReport(tuple(file.name for file in files), write_bronze(records, bronze), stamp(records).schema)
 
-    with reporting_header_mismatch(), session_settings(spark, {"spark.sql.ansi.enabled": "true"}):
+    with reporting_header_mismatch():
         text = read_csv_text(spark, files, csv_format.options)
-        undeclared = text.drop(*(name for name in text.columns if name.lower() in csv_format.types))
-        with session_settings(spark, ONE_TASK_PER_FILE):
-            guess = guess_types(text, max(RECORDS_TO_GUESS_FROM // len(files), _FEWEST_RECORDS_PER_FILE))
-        if csv_format.sampling_ratio < 1:
-            report = write(text, infer_types(undeclared.sample(csv_format.sampling_ratio, seed=0)))
-        else:
-            try:
-                report = write(failing_on_misfits(text, {name: guess.get(name) for name in undeclared.columns}), guess)
-            except PySparkException as error:
-                if not (error.getCondition() or "").startswith(_MISFIT_ERRORS):
-                    raise
-                log.warning("The types of the first records do not fit all; inferring them from every record")
-                report = write(text, infer_types(undeclared))
+        if not sampled and sum(file.size for file in files) >= GUESS_FROM_BYTES:
+            with _giving_up_at_a_misfit(spark):
+                report = write(*_checked_against_guess(text, len(files), csv_format))
+        if report is None:
+            report = write(text, infer_types(text.sample(csv_format.sampling_ratio, seed=0) if sampled else text))
     log.info("Loaded %d rows into %s\n%s", report.rows, bronze, report.schema.treeString())
     return report
 
 
+def _checked_against_guess(text: DataFrame, files: int, csv_format: CsvFormat) -> tuple[DataFrame, dict[str, str]]:
+    """``text``, made to fail where it departs from the guess, and the guess. Making it checks every header."""
+    with session_settings(text.sparkSession, ONE_TASK_PER_FILE):
+        guess = guess_types(text, max(RECORDS_TO_GUESS_FROM // files, _FEWEST_RECORDS_PER_FILE))
+    undeclared = [name for name in text.columns if name.lower() not in csv_format.types]
+    return failing_on_misfits(text, {name: guess.get(name) for name in undeclared}), guess
+
+
+@contextmanager
+def _giving_up_at_a_misfit(spark: SparkSession) -> Iterator[None]:
+    """Make casts strict inside the block, and leave it quietly if a value does not fit its guessed type."""
+    try:
+        with session_settings(spark, {"spark.sql.ansi.enabled": "true"}):
+            yield
+    except PySparkException as error:
+        if not (error.getCondition() or "").startswith(_MISFIT_ERRORS):
+            raise
+        log.warning("The types of the first records do not fit all; inferring them from every record")
+
+
 def _typed(text: DataFrame, inferred: Mapping[str, str], csv_format: CsvFormat) -> DataFrame:
     """Declared columns in their types, and the others in those ``inferred``."""
     declared = [name for name in text.columns if name.lower() in csv_format.types]

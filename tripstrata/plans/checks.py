@@ -13,6 +13,8 @@ from tripstrata.sources.datasets import read_dataset, row_count
 
 log = logging.getLogger(__name__)
 
+_SCHEMA_REPORT = "layer string, ordinal int, column_name string, data_type string, nullable boolean"
+
 
 def require_equal_counts(counts: Mapping[str, int]) -> int:
     """Return the count that all named counts share, or raise an error that names each of them."""
@@ -50,7 +52,7 @@ def schema_report(spark: SparkSession, layers: Mapping[str, str]) -> DataFrame:
         for layer, location in layers.items()
         for ordinal, column in enumerate(read_dataset(spark, location).schema, start=1)
     ]
-    return small_frame(spark, columns, "layer string, ordinal int, column_name string, data_type string, nullable boolean")
+    return small_frame(spark, columns, _SCHEMA_REPORT)
 
 
 def stamp_report(spark: SparkSession, location: str) -> DataFrame:

@@ -21,8 +21,8 @@ HALF_A_CENT = 0.005
 def overlapping_rides(trips: DataFrame) -> DataFrame:
     """Pairs of current trips that one cab seems to have driven at once, with the seconds they share."""
     rides = current_rides(trips, "cab_id").where(F.isnotnull("cab_id"))
-    pairs = overlapping_pairs(rides.selectExpr("cab_id AS owner", "trip_id AS id", "pickup_at AS start", "dropoff_at AS end"))
-    return pairs.select(
+    intervals = rides.selectExpr("cab_id AS owner", "trip_id AS id", "pickup_at AS start", "dropoff_at AS end")
+    return overlapping_pairs(intervals).select(
         F.least("earlier_id", "later_id").alias("first_trip_id"),
         F.greatest("earlier_id", "later_id").alias("second_trip_id"),
         F.col("owner").alias("cab_id"),
@@ -31,7 +31,7 @@ def overlapping_rides(trips: DataFrame) -> DataFrame:
 
 
 def tariff_periods(tariffs: DataFrame) -> DataFrame:
-    """Tariffs with ``valid_until``, when the next of their code starts. Of two that start together the later id holds."""
+    """Tariffs with ``valid_until``, when the next of their code starts. A tie goes to the greater tariff_id."""
     succession = Window.partitionBy("ratecodeid").orderBy("valid_from", "tariff_id")
     return tariffs.withColumn("valid_until", F.lead("valid_from").over(succession))
 
@@ -41,7 +41,7 @@ def overcharging_by_cab(bronze: DataFrame, tariffs: DataFrame) -> DataFrame:
     has_amounts = is_finite("fare_amount") & is_finite("trip_distance")
     priceable = bronze.where(has_amounts & F.expr("fare_amount > 0 AND trip_distance > 0 AND dropoff_at > pickup_at"))
     periods = broadcast_if_small(tariff_periods(tariffs).withColumnRenamed("ratecodeid", "code"))
-    in_force = F.expr("ratecodeid = code AND valid_from <= pickup_at AND (valid_until IS NULL OR pickup_at < valid_until)")
+    in_force = F.expr("ratecodeid = code AND valid_from <= pickup_at AND coalesce(pickup_at < valid_until, true)")
     due = F.expr("base_fare + per_mile * trip_distance") + F.col("per_minute") * (duration_seconds() / 60)
     # Pricing comes before the removal of copies, so that only three columns are shuffled.
     priced = priceable.join(periods, in_force, "left").withColumn("excess", F.col("fare_amount") - due)

@@ -22,8 +22,8 @@ _ROWS_ADDED_PER_BIN = 0.5
 def arrival_delays(trips: DataFrame) -> DataFrame:
     """Per vendor and store-and-forward flag: how long after the dropoff records arrive."""
     # As a boolean the flag has a fixed width, which lets the removal of copies use a hash table, not a sort.
-    held = F.expr("CASE WHEN trim(store_and_fwd_flag) IN ('Y', 'y') THEN true "
-                  "WHEN trim(store_and_fwd_flag) IN ('N', 'n') THEN false END")
+    flag = F.trim("store_and_fwd_flag")
+    held = F.when(flag.isin("Y", "y"), True).when(flag.isin("N", "n"), False)
     delays = trips.where(F.isnotnull("dropoff_at")).withColumns(
         {"held": held, "delay": seconds_between("dropoff_at", "received_at")}
     )
@@ -46,9 +46,9 @@ def day_completeness(trips: DataFrame) -> DataFrame:
 
     ``settled_after_days`` is the first number of further days with 99% in, which tells how long to reload a date.
     """
-    waits = trips.where(F.isnotnull("pickup_at")).withColumns(
-        {"pickup_date": pickup_date(), "wait": F.expr("greatest(datediff(to_date(received_at), to_date(pickup_at)), 0)")}
-    )
+    wait = F.greatest(F.datediff(F.to_date("received_at"), pickup_date()), F.lit(0))
+    waits = trips.where(F.isnotnull("pickup_at")).withColumns({"pickup_date": pickup_date(), "wait": wait})
+    shares = (f"sum(if(wait <= {days}, arrived, 0)) / records AS share_after_{days}_days" for days in (0, 1, 7))
     day = Window.partitionBy("pickup_date")
     return (
         once_per_record(waits, "pickup_date", "wait")
@@ -57,7 +57,7 @@ def day_completeness(trips: DataFrame) -> DataFrame:
         .withColumns({"so_far": F.sum("arrived").over(day.orderBy("wait")), "records": F.sum("arrived").over(day)})
         .groupBy("pickup_date", "records")
         .agg(
-            *(F.expr(f"sum(if(wait <= {days}, arrived, 0)) / records AS share_after_{days}_days") for days in (0, 1, 7)),
+            *map(F.expr, shares),
             F.expr(f"min(wait) FILTER (WHERE so_far * 100 >= records * {SETTLED_PERCENT}) AS settled_after_days"),
         )
     )

@@ -5,7 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a longer method, so beyond this size Spark's fused code is slower than its split code.
+FOR_WIDE_EXPRESSIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_DEFAULTS = {
+    **FOR_WIDE_EXPRESSIONS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -1,27 +1,39 @@
 """A small, repeatable sample for notebook work."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.trips import fare_per_mile
+from tripstrata.operators.frames import broadcast_if_small
 from tripstrata.operators.records import once_per_record
+from tripstrata.sources.workspace import materialize
 
 RECORDS_PER_ZONE = 20
 
 _SAMPLED_COLUMNS = ("pickup_at", "trip_distance", "fare_amount")
+_CHANCE_OF_FALLING_SHORT = 1e-18
 
 
 def sample_by_zone(trips: DataFrame, records_per_zone: int = RECORDS_PER_ZONE, seed: int = 0) -> DataFrame:
     """Draw up to ``records_per_zone`` different records from every pickup zone; ``weight`` is how many each stands for.
 
     The draw takes the records with the lowest seeded hashes, so it depends on neither order nor partitioning.
-    Each task passes on only its own lowest per zone, which keeps a busy zone from filling one task.
+    A zone's size tells how low a hash must be to stand a chance, so only about a hundred records of even the
+    busiest zone are ranked (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013).
     """
-    records = once_per_record(trips, "pickup_zone_id", *_SAMPLED_COLUMNS)
-    lottery = Window.partitionBy("pickup_zone_id").orderBy(F.xxhash64(F.lit(seed), "record_id"), "record_id")
+    sizes = once_per_record(trips, "pickup_zone_id").groupBy(F.col("pickup_zone_id").alias("zone_id"))
+    sizes = materialize(sizes.agg(F.expr("count(*) AS zone_records")), "zone-sizes")
+    shortlist = (
+        trips.withColumn("ticket", F.xxhash64(F.lit(seed), "record_id") / 2.0**64 + 0.5)
+        .join(broadcast_if_small(sizes), F.expr("pickup_zone_id <=> zone_id"))
+        .where(F.col("ticket") <= _shortlist_size(records_per_zone) / F.col("zone_records"))
+    )
+    lottery = Window.partitionBy("pickup_zone_id").orderBy("ticket", "record_id")
+    records = once_per_record(shortlist, "pickup_zone_id", "zone_records", "ticket", *_SAMPLED_COLUMNS)
     drawn = records.withColumn("draw_no", F.row_number().over(lottery)).where(F.col("draw_no") <= records_per_zone)
-    sizes = records.groupBy(F.col("pickup_zone_id").alias("zone_id")).agg(F.expr("count(*) AS zone_records"))
-    return drawn.join(sizes, F.expr("pickup_zone_id <=> zone_id")).select(
+    return drawn.select(
         "pickup_zone_id",
         "draw_no",
         "zone_records",
@@ -30,3 +42,9 @@ def sample_by_zone(trips: DataFrame, records_per_zone: int = RECORDS_PER_ZONE, s
         *_SAMPLED_COLUMNS,
         fare_per_mile().alias("fare_per_mile"),
     )
+
+
+def _shortlist_size(wanted: int) -> float:
+    """The expected size at which a random shortlist all but surely holds ``wanted`` records, by Chernoff's bound."""
+    margin = -math.log(_CHANCE_OF_FALLING_SHORT)
+    return wanted + margin + math.sqrt(margin**2 + 2 * margin * wanted)

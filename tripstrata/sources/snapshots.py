@@ -127,13 +127,13 @@ class SnapshotTable:
     ) -> None:
         kept, added = self.files, self._write_files(changes)
         new = self.read_paths(added, changes.schema)
-        if new.isEmpty():
-            return
         # This reads only the key columns and fetches at most one name per file of the table.
         located = self.read_paths(self.paths, self.schema, file_name="_file_name")
         names = matching_keys(located, new, keys, "semi").select("_file_name").distinct()
         if touched := [kept.pop(name) for (name,) in names.collect()]:
             survivors = matching_keys(self.read_paths(touched, self.schema), new, keys, "anti")
             added += self._write_files(survivors.repartitionByRange(*cluster_by))
+        elif new.isEmpty():
+            return
         schema = self.read_paths([], self.schema).unionByName(new, allowMissingColumns=True).schema
         self.publish([*kept.values(), *added], schema, batch_id)

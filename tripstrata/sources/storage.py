@@ -49,6 +49,10 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def parent(spark: SparkSession, location: str) -> str:
+    return _path(spark, location).getParent().toString() or "."
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)
@@ -59,24 +63,24 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def _make_unique_folder(spark: SparkSession, parent: str, label: str) -> str:
-    location = child(parent, f"{label}-{uuid.uuid4().hex}")
+def _make_unique_folder(spark: SparkSession, within: str, label: str) -> str:
+    location = child(within, f"{label}-{uuid.uuid4().hex}")
     make_folder(spark, location)
     return location
 
 
-def make_application_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a new folder with a unique name under ``parent``. It is removed when the application ends."""
-    location = _make_unique_folder(spark, parent, label)
+def make_application_folder(spark: SparkSession, within: str, label: str) -> str:
+    """Make a new folder with a unique name ``within`` another. It is removed when the application ends."""
+    location = _make_unique_folder(spark, within, label)
     file_system, path = _resolve(spark, location)
     file_system.deleteOnExit(path)
     return location
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
-    """Make a new folder with a unique name under ``parent``. It is removed at the end of the block."""
-    location = _make_unique_folder(spark, parent, label)
+def temporary_folder(spark: SparkSession, within: str, label: str) -> Iterator[str]:
+    """Make a new folder with a unique name ``within`` another. It is removed at the end of the block."""
+    location = _make_unique_folder(spark, within, label)
     try:
         yield location
     finally:

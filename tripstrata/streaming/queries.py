@@ -42,9 +42,8 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record once, as stored by the stream that removes redelivered copies."""
-    records = read_trips(spark, data_dir).select(
-        "record_id", "trip_id", "cab_id", "pickup_at", "received_at", "total_amount", fare_per_mile().alias("fare_per_mile")
-    )
+    kept = ("record_id", "trip_id", "cab_id", "pickup_at", "received_at", "total_amount")
+    records = read_trips(spark, data_dir).select(*kept, fare_per_mile().alias("fare_per_mile"))
     target = new_workspace(spark, "records")
     replay(records, lambda rows, run: start_storing_once(rows, target, run))
     return read_dataset(spark, target)
