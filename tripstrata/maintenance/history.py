@@ -19,13 +19,19 @@ def trip_history(trips: DataFrame, *columns: str) -> DataFrame:
 
     A version holds from ``valid_from`` up to but not including ``valid_until``, which is null for the current one.
     """
-    records = once_per_record(trips.where(F.isnotnull("trip_id")), "trip_id", "received_at", *columns)
-    versions = with_row_number(records, ["trip_id"], RECENCY, "version_no")
-    endings = versions.where("version_no > 1").selectExpr(
-        "trip_id", "version_no - 1 AS version_no", "received_at AS valid_until"
+    keyed = trips.where(F.isnotnull("trip_id"))
+    corrected = _corrected_trips(keyed)
+    revised, unrevised = (
+        once_per_record(keyed.join(corrected, "trip_id", how), "trip_id", "received_at", *columns)
+        for how in ("semi", "anti")
     )
-    return versions.join(endings, ["trip_id", "version_no"], "left").select(
-        "trip_id", "version_no", "record_id", F.col("received_at").alias("valid_from"), "valid_until", *columns
+    versions = with_row_number(revised, ["trip_id"], RECENCY, "version_no")
+    endings = versions.selectExpr("trip_id", "version_no - 1 AS version_no", "received_at AS valid_until")
+    return (
+        versions.join(endings, ["trip_id", "version_no"], "left")
+        .unionByName(unrevised.withColumn("version_no", F.lit(1)), allowMissingColumns=True)
+        .withColumnRenamed("received_at", "valid_from")
+        .select("trip_id", "version_no", "record_id", "valid_from", "valid_until", *columns)
     )
 
 
@@ -38,11 +44,9 @@ def as_of(history: DataFrame, moment: datetime | str) -> DataFrame:
 def correction_impact(trips: DataFrame) -> DataFrame:
     """Per vendor and set of changed columns: the corrections, how they moved totals, and how long they took.
 
-    A correction is compared with the version before it. The many trips that have none leave before the sort.
+    A correction is compared with the version before it.
     """
-    by_trip = trips.where(F.isnotnull("trip_id")).groupBy("trip_id")
-    corrected = by_trip.agg(F.expr("min(record_id) < max(record_id) AS corrected")).where("corrected")
-    versions = trips.join(broadcast_if_small(materialize(corrected, "corrected")), "trip_id", "semi")
+    versions = trips.join(_corrected_trips(trips), "trip_id", "semi")
     before = {name: named(name) for name in trips.columns}
     after = {name: F.col("next")[name] for name in trips.columns}
     return (
@@ -56,3 +60,9 @@ def correction_impact(trips: DataFrame) -> DataFrame:
             F.avg(seconds_between("received_at", "next.received_at") / HOUR_SECONDS).alias("mean_hours_later"),
         )
     )
+
+
+def _corrected_trips(trips: DataFrame) -> DataFrame:
+    """The ids of the trips with more than one record, ready to be joined. Only these few need to be sorted."""
+    by_trip = trips.groupBy("trip_id").agg(F.expr("min(record_id) < max(record_id) AS corrected"))
+    return broadcast_if_small(materialize(by_trip.where("corrected").select("trip_id"), "corrected"))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
-# Between these sizes, input comes in fewer splits than a machine has cores yet holds work for all of them.
+# Between these sizes, input may come in fewer splits than a machine has cores yet hold work for all of them.
 _SPREAD_FROM_BYTES = 2**20
 _SPREAD_UP_TO_BYTES = 32 * 2**20
 
@@ -29,9 +29,9 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 def spread_if_narrow(rows: DataFrame) -> DataFrame:
     """Share a modest input among all cores before costly per-row work. Large input is left as it is."""
-    if _SPREAD_FROM_BYTES <= estimated_bytes(rows) <= _SPREAD_UP_TO_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_modest = _SPREAD_FROM_BYTES <= estimated_bytes(rows) <= _SPREAD_UP_TO_BYTES
+    return rows.repartition(cores) if is_modest and rows.rdd.getNumPartitions() < cores else rows
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tripstrata.functions.times import HOUR_SECONDS, clock_time, seconds_between, time_slot
 from tripstrata.sources.snapshots import SnapshotTable
 from tripstrata.sources.workspace import temporary_table
-from tripstrata.streaming.redelivery import first_arrivals
 from tripstrata.streaming.settings import StreamSettings
 
 ALERT_HOURS = 72
@@ -22,6 +21,7 @@ def start_correction_alerts(trips: DataFrame, alerts: str, history: str, setting
 
     Either record of a pair may come first, at any distance, so a stream-stream join could never drop state.
     Earlier records are kept in the table ``history`` instead, of which a batch reads only the days around its own.
+    A redelivered copy has the time of its original and so finds it there, which spares the stream any state.
     """
     spark = trips.sparkSession
 
@@ -31,12 +31,15 @@ def start_correction_alerts(trips: DataFrame, alerts: str, history: str, setting
         with temporary_table(_disputed_records(seen.read(), batch_id), "disputed") as disputed:
             SnapshotTable(spark, alerts).append(_new_pairs(disputed, batch_id), batch_id)
 
-    records = first_arrivals(trips.where(F.isnotnull("trip_id")).select(*ALERT_INPUT))
+    records = trips.where(F.isnotnull("trip_id")).select(*ALERT_INPUT)
     return settings.start(spark, records.writeStream.foreachBatch(store))
 
 
 def _disputed_records(history: DataFrame, batch_id: int) -> DataFrame:
-    """The records within reach of the batch whose trip has a record in it and more than one total."""
+    """The records within reach of the batch whose trip has a row in it and more than one total.
+
+    Each comes once, with the batch that brought it first.
+    """
     first, last = history.where(F.col("batch_id") == batch_id).agg(F.min("received_at"), F.max("received_at")).first()
     if first is None:
         return history.limit(0)
@@ -45,7 +48,8 @@ def _disputed_records(history: DataFrame, batch_id: int) -> DataFrame:
     totals_differ = "min(total_amount) != max(total_amount) OR count(total_amount) NOT IN (0, count(*))"
     trips = near.groupBy("trip_id").agg(F.expr(f"max(batch_id) = {batch_id} AND ({totals_differ}) AS disputed"))
     # The shuffle asked for here puts both sides of the join in the form in which Spark splits a hot trip_id.
-    return near.join(trips.where("disputed").select("trip_id").hint("rebalance"), "trip_id", "semi")
+    disputed = near.join(trips.where("disputed").select("trip_id").hint("rebalance"), "trip_id", "semi")
+    return disputed.groupBy(*ALERT_INPUT).agg(F.min("batch_id").alias("batch_id"))
 
 
 def _new_pairs(records: DataFrame, batch_id: int) -> DataFrame:
