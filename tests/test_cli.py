@@ -30,6 +30,7 @@ def test_the_daily_job_step_by_step(run):
     run("ingest @in @bronze")
     run("silver @bronze @silver")
     assert run("count @silver/taxi_data.parquet") == run("reconcile @bronze @silver") == "2\n"
+    assert run("count @silver") == "2\n"
     assert "4.5" in run("sql @silver", "SELECT max(`Fare per mile`) FROM silver")
     assert "4.5" in run("sql @silver", 'SELECT max("Fare per mile") FROM silver')
     assert run("preview @silver").startswith("2 rows fetched")

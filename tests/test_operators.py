@@ -1,6 +1,7 @@
 """The building blocks against brute force, with one key holding a large share of the rows."""
 
 import random
+import time
 from itertools import accumulate, combinations, groupby, pairwise
 
 from pyspark.sql import functions as F
@@ -104,3 +105,13 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, monkeypatc
         assert "BroadcastHashJoin" in executed_plan(facts.join(broadcast_if_small(lookup), "key").agg(F.sum("id")))
         monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 100)
         assert "skew=true" in executed_plan(facts.join(broadcast_if_small(lookup), "key").agg(F.sum("id")))
+
+
+def test_a_fetched_instant_goes_back_unchanged_on_a_machine_outside_utc(spark, monkeypatch):
+    instant = spark.sql("SELECT timestamp_seconds(1700000000) AS instant")
+    with monkeypatch.context() as patch:
+        patch.setenv("TZ", "XYZ-9")
+        time.tzset()
+        returned = small_frame(spark, instant.collect(), "instant timestamp")
+    time.tzset()
+    assert rows_of(returned) == rows_of(instant)

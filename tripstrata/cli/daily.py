@@ -22,7 +22,7 @@ from tripstrata.plans.bronze import CsvFormat, load_bronze
 from tripstrata.plans.refresh import RETRY_WAIT_SECONDS, DailyRefresh
 from tripstrata.plans.silver import make_silver
 from tripstrata.sources import storage
-from tripstrata.sources.datasets import count_rows
+from tripstrata.sources.datasets import count_rows, dataset_path
 from tripstrata.sources.object_store import require_writable
 
 COMMANDS = Commands()
@@ -78,10 +78,11 @@ def silver(spark: SparkSession, options: Namespace) -> None:
     make_silver(spark, options.bronze, options.silver, silver_rule(options))
 
 
-@COMMANDS.add("count", argument("dataset", "a Parquet file, or a folder of them"))
+@COMMANDS.add("count", argument("dataset", "a Parquet file, a folder of them, or a layer's folder or bucket"))
 def count(spark: SparkSession, options: Namespace) -> None:
     """Print the number of rows of a dataset, and nothing else."""
-    print(count_rows(spark, options.dataset))
+    in_layer = dataset_path(options.dataset)
+    print(count_rows(spark, in_layer if storage.exists(spark, in_layer) else options.dataset))
 
 
 @COMMANDS.add("reconcile", layer("bronze"), layer("silver"))

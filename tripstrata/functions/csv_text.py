@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from enum import IntFlag, auto
 from functools import reduce
 from operator import and_
+from string import digits
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -21,7 +22,7 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _BOOLEAN = r"(?i:true|false)"
 
 # A field made of these characters only is a plainly written number exactly if a cast takes it.
-_NUMBER_CHARACTERS = {"int": "-+0-9", "bigint": "-+0-9", "double": "-+.0-9"}
+_NUMBER_CHARACTERS = {"int": f"-+{digits}", "bigint": f"-+{digits}", "double": f"-+.{digits}"}
 
 
 @dataclass(frozen=True)
@@ -138,7 +139,7 @@ def read_all(fields: Mapping[str, Field]) -> dict[str, Column]:
 
 def safe_to_cast(fields: Sequence[Field]) -> Column:
     """True if a strict cast of each field fails unless the field fits its type. One match covers all numbers."""
-    numbers = _hold_only([text for text, kind in fields if kind in _NUMBER_CHARACTERS], "-+.0-9eE")
+    numbers = _hold_only([text for text, kind in fields if kind in _NUMBER_CHARACTERS], f"-+.eE{digits}")
     others = (
         F.isnull(text) | _matches(text, pattern)
         for text, kind in fields
@@ -148,7 +149,8 @@ def safe_to_cast(fields: Sequence[Field]) -> Column:
 
 
 def _hold_only(texts: Sequence[Column], characters: str) -> Column:
-    return _matches(F.concat_ws("", *texts), f"[{characters}]*+")
+    """Java looks up listed characters in a table, which is several times faster than testing a range."""
+    return _matches(F.concat_ws("", *texts), f"[{characters}]*")
 
 
 def fitting_types(field: Column) -> Column:

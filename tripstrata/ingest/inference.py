@@ -30,8 +30,7 @@ def sampled_file_schemas(delivery: CsvLines, records_per_file: int = SAMPLE_RECO
     is the evidence for a guess. With 95% confidence, at most ``misfit_share`` of the column's values would not
     fit it: 0 for a string column and for a file small enough to be judged whole.
     """
-    lines = delivery.filled_lines
-    rates = lines.groupBy("file_id").agg(F.expr(f"try_divide({records_per_file:d}, count(*) - 1) AS rate"))
+    rates = delivery.lines.groupBy("file_id").agg(F.expr(f"try_divide({records_per_file:d}, count(*) - 1) AS rate"))
     rates = broadcast_if_small(materialize(rates, "rates"))
     draw = F.pmod(F.xxhash64(F.lit(seed), "file_id", "line_text"), F.lit(2**53)) / 2**53
     sample = delivery.records.join(rates, "file_id").where(draw < F.col("rate"))

@@ -72,20 +72,29 @@ def unreadable_values(delivery: CsvLines, declared: Mapping[str, str]) -> DataFr
 
 
 def load_with_quarantine(
-    delivery: CsvFolderLines, bronze: str, quarantine: str, declared: Mapping[str, str], required: Sequence[str]
+    delivery: CsvFolderLines,
+    bronze: str,
+    quarantine: str,
+    declared: Mapping[str, str],
+    required: Sequence[str],
+    lines_in_bronze: bool = False,
 ) -> SplitCounts:
-    """Replace bronze by the accepted records and the quarantine by the others. Both keep file_id and the raw line.
+    """Replace bronze by the accepted records, and the quarantine by the others with their file, raw line and reason.
 
     The files are parsed once; both writes read the stored verdicts, so every record lands in exactly one.
+    ``lines_in_bronze`` keeps the raw line of accepted records too, which about doubles the size of bronze.
     """
     spark = delivery.files.sparkSession
     for source, target in [(delivery.folder, bronze), (delivery.folder, quarantine), (bronze, quarantine)]:
         storage.require_outside(spark, source, target)
+    is_accepted, judged = F.col("outcome") == ACCEPTED, judge_records(delivery, declared, required)
+    if not lines_in_bronze:
+        judged = judged.withColumn("line_text", F.when(~is_accepted, F.col("line_text")))
     with session_settings(spark, FOR_WIDE_EXPRESSIONS):
-        judged = materialize(judge_records(delivery, declared, required), "verdicts")
-    accepted = judged.where(F.col("outcome") == ACCEPTED).select("file_id", "record.*", "line_text")
+        judged = materialize(judged, "verdicts")
+    accepted = judged.where(is_accepted).select("file_id", "record.*", *(["line_text"] if lines_in_bronze else []))
     file_names = broadcast_if_small(delivery.files.select("file_id", "file_name"))
-    refused = judged.where(F.col("outcome") != ACCEPTED).drop("record").join(file_names, "file_id")
+    refused = judged.where(~is_accepted).drop("record").join(file_names, "file_id")
     counts = SplitCounts(write_bronze(accepted, bronze), replace_dataset(stamp(refused), quarantine))
     require_equal_counts({"records": judged.count(), "bronze plus quarantine": sum(counts)})
     log.info("Accepted %d records and quarantined %d", *counts)

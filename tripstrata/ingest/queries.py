@@ -99,7 +99,7 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fleet files against the trip schema, and return every stored record's line with its outcome."""
     (fleets,) = _restored_deliveries(spark, data_dir, FLEETS)
     bronze, quarantine = new_layers(spark).bronze, new_workspace(spark, "quarantine")
-    load_with_quarantine(fleets, bronze, quarantine, TRIP_RECORD_TYPES, TAXI_RULE.operands)
+    load_with_quarantine(fleets, bronze, quarantine, TRIP_RECORD_TYPES, TAXI_RULE.operands, lines_in_bronze=True)
     accepted = read_dataset(spark, bronze).select("file_id", "line_text", F.lit(ACCEPTED).alias("outcome"))
     refused = read_dataset(spark, quarantine).select("file_id", "line_text", "outcome", "bad_column")
     return refused.unionByName(accepted, allowMissingColumns=True)

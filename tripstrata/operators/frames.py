@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
@@ -37,7 +37,12 @@ def spread_if_narrow(rows: DataFrame) -> DataFrame:
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of values that are at hand, such as counts. It is held in the plan, so its size is known."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+
+    def cell(column: StructField, value: object) -> object:
+        # Spark hands out an instant in the machine's local time, which Arrow would take for UTC.
+        return value.astimezone() if value and column.dataType == TimestampType() else value
+
+    records = [{column.name: cell(column, value) for column, value in zip(struct, row, strict=True)} for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
