@@ -88,8 +88,8 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), run_duckdb(sql, data_dir)
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    actual, expected = result if isinstance(result, pa.Table) else result.toArrow(), run_duckdb(sql, data_dir)
     assert [(column.name, column.type) for column in actual.schema] == [
         (column.name, column.type) for column in expected.schema
     ]
@@ -108,4 +108,8 @@ def stated_queries(queries: ModuleType, statements: ModuleType) -> list:
 def executed_plan(result: DataFrame) -> str:
     """The physical plan after a run, with the changes that adaptive execution made."""
     result.collect()
+    return physical_plan(result)
+
+
+def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

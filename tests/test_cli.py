@@ -68,6 +68,11 @@ def test_every_loader_stores_both_records(run, line):
     assert run("count @out.parquet") == "2\n"
 
 
+def test_a_command_leaves_the_running_session_as_it_is(spark, run):
+    run("refresh @in @bronze @silver")
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+
+
 def test_audit_names_the_files(run):
     assert "a.csv" in run("audit headers @in")
 

@@ -1,10 +1,11 @@
 """Every query that SQL can state, compared with that statement in names, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql, stated_queries
+from tests.support import assert_matches_sql, physical_plan, stated_queries
 
 PACKAGES = ("plans", "ingest", "maintenance", "quality", "reports", "graphs", "streaming")
 CASES = [
@@ -13,7 +14,26 @@ CASES = [
     for case in stated_queries(*(import_module(f"tripstrata.{package}.{name}") for name in ("queries", "duckdb_sql")))
 ]
 
+# Plan steps that try all pairs of rows or call Python once per row.
+SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The rows and plan of each selected query. Small queries mostly wait, so they run side by side."""
+
+    def run(query):
+        result = query(spark.newSession(), data_dir)
+        return result.toArrow(), physical_plan(result)
+
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {query: pool.submit(run, query) for query in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_matches_its_statement(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_statement(runs, data_dir, query, sql):
+    rows, plan = runs[query].result()
+    assert_matches_sql(rows, sql, data_dir)
+    assert [step for step in SLOW_STEPS if step in plan] == []

@@ -14,18 +14,18 @@ LINKING_KEYS = (["trip_id"], ["cab_id", "pickup_at"])
 
 def record_groups(trips: DataFrame) -> DataFrame:
     """Per record: the smallest record_id that a chain of links leads to, and that group's records and trip ids."""
-    records = materialize(once_per_record(trips, "trip_id", "cab_id", "pickup_at"), "records")
-    links = union_all(_links_by(records, key) for key in LINKING_KEYS)
+    links = union_all(_links_by(trips, key) for key in LINKING_KEYS)
 
     # Most records have no link and never enter the graph.
     members = connected_components(links).toDF("record_id", "group_id")
     groups = (
-        records.join(broadcast_if_small(members), "record_id")
+        once_per_record(trips.join(broadcast_if_small(members), "record_id"), "group_id", "trip_id")
         .groupBy("group_id")
         .agg(F.expr("count(*) AS group_records"), F.expr("count(DISTINCT trip_id) AS group_trip_ids"))
     )
     return (
-        records.join(members.join(materialize(groups, "groups"), "group_id"), "record_id", "left")
+        once_per_record(trips, "trip_id")
+        .join(members.join(broadcast_if_small(materialize(groups, "groups")), "group_id"), "record_id", "left")
         .selectExpr(
             "record_id",
             "coalesce(group_id, record_id) AS group_id",
@@ -35,9 +35,9 @@ def record_groups(trips: DataFrame) -> DataFrame:
     )
 
 
-def _links_by(records: DataFrame, key: list[str]) -> DataFrame:
-    """Link each record to the first with the same key: one link per record rather than one per pair."""
-    keyed = records.dropna(subset=key)
-    shared = keyed.groupBy(*key).agg(F.expr("min(record_id) AS first_id"), F.expr("count(*) > 1 AS is_shared"))
-    shared = materialize(shared.where("is_shared"), "shared-keys")
+def _links_by(trips: DataFrame, key: list[str]) -> DataFrame:
+    """Link each record to the first with the same key: one link per row rather than one per pair."""
+    keyed = trips.dropna(subset=key)
+    spans = keyed.groupBy(*key).agg(F.expr("min(record_id) AS first_id"), F.expr("max(record_id) AS last_id"))
+    shared = materialize(spans.where("first_id < last_id").drop("last_id"), "shared-keys")
     return keyed.join(broadcast_if_small(shared), key).select("record_id", "first_id")

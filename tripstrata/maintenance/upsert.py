@@ -25,10 +25,11 @@ def _add_unseen(rows: DataFrame, table: SnapshotTable) -> None:
 
 
 def _keep_latest(rows: DataFrame, table: SnapshotTable) -> None:
-    changes = latest_per_key(rows, ["trip_id"])
+    """Corrections follow their trip within weeks, so files in order of receipt are seldom rewritten after that."""
+    latest = latest_per_key(rows, ["trip_id"])
     if table.exists:
         stored = table.read().select(F.col("trip_id").alias("_trip_id"), F.struct(*RECENCY).alias("_recency"))
         outdated = (F.col("trip_id") == F.col("_trip_id")) & (F.struct(*RECENCY) <= F.col("_recency"))
-        changes = changes.join(stored, outdated, "anti")
-    # Corrections follow their trip within weeks, so files in order of receipt are seldom rewritten after that.
-    table.upsert(changes.repartitionByRange(*RECENCY), ["trip_id"], cluster_by=RECENCY)
+        table.upsert(latest.join(stored, outdated, "anti"), ["trip_id"], cluster_by=RECENCY)
+    else:
+        table.append(latest.repartitionByRange(*RECENCY))

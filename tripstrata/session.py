@@ -10,7 +10,6 @@ FOR_WIDE_EXPRESSIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 SESSION_DEFAULTS = {
     **FOR_WIDE_EXPRESSIONS,
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -18,14 +17,29 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this encoding has min/max statistics and every Parquet reader knows it.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# Settings that can only be made as a session starts.
+_AT_START = {
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression takes longer than a small job runs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(app_name: str = "tripstrata", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the running session or start one. Master and resources are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    """Return the running session as it is, or start one with ``settings``.
+
+    Master and resources are left to ``spark-submit``, whose settings also go before ``SESSION_DEFAULTS``.
+    """
+    if running := SparkSession.getActiveSession():
+        return running
+    spark = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in SESSION_DEFAULTS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager
