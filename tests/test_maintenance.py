@@ -1,6 +1,7 @@
 """Upserts, reloads, compaction, history and differences."""
 
 from datetime import date
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +125,20 @@ def test_compaction_keeps_every_value_and_sizes_files_by_month(spark, data_root,
     assert max(file.stat().st_size for file in parquet_files(tmp_path / "silver/_data")) < 1.3 * target
 
 
+def test_compacted_files_follow_each_other_in_time_and_share_a_busy_hour(spark, tmp_path):
+    silver = str(tmp_path / "silver")
+    pickup = "timestamp_ntz'2024-01-01' + make_dt_interval(0, if(id % 2 = 0, 700, id % 600)) AS pickup_at"
+    spark.range(30_000, numPartitions=9).selectExpr("xxhash64(id) AS record_id", pickup).write.parquet(silver)
+    compaction.compact(spark, silver, target_file_bytes=50_000)
+
+    by_file = read_dataset(spark, silver).groupBy("_metadata.file_name")
+    files = rows_of(by_file.agg(F.min("pickup_at"), F.max("pickup_at"), F.count("record_id")).drop("file_name"))
+    sizes = [rows for *_, rows in files]
+    assert len(files) > 4
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(files))
+    assert max(sizes) < 1.1 * min(sizes)
+
+
 def test_compaction_that_loses_rows_is_not_published(spark, tmp_path, monkeypatch):
     silver = str(tmp_path / "silver")
     write_silver(trips_frame(spark, [trip(1), trip(2)]), silver)

@@ -19,10 +19,13 @@ _COMMA_AND_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
 _WHOLE_NUMBER = r"[+-]?\d+"
 _DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*|\.\d+)"
 _DATE = r"\d{4}-\d\d-\d\d"
+_NOT_FINITE = r"(?:NaN|Inf(?:inity)?)"
 _BOOLEAN = r"(?i:true|false)"
 
-# A field made of these characters only is a plainly written number exactly if a cast takes it.
-_NUMBER_CHARACTERS = {"int": f"-+{digits}", "bigint": f"-+{digits}", "double": f"-+.{digits}"}
+# What the numbers of a record look like when run together. Each is then well written exactly if a cast takes it.
+# The digits are listed because Java looks those up in a table, several times faster than it tests a range.
+_RUN_OF_NUMBERS = {"int": f"[-+{digits}]*", "bigint": f"[-+{digits}]*", "double": f"[-+.{digits}]*"}
+_RUN_OF_EXTENDED_NUMBERS = f"[-+.eE{digits}]*(?:{_NOT_FINITE}[-+.eE{digits}]*)*"
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,7 @@ PLAIN = Notation(double=_DECIMAL_NUMBER, time=rf"{_DATE} \d\d:\d\d:\d\d")
 
 # What inference accepts: also exponents, NaN, ISO times, fractions of seconds and dates among times.
 EXTENDED = Notation(
-    double=rf"{_DECIMAL_NUMBER}(?:[eE][+-]?\d+)?|NaN|[+-]?Inf(?:inity)?",
+    double=rf"{_DECIMAL_NUMBER}(?:[eE][+-]?\d+)?|[+-]?{_NOT_FINITE}",
     time=rf"{_DATE}(?:[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)?",
 )
 
@@ -123,11 +126,11 @@ def read_as(field: Column, data_type: str, notation: Notation = PLAIN) -> Column
 def read_all(fields: Mapping[str, Field]) -> dict[str, Column]:
     """``read_as`` for each field of a record. Numbers are matched one by one only if one has a stray character."""
 
-    def all_clean(characters: str) -> Column:
-        alike = [text for text, kind in fields.values() if _NUMBER_CHARACTERS.get(kind) == characters]
-        return _hold_only(alike, characters)
+    def all_clean(run: str) -> Column:
+        alike = [text for text, kind in fields.values() if _RUN_OF_NUMBERS.get(kind) == run]
+        return _matches(F.concat_ws("", *alike), run)
 
-    clean = {kind: all_clean(characters) for kind, characters in _NUMBER_CHARACTERS.items()}
+    clean = {kind: all_clean(run) for kind, run in _RUN_OF_NUMBERS.items()}
 
     def value(text: Column, kind: str) -> Column:
         if kind not in clean:
@@ -139,18 +142,13 @@ def read_all(fields: Mapping[str, Field]) -> dict[str, Column]:
 
 def safe_to_cast(fields: Sequence[Field]) -> Column:
     """True if a strict cast of each field fails unless the field fits its type. One match covers all numbers."""
-    numbers = _hold_only([text for text, kind in fields if kind in _NUMBER_CHARACTERS], f"-+.eE{digits}")
+    numbers = F.concat_ws("", *(text for text, kind in fields if kind in _RUN_OF_NUMBERS))
     others = (
         F.isnull(text) | _matches(text, pattern)
         for text, kind in fields
-        if kind not in _NUMBER_CHARACTERS and (pattern := EXTENDED.pattern(kind))
+        if kind not in _RUN_OF_NUMBERS and (pattern := EXTENDED.pattern(kind))
     )
-    return reduce(and_, others, numbers)
-
-
-def _hold_only(texts: Sequence[Column], characters: str) -> Column:
-    """Java looks up listed characters in a table, which is several times faster than testing a range."""
-    return _matches(F.concat_ws("", *texts), f"[{characters}]*")
+    return reduce(and_, others, _matches(numbers, _RUN_OF_EXTENDED_NUMBERS))
 
 
 def fitting_types(field: Column) -> Column:

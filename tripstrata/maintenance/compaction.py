@@ -4,9 +4,10 @@ import logging
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripstrata.functions.times import hour_start
 from tripstrata.functions.trips import pickup_month
 from tripstrata.operators.frames import broadcast_if_small, estimated_bytes, small_frame
 from tripstrata.plans.checks import require_equal_counts
@@ -31,17 +32,19 @@ class Compaction(NamedTuple):
 def compact(spark: SparkSession, silver: str, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Rewrite the dataset divided by pickup month, changing no row or value.
 
-    The new files replace the old as one snapshot, and only after both have been counted. From then on the
-    dataset is a snapshot table, to be read with ``read_dataset``.
+    Each new file covers a run of hours, so a query on a span of time skips the others. The new files replace the
+    old as one snapshot, and only after both have been counted. From then on the dataset is a snapshot table, to
+    be read with ``read_dataset``.
     """
     table = SnapshotTable(spark, silver)
     old = read_dataset(spark, silver)
     rows = old.withColumn(DIVISION, pickup_month())
-    month_rows = dict(rows.groupBy(DIVISION).count().collect())
+    hours = materialize(rows.groupBy(DIVISION, hour_start("pickup_at").alias("hour")).count(), "hours")
+    month_rows = dict(hours.groupBy(DIVISION).sum("count").collect())
     total_rows = sum(month_rows.values())
 
     rows_per_file = _rows_per_file(old, total_rows, target_file_bytes)
-    folder = table.write_folder(_one_task_per_file(rows, month_rows, rows_per_file), [DIVISION])
+    folder = table.write_folder(_one_task_per_file(rows, hours, month_rows, rows_per_file), [DIVISION])
     new = table.read_paths([folder], rows.schema)
     require_equal_counts({"old files": total_rows, "new files": new.count()})
     table.publish([folder], rows.schema)
@@ -73,19 +76,28 @@ def _rows_per_file(old: DataFrame, total_rows: int, target_file_bytes: int) -> i
     return max(1, target_file_bytes * trial.count() // estimated_bytes(trial))
 
 
-def _one_task_per_file(rows: DataFrame, month_rows: dict, rows_per_file: int) -> DataFrame:
-    """Give each month as many tasks as it needs files and deal its rows out evenly, even if they are all equal."""
-    shares, tasks = [], 0
+def _one_task_per_file(rows: DataFrame, hours: DataFrame, month_rows: dict, rows_per_file: int) -> DataFrame:
+    """Give each month as many tasks as it needs files, and fill them evenly hour by hour.
+
+    Within its hour a row is placed by a hash of where it is stored, so even a flood of equal rows spreads out.
+    """
+    months, tasks = [], 0
     for month, count in month_rows.items():
         files = math.ceil(count / rows_per_file)
-        shares.append((month, tasks, files))
+        months.append((month, tasks, math.ceil(count / files)))
         tasks += files
-    plan = small_frame(rows.sparkSession, shares, "_month date, _first_task int, _files int")
-    task = F.expr("cast(_first_task + pmod(xxhash64(_row), _files) AS int)")
+    so_far = F.sum("count").over(Window.partitionBy(DIVISION).orderBy("hour"))
+    plan = hours.withColumn("before", so_far - F.col("count")).join(
+        small_frame(rows.sparkSession, months, "month date, first_task int, file_rows bigint"),
+        F.col(DIVISION).eqNullSafe(F.col("month")),
+    )
+    plan = broadcast_if_small(materialize(plan.select(F.struct("*").alias("_plan")), "plan"))
+    task = F.expr("cast(_plan.first_task + (_plan.before + pmod(_hash, _plan.count)) DIV _plan.file_rows AS int)")
     return (
-        rows.withColumn("_row", F.struct("_metadata.file_path", "_metadata.row_index"))
-        .join(broadcast_if_small(plan), F.col(DIVISION).eqNullSafe(F.col("_month")))
-        .repartitionById(max(tasks, 1), task)
-        .drop("_row", *plan.columns)
+        rows.withColumn("_hash", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        .join(plan, hour_start("pickup_at").eqNullSafe(F.col("_plan.hour")))
+        .withColumn("_task", task)
+        .repartitionById(max(tasks, 1), "_task")
+        .drop("_hash", "_plan", "_task")
         .sortWithinPartitions(DIVISION, "pickup_at")
     )

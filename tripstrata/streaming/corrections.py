@@ -28,19 +28,19 @@ def start_correction_alerts(trips: DataFrame, alerts: str, history: str, setting
     def store(batch: DataFrame, batch_id: int) -> None:
         seen = SnapshotTable(spark, history)
         seen.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        with temporary_table(_disputed_records(seen.read(), batch_id), "disputed") as disputed:
+        with temporary_table(_disputed_records(seen.read(), batch, batch_id), "disputed") as disputed:
             SnapshotTable(spark, alerts).append(_new_pairs(disputed, batch_id), batch_id)
 
     records = trips.where(F.isnotnull("trip_id")).select(*ALERT_INPUT)
     return settings.start(spark, records.writeStream.foreachBatch(store))
 
 
-def _disputed_records(history: DataFrame, batch_id: int) -> DataFrame:
+def _disputed_records(history: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
     """The records within reach of the batch whose trip has a row in it and more than one total.
 
     Each comes once, with the batch that brought it first.
     """
-    first, last = history.where(F.col("batch_id") == batch_id).agg(F.min("received_at"), F.max("received_at")).first()
+    first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
     if first is None:
         return history.limit(0)
     reach = F.expr(_REACH)
