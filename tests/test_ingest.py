@@ -15,6 +15,7 @@ from tripstrata.operators.frames import small_frame
 from tripstrata.schema import STAMP
 from tripstrata.session import session_settings
 from tripstrata.sources import csv_lines
+from tripstrata.sources.csv_folder import observe_file_starts
 from tripstrata.sources.csv_lines import CsvFolderLines
 from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.journal import Journal
@@ -66,6 +67,15 @@ def test_audits_read_a_file_that_is_split_across_tasks(spark, tmp_path, monkeypa
         assert [row[-1] for row in rows_of(audits.peek(delivery, 2))] == ["0", "x,0", "1", "x,1"]
 
 
+def test_only_the_start_of_each_file_is_read(spark, tmp_path):
+    source = write_files(tmp_path, {f"{number}.csv": f"{number}\n" * 3 + "unread\n" * 500 for number in range(9)})
+    numbers = spark.read.text(source).select(F.col("value").cast("int").alias("number"))
+    with session_settings(spark, SMALL_SPLITS):
+        assert observe_file_starts(numbers, 3, F.sum("number").alias("total")) == {"total": 3 * sum(range(9))}
+    with pytest.raises(Exception, match="unread"):
+        observe_file_starts(numbers, 4, F.sum("number").alias("total"))
+
+
 def test_a_sample_sees_a_change_of_type_late_in_a_file(spark, tmp_path):
     records = "".join(f"{number},{number if number < 4500 else number + 0.5}\n" for number in range(5000))
     delivery = CsvFolderLines(spark, write_files(tmp_path, {"big.csv": "a,b\n" + records, "small.csv": "c\ntrue\n"}))

@@ -8,7 +8,7 @@ from tripstrata.errors import HeaderMismatchError
 from tripstrata.functions.csv_text import EXTENDED, Field, read_all, read_as
 from tripstrata.ingest.layouts import AlignedRecords, Slot
 from tripstrata.operators.column_types import infer_types
-from tripstrata.plans.bronze import write_bronze
+from tripstrata.plans.bronze import write_converted
 from tripstrata.sources import storage
 from tripstrata.sources.csv_lines import CsvFolderLines, CsvLines
 
@@ -43,4 +43,4 @@ def records_by_name(delivery: CsvLines, declared: Mapping[str, str]) -> DataFram
 def load_evolving(delivery: CsvFolderLines, bronze: str, declared: Mapping[str, str]) -> int:
     """Replace bronze by the records of all files, each read by its own header. Returns their number."""
     storage.require_outside(delivery.files.sparkSession, delivery.folder, bronze)
-    return write_bronze(records_by_name(delivery, declared), bronze)
+    return write_converted(records_by_name(delivery, declared), bronze)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tripstrata.operators.column_types import conform
 from tripstrata.operators.frames import small_frame
-from tripstrata.plans.bronze import write_bronze
+from tripstrata.plans.bronze import write_converted
 from tripstrata.schema import TRIP_FILE_TYPES
 from tripstrata.sources import storage
 from tripstrata.sources.csv_folder import find_csv_files, read_csv_text, reporting_header_mismatch, source_file_name
@@ -44,7 +44,8 @@ def load_new_files(
             text = read_csv_text(spark, new_files).withColumn("file_name", source_file_name())
         else:
             text = small_frame(spark, [], "file_name string")
-        rows = write_bronze(conform(text, {"file_name": "string", **types}), storage.child(bronze, f"run_no={run_no}"))
+        records = conform(text, {"file_name": "string", **types})
+        rows = write_converted(records, storage.child(bronze, f"run_no={run_no}"))
 
     names = [file.name for file in new_files]
     ledger.append({"run_of_file": {**loaded, **dict.fromkeys(names, run_no)}})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.csv_text import is_blank
 from tripstrata.ingest.evolving import records_by_name
 from tripstrata.operators.frames import broadcast_if_small
-from tripstrata.plans.bronze import write_bronze
+from tripstrata.plans.bronze import write_converted
 from tripstrata.session import session_settings
 from tripstrata.sources import storage
 from tripstrata.sources.csv_lines import CsvFolderLines, CsvLines
@@ -50,7 +50,8 @@ def whole_records(lines: DataFrame, longest_record_bytes: int = LONGEST_RECORD_B
     )
 
     place = ["file_id", "block", "line_no", "line_text"]
-    crossing = _join_across_blocks(pieces.where("NOT (opens AND closes)"), longest_record_bytes)
+    pieces = materialize(pieces, "pieces")
+    crossing = materialize(_join_across_blocks(pieces.where("NOT (opens AND closes)"), longest_record_bytes), "joined")
     records = pieces.where("opens AND closes").select(*place).unionByName(crossing.select(*place))
     return records.withColumn("line_text", F.expr(r"trim(TRAILING '\r' FROM line_text)")).where(~is_blank("line_text"))
 
@@ -61,7 +62,7 @@ def with_lines_joined(delivery: CsvLines) -> CsvLines:
     # Unless this is fixed, block borders follow the number of live executors and could differ between two scans.
     setting = "spark.sql.files.minPartitionNum"
     with session_settings(spark, {setting: spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism}):
-        return CsvLines(delivery.files, materialize(whole_records(delivery.lines), "records"))
+        return CsvLines(delivery.files, whole_records(delivery.lines))
 
 
 def load_multiline(
@@ -70,7 +71,7 @@ def load_multiline(
     """Replace bronze by the records of the CSV files in ``source``, which may span lines. Returns their number."""
     delivery = CsvFolderLines(spark, source, register, line_end="\n")
     storage.require_outside(spark, source, bronze)
-    return write_bronze(records_by_name(with_lines_joined(delivery), declared), bronze)
+    return write_converted(records_by_name(with_lines_joined(delivery), declared), bronze)
 
 
 def _joined_text(*order: str) -> Column:

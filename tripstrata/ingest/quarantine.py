@@ -14,7 +14,7 @@ from tripstrata.ingest.layouts import AlignedRecords, Slot
 from tripstrata.operators.frames import broadcast_if_small
 from tripstrata.plans.bronze import stamp, write_bronze
 from tripstrata.plans.checks import require_equal_counts
-from tripstrata.session import FOR_WIDE_EXPRESSIONS, session_settings
+from tripstrata.session import FOR_CONVERTING_TEXT, session_settings
 from tripstrata.sources import storage
 from tripstrata.sources.csv_lines import CsvFolderLines, CsvLines
 from tripstrata.sources.datasets import replace_dataset
@@ -90,7 +90,7 @@ def load_with_quarantine(
     is_accepted, judged = F.col("outcome") == ACCEPTED, judge_records(delivery, declared, required)
     if not lines_in_bronze:
         judged = judged.withColumn("line_text", F.when(~is_accepted, F.col("line_text")))
-    with session_settings(spark, FOR_WIDE_EXPRESSIONS):
+    with session_settings(spark, FOR_CONVERTING_TEXT):
         judged = materialize(judged, "verdicts")
     accepted = judged.where(is_accepted).select("file_id", "record.*", *(["line_text"] if lines_in_bronze else []))
     file_names = broadcast_if_small(delivery.files.select("file_id", "file_name"))

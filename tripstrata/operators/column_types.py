@@ -4,12 +4,12 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.columns import named
 from tripstrata.functions.csv_text import Field, fitting_types, preferred_type_name, read_all, read_as, safe_to_cast
-from tripstrata.session import session_settings
+from tripstrata.sources.csv_folder import observe_file_starts
 
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 _NUMBER_TYPES = (*_WHOLE_TYPES, "float", "double", "decimal")
@@ -46,20 +46,13 @@ def infer_types(text: DataFrame) -> dict[str, str]:
     return {text.columns[row.position]: preferred_type_name(row.fits) for row in fits.collect()}
 
 
-def guess_types(text: DataFrame, rows_per_task: int) -> dict[str, str]:
-    """As ``infer_types``, but every task stops after its first rows.
-
-    A limit does that, yet keeps the rows of one task only. So the types are observed on the way to it.
-    """
+def guess_types(text: DataFrame, rows_per_file: int) -> dict[str, str]:
+    """As ``infer_types``, but only from the first rows of each file that ``text`` reads."""
     if not text.columns:
         return {}
-    seen = Observation()
     judged = text.select(F.transform(F.array(*map(named, text.columns)), fitting_types).alias("fits"))
-    fits = (F.expr(f"bit_and(fits[{position}]) AS `{position}`") for position in range(len(text.columns)))
-    # Adaptive execution would drop the observation together with a stage that turns out empty.
-    with session_settings(text.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        judged.observe(seen, *fits).limit(rows_per_task).write.format("noop").mode("overwrite").save()
-    found = {text.columns[int(position)]: flags for position, flags in seen.get.items()}
+    fits = (F.bit_and(F.get("fits", position)).alias(name) for position, name in enumerate(text.columns))
+    found = observe_file_starts(judged, rows_per_file, *fits)
     return {name: preferred_type_name(flags) for name, flags in found.items() if flags is not None}
 
 

@@ -14,9 +14,9 @@ from tripstrata.functions.columns import named
 from tripstrata.functions.csv_text import EXTENDED, Field, read_all, read_as
 from tripstrata.operators.column_types import failing_on_misfits, guess_types, infer_types
 from tripstrata.schema import STAMP
-from tripstrata.session import session_settings
+from tripstrata.session import FOR_CONVERTING_TEXT, session_settings
 from tripstrata.sources import storage
-from tripstrata.sources.csv_folder import ONE_TASK_PER_FILE, read_csv_text, reporting_header_mismatch, require_csv_files
+from tripstrata.sources.csv_folder import read_csv_text, reporting_header_mismatch, require_csv_files
 from tripstrata.sources.datasets import replace_dataset
 
 log = logging.getLogger(__name__)
@@ -68,6 +68,12 @@ def write_bronze(records: DataFrame, bronze: str) -> int:
     return replace_dataset(stamp(records), bronze)
 
 
+def write_converted(records: DataFrame, bronze: str) -> int:
+    """``write_bronze`` for records that are converted from text on the way."""
+    with session_settings(records.sparkSession, FOR_CONVERTING_TEXT):
+        return write_bronze(records, bronze)
+
+
 def load_bronze(spark: SparkSession, source: str, bronze: str, csv_format: CsvFormat = INFERRED) -> LoadReport:
     """Replace the bronze dataset by the records of all CSV files directly in the folder ``source``.
 
@@ -81,7 +87,7 @@ def load_bronze(spark: SparkSession, source: str, bronze: str, csv_format: CsvFo
 
     def write(text: DataFrame, types: Mapping[str, str]) -> LoadReport:
         records = _typed(text, types, csv_format)
-        return LoadReport(tuple(file.name for file in files), write_bronze(records, bronze), stamp(records).schema)
+        return LoadReport(tuple(file.name for file in files), write_converted(records, bronze), stamp(records).schema)
 
     with reporting_header_mismatch():
         text = read_csv_text(spark, files, csv_format.options)
@@ -96,8 +102,7 @@ def load_bronze(spark: SparkSession, source: str, bronze: str, csv_format: CsvFo
 
 def _checked_against_guess(text: DataFrame, files: int, csv_format: CsvFormat) -> tuple[DataFrame, dict[str, str]]:
     """``text``, made to fail where it departs from the guess, and the guess. Making it checks every header."""
-    with session_settings(text.sparkSession, ONE_TASK_PER_FILE):
-        guess = guess_types(text, max(RECORDS_TO_GUESS_FROM // files, _FEWEST_RECORDS_PER_FILE))
+    guess = guess_types(text, max(RECORDS_TO_GUESS_FROM // files, _FEWEST_RECORDS_PER_FILE))
     undeclared = [name for name in text.columns if name.lower() not in csv_format.types]
     return failing_on_misfits(text, {name: guess.get(name) for name in undeclared}), guess
 

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # The JVM never compiles a longer method, so beyond this size Spark's fused code is slower than its split code.
 FOR_WIDE_EXPRESSIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# Converting every field of a CSV record is faster in many small methods than fused into one.
+FOR_CONVERTING_TEXT = {"spark.sql.codegen.wholeStage": "false"}
+
 SESSION_DEFAULTS = {
     **FOR_WIDE_EXPRESSIONS,
     "spark.sql.session.timeZone": "UTC",

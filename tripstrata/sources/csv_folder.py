@@ -9,11 +9,12 @@ from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripstrata.errors import HeaderMismatchError, NoInputError
+from tripstrata.session import session_settings
 from tripstrata.sources import storage
 from tripstrata.sources.storage import StoredFile
 
@@ -25,11 +26,13 @@ CSV_FILE_NAME = r"(?s)[^._].*\.csv"
 # Spark's default escape character is the backslash; in CSV a quote is escaped by doubling it.
 CSV_DIALECT = {"escape": '"'}
 
-# With these, a scan neither splits a file nor packs several into one task. Only for scans that stop early.
-ONE_TASK_PER_FILE = {
+_READING_FILE_STARTS = {
+    # Neither split a file nor pack several into one task.
     "spark.sql.files.maxPartitionBytes": 2**50,
     "spark.sql.files.openCostInBytes": 2**50,
     "spark.sql.files.maxPartitionNum": 2**31 - 1,
+    # Adaptive execution would drop an observation together with a stage that turns out empty.
+    "spark.sql.adaptive.enabled": "false",
 }
 
 
@@ -79,6 +82,17 @@ def read_csv_text(
     return reader.schema(text_schema(names)).csv(reader_paths(files))
 
 
+def observe_file_starts(scan: DataFrame, rows_per_file: int, *aggregates: Column) -> dict[str, object]:
+    """The named ``aggregates`` over the first rows that ``scan`` reads from each file. The rest is never read.
+
+    A limit stops every task early but keeps the rows of one task only, so they are observed on the way to it.
+    """
+    seen = Observation()
+    with session_settings(scan.sparkSession, _READING_FILE_STARTS):
+        scan.observe(seen, *aggregates).limit(rows_per_file).write.format("noop").mode("overwrite").save()
+    return seen.get
+
+
 def distinct_names(header: Sequence[str | None]) -> list[str]:
     """Column names for a header: a repeated name gets its position appended, an empty one becomes ``_c<position>``."""
     uses = Counter(name.lower() for name in header if name)

@@ -6,22 +6,20 @@ Headers are found once, stored as a table with one row per file, and joined to t
 
 from datetime import datetime, timedelta
 from functools import cached_property
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.csv_text import is_blank, split_fields
 from tripstrata.operators.frames import broadcast_if_small, small_frame
-from tripstrata.session import session_settings
-from tripstrata.sources.csv_folder import ONE_TASK_PER_FILE, reader_paths, require_csv_files, source_file_name
+from tripstrata.sources.csv_folder import observe_file_starts, reader_paths, require_csv_files, source_file_name
 from tripstrata.sources.workspace import materialize
 
 # Spark's CSV reader with nothing to split or unquote: it skips headers and blank lines and leaves the rest whole.
 _WHOLE_LINES = {"header": True, "sep": "\n", "quote": "", "escape": ""}
 
-# From this mean file size on, a task per file that stops after the first lines is cheaper than a scan of all.
-STOP_EARLY_FROM_BYTES = 64 * 2**20
+# From this mean file size on, fetching a few lines from the start of each file is cheaper than a scan of all.
+STOP_EARLY_FROM_BYTES = 32 * 2**20
 
 
 class CsvLines:
@@ -100,11 +98,10 @@ class CsvFolderLines(CsvLines):
     def leading_lines(self, count: int) -> DataFrame:
         if self._mean_size < STOP_EARLY_FROM_BYTES:
             return self.filled_lines
-        # DataFrames have no limit per partition, hence the step through an RDD.
-        with session_settings(self._scan.sparkSession, ONE_TASK_PER_FILE):
-            files = self._scan.where(~is_blank("line_text")).rdd
-        starts = files.mapPartitions(lambda lines: islice(lines, count)).toDF(self._scan.schema)
-        return _with_file_id(starts, self.files)
+        filled = self._scan.where(~is_blank("line_text"))
+        starts = observe_file_starts(filled, count, F.collect_list(F.struct("*")).alias("lines"))["lines"]
+        schema = "file_name string, block bigint, line_no bigint, line_text string"
+        return _with_file_id(small_frame(self.files.sparkSession, set(starts), schema), self.files)
 
     @property
     def records(self) -> DataFrame:
