@@ -7,8 +7,8 @@ import pytest
 
 from tests.support import parquet_files, rows_of, write_files
 from tripstrata.errors import HeaderMismatchError, NoInputError, StorageError
-from tripstrata.operators.column_types import conform
-from tripstrata.plans.bronze import RECORDS_TO_GUESS_FROM, CsvFormat, load_bronze
+from tripstrata.operators.column_types import RECORDS_TO_GUESS_FROM, conform
+from tripstrata.plans.bronze import CsvFormat, load_bronze
 from tripstrata.schema import STAMP
 from tripstrata.session import session_settings
 from tripstrata.sources.datasets import read_dataset
@@ -18,7 +18,7 @@ from tripstrata.sources.datasets import read_dataset
 def load(request, spark, tmp_path, monkeypatch):
     """Load the given files, as a small delivery and as a large one, and return stored bronze without its stamp."""
     if request.param == "large":
-        monkeypatch.setattr("tripstrata.plans.bronze.GUESS_FROM_BYTES", 0)
+        monkeypatch.setattr("tripstrata.operators.column_types.GUESS_FROM_BYTES", 0)
 
     def run(files, folder="source", **csv_format):
         bronze = str(tmp_path / "bronze")
@@ -57,6 +57,7 @@ def test_types_come_from_all_values_of_all_files(load):
         ("2024-01-31 23:59:59", "2024", "string", ["2024", "2024-01-31 23:59:59"]),
         ("2024-01-31", "2024-02-30", "string", ["2024-01-31", "2024-02-30"]),
         ("", "7", "int", [None, 7]),
+        ("1", '"2,5",surplus', "string", ["1", "2,5"]),
     ],
 )
 def test_a_value_beyond_the_first_records_still_decides_the_type(load, usual, late, data_type, expected):
@@ -66,11 +67,19 @@ def test_a_value_beyond_the_first_records_still_decides_the_type(load, usual, la
     assert [value for (value,) in rows_of(bronze.select("value").distinct())] == expected
 
 
-def test_types_that_hold_need_no_second_pass(load, caplog):
+def test_a_short_file_counts_as_much_as_a_long_one(load):
     records = "".join(f"{number},{number}.5e1,2024-01-31 23:59:59,x,\n" for number in range(2 * RECORDS_TO_GUESS_FROM))
     bronze = load({"a.csv": "a,b,c,d,e,f\n" + records, "b.csv": "a,b,c,d,e,f\n3000000000,1,,,,7\n"})
     assert [kind for _, kind in bronze.dtypes] == ["bigint", "double", "timestamp_ntz", "string", "string", "int"]
-    assert "every record" not in caplog.text
+
+
+def test_every_inferred_notation_is_read_without_loss(load):
+    numbers = ["+3", "5.", ".80", "-1E2", "NaN", "Inf", "-Inf", "+Infinity", '"7"']
+    times = ["2024-02-29", "0001-01-01 00:00:00", "2024-03-10T02:30:00.000001"] * 3
+    records = "".join(f"{number},{time},+7\n" for number, time in zip(numbers, times, strict=True))
+    bronze = load({"a.csv": "number,`at`,whole\n" + records})
+    assert [kind for _, kind in bronze.dtypes] == ["double", "timestamp_ntz", "int"]
+    assert [row for row in rows_of(bronze) if None in row] == []
 
 
 def test_only_visible_csv_files_directly_in_the_folder_are_loaded(spark, tmp_path):

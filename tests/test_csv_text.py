@@ -3,18 +3,21 @@
 import csv
 import io
 import random
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
-from tripstrata.functions.csv_text import Field, Fit, fitting_types, read_all, read_as, safe_to_cast, split_fields
+from tests.support import rows_of, write_files
+from tripstrata.functions.csv_text import Field, Fit, fitting_types, read_all, read_as, split_fields, sure_line_pattern
 from tripstrata.operators.frames import small_frame
+from tripstrata.sources.csv_folder import CsvScan, find_csv_files
 
 PIECES = [
     *"07+-. \tdefxyTZ",
     *("2147483648", "9" * 19, "0x1p3", "NaN", "nan", "Inf", "Infinity", "true"),
-    *("2024", "2024-02-29", "2023-02-29", "23:59:59", "24:00:00"),
+    '"',
+    *("2024", "2024-01-31", "2024-02-29", "2023-02-29", "23:59:59", "24:00:00"),
 ]
 FIT_OF_TYPE = {
     "int": Fit.INT,
@@ -34,13 +37,28 @@ def texts(spark):
 
 
 @pytest.mark.parametrize("data_type", FIT_OF_TYPE)
-def test_a_guessed_type_is_proved_by_exactly_the_values_that_fit_it(texts, data_type):
-    text = F.col("text")
-    proved = safe_to_cast([Field(text, data_type)]) & F.isnotnull(text.try_cast(data_type))
-    fits = fitting_types(text).bitwiseAND(int(FIT_OF_TYPE[data_type])) != 0
-    verdicts = rows_of(texts.where(proved | fits).select("text", (proved == fits).alias("agree")))
-    assert verdicts != []
-    assert [text for text, agree in verdicts if not agree] == []
+def test_a_line_is_cleared_only_if_its_field_fits(texts, data_type):
+    field = split_fields("text")[0]
+    fits = F.coalesce(fitting_types(field).bitwiseAND(int(FIT_OF_TYPE[data_type])) != 0, field == "")
+    is_sure = F.col("text").rlike(sure_line_pattern([data_type]))
+    cleared = rows_of(texts.where(is_sure).select("text", fits.alias("fits")))
+    assert len(cleared) > 1
+    assert [text for text, does_fit in cleared if not does_fit] == []
+
+
+def test_every_day_of_a_common_year_is_cleared_and_no_other(spark):
+    texts = spark.range(14 * 33).selectExpr("format_string('2023-%02d-%02d', id DIV 33, id % 33) AS text")
+    days = [(str(date(2023, 1, 1) + timedelta(days=number)),) for number in range(365)]
+    assert rows_of(texts.where(F.col("text").rlike(sure_line_pattern(["date"])))) == days
+
+
+def test_only_doubtful_lines_are_split(spark, tmp_path):
+    ordinary = ["-7,.80,2024-01-31 23:59:59, N,", '"7","12","","a,b",""', ",,,,"]
+    doubtful = ["1,1,,,x", "2,1", "3,1,,,,", "4.5,1,,,", "a,b,c,d,e"]
+    source = write_files(tmp_path, {"a.csv": "\n".join(["a,b,c,d,e", *ordinary, "  ", *doubtful])})
+    pattern = sure_line_pattern(["int", "double", "timestamp_ntz", "string", None])
+    split = CsvScan(spark, find_csv_files(spark, source)).records_unlike(pattern)
+    assert rows_of(split, "a") == [("1",), ("2",), ("3",), ("4.5",), ("a",)]
 
 
 @pytest.mark.parametrize("data_type", ["int", "bigint", "double"])

@@ -3,8 +3,6 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import IntFlag, auto
-from functools import reduce
-from operator import and_
 from string import digits
 from typing import NamedTuple
 
@@ -19,13 +17,24 @@ _COMMA_AND_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
 _WHOLE_NUMBER = r"[+-]?\d+"
 _DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*|\.\d+)"
 _DATE = r"\d{4}-\d\d-\d\d"
-_NOT_FINITE = r"(?:NaN|Inf(?:inity)?)"
 _BOOLEAN = r"(?i:true|false)"
 
 # What the numbers of a record look like when run together. Each is then well written exactly if a cast takes it.
 # The digits are listed because Java looks those up in a table, several times faster than it tests a range.
 _RUN_OF_NUMBERS = {"int": f"[-+{digits}]*", "bigint": f"[-+{digits}]*", "double": f"[-+.{digits}]*"}
-_RUN_OF_EXTENDED_NUMBERS = f"[-+.eE{digits}]*(?:{_NOT_FINITE}[-+.eE{digits}]*)*"
+
+# Text that fits a type beyond doubt, with no range or calendar left to check. Leap days are not among it.
+_SURE_DAY = r"\d{4}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+_SURE_TEXT = {
+    "int": r"-?\d{1,9}",
+    "bigint": r"-?\d{1,18}",
+    "decimal(38,0)": r"-?\d{1,37}",
+    "double": r"-?\d+\.?\d*|-?\.\d+",
+    "date": _SURE_DAY,
+    "timestamp_ntz": rf"{_SURE_DAY}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,6}})?",
+    "boolean": _BOOLEAN,
+    "string": r'[^,"]+|"[^"]*"',
+}
 
 
 @dataclass(frozen=True)
@@ -40,7 +49,6 @@ class Notation:
         return {
             "int": _WHOLE_NUMBER,
             "bigint": _WHOLE_NUMBER,
-            "decimal(38,0)": _WHOLE_NUMBER,
             "double": self.double,
             "date": _DATE,
             "timestamp_ntz": self.time,
@@ -53,7 +61,7 @@ PLAIN = Notation(double=_DECIMAL_NUMBER, time=rf"{_DATE} \d\d:\d\d:\d\d")
 
 # What inference accepts: also exponents, NaN, ISO times, fractions of seconds and dates among times.
 EXTENDED = Notation(
-    double=rf"{_DECIMAL_NUMBER}(?:[eE][+-]?\d+)?|[+-]?{_NOT_FINITE}",
+    double=rf"{_DECIMAL_NUMBER}(?:[eE][+-]?\d+)?|NaN|-?Inf|[+-]?Infinity",
     time=rf"{_DATE}(?:[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)?",
 )
 
@@ -140,15 +148,13 @@ def read_all(fields: Mapping[str, Field]) -> dict[str, Column]:
     return {name: value(*field) for name, field in fields.items()}
 
 
-def safe_to_cast(fields: Sequence[Field]) -> Column:
-    """True if a strict cast of each field fails unless the field fits its type. One match covers all numbers."""
-    numbers = F.concat_ws("", *(text for text, kind in fields if kind in _RUN_OF_NUMBERS))
-    others = (
-        F.isnull(text) | _matches(text, pattern)
-        for text, kind in fields
-        if kind not in _RUN_OF_NUMBERS and (pattern := EXTENDED.pattern(kind))
-    )
-    return reduce(and_, others, _matches(numbers, _RUN_OF_EXTENDED_NUMBERS))
+def sure_line_pattern(types: Sequence[str | None]) -> str:
+    """A pattern for lines whose fields surely fit ``types``, of which ``None`` takes only an empty field.
+
+    A line that does not match may still fit; it has to be split and judged field by field.
+    """
+    texts = (_SURE_TEXT[kind] if kind else "" for kind in types)
+    return r"\A" + ",".join(f'(?:{text}|"(?:{text})?")?' for text in texts) + r"\z"
 
 
 def fitting_types(field: Column) -> Column:

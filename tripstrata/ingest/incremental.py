@@ -11,7 +11,7 @@ from tripstrata.operators.frames import small_frame
 from tripstrata.plans.bronze import write_converted
 from tripstrata.schema import TRIP_FILE_TYPES
 from tripstrata.sources import storage
-from tripstrata.sources.csv_folder import find_csv_files, read_csv_text, reporting_header_mismatch, source_file_name
+from tripstrata.sources.csv_folder import CsvScan, find_csv_files, reporting_header_mismatch, source_file_name
 from tripstrata.sources.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def load_new_files(
 
     with reporting_header_mismatch():
         if new_files:
-            text = read_csv_text(spark, new_files).withColumn("file_name", source_file_name())
+            text = CsvScan(spark, new_files).records().withColumn("file_name", source_file_name())
         else:
             text = small_frame(spark, [], "file_name string")
         records = conform(text, {"file_name": "string", **types})

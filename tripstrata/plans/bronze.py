@@ -1,36 +1,24 @@
 """Bronze: every delivered record as Parquet, typed and stamped but otherwise untouched."""
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.functions.columns import named
 from tripstrata.functions.csv_text import EXTENDED, Field, read_all, read_as
-from tripstrata.operators.column_types import failing_on_misfits, guess_types, infer_types
+from tripstrata.operators.column_types import infer_csv_types, infer_types
 from tripstrata.schema import STAMP
 from tripstrata.session import FOR_CONVERTING_TEXT, session_settings
 from tripstrata.sources import storage
-from tripstrata.sources.csv_folder import read_csv_text, reporting_header_mismatch, require_csv_files
+from tripstrata.sources.csv_folder import CsvScan, reporting_header_mismatch, require_csv_files
 from tripstrata.sources.datasets import replace_dataset
 
 log = logging.getLogger(__name__)
 
-# Below this size, a pass that infers the types costs less than opening every file to guess them.
-GUESS_FROM_BYTES = 16 * 2**20
-
-# Types are guessed from this many records, shared out over the starts of all files.
-RECORDS_TO_GUESS_FROM = 4_000
-_FEWEST_RECORDS_PER_FILE = 50
-
-# Spark's names for the errors with which a write stops at a value that does not fit its guessed type.
-_MISFIT_ERRORS = ("CAST_", "NUMERIC_", "USER_RAISED_EXCEPTION")
-
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -77,60 +65,32 @@ def write_converted(records: DataFrame, bronze: str) -> int:
 def load_bronze(spark: SparkSession, source: str, bronze: str, csv_format: CsvFormat = INFERRED) -> LoadReport:
     """Replace the bronze dataset by the records of all CSV files directly in the folder ``source``.
 
-    The headers are compared before bronze is touched. A large delivery is as a rule read only once: its types are
-    guessed from the start of each file, and the pass that converts, counts and writes proves them on every value.
-    Only if one does not fit are the types inferred in a pass of their own, after which the write starts again.
+    A light first pass checks the headers and infers the types, before bronze is touched. The second converts,
+    counts and writes without a shuffle.
     """
     files = require_csv_files(spark, source)
     storage.require_outside(spark, source, bronze)
-    sampled, report = csv_format.sampling_ratio < 1, None
-
-    def write(text: DataFrame, types: Mapping[str, str]) -> LoadReport:
-        records = _typed(text, types, csv_format)
-        return LoadReport(tuple(file.name for file in files), write_converted(records, bronze), stamp(records).schema)
-
     with reporting_header_mismatch():
-        text = read_csv_text(spark, files, csv_format.options)
-        if not sampled and sum(file.size for file in files) >= GUESS_FROM_BYTES:
-            with _giving_up_at_a_misfit(spark):
-                report = write(*_checked_against_guess(text, len(files), csv_format))
-        if report is None:
-            report = write(text, infer_types(text.sample(csv_format.sampling_ratio, seed=0) if sampled else text))
+        records = _typed_records(CsvScan(spark, files, csv_format.options), csv_format)
+        report = LoadReport(tuple(file.name for file in files), write_converted(records, bronze), stamp(records).schema)
     log.info("Loaded %d rows into %s\n%s", report.rows, bronze, report.schema.treeString())
     return report
 
 
-def _checked_against_guess(text: DataFrame, files: int, csv_format: CsvFormat) -> tuple[DataFrame, dict[str, str]]:
-    """``text``, made to fail where it departs from the guess, and the guess. Making it checks every header."""
-    guess = guess_types(text, max(RECORDS_TO_GUESS_FROM // files, _FEWEST_RECORDS_PER_FILE))
-    undeclared = [name for name in text.columns if name.lower() not in csv_format.types]
-    return failing_on_misfits(text, {name: guess.get(name) for name in undeclared}), guess
-
-
-@contextmanager
-def _giving_up_at_a_misfit(spark: SparkSession) -> Iterator[None]:
-    """Make casts strict inside the block, and leave it quietly if a value does not fit its guessed type."""
-    try:
-        with session_settings(spark, {"spark.sql.ansi.enabled": "true"}):
-            yield
-    except PySparkException as error:
-        if not (error.getCondition() or "").startswith(_MISFIT_ERRORS):
-            raise
-        log.warning("The types of the first records do not fit all; inferring them from every record")
-
-
-def _typed(text: DataFrame, inferred: Mapping[str, str], csv_format: CsvFormat) -> DataFrame:
-    """Declared columns in their types, and the others in those ``inferred``."""
-    declared = [name for name in text.columns if name.lower() in csv_format.types]
-    read = read_all({name: Field(named(name), csv_format.types[name.lower()]) for name in declared})
-
-    def convert(name: str) -> Column:
-        if name in read:
-            return read[name]
-        data_type = inferred.get(name, "string")
-        return _read_or_fail(name, data_type) if csv_format.sampling_ratio < 1 else named(name).cast(data_type)
-
-    return text.select(*map(convert, text.columns)).toDF(*text.columns)
+def _typed_records(scan: CsvScan, csv_format: CsvFormat) -> DataFrame:
+    declared = [name for name in scan.names if name.lower() in csv_format.types]
+    if csv_format.sampling_ratio < 1:
+        records = scan.records()
+        guess = infer_types(records.sample(csv_format.sampling_ratio, seed=0))
+        converted = {name: _read_or_fail(name, kind) for name, kind in guess.items()}
+    elif csv_format.options:
+        # An option such as dateFormat would have the reader expect other notations than were inferred.
+        records = scan.records()
+        converted = {name: named(name).try_cast(kind) for name, kind in infer_csv_types(scan, declared).items()}
+    else:
+        records, converted = scan.records(infer_csv_types(scan, declared)), {}
+    converted |= read_all({name: Field(named(name), csv_format.types[name.lower()]) for name in declared})
+    return records.select(*(converted.get(name, named(name)) for name in scan.names)).toDF(*scan.names)
 
 
 def _read_or_fail(name: str, data_type: str) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripstrata.errors import HeaderMismatchError, NoInputError
+from tripstrata.functions.columns import quoted
 from tripstrata.session import session_settings
 from tripstrata.sources import storage
 from tripstrata.sources.storage import StoredFile
@@ -26,6 +29,9 @@ CSV_FILE_NAME = r"(?s)[^._].*\.csv"
 # Spark's default escape character is the backslash; in CSV a quote is escaped by doubling it.
 CSV_DIALECT = {"escape": '"'}
 
+# Spark's CSV reader with nothing to split or unquote: it skips headers and blank lines and leaves the rest whole.
+WHOLE_LINES = {"header": True, "sep": "\n", "quote": "", "escape": ""}
+
 _READING_FILE_STARTS = {
     # Neither split a file nor pack several into one task.
     "spark.sql.files.maxPartitionBytes": 2**50,
@@ -65,21 +71,46 @@ def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def read_csv_text(
-    spark: SparkSession, files: Sequence[StoredFile], options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """All records of ``files`` as text columns named by the header; ``options`` go to Spark's CSV reader.
+class CsvScan:
+    """CSV files that share a header, read in one scan. ``options`` go to Spark's CSV reader.
 
     Every file's header is compared with the first, ignoring case, by the task that reads the file's start, so
-    the check costs no pass of its own. Run actions on the result inside ``reporting_header_mismatch``.
+    the check costs no pass of its own. Run actions on ``records`` inside ``reporting_header_mismatch``.
     """
-    dialect = {**CSV_DIALECT, **(options or {})}
-    header = _first_header(spark, files, dialect)
-    names = distinct_names(header)
-    if names != header:
-        _require_one_header(spark, files, dialect, len(header))
-    reader = spark.read.options(**{"header": True, "enforceSchema": names != header, **dialect})
-    return reader.schema(text_schema(names)).csv(reader_paths(files))
+
+    def __init__(
+        self, spark: SparkSession, files: Sequence[StoredFile], options: Mapping[str, str] | None = None
+    ) -> None:
+        self.files = files
+        self.dialect = {**CSV_DIALECT, **(options or {})}
+        self._spark = spark
+        header = _first_header(spark, files, self.dialect)
+        self.names = distinct_names(header)
+        self._renamed = self.names != header
+        if self._renamed:
+            _require_one_header(spark, files, self.dialect, len(header))
+
+    def records(self, types: Mapping[str, str] | None = None) -> DataFrame:
+        """All records: as text, except in the columns of ``types``, where every value must be known to fit."""
+        columns = ", ".join(f"{quoted(name)} {(types or {}).get(name, 'string')}" for name in self.names)
+        reader = self._spark.read.options(**{"header": True, "enforceSchema": self._renamed, **self.dialect})
+        return reader.schema(columns or StructType()).csv(reader_paths(self.files))
+
+    def records_unlike(self, pattern: str) -> DataFrame:
+        """As text, the records whose line does not match ``pattern``. The other lines are never split.
+
+        Arrow's matcher reads each character once, and is on long patterns several times faster than Java's.
+        """
+
+        def unmatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pc.invert(pc.match_substring_regex(batch["line"], pattern)))
+
+        # Named after the header line, the one column draws no warning from Spark's header check.
+        reader = self._spark.read.options(**WHOLE_LINES).schema(text_schema([",".join(self.names)]))
+        lines = reader.csv(reader_paths(self.files)).toDF("line").mapInArrow(unmatched, "line string")
+        fields = F.from_csv("line", F.lit(text_schema(self.names).toDDL()), self.dialect)
+        return lines.select(F.inline(F.array(fields)))
 
 
 def observe_file_starts(scan: DataFrame, rows_per_file: int, *aggregates: Column) -> dict[str, object]:

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.csv_text import is_blank, split_fields
 from tripstrata.operators.frames import broadcast_if_small, small_frame
-from tripstrata.sources.csv_folder import observe_file_starts, reader_paths, require_csv_files, source_file_name
+from tripstrata.sources.csv_folder import (
+    WHOLE_LINES,
+    observe_file_starts,
+    reader_paths,
+    require_csv_files,
+    source_file_name,
+)
 from tripstrata.sources.workspace import materialize
 
-# Spark's CSV reader with nothing to split or unquote: it skips headers and blank lines and leaves the rest whole.
-_WHOLE_LINES = {"header": True, "sep": "\n", "quote": "", "escape": ""}
-
 # From this mean file size on, fetching a few lines from the start of each file is cheaper than a scan of all.
 STOP_EARLY_FROM_BYTES = 32 * 2**20
 
@@ -105,7 +108,7 @@ class CsvFolderLines(CsvLines):
 
     @property
     def records(self) -> DataFrame:
-        reader = self.files.sparkSession.read.options(**_WHOLE_LINES).schema("line_text string")
+        reader = self.files.sparkSession.read.options(**WHOLE_LINES).schema("line_text string")
         records = reader.csv(self._paths).select(source_file_name().alias("file_name"), "line_text")
         return _with_file_id(records, self.files)
 
