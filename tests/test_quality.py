@@ -41,6 +41,7 @@ def test_checksums_find_changed_moved_and_retyped_values(spark):
     ]
     doubled = validation.column_findings(bronze, bronze.union(bronze).union(bronze))
     assert set(rows_of(doubled, "status")) == {("changed",)}
+    assert set(rows_of(validation.column_findings(bronze.limit(0), bronze.limit(0)), "status")) == {("same",)}
 
 
 def test_quarantined_rows_stay_whole_and_must_add_up(spark, tmp_path, monkeypatch):

@@ -92,7 +92,7 @@ def column_findings(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     status = F.expr("""
         CASE WHEN silver_values IS NULL THEN 'dropped'
              WHEN bronze_values IS NULL THEN 'added'
-             WHEN bronze_checksum = silver_checksum THEN 'same'
+             WHEN bronze_checksum <=> silver_checksum THEN 'same'
              ELSE 'changed' END
     """)
     return (
