@@ -55,7 +55,10 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _contract(links: DataFrame) -> DataFrame:
-    return materialize(links.distinct().mapInArrow(_contract_batches, "high bigint, low bigint"), "links")
+    """The more links a task holds, the more it settles, so they are dealt to as few tasks as can hold them."""
+    stored = materialize(links.distinct(), "links")
+    tasks = stored.count() // _EDGES_PER_CONTRACTION + 1
+    return materialize(stored.coalesce(tasks).mapInArrow(_contract_batches, "high bigint, low bigint"), "links")
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,13 +76,16 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _as_stars(links: pa.Table) -> pa.RecordBatch:
     """Replace these links by links from each node to the smallest node that they connect it with."""
     nodes, indexes = np.unique(np.concatenate([column.to_numpy() for column in links.columns]), return_inverse=True)
-    ends = indexes.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while ends.size:
+    root = merged_roots(np.arange(len(nodes)), indexes.reshape(2, -1))
+    pointing = root != np.arange(len(nodes))
+    return pa.record_batch({"high": nodes[pointing], "low": nodes[root[pointing]]})
+
+
+def merged_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's smallest connected node, given that ``root`` before the links in the two rows of ``ends``."""
+    root = root.copy()
+    while (ends := root[ends[:, root[ends[0]] != root[ends[1]]]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root[root], root):
             root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    pointing = root != np.arange(len(nodes))
-    return pa.record_batch({"high": nodes[pointing], "low": nodes[root[pointing]]})
+    return root
