@@ -65,7 +65,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     candidates = materialize(members.selectExpr("node AS doc_id").distinct(), "candidates")
     compared = texts.join(broadcast_if_small(candidates), "doc_id", "semi")
     listing = compared.mapInArrow(partial(_list_shingles, similarity), "node bigint, elements array<bigint>")
-    shingles = materialize(listing, "shingles")
+    shingles = materialize(listing.distinct(), "shingles")
 
     with_leader = members.where("node != leader").selectExpr("node AS one", "leader AS other").distinct()
     classes = connected_components(copies.union(_similar(with_leader, shingles, similarity.threshold)))
