@@ -12,8 +12,17 @@ PIECE_BYTES = 2**18
 _ROW_BYTES = 2**9
 
 
+def keep_freed_memory() -> None:
+    """Have the C library reuse the arrays of one piece for the next, and not fault their pages in anew each time.
+
+    It hands freed memory back to the system unless it has seen a larger block freed. This one is never touched.
+    """
+    np.empty(2**25 - 2**17, np.uint8)
+
+
 def piece_bounds(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
     """Offset and length of successive runs of rows with about ``piece_bytes`` of text. No text is cut."""
+    keep_freed_memory()
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     _, offsets, lengths = np.unique((sizes.cumsum() - sizes) // piece_bytes, return_index=True, return_counts=True)
     return zip(offsets.tolist(), lengths.tolist(), strict=True)
