@@ -1,4 +1,4 @@
-"""The graph jobs against brute force, on both sides of their size limits."""
+"""The graph jobs against brute force."""
 
 import math
 from collections import Counter, defaultdict
@@ -53,12 +53,21 @@ def test_flow_rank_solves_the_balance_equations(spark, data_dir):
     assert_same_rows(rows_of(queries.zone_flow_rank(spark, data_dir)), solved_flow_rank(routes))
 
 
-def test_flow_rank_by_joins(spark):
-    routes = [(1, 1), (1, 2), (1, 2), (1, 3), (2, 1), (2, 2), (2, 3)]
+@pytest.mark.parametrize(
+    "routes",
+    [
+        [(1, 1), (1, 2), (1, 2), (1, 3), (2, 1), (2, 2), (2, 3)],
+        # Cabs that end in a loop settle as slowly as the walk ever does.
+        [(1, 2), (2, 3), (3, 2), (4, 4), *((0, destination) for destination in range(1, 40))],
+    ],
+)
+def test_flow_rank_settles_on_any_network(spark, routes):
     rows = [trip(number, pickup_zone_id=a, dropoff_zone_id=b) for number, (a, b) in enumerate(routes)]
-    trips = trips_frame(spark, rows)
-    ranked = rows_of(flow_rank(trips, tolerance=1e-4, routes_in_memory=0))
-    assert ranked == [pytest.approx(row, abs=1e-4) for row in solved_flow_rank(routes)]
+    assert_same_rows(rows_of(flow_rank(trips_frame(spark, rows))), solved_flow_rank(routes))
+
+
+def test_flow_rank_without_trips(spark):
+    assert flow_rank(trips_frame(spark, [])).count() == 0
 
 
 def test_travel_times_match_floyd_warshall(spark, data_dir):
@@ -81,14 +90,13 @@ def test_travel_times_match_floyd_warshall(spark, data_dir):
     assert rows_of(queries.zone_travel_times(spark, data_dir)) == expected
 
 
-@pytest.mark.parametrize("broadcast_legs", [0, 100])
-def test_travel_times_prefer_less_time_and_then_fewer_legs(spark, broadcast_legs):
+def test_travel_times_prefer_less_time_and_then_fewer_legs(spark):
     legs = [(1, 2, 60), (2, 3, 60), (1, 3, 120), (3, 1, 30), (3, 4, 10), (1, 4, 900)]
     trips = [
         trip(number, pickup_zone_id=a, dropoff_zone_id=b, dropoff_at=after(seconds=seconds))
         for number, (a, b, seconds) in enumerate(legs * 3 + [(4, 1, 5)] * 2)
     ]
-    times = rows_of(travel_times(trips_frame(spark, trips), broadcast_legs))
+    times = rows_of(travel_times(trips_frame(spark, trips)))
     assert times[:3] == [(1, 2, 60, 1, 60), (1, 3, 120, 1, 120), (1, 4, 130, 2, 900)]
     assert times[3:] == [
         (2, 1, 90, 2, None),

@@ -1,81 +1,82 @@
 """Where cabs end up in the long run if they follow the observed trips: PageRank over zones.
 
-Trips are first reduced to one row per route. The walk over those routes needs a hundred steps or so, each a
-Spark job of its own if done by joins. A route table that is small, as a city's is, is therefore walked in memory.
+Trips are first reduced to one row per route. A cab that does not follow a route passes through a hub, a state of its
+own, from which it goes to any zone alike. That leaves the zones' shares in proportion, and makes a step of the walk
+one join and one sum, with no total to fetch in between. So many steps run as one job.
 """
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.trips import ROUTE, has_route
+from tripstrata.operators.frames import small_frame
 from tripstrata.operators.records import once_per_record
+from tripstrata.session import session_settings
 from tripstrata.sources.workspace import materialize
 
 FOLLOW_PROBABILITY = 0.85
 TOLERANCE = 1e-12
-ROUTES_IN_MEMORY = 2_000_000
+
+# Waiting at the hub keeps the walk from swinging between it and the zones without pickups.
+_WAIT_PROBABILITY = 0.25
+_STEPS_PER_JOB = 16
+_MOVES_PER_TASK = 500_000
+_STEP = """
+    SELECT /*+ SHUFFLE_HASH(earlier) */ next AS state, sum(share * chance) AS share, sum(before * chance) AS before
+    FROM {{moves}} JOIN ({earlier}) AS earlier USING (state) GROUP BY next
+"""
 
 
-def flow_rank(trips: DataFrame, tolerance: float = TOLERANCE, routes_in_memory: int = ROUTES_IN_MEMORY) -> DataFrame:
+def flow_rank(trips: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Per zone: its pickups, dropoffs and ``flow_score``. The scores add up to 1.
 
     The walk stops once a step moves the scores by less than ``tolerance`` in all.
     """
     routes = once_per_record(trips.where(has_route()), *ROUTE).groupBy(*ROUTE).agg(F.expr("count(*) AS records"))
     routes = materialize(routes, "routes")
-    zones = (
+    zones = materialize(
         routes.selectExpr("stack(2, pickup_zone_id, records, 0L, dropoff_zone_id, 0L, records) AS (zone_id, out, in)")
         .groupBy("zone_id")
-        .agg(F.sum("out").alias("pickups"), F.sum("in").alias("dropoffs"))
+        .agg(F.sum("out").alias("pickups"), F.sum("in").alias("dropoffs"), F.expr("count_if(out > 0) AS routes")),
+        "zones",
     )
-    if routes.count() <= routes_in_memory:
-        scores = routes.groupBy().applyInArrow(
-            lambda table: _walk_in_memory(table, tolerance), "zone_id bigint, flow_score double"
-        )
-    else:
-        scores = _walk_by_joins(routes, materialize(zones, "zones"), tolerance)
-    return zones.join(scores, "zone_id")
-
+    zone_count, route_count = zones.selectExpr("greatest(count(*), 1)", "coalesce(sum(routes), 0)").first()
+    # Every step has the same size, so there is nothing to gain by planning again after each.
+    steady = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": route_count // _MOVES_PER_TASK + 2}
+    with session_settings(trips.sparkSession, steady):
+        shares, in_zones = _walk(_moves(routes, zones, zone_count), tolerance)
+    scores = shares.select(F.expr("state[0] AS zone_id"), (F.col("share") / in_zones).alias("flow_score"))
+    return zones.drop("routes").join(scores, "zone_id")
 
-def _most_steps(tolerance: float) -> int:
-    """Each step shrinks the distance to the result by the follow probability."""
-    return math.ceil(math.log(tolerance / 2, FOLLOW_PROBABILITY))
 
+def _moves(routes: DataFrame, zones: DataFrame, zone_count: int) -> DataFrame:
+    """The ``chance`` to go from a ``state`` to the ``next``. A state is an array of its zone, with null for the hub."""
+    hub = "array(bigint(NULL))"
+    along_routes = routes.join(zones, F.expr("pickup_zone_id = zone_id")).selectExpr(
+        "array(zone_id)", "array(dropoff_zone_id)", f"{FOLLOW_PROBABILITY}d * records / pickups"
+    )
+    to_hub = zones.selectExpr("array(zone_id)", hub, f"if(pickups > 0, 1 - {FOLLOW_PROBABILITY}d, 1)")
+    from_hub = zones.selectExpr(hub, "array(zone_id)", f"(1 - {_WAIT_PROBABILITY}d) / {zone_count}")
+    schema = "state array<bigint>, next array<bigint>, chance double"
+    waiting = small_frame(routes.sparkSession, [([None], [None], _WAIT_PROBABILITY)], schema)
+    return materialize(waiting.union(along_routes).union(to_hub).union(from_hub), "moves")
 
-def _walk_in_memory(routes: pa.Table, tolerance: float) -> pa.Table:
-    zone_ids, ends = np.unique(np.concatenate([routes[end].to_numpy() for end in ROUTE]), return_inverse=True)
-    origin, destination = ends.reshape(2, -1)
-    records, zone_count = routes["records"].to_numpy(), len(zone_ids)
-    chance = FOLLOW_PROBABILITY * records / np.bincount(origin, records)[origin]
-    scores = np.full(zone_count, 1 / zone_count)
-    for _ in range(_most_steps(tolerance)):
-        followed = np.bincount(destination, scores[origin] * chance, minlength=zone_count)
-        earlier, scores = scores, followed + (1 - followed.sum()) / zone_count
-        if np.abs(scores - earlier).sum() < tolerance:
-            break
-    return pa.table({"zone_id": zone_ids, "flow_score": scores})
 
+def _walk(moves: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """The long-run ``share`` of each state, and that of all zones together.
 
-def _walk_by_joins(routes: DataFrame, zones: DataFrame, tolerance: float) -> DataFrame:
-    zone_count = zones.count()
-    scores = zones.select("zone_id", "pickups", F.lit(1 / zone_count).alias("flow_score"), F.lit(1.0).alias("change"))
-    for _ in range(_most_steps(tolerance)):
-        change, with_pickups = scores.selectExpr("sum(change)", "sum(if(pickups > 0, flow_score, 0))").first()
-        if change < tolerance:
+    The walk starts at the hub. The shares of the step before are walked along, to see how much a step still changes.
+    """
+    from_hub = moves.where("state[0] IS NULL")
+    shares = from_hub.selectExpr("next AS state", "chance AS share", "int(next = state) AS before")
+    steps = "SELECT * FROM {shares}"
+    for _ in range(_STEPS_PER_JOB):
+        steps = _STEP.format(earlier=steps)
+    for _ in range(math.ceil(math.log(tolerance / 2, FOLLOW_PROBABILITY) / _STEPS_PER_JOB)):
+        shares = materialize(moves.sparkSession.sql(steps, moves=moves, shares=shares), "shares")
+        change, in_zones = shares.selectExpr("sum(abs(share - before))", "sum(nvl2(state[0], share, 0))").first()
+        if change <= tolerance * in_zones or not in_zones:
             break
-        followed = (
-            routes.join(scores, F.expr("pickup_zone_id = zone_id"))
-            .groupBy(F.col("dropoff_zone_id").alias("zone_id"))
-            .agg(F.expr("sum(flow_score * records / pickups) AS followed"))
-        )
-        scattered = (1 - FOLLOW_PROBABILITY * with_pickups) / zone_count
-        score = FOLLOW_PROBABILITY * F.coalesce("followed", F.lit(0.0)) + scattered
-        stepped = scores.join(followed, "zone_id", "left").select(
-            "zone_id", "pickups", score.alias("flow_score"), F.abs(score - F.col("flow_score")).alias("change")
-        )
-        scores = materialize(stepped, "scores")
-    return scores.select("zone_id", "flow_score")
+    return shares, in_zones or 1.0

@@ -1,23 +1,16 @@
 """Travel times between all zones, also between those without direct trips."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.trips import LONGEST_SECONDS, duration_seconds
+from tripstrata.operators.frames import broadcast_if_small
 from tripstrata.operators.records import once_per_record
 from tripstrata.sources.workspace import materialize
 
 FEWEST_RECORDS_PER_LEG = 3
 
-# Three numbers per leg, so at most 24 MB.
-BROADCAST_LEGS = 1_000_000
-
 _PAIR = ["from_zone_id", "to_zone_id"]
-_CHAINS = "from_zone_id bigint, to_zone_id bigint, travel_seconds bigint, legs int"
 
 
 def direct_legs(trips: DataFrame) -> DataFrame:
@@ -43,60 +36,15 @@ def direct_legs(trips: DataFrame) -> DataFrame:
     )
 
 
-def travel_times(trips: DataFrame, broadcast_legs: int = BROADCAST_LEGS) -> DataFrame:
-    """For each pair of zones that a chain of legs joins: the least time, and the fewest legs that achieve it.
-
-    Up to ``broadcast_legs`` legs are sent to all tasks, which share the starting zones among them. A larger
-    network is searched by joins, one leg further in each pass.
-    """
+def travel_times(trips: DataFrame) -> DataFrame:
+    """For each pair of zones that a chain of legs joins: the least time, and the fewest legs that achieve it."""
     legs = materialize(direct_legs(trips), "legs")
-    chains = _search_in_tasks(legs) if legs.count() <= broadcast_legs else _search_by_joins(legs)
-    return chains.join(legs, _PAIR, "left")
-
-
-def _search_in_tasks(legs: DataFrame) -> DataFrame:
-    context = legs.sparkSession.sparkContext
-    network = context.broadcast([column.to_numpy() for column in legs.toArrow().columns])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from_ids, to_ids, seconds = network.value
-        zone_ids, ends = np.unique(np.concatenate([from_ids, to_ids]), return_inverse=True)
-        for batch in batches:
-            for start in np.searchsorted(zone_ids, batch.column(0).to_numpy()):
-                yield _chains_from(start, zone_ids, *ends.reshape(2, -1), seconds)
-
-    starts = legs.select("from_zone_id").repartition(context.defaultParallelism, "from_zone_id").distinct()
-    return starts.mapInArrow(search, _CHAINS)
-
-
-def _chains_from(
-    start: int, zone_ids: np.ndarray, origin: np.ndarray, destination: np.ndarray, seconds: np.ndarray
-) -> pa.RecordBatch:
-    """Bellman-Ford. Pass k finds the best chains of k legs, so a zone's last gain tells its fewest legs."""
-    best = np.full(len(zone_ids), np.iinfo(np.int64).max)
-    best[start] = 0
-    leg_counts = np.zeros(len(zone_ids), np.int32)
-    gained, passes = best == 0, 0
-    while gained.any():
-        passes += 1
-        onward, earlier = gained[origin], best.copy()
-        np.minimum.at(best, destination[onward], earlier[origin[onward]] + seconds[onward])
-        gained = best < earlier
-        leg_counts[gained] = passes
-    reached = np.flatnonzero(leg_counts)
-    return pa.record_batch(
-        {
-            "from_zone_id": np.full(len(reached), zone_ids[start]),
-            "to_zone_id": zone_ids[reached],
-            "travel_seconds": best[reached],
-            "legs": leg_counts[reached],
-        }
-    )
+    return _shortest_chains(legs).join(legs, _PAIR, "left")
 
 
-def _search_by_joins(legs: DataFrame) -> DataFrame:
-    """Extend only the chains that improved in the last pass, until none does."""
-    onward = legs.toDF("via", "next_zone_id", "leg_seconds")
+def _shortest_chains(legs: DataFrame) -> DataFrame:
+    """Extend by one leg the chains that improved in the last pass, until none does."""
+    onward = broadcast_if_small(legs.toDF("via", "next_zone_id", "leg_seconds"))
     best = legs.selectExpr(*_PAIR, "direct_seconds AS travel_seconds", "1 AS legs")
     passes = 1
     while not (gained := best.where(F.col("legs") == passes)).isEmpty():
