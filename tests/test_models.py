@@ -97,10 +97,29 @@ def test_demand_beats_last_weeks_counts_and_each_zones_mean(spark, tables, recor
 def test_demand_is_forecast_from_earlier_records_counted_once(spark):
     earlier = [trip(1, pickup_zone_id=1), trip(1, pickup_zone_id=1), trip(2), trip(3, pickup_zone_id=1, pickup_at=None)]
     later = [trip(4, pickup_zone_id=2, pickup_at=after(days=7, minutes=59))]
-    forecast = forecast_pickups(trips_frame(spark, earlier + later), after(days=1), weeks_back=2, weeks_ahead=1)
+    forecast = forecast_pickups(trips_frame(spark, earlier + later), after(days=7), weeks_back=2, weeks_ahead=1)
     assert forecast.count() == 2 * 168
     busy_hours = rows_of(forecast.where("expected_pickups + pickups > 0"))
-    assert busy_hours == [(1, after(days=7), 0.5, 0), (2, after(days=7), 0.0, 1)]
+    assert busy_hours == [(1, after(days=7), 1.0, 0), (2, after(days=7), 0.0, 1)]
+
+
+def test_a_short_history_or_a_new_zone_is_not_understated(spark):
+    # Zone 1 has had a pickup every hour for four and a half weeks, zone 2 for the last three days.
+    hours = [(1, hour) for hour in range(-756, 0)] + [(2, hour) for hour in range(-72, 0)]
+    trips = [trip(n, pickup_zone_id=zone, pickup_at=after(hours=hour)) for n, (zone, hour) in enumerate(hours)]
+    forecast = rows_of(forecast_pickups(trips_frame(spark, trips), after(), weeks_ahead=1), "expected_pickups")
+    assert [expected for (expected,) in forecast] == pytest.approx([1.0] * 2 * 168)
+
+
+def test_every_rate_code_with_enough_records_has_its_own_price(spark):
+    def record(code, miles):
+        return trip(100 * code + miles, ratecodeid=code, trip_distance=float(miles), fare_amount=3.0 + code * miles)
+
+    known = [record(code, miles) for code in range(1, 41) for miles in range(1, 6 + (code == 2))] + [record(50, 1)]
+    model = fare.train(fare.records(trips_frame(spark, known)))
+    asked = fare.records(trips_frame(spark, [record(code, 4) for code in (*range(1, 41), 50, 60)]))
+    fares = [predicted for _, predicted in rows_of(fare.score(model, asked), "record_id", "predicted_fare")]
+    assert fares == pytest.approx([*(3 + 4 * code for code in range(1, 41)), 11, 11], rel=1e-3)
 
 
 def test_later_trips_do_not_affect_the_model(spark, data_root, tmp_path):

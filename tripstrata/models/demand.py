@@ -2,6 +2,7 @@
 
 A zone is expected to have as many pickups per week as it had, spread over the hours of the week as they were.
 A quiet zone has too few pickups to show a pattern of its own, so its shares are drawn toward those of the city.
+Only the hours since the records began, or since the zone opened, count; an hour never observed is taken as average.
 """
 
 from datetime import datetime
@@ -18,6 +19,8 @@ WEEKS_AHEAD = 2
 
 # The city's pattern weighs as much as this many of a zone's own pickups.
 _CITY_PATTERN_PICKUPS = 2_000
+# Where this many pickups are due, none comes in less than one case in a thousand.
+_PICKUPS_NEVER_ALL_MISSED = 7
 _WEEK_HOURS = 168
 
 
@@ -35,7 +38,7 @@ def forecast_pickups(
 
     hours_ahead = F.sequence("hour_of_week", F.lit(weeks_ahead * _WEEK_HOURS - 1), F.lit(_WEEK_HOURS))
     return (
-        _usual_week(hourly, weeks_back)
+        _usual_week(hourly)
         .withColumn("hour_no", F.explode(hours_ahead))
         .join(hourly, ["pickup_zone_id", "hour_no"], "left")
         .select(
@@ -47,22 +50,33 @@ def forecast_pickups(
     )
 
 
-def _usual_week(hourly: DataFrame, weeks: int) -> DataFrame:
-    past = (
-        hourly.where("hour_no < 0")
-        .groupBy("pickup_zone_id", F.expr(f"pmod(hour_no, {_WEEK_HOURS}) AS hour_of_week"))
-        .agg(F.sum("pickups").alias("seen"))
-    )
-    zone = Window.partitionBy("pickup_zone_id")
-    city_share = "coalesce(try_divide(city_hour, city_total), 0)"
-    share = f"(seen + {_CITY_PATTERN_PICKUPS} * {city_share}) / (zone_total + {_CITY_PATTERN_PICKUPS})"
+def _usual_week(hourly: DataFrame) -> DataFrame:
+    """``expected_pickups`` per zone and hour of the week. ``times`` is how often that hour has been observed."""
+    past = hourly.where("hour_no < 0")
+    by_hour = past.groupBy("pickup_zone_id", F.expr(f"pmod(hour_no, {_WEEK_HOURS}) AS hour_of_week"))
+    zone, city = Window.partitionBy("pickup_zone_id"), Window.partitionBy("hour_of_week")
+    smoothed = f"(seen + {_CITY_PATTERN_PICKUPS} * city_share) / (times * weekly + {_CITY_PATTERN_PICKUPS}) * weekly"
     return (
         hourly.select("pickup_zone_id")
         .distinct()
+        .join(_first_hours_observed(past), "pickup_zone_id", "left")
         .withColumn("hour_of_week", F.expr(f"explode(sequence(0, {_WEEK_HOURS - 1}))"))
-        .join(past, ["pickup_zone_id", "hour_of_week"], "left")
-        .fillna(0, "seen")
-        .withColumn("city_hour", F.sum("seen").over(Window.partitionBy("hour_of_week")))
-        .withColumns({"zone_total": F.sum("seen").over(zone), "city_total": F.sum("city_hour").over(zone)})
-        .selectExpr("pickup_zone_id", "hour_of_week", f"zone_total / {weeks:d} * {share} AS expected_pickups")
+        .join(by_hour.agg(F.sum("pickups").alias("seen")), ["pickup_zone_id", "hour_of_week"], "left")
+        .fillna(0, ["seen", "observed_from"])
+        .withColumn("times", F.expr(f"(hour_of_week - observed_from) DIV {_WEEK_HOURS}"))
+        .withColumn("if_even", F.col("times") * F.try_divide(F.sum("seen").over(zone), F.sum("times").over(zone)))
+        .withColumn("city_rate", F.try_divide(F.sum("seen").over(city), F.sum("if_even").over(city)))
+        .fillna(1, "city_rate")
+        .withColumn("city_share", F.try_divide("city_rate", F.sum("city_rate").over(zone)))
+        .withColumn("weekly", F.try_divide(F.sum("seen").over(zone), F.sum(F.expr("times * city_share")).over(zone)))
+        .selectExpr("pickup_zone_id", "hour_of_week", f"coalesce({smoothed}, 0) AS expected_pickups")
+    )
+
+
+def _first_hours_observed(past: DataFrame) -> DataFrame:
+    """A zone is observed from the city's first pickup on, unless it was then silent for too long to have been open."""
+    zones = past.groupBy("pickup_zone_id").agg(F.min("hour_no").alias("first"), F.sum("pickups").alias("total"))
+    due_in_silence = "(first - city_first) * (total - 1) / -first"
+    return zones.withColumn("city_first", past.agg(F.min("hour_no")).scalar()).selectExpr(
+        "pickup_zone_id", f"if({due_in_silence} > {_PICKUPS_NEVER_ALL_MISSED}, first, city_first) AS observed_from"
     )

@@ -1,12 +1,14 @@
 """The expected fare of a trip: a base, a price per mile and a price per minute for each rate code."""
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripstrata.functions.columns import above_zero_up_to
 from tripstrata.functions.trips import LONGEST_MILES, LONGEST_SECONDS, duration_seconds
-from tripstrata.models.training import adding, cell_means, fit_linear
+from tripstrata.models.training import cell_means, has_examples
 from tripstrata.operators.records import once_per_record
 
 HIGHEST_FARE = 300
@@ -15,9 +17,10 @@ HIGHEST_FARE = 300
 _HALF_LIFE_WEEKS = 2
 _LEAST_WEIGHT = 0.01
 
-# The commonest codes get prices of their own. Rare, unseen and missing codes are priced as the commonest.
-_PRICED_CODES = 32
+# Every code with this many records gets prices of its own. Rarer, unseen and missing codes are priced as the commonest.
 _FEWEST_RECORDS_PER_CODE = 5
+# Enough to keep a code solvable whose trips are all alike, too little to bias the others.
+_RIDGE_PENALTY = 1e-3
 
 _PRICE_TERMS = (
     "1",
@@ -51,15 +54,34 @@ def train(examples: DataFrame) -> PipelineModel:
         },
         means={"trip_distance": "trip_distance", "duration_seconds": "duration_seconds", "label": "fare_amount"},
     )
-    usage = cells.groupBy("ratecodeid").agg(F.sum("weight").alias("records"), F.max("week").alias("last_week"))
-    commonest = usage.orderBy(F.desc("records"), "ratecodeid").take(_PRICED_CODES)
-    codes = [code for code, uses, _ in commonest if code is not None and uses >= _FEWEST_RECORDS_PER_CODE]
-    own_prices = [f"if(ratecodeid = {code}, {term}, 0)" for code in codes[1:] for term in _PRICE_TERMS]
-
-    age_weeks = F.greatest(max((row.last_week for row in commonest), default=0) - F.col("week"), F.lit(0))
-    weight = F.col("weight") * F.greatest(F.pow(0.5, age_weeks / _HALF_LIFE_WEEKS), F.lit(_LEAST_WEIGHT))
-    fit = fit_linear(cells.withColumn("weight", weight), [*_PRICE_TERMS[1:], *own_prices], fallback=10)
-    return PipelineModel([fit, adding({"predicted_fare": "greatest(prediction, 0d)"})])
+    usage = _sums_by_code(cells).collect() if has_examples(cells) else []
+    commonest = max(usage, key=lambda code: (code.records, code.ratecodeid or 0), default=None)
+    usual = _prices(commonest) if commonest else "array(10d, 0d, 0d)"
+    priced = [code for code in usage if code.ratecodeid is not None and code.records >= _FEWEST_RECORDS_PER_CODE]
+    table = ", ".join([f"(bigint(NULL), {usual})", *(f"({code.ratecodeid}L, {_prices(code)})" for code in priced)])
+    charges = (f"nvl(_prices, {usual})[{place}] * {term}" for place, term in enumerate(_PRICE_TERMS))
+    statement = f"""
+        SELECT trips.*, greatest({" + ".join(charges)}, 0d) AS predicted_fare
+        FROM __THIS__ AS trips LEFT JOIN (VALUES {table}) AS prices(_code, _prices) ON ratecodeid = _code
+    """
+    return PipelineModel([SQLTransformer(statement=statement)])
+
+
+def _sums_by_code(cells: DataFrame) -> DataFrame:
+    """Per rate code: its ``records``, and the weighted ``sums`` of each term times each term and the fare."""
+    last_week = cells.agg(F.max("week")).scalar()
+    age_weeks = F.greatest(last_week - F.col("week"), F.lit(0))
+    share = F.col("weight") * F.greatest(F.pow(0.5, age_weeks / _HALF_LIFE_WEEKS), F.lit(_LEAST_WEIGHT))
+    sums = (F.expr(f"sum(share * {term} * {other})") for term in _PRICE_TERMS for other in (*_PRICE_TERMS, "label"))
+    by_code = cells.withColumn("share", share).groupBy(F.col("ratecodeid").try_cast("bigint").alias("ratecodeid"))
+    return by_code.agg(F.sum("weight").alias("records"), F.array(*sums).alias("sums"))
+
+
+def _prices(code: Row) -> str:
+    """The least-squares price of each term for one code, as a SQL array."""
+    sums = np.reshape(code.sums, (len(_PRICE_TERMS), -1)) / code.sums[0]
+    prices = np.linalg.solve(sums[:, :-1] + np.diag([0, _RIDGE_PENALTY, _RIDGE_PENALTY]), sums[:, -1])
+    return f"array({', '.join(f'{price}d' for price in prices)})"
 
 
 def score(model: PipelineModel, scored: DataFrame) -> DataFrame:

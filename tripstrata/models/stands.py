@@ -12,8 +12,8 @@ from tripstrata.sources.workspace import materialize
 
 STANDS = 20
 
-_GRID_CELLS_ACROSS = 256
-_FEWEST_CELLS_PER_STAND = 25
+# Learning ends once no centre moves by more than this share of the city's width.
+_SETTLED_SHARE_OF_CITY = 0.002
 _RESULT = "stand_no int, centre_longitude double, centre_latitude double, pickups bigint, squared_distance double"
 
 Position = tuple[float, float]
@@ -22,8 +22,8 @@ Position = tuple[float, float]
 def propose_stands(trips: DataFrame, zones: DataFrame, stands: int = STANDS, seed: int = 0) -> DataFrame:
     """One row per stand, with the pickups inside the city that are nearest to it and their squared distances.
 
-    The centres are learned from a grid of weighted positions, whose size is bounded, so only two passes grow with
-    the trips. Every stand has a pickup; with fewer different positions than ``stands`` there are fewer stands.
+    The centres are learned from all different positions, each weighing as many as its pickups. Every stand has a
+    pickup; with fewer different positions than ``stands`` there are fewer stands.
     """
     spark = trips.sparkSession
     city = _city_box(zones)
@@ -52,17 +52,13 @@ def _city_box(zones: DataFrame) -> Row:
 
 
 def _learn_centres(positions: DataFrame, city: Row, stands: int, seed: int) -> list[Position]:
-    step = max(city.east - city.west, city.north - city.south) / _GRID_CELLS_ACROSS or 1.0
-    cells = positions.groupBy(F.floor(F.col("x") / step).alias("column"), F.floor(F.col("y") / step).alias("row"))
-    weight = F.expr("count(*) AS weight")
-    points = materialize(cells.agg(F.avg("x").alias("x"), F.avg("y").alias("y"), weight), "cells")
-    if points.count() < stands * _FEWEST_CELLS_PER_STAND:
-        points = materialize(positions.groupBy("x", "y").agg(weight), "points")
-        few = points.select("x", "y").take(stands + 1)
-        if len(few) <= stands:
-            return sorted(map(tuple, few))
+    points = materialize(positions.groupBy("x", "y").agg(F.expr("count(*) AS weight")), "points")
+    few = points.select("x", "y").take(stands + 1)
+    if len(few) <= stands:
+        return sorted(map(tuple, few))
     vectors = points.select(array_to_vector(F.array("x", "y")).alias("features"), "weight")
-    model = KMeans(k=stands, weightCol="weight", seed=seed, maxIter=20, tol=step / 2).fit(vectors)
+    settled = max(city.east - city.west, city.north - city.south) * _SETTLED_SHARE_OF_CITY
+    model = KMeans(k=stands, weightCol="weight", seed=seed, maxIter=20, tol=settled).fit(vectors)
     return sorted({(float(x), float(y)) for x, y in model.clusterCenters()})
 
 
