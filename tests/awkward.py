@@ -22,6 +22,14 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "outline": pa.list_(pa.struct({"lon": pa.float64(), "lat": pa.float64()})),
 }
+TABLE_TYPES = {
+    "trips": TRIP_RECORD_TYPES,
+    "zones": {"zone_id": "bigint", "zone_name": "string", "district": "string", "outline": "outline"},
+    "tariffs": {"tariff_id": "bigint", "ratecodeid": "bigint", "valid_from": "timestamp_ntz"}
+    | dict.fromkeys(["base_fare", "per_mile", "per_minute"], "double"),
+    "landing_files": {"file_id": "bigint", "folder": "string", "file_name": "string", "arrived_at": "timestamp_ntz"},
+    "landing_lines": {"file_id": "bigint", "line_no": "bigint", "line_text": "string"},
+}
 
 # Among these are a reset clock, month ends, a leap day and an hour that daylight saving skips in New York.
 MOMENTS = [
@@ -77,28 +85,18 @@ def write_tables(folder: Path, with_rows: bool = True, seed: int = 0) -> str:
         (4, 2, datetime(2024, 2, 1), 9.0, 0.0, 0.0),
         (5, 2, datetime(2024, 3, 10, 2, 30), 9.0, None, 0.0),
     ]
-    tables = {
-        "trips": (TRIP_RECORD_TYPES, _trips(chance) if with_rows else []),
-        "zones": ({"zone_id": "bigint", "zone_name": "string", "district": "string", "outline": "outline"}, zones),
-        "tariffs": (
-            {"tariff_id": "bigint", "ratecodeid": "bigint", "valid_from": "timestamp_ntz"}
-            | dict.fromkeys(["base_fare", "per_mile", "per_minute"], "double"),
-            tariffs,
-        ),
-        "landing_files": (
-            {"file_id": "bigint", "folder": "string", "file_name": "string", "arrived_at": "timestamp_ntz"},
-            files,
-        ),
-        "landing_lines": ({"file_id": "bigint", "line_no": "bigint", "line_text": "string"}, lines),
-    }
-    for name, (types, rows) in tables.items():
+    trips = _trips(chance) if with_rows else []
+    for name, rows in zip(TABLE_TYPES, (trips, zones, tariffs, files, lines), strict=True):
         chance.shuffle(rows)
-        schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in types.items()})
-        table = pa.Table.from_pylist([dict(zip(types, row, strict=True)) for row in rows], schema)
-        pq.write_table(table, folder / f"{name}.parquet", write_statistics=False)
+        pq.write_table(table_of(name, rows), folder / f"{name}.parquet", write_statistics=False)
     return str(folder)
 
 
+def table_of(name: str, rows: list) -> pa.Table:
+    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in TABLE_TYPES[name].items()})
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def _trips(chance: random.Random) -> list[tuple]:
     pick = chance.choice
     records = []

@@ -7,18 +7,19 @@ import pytest
 
 from tests.support import parquet_files, rows_of, write_files
 from tripstrata.errors import HeaderMismatchError, NoInputError, StorageError
-from tripstrata.operators.column_types import RECORDS_TO_GUESS_FROM, conform
+from tripstrata.ingest import audits
+from tripstrata.operators.column_types import conform
 from tripstrata.plans.bronze import CsvFormat, load_bronze
 from tripstrata.schema import STAMP
 from tripstrata.session import session_settings
+from tripstrata.sources.csv_lines import CsvFolderLines
+from tripstrata.sources.csv_screen import RECORDS_TO_GUESS_FROM
 from tripstrata.sources.datasets import read_dataset
 
 
-@pytest.fixture(params=["small", "large"])
-def load(request, spark, tmp_path, monkeypatch):
-    """Load the given files, as a small delivery and as a large one, and return stored bronze without its stamp."""
-    if request.param == "large":
-        monkeypatch.setattr("tripstrata.operators.column_types.GUESS_FROM_BYTES", 0)
+@pytest.fixture
+def load(spark, tmp_path):
+    """Load the given files and return stored bronze without its stamp."""
 
     def run(files, folder="source", **csv_format):
         bronze = str(tmp_path / "bronze")
@@ -53,6 +54,8 @@ def test_types_come_from_all_values_of_all_files(load):
         ("1", " 2", "string", [" 2", "1"]),
         (".5", "12d", "string", [".5", "12d"]),
         ("9" * 20, "1.5", "double", [1.5, 1e20]),
+        ("9007199254740993", "1.5", "string", ["1.5", "9007199254740993"]),
+        ("1.5", "9007199254740993", "string", ["1.5", "9007199254740993"]),
         ("true", "y", "string", ["true", "y"]),
         ("2024-01-31 23:59:59", "2024", "string", ["2024", "2024-01-31 23:59:59"]),
         ("2024-01-31", "2024-02-30", "string", ["2024-01-31", "2024-02-30"]),
@@ -144,11 +147,24 @@ def test_ragged_records_can_be_made_an_error(load):
         load({"a.csv": "a,b\n1\n"}, options={"mode": "FAILFAST"})
 
 
-def test_a_sampled_guess_that_proves_wrong_fails_the_load(load):
+def test_a_sampled_guess_that_proves_wrong_gives_way_to_full_inference(load, caplog):
     numbers = "n\n" + "1\n" * 2000
     assert load({"a.csv": numbers}, sampling_ratio=0.01).dtypes == [("n", "int")]
-    with pytest.raises(Exception, match=r"suggested int for n, but it holds: 2\.5"):
-        load({"a.csv": numbers + "2.5\n"}, sampling_ratio=0.01)
+    assert rows_of(load({"a.csv": numbers + "2.5\n"}, sampling_ratio=0.01)) == [(1.0,)] * 2000 + [(2.5,)]
+    assert "suggested int for n, but it holds: 2.5" in caplog.text
+
+
+def test_a_header_that_comes_again_is_a_record(load):
+    bronze = load({"a.csv": "n\n" + "1\n" * 2 * RECORDS_TO_GUESS_FROM + "n\n", "b.csv": "n\n2\n"})
+    assert rows_of(bronze.distinct()) == [("1",), ("2",), ("n",)]
+
+
+def test_load_and_audits_agree_on_tabs_and_on_quotes_within_a_field(spark, load, tmp_path):
+    bronze = load({"a.csv": 'a,b,c\n\t\n1,5" x,3\n' + "x,y,1\n" * RECORDS_TO_GUESS_FROM + " \t\n"})
+    assert rows_of(bronze.distinct()) == [("\t", None, None), (" \t", None, None), ("1", '5" x', 3), ("x", "y", 1)]
+    delivery = CsvFolderLines(spark, str(tmp_path / "source"))
+    assert rows_of(audits.file_counts(delivery)) == [(1, "a.csv", bronze.count(), 2, 0)]
+    assert [row[-1] for row in rows_of(audits.peek(delivery, 2))] == ["\t", None, None, "1", '5" x', "3"]
 
 
 def test_one_large_file_is_loaded_by_several_tasks(spark, load, tmp_path):
@@ -162,3 +178,8 @@ def test_conforming_gives_null_rather_than_a_changed_value(load):
     bronze = load({"a.csv": "Count,id,fare\n2,1,12\n2.5,99999999999999999999,12d\n"})
     types = {"count": "int", "id": "bigint", "fare": "double", "absent": "date"}
     assert rows_of(conform(bronze, types)) == [(None, None, None, None), (2, 1, 12.0, None)]
+
+
+def test_a_long_id_stays_exact_beside_a_fraction(load):
+    bronze = load({"a.csv": "id,rounded\n9007199254740993,9007199254740993.0\n1.5,7.0\n"})
+    assert rows_of(conform(bronze, {"id": "bigint", "rounded": "bigint"})) == [(None, 7), (9007199254740993, None)]

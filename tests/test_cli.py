@@ -9,6 +9,7 @@ import pytest
 from tests.support import rows_of, trip, trips_frame, write_files
 from tripstrata.catalog import ready_made_queries
 from tripstrata.cli import main
+from tripstrata.schema import TRIP_FILE_TYPES
 
 PROJECT = Path(__file__).parent.parent
 
@@ -92,11 +93,45 @@ def test_gold_after_an_upsert(spark, run, tmp_path):
     assert "dropped" in run("compare-columns @batch.parquet @silver")
 
 
+def test_from_csv_files_to_gold_and_back(spark, run, tmp_path):
+    header = ",".join(TRIP_FILE_TYPES)
+    write_files(tmp_path / "trips", {"1.csv": f"{header}\n1{',' * 22}10\n", "2.csv": f"{header}\n1{',' * 22}77\n2\n"})
+    spark.sql("SELECT 1L AS zone_id, 'Docks' AS zone_name, 'South' AS district").write.parquet(str(tmp_path / "zones"))
+    assert run("to-gold @trips @bronze @silver @zones @gold") == run("star @silver @zones @gold") == "2\n"
+    assert "77.0" in run("preview @gold")
+    run("withdraw @bronze @silver 2.csv")
+    run("compact @silver")
+    assert run("publish @silver") == "1\n"
+
+    run("receive @trips @other")
+    run("upsert @other @merged @unkeyed")
+    run("gold @merged @zones @gold")
+    run("train fare @other @model")
+    assert "77.0" in run("preview @gold")
+
+
+@pytest.mark.parametrize(
+    ("line", "column"),
+    [
+        ("upsert @bronze @merged @unkeyed", "record_id"),
+        ("gold @silver @bronze/taxi_data.parquet @gold", "record_id"),
+        ("compare-values @bronze @silver", "record_id"),
+        ("train fare @bronze @model", "dropoff_at"),
+    ],
+)
+def test_a_missing_column_is_named_and_exits_with_one(run, caplog, line, column):
+    run("refresh @in @bronze @silver")
+    caplog.clear()
+    run(line, exit_code=1)
+    assert "no column" in caplog.text
+    assert column in caplog.text
+
+
 def test_commands_on_stored_records(spark, run, tmp_path):
     trips_frame(spark, [trip(1), trip(1), trip(2, trip_distance=0.0)]).write.parquet(str(tmp_path / "trips.parquet"))
     run("silver-valid @trips.parquet @valid.parquet @refused")
     run("compact @valid.parquet")
-    assert "valid.parquet/part-" in run("superseded @valid.parquet")
+    assert "valid.parquet/_superseded/1/part-" in run("superseded @valid.parquet")
     assert "missing" in run("compare-values @trips.parquet @valid.parquet")
     run("silver-by-date @trips.parquet @dated")
     assert "removed" in run("diff @dated @valid.parquet")

@@ -8,10 +8,9 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, write_files
+from tests.support import rows_of
 from tripstrata.functions.csv_text import Field, Fit, fitting_types, read_all, read_as, split_fields, sure_line_pattern
 from tripstrata.operators.frames import small_frame
-from tripstrata.sources.csv_folder import CsvScan, find_csv_files
 
 PIECES = [
     *"07+-. \tdefxyTZ",
@@ -20,10 +19,12 @@ PIECES = [
     *("2024", "2024-01-31", "2024-02-29", "2023-02-29", "23:59:59", "24:00:00"),
 ]
 FIT_OF_TYPE = {
-    "int": Fit.INT,
-    "bigint": Fit.BIGINT,
-    "double": Fit.DOUBLE,
-    "date": Fit.DATE,
+    "int": Fit.INT | Fit.BIGINT | Fit.DECIMAL | Fit.DOUBLE | Fit.EXACT,
+    "bigint": Fit.BIGINT | Fit.DECIMAL | Fit.DOUBLE | Fit.EXACT,
+    "long id": Fit.BIGINT | Fit.DECIMAL | Fit.DOUBLE,
+    "decimal": Fit.DECIMAL | Fit.DOUBLE | Fit.EXACT,
+    "double": Fit.DOUBLE | Fit.EXACT,
+    "date": Fit.DATE | Fit.TIMESTAMP,
     "timestamp_ntz": Fit.TIMESTAMP,
     "boolean": Fit.BOOLEAN,
 }
@@ -38,9 +39,9 @@ def texts(spark):
 
 @pytest.mark.parametrize("data_type", FIT_OF_TYPE)
 def test_a_line_is_cleared_only_if_its_field_fits(texts, data_type):
-    field = split_fields("text")[0]
-    fits = F.coalesce(fitting_types(field).bitwiseAND(int(FIT_OF_TYPE[data_type])) != 0, field == "")
-    is_sure = F.col("text").rlike(sure_line_pattern([data_type]))
+    field, flags = split_fields("text")[0], int(FIT_OF_TYPE[data_type])
+    fits = F.coalesce(fitting_types(field).bitwiseAND(flags) == flags, field == "")
+    is_sure = F.col("text").rlike(sure_line_pattern([flags]))
     cleared = rows_of(texts.where(is_sure).select("text", fits.alias("fits")))
     assert len(cleared) > 1
     assert [text for text, does_fit in cleared if not does_fit] == []
@@ -49,16 +50,15 @@ def test_a_line_is_cleared_only_if_its_field_fits(texts, data_type):
 def test_every_day_of_a_common_year_is_cleared_and_no_other(spark):
     texts = spark.range(14 * 33).selectExpr("format_string('2023-%02d-%02d', id DIV 33, id % 33) AS text")
     days = [(str(date(2023, 1, 1) + timedelta(days=number)),) for number in range(365)]
-    assert rows_of(texts.where(F.col("text").rlike(sure_line_pattern(["date"])))) == days
+    assert rows_of(texts.where(F.col("text").rlike(sure_line_pattern([Fit.DATE])))) == days
 
 
-def test_only_doubtful_lines_are_split(spark, tmp_path):
+def test_ordinary_lines_are_cleared_and_doubtful_ones_are_not(spark):
     ordinary = ["-7,.80,2024-01-31 23:59:59, N,", '"7","12","","a,b",""', ",,,,"]
-    doubtful = ["1,1,,,x", "2,1", "3,1,,,,", "4.5,1,,,", "a,b,c,d,e"]
-    source = write_files(tmp_path, {"a.csv": "\n".join(["a,b,c,d,e", *ordinary, "  ", *doubtful])})
-    pattern = sure_line_pattern(["int", "double", "timestamp_ntz", "string", None])
-    split = CsvScan(spark, find_csv_files(spark, source)).records_unlike(pattern)
-    assert rows_of(split, "a") == [("1",), ("2",), ("3",), ("4.5",), ("a",)]
+    doubtful = ["1,1,,,x", "2,1", "3,1,,,,", "4.5,1,,,", "5,9007199254740993,,,", "a,b,c,d,e"]
+    lines = small_frame(spark, [(line,) for line in ordinary + doubtful], "line string")
+    pattern = sure_line_pattern([Fit.INT, Fit.DOUBLE | Fit.EXACT, Fit.TIMESTAMP, 0, None])
+    assert rows_of(lines.where(~F.col("line").rlike(pattern))) == [(line,) for line in doubtful]
 
 
 @pytest.mark.parametrize("data_type", ["int", "bigint", "double"])

@@ -1,12 +1,13 @@
 """The audits and special loaders on real files. Comments and broken values are made up for the tests."""
 
+from contextlib import nullcontext
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, run_duckdb, write_files
-from tripstrata.errors import HeaderMismatchError
+from tripstrata.errors import HeaderMismatchError, OverlongRecordError, StorageError
 from tripstrata.ingest import audits, duckdb_sql, inference, queries
 from tripstrata.ingest.evolving import load_evolving
 from tripstrata.ingest.incremental import load_new_files
@@ -15,7 +16,7 @@ from tripstrata.ingest.quarantine import load_with_quarantine
 from tripstrata.operators.frames import small_frame
 from tripstrata.schema import STAMP
 from tripstrata.session import session_settings
-from tripstrata.sources import csv_lines
+from tripstrata.sources import landing
 from tripstrata.sources.csv_folder import observe_file_starts
 from tripstrata.sources.csv_lines import CsvFolderLines
 from tripstrata.sources.datasets import read_dataset
@@ -46,20 +47,33 @@ def test_restored_files_are_exact(spark, other_store, mounted):
         ("in/k=1", "_e"): [],
         ("in", "z"): ["", " "],
     }
-    archive_of(spark, files).restore(str(other_store.folder) if mounted else other_store.address)
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 2}):
+        archive_of(spark, files).restore(str(other_store.folder) if mounted else other_store.address)
     for (folder, name), lines in files.items():
         assert (other_store.folder / folder / name).read_text() == "".join(f"{line}\n" for line in lines)
 
 
+def test_a_restore_that_leaves_a_file_short_fails(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "_restore_in_place", lambda *_: write_files(tmp_path / "in", {"a.csv": "x\n"}))
+    with pytest.raises(StorageError, match="a.csv was restored with 2 bytes instead of 4"):
+        archive_of(spark, {("in", "a.csv"): ["x", "y"]}).restore(str(tmp_path))
+
+
+def test_a_restore_fails_where_tasks_do_not_see_the_folder(spark, tmp_path, monkeypatch):
+    archive = archive_of(spark, {("in", "a.csv"): ["x"]})
+    monkeypatch.setattr(landing.storage, "temporary_folder", lambda *_: nullcontext(str(tmp_path / "made elsewhere")))
+    with pytest.raises(Exception, match="not shared by all machines"):
+        archive.restore(str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_an_archived_path_cannot_leave_the_root(spark, tmp_path):
     with pytest.raises(Exception, match="leaves the landing area"):
         archive_of(spark, {("..", "a.csv"): ["x"]}).restore(str(tmp_path / "root"))
     assert not (tmp_path / "a.csv").exists()
 
 
-@pytest.mark.parametrize("stop_early_from", [0, csv_lines.STOP_EARLY_FROM_BYTES])
-def test_audits_read_a_file_that_is_split_across_tasks(spark, tmp_path, monkeypatch, stop_early_from):
-    monkeypatch.setattr(csv_lines, "STOP_EARLY_FROM_BYTES", stop_early_from)
+def test_audits_read_a_file_that_is_split_across_tasks(spark, tmp_path):
     records = "".join(f'{number},"x,{number}"\n' for number in range(150))
     source = write_files(tmp_path, {"big.csv": f"\na,b\n{records}a,b\n1\n1,2,\n", "empty.csv": ""})
     with session_settings(spark, SMALL_SPLITS):
@@ -77,14 +91,26 @@ def test_only_the_start_of_each_file_is_read(spark, tmp_path):
         observe_file_starts(numbers, 4, F.sum("number").alias("total"))
 
 
-def test_a_sample_sees_a_change_of_type_late_in_a_file(spark, tmp_path):
-    records = "".join(f"{number},{number if number < 4500 else number + 0.5}\n" for number in range(5000))
-    delivery = CsvFolderLines(spark, write_files(tmp_path, {"big.csv": "a,b\n" + records, "small.csv": "c\ntrue\n"}))
-    first, second, small = rows_of(inference.sampled_file_schemas(delivery, records_per_file=200))
+def test_a_sample_reads_little_of_a_file_and_sees_a_late_change_of_type(spark, tmp_path):
+    def bytes_read():
+        return sum(store.getBytesRead() for store in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    records = "".join(f"{number},{number if number < 900_000 else number + 0.5},\n" for number in range(1_000_000))
+    delivery = CsvFolderLines(spark, write_files(tmp_path, {"big.csv": "a,b,c\n" + records, "small.csv": "d\ntrue\n"}))
+    before = bytes_read()
+    first, second, unseen, small = rows_of(inference.sampled_file_schemas(delivery, records_per_file=200))
+    assert 0 < bytes_read() - before < len(records) / 10
     assert (first[3], second[3]) == ("int", "double")
     assert 150 < first[4] < 250
     assert first[5] == 3 / first[4]
-    assert small == (2, 1, "c", "boolean", 1, 0.0)
+    assert unseen == (1, 3, "c", None, 0, None)
+    assert small == (2, 1, "d", "boolean", 1, 0.0)
+
+
+def test_a_file_of_few_different_lines_is_sampled_like_any_other(spark, tmp_path):
+    source = write_files(tmp_path, {"a.csv": "a,b\n" + "".join(f"{n % 20},{n % 20}.5\n" for n in range(200_000))})
+    guesses = rows_of(inference.sampled_file_schemas(CsvFolderLines(spark, source)))
+    assert [(row[3], 250 < row[4] < 1000) for row in guesses] == [("int", True), ("double", True)]
 
 
 def test_files_smaller_than_the_sample_get_their_exact_types(spark, data_root):
@@ -127,13 +153,12 @@ def test_records_that_span_lines_survive_split_borders(spark, tmp_path):
     assert stored[2:] == list(enumerate(comments))
 
 
-def test_a_stray_quote_never_gathers_a_whole_file(spark):
+def test_a_record_beyond_the_limit_fails_and_names_its_file(spark):
     texts = ['"open', *["plain"] * 8]
-    lines = [(1, number // 3, number, text) for number, text in enumerate(texts)]
-    lines = small_frame(spark, lines, "file_id bigint, block bigint, line_no bigint, line_text string")
-    records = [row[-1] for row in rows_of(whole_records(lines, longest_record_bytes=20))]
-    assert len(records) == 3
-    assert "\n".join(records) == "\n".join(texts)
+    delivery = archive_of(spark, {("in", "sound.csv"): ["a"], ("in", "stray.csv"): texts}).csv_lines()
+    assert rows_of(whole_records(delivery, longest_record_bytes=60), "line_text") == [("\n".join(texts),), ("a",)]
+    with pytest.raises(OverlongRecordError, match="stray.csv"):
+        whole_records(delivery, longest_record_bytes=20)
 
 
 def test_a_stopped_incremental_run_loads_no_file_twice(spark, tmp_path, monkeypatch):

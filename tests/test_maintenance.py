@@ -1,8 +1,10 @@
 """Upserts, reloads, compaction, history and differences."""
 
+from contextlib import contextmanager
 from datetime import date
 from itertools import pairwise
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,20 +13,90 @@ from tripstrata.errors import CountMismatchError, StorageError
 from tripstrata.maintenance import compaction, late_days
 from tripstrata.maintenance.diff import snapshot_diff
 from tripstrata.maintenance.history import as_of, trip_history
-from tripstrata.maintenance.upsert import upsert_latest
+from tripstrata.maintenance.upsert import published_silver, upsert_latest
 from tripstrata.operators.frames import small_frame
 from tripstrata.plans.silver import write_silver
 from tripstrata.reports.gold import update_gold
+from tripstrata.session import session_settings
+from tripstrata.sources import storage
 from tripstrata.sources.datasets import count_rows, read_dataset
 from tripstrata.sources.journal import Journal
 from tripstrata.sources.snapshots import SnapshotTable
 from tripstrata.sources.tables import read_trips
+from tripstrata.streaming.settings import StreamSettings
 
 
 def stop(*_):
     raise KeyboardInterrupt
 
 
+@contextmanager
+def stopped_after_moves(monkeypatch, moves):
+    """Expect the block to be stopped once it has moved this many files into or out of a table."""
+    move_files, allowed = storage.move_files, iter(range(moves))
+
+    def stopping(spark, paths, origin, target):
+        for path in paths:
+            if next(allowed, None) is None:
+                stop()
+            move_files(spark, [path], origin, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(storage, "move_files", stopping)
+        yield
+
+
+def outside_view(silver):
+    return [record_id for (record_id,) in sorted(duckdb.sql(f"SELECT record_id FROM '{silver}/*.parquet'").fetchall())]
+
+
+def test_any_reader_sees_the_current_rows_after_merges_and_compaction(spark, other_store, monkeypatch):
+    silver, unkeyed, folder = f"{other_store.address}/a b", f"{other_store.address}/unkeyed", other_store.folder / "a b"
+    upsert_latest(trips_frame(spark, map(trip, range(6))), silver, unkeyed)
+    with pytest.raises(StorageError, match="as a stream"):
+        StreamSettings(unkeyed).read_parquet(spark, silver)
+    upsert_latest(trips_frame(spark, [trip(10, trip_id=0)]), silver, unkeyed)
+    assert outside_view(folder) == [1, 2, 3, 4, 5, 10]
+    assert compaction.compact_merged(spark, silver).files_after == 1
+    assert outside_view(folder) == [1, 2, 3, 4, 5, 10]
+
+    with stopped_after_moves(monkeypatch, 2):
+        upsert_latest(trips_frame(spark, [trip(11, trip_id=1)]), silver, unkeyed)
+    assert rows_of(read_dataset(spark, silver), "record_id") == [(2,), (3,), (4,), (5,), (10,), (11,)]
+    assert published_silver(spark, silver).count() == 6
+    assert outside_view(folder) == [2, 3, 4, 5, 10, 11]
+
+    spark.read.parquet(silver).limit(1).write.mode("append").parquet(silver)
+    with pytest.raises(CountMismatchError, match="published 7, current 6"):
+        published_silver(spark, silver)
+
+
+def test_a_days_upsert_rewrites_only_the_days_that_it_corrects(spark, tmp_path, caplog):
+    def received(first_day, days, corrected_days_back=0):
+        rows = trips_frame(spark, [trip(0)]).select("*", F.explode(F.sequence(F.lit(0), F.lit(100 * days - 1))))
+        record_id = F.col("col").cast("bigint") + 100 * first_day
+        trip_id = F.xxhash64(record_id - F.when(record_id % 10 == 0, 100 * corrected_days_back).otherwise(0))
+        received_at = F.col("received_at") + F.make_dt_interval(F.floor(record_id / 100))
+        return rows.withColumns({"record_id": record_id, "trip_id": trip_id, "received_at": received_at}).drop("col")
+
+    *current, file_sums, gold = (str(tmp_path / name) for name in ("silver", "unkeyed", "sums", "gold"))
+    zones = small_frame(spark, [], "zone_id bigint, zone_name string, district string")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 15}):
+        for batch in (received(0, 10), received(10, 60)):
+            upsert_latest(batch, *current)
+    update_gold(spark, current, zones, file_sums, gold)
+    settled = set(SnapshotTable(spark, current[0]).files)
+
+    caplog.set_level("INFO", "tripstrata")
+    caplog.clear()
+    upsert_latest(received(70, 1, corrected_days_back=2), *current)
+    assert update_gold(spark, current, zones, file_sums, gold) == 7090
+    table = SnapshotTable(spark, current[0])
+    assert table.read_paths(set(table.files) - settled, table.schema).count() < 700
+    summed_files, all_files, _ = next(record.args for record in caplog.records if record.msg.startswith("Summing"))
+    assert summed_files <= 3 < 30 < all_files
+
+
 def test_upsert_rewrites_only_files_with_corrected_trips(spark, tmp_path, monkeypatch):
     silver, unkeyed = str(tmp_path / "silver"), str(tmp_path / "unkeyed")
     first = trips_frame(spark, [*(trip(number) for number in range(9)), trip(50, trip_id=None), trip(50, trip_id=None)])
@@ -110,19 +182,34 @@ def test_reload_replaces_touched_dates_only_and_can_be_repeated(spark, tmp_path)
     assert late_days.reload_dates(trips_frame(spark, early), str(silver), cutoff) == []
 
 
+def test_a_reload_that_is_stopped_between_its_moves_loses_no_row(spark, tmp_path, monkeypatch):
+    silver, cutoff = str(tmp_path / "silver"), after(days=5)
+    late = trips_frame(spark, [trip(3, received_at=cutoff)])
+    late_days.write_by_date(trips_frame(spark, [trip(1), trip(2)]), silver)
+    with stopped_after_moves(monkeypatch, 1):
+        late_days.reload_dates(late, silver, cutoff)
+    late_days.reload_dates(late, silver, cutoff)
+    assert rows_of(spark.read.parquet(silver), "record_id") == [(1,), (2,), (3,)]
+
+    compaction.compact(spark, silver)
+    with pytest.raises(StorageError, match="not divided by pickup_date"):
+        late_days.reload_dates(late, silver, cutoff)
+    assert rows_of(spark.read.parquet(silver), "pickup_date") == [(date(2024, 1, 15),)] * 3
+
+
 def test_compaction_keeps_every_value_and_sizes_files_by_month(spark, data_root, tmp_path):
     silver, target = str(tmp_path / "silver"), 200_000
     write_silver(read_trips(spark, str(data_root / "sf0.01")).repartition(20), silver)
-    before = read_dataset(spark, silver)
+    before = read_dataset(spark, silver).toArrow()
 
     result = compaction.compact(spark, silver, target)
-    compacted = read_dataset(spark, silver)
-    assert rows_of(compacted, *before.columns) == rows_of(before)
+    compacted = spark.read.parquet(silver)
+    assert rows_of(compacted, *before.column_names) == rows_of(before)
     files = dict(rows_of(compaction.month_report(compacted), "pickup_month", "file_count"))
     assert files[None] == files[date(2023, 1, 1)] == 1
     assert 2 <= files[date(2024, 1, 1)] <= 3
     assert result == (20_000, 20, sum(files.values()))
-    assert max(file.stat().st_size for file in parquet_files(tmp_path / "silver/_data")) < 1.3 * target
+    assert max(file.stat().st_size for file in tmp_path.glob("silver/pickup_month=*/*.parquet")) < 1.3 * target
 
 
 def test_compacted_files_follow_each_other_in_time_and_share_a_busy_hour(spark, tmp_path):

@@ -6,7 +6,8 @@ from tests.support import rows_of, run_duckdb, write_files
 from tripstrata.errors import NoInputError, RefreshFailedError, StorageError
 from tripstrata.plans import duckdb_sql, queries, refresh
 from tripstrata.plans.refresh import DailyRefresh
-from tripstrata.sources.object_store import ObjectStore, require_writable
+from tripstrata.sources.object_store import IMPATIENT, ObjectStore, check_writing, require_writable
+from tripstrata.sources.storage import require_reachable
 
 TRIP_FILES = {"a.csv": "fare_amount,trip_distance\n10,2\n10,2\n7,0\n"}
 
@@ -108,13 +109,29 @@ def test_write_check_fails_on_a_location_that_takes_no_files(spark, tmp_path):
         require_writable(spark, str(tmp_path / "file"))
 
 
-def test_layers_in_buckets_of_another_file_system(spark, data_root, other_store, monkeypatch):
-    data_dir = str(data_root / "sf0.001")
-    monkeypatch.setenv("TRIPSTRATA_BRONZE", f"{other_store.address}/bronze")
-    monkeypatch.setenv("TRIPSTRATA_SILVER", f"{other_store.address}/silver")
+def test_write_check_replaces_its_own_dataset_only(spark, tmp_path):
+    write_files(tmp_path, {"test.parquet/stale": "", "other.parquet/kept": ""})
+    assert check_writing(spark, str(tmp_path)) == (True, 1, 2, None)
+    assert rows_of(spark.read.parquet(str(tmp_path / "test.parquet")), "col1", "col2") == [("data", 2), ("test", 1)]
+    assert (tmp_path / "other.parquet/kept").exists()
+
+
+def test_write_check_hands_its_limits_to_a_client_of_its_own(spark, tmp_path, monkeypatch):
+    assert {value for name, value in IMPATIENT.items() if "retr" in name or "attempts" in name} == {"0"}
+    assert {value for name, value in IMPATIENT.items() if name.endswith(("timeout", "timeout.ms"))} == {"5000"}
+    # This store exists only for a client that is made with the check's settings.
+    monkeypatch.setitem(IMPATIENT, "fs.viewfs.mounttable.impatient.link./data", tmp_path.as_uri())
+    monkeypatch.setitem(IMPATIENT, "fs.viewfs.impl.disable.cache", "true")
+    assert check_writing(spark, "viewfs://impatient/data").writable
+    with pytest.raises(StorageError, match="unreachable"):
+        require_reachable(spark, "viewfs://impatient/data")
+
+
+def test_layers_in_buckets_of_another_file_system(spark, data_root, other_store):
+    data_dir, buckets = str(data_root / "sf0.001"), (f"{other_store.address}/{name}" for name in ("bronze", "silver"))
     records = run_duckdb(duckdb_sql.CSV_TO_BRONZE, data_dir).num_rows
-    assert rows_of(queries.object_store_layers(spark, data_dir)) == [
+    assert rows_of(queries.object_store_layers(spark, data_dir, *buckets)) == [
         ("bronze", "viewfs", records, 0, 1),
         ("silver", "viewfs", records, 0, 1),
     ]
-    assert [path.name for path in (other_store.folder / "silver").iterdir()] == ["taxi_data.parquet"]
+    assert {path.name for path in (other_store.folder / "silver").iterdir()} == {"taxi_data.parquet", "test.parquet"}

@@ -8,6 +8,7 @@ import pytest
 from tests.support import NOON, after, rows_of, trip, trips_frame, write_files
 from tripstrata.schema import FARE_PER_MILE
 from tripstrata.sources.datasets import read_dataset
+from tripstrata.streaming import corrections
 from tripstrata.streaming.corrections import start_correction_alerts
 from tripstrata.streaming.layers import start_bronze_to_silver, start_csv_to_bronze
 from tripstrata.streaming.settings import StreamSettings
@@ -84,3 +85,19 @@ def test_each_alert_is_raised_once_whichever_record_comes_first(feed):
         (2, 3, 1, 3600.0, None, 9.0),
         (2, 4, 1, 3600.0, None, 9.0),
     ]
+
+
+def test_one_very_old_copy_does_not_make_a_batch_read_all_history(feed, monkeypatch):
+    rows_read, in_reach = [], corrections.history_in_reach
+
+    def counting(history, batch):
+        near = in_reach(history, batch)
+        rows_read.append(near.distinct().count())
+        return near
+
+    monkeypatch.setattr(corrections, "history_in_reach", counting)
+    daily = [trip(day, received_at=after(days=day)) for day in range(150)]
+    second_batch = [daily[0], trip(200, trip_id=149, received_at=after(days=150), total_amount=1.0)]
+    alerts, _ = feed(start_correction_alerts, ["alerts", "history"], daily, second_batch)
+    assert rows_of(alerts) == [(149, 200, 149, 86_400.0, 12.0, 1.0)]
+    assert rows_read[-1] <= 14

@@ -5,6 +5,8 @@ import logging
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from tripstrata.cli import analysis, daily, upkeep
 from tripstrata.errors import JobError
 from tripstrata.session import get_session
@@ -32,4 +34,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except JobError as error:
         log.error("%s", error, exc_info=error.__cause__)
         return 1
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            raise
+        log.error("The input has no column %s", error.getMessageParameters()["objectName"])
+        return 1
     return 0

@@ -12,6 +12,7 @@ from tripstrata.models.training import split_by_pickup, store_model
 from tripstrata.quality.profile import profile_columns
 from tripstrata.quality.validation import column_findings, split_by_quality, value_findings
 from tripstrata.reports.gold import make_gold, update_gold
+from tripstrata.reports.star import Star
 from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.storage import require_outside
 
@@ -68,6 +69,12 @@ def gold_update(spark: SparkSession, options: Namespace) -> None:
     update_gold(spark, [options.silver, options.unkeyed], zones, options.file_sums, options.gold)
 
 
+@COMMANDS.add("star", layer("silver"), argument("zones", "the zones table"), argument("gold", "folder or bucket"))
+def star(spark: SparkSession, options: Namespace) -> None:
+    """Replace the fact table of trips and its date and zone dimensions; print the number of facts."""
+    print(Star(spark, options.gold).build(options.silver, read_dataset(spark, options.zones)))
+
+
 @COMMANDS.add("train", *_MODEL, argument("--before", "learn only from pickups before this time"))
 def train(spark: SparkSession, options: Namespace) -> None:
     """Train a model and store it at a new location."""

@@ -17,12 +17,14 @@ from tripstrata.cli.commands import (
     layer,
     silver_rule,
 )
+from tripstrata.ingest.receipt import receive_files
 from tripstrata.plans import adhoc, checks
 from tripstrata.plans.bronze import CsvFormat, load_bronze
+from tripstrata.plans.lakehouse import Lakehouse
 from tripstrata.plans.refresh import RETRY_WAIT_SECONDS, DailyRefresh
 from tripstrata.plans.silver import make_silver
 from tripstrata.sources import storage
-from tripstrata.sources.datasets import count_rows, dataset_path
+from tripstrata.sources.datasets import count_rows, dataset_path, read_dataset
 from tripstrata.sources.object_store import require_writable
 
 COMMANDS = Commands()
@@ -66,6 +68,25 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
     ).run()
 
 
+@COMMANDS.add("receive", SOURCE, layer("bronze"))
+def receive(spark: SparkSession, options: Namespace) -> None:
+    """Add new trip files to a bronze table that numbers each record and notes when its file arrived."""
+    receive_files(spark, options.source, options.bronze)
+
+
+@COMMANDS.add("to-gold", SOURCE, layer("bronze"), layer("silver"), argument("zones", "the zones table"), layer("gold"))
+def to_gold(spark: SparkSession, options: Namespace) -> None:
+    """Receive new trip files, merge them into silver and bring gold up to date; print the trips in it."""
+    lake = Lakehouse(spark, options.bronze, options.silver)
+    print(lake.run(options.source, read_dataset(spark, options.zones), options.gold))
+
+
+@COMMANDS.add("withdraw", layer("bronze"), layer("silver"), argument("files", "names of received files", nargs="+"))
+def withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take received files back out of bronze and silver, restoring the versions that they replaced."""
+    Lakehouse(spark, options.bronze, options.silver).withdraw(options.files)
+
+
 @COMMANDS.add("ingest", SOURCE, layer("bronze"), *_CSV_FORMAT)
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Replace bronze by the CSV files of a folder."""
@@ -93,7 +114,7 @@ def reconcile(spark: SparkSession, options: Namespace) -> None:
 
 @COMMANDS.add("write-check", argument("locations", "folders or buckets", nargs="+"))
 def write_check(spark: SparkSession, options: Namespace) -> None:
-    """Fail unless executors can write to each location and read it back."""
+    """Fail within seconds unless executors can write test.parquet to each location and read it back."""
     for location in options.locations:
         require_writable(spark, location)
 

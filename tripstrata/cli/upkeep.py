@@ -13,7 +13,7 @@ from tripstrata.ingest.multiline import load_multiline
 from tripstrata.ingest.quarantine import load_with_quarantine, unreadable_values
 from tripstrata.maintenance import compaction, late_days
 from tripstrata.maintenance.diff import snapshot_diff
-from tripstrata.maintenance.upsert import upsert_latest
+from tripstrata.maintenance.upsert import published_silver, upsert_latest
 from tripstrata.operators.records import current_trips
 from tripstrata.plans.checks import reconcile_layers
 from tripstrata.plans.silver import TAXI_RULE
@@ -126,8 +126,16 @@ def silver_by_date(spark: SparkSession, options: Namespace) -> None:
     argument("--file-megabytes", "size to aim for", type=int, default=compaction.TARGET_FILE_BYTES // 2**20),
 )
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite silver into few large files per pickup month."""
-    compaction.compact(spark, options.silver, options.file_megabytes * 2**20)
+    """Rewrite silver into few large files: per pickup month, unless it is a table that is merged into."""
+    table = SnapshotTable(spark, options.silver)
+    job = compaction.compact_merged if table.exists and not table.divided_by else compaction.compact
+    job(spark, options.silver, options.file_megabytes * 2**20)
+
+
+@COMMANDS.add("publish", layer("silver"))
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Finish a merge that was stopped, check that silver's folder holds the current rows, and print their number."""
+    print(published_silver(spark, options.silver).count())
 
 
 @COMMANDS.add("superseded", argument("table", "location of a merged or compacted table"))

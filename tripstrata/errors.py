@@ -13,6 +13,14 @@ class HeaderMismatchError(JobError):
     """CSV files that are loaded together have different headers."""
 
 
+class MissingColumnError(JobError):
+    """The input lacks a column that the job needs."""
+
+
+class OverlongRecordError(JobError):
+    """A CSV record is too long to be held, which a stray quote causes."""
+
+
 class CountMismatchError(JobError):
     """Two row counts that must be equal are not."""
 

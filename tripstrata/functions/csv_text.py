@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.columns import as_column
 
-# A comma and the field after it. Possessive repeats keep Java's matcher off the stack on long fields.
-_COMMA_AND_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
+# A comma and the field after it. As in Spark's reader, only a field that starts with a quote is quoted.
+# Possessive repeats keep Java's matcher off the stack on long fields.
+_COMMA_AND_FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
 
 _WHOLE_NUMBER = r"[+-]?\d+"
 _DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*|\.\d+)"
@@ -26,14 +27,14 @@ _RUN_OF_NUMBERS = {"int": f"[-+{digits}]*", "bigint": f"[-+{digits}]*", "double"
 # Text that fits a type beyond doubt, with no range or calendar left to check. Leap days are not among it.
 _SURE_DAY = r"\d{4}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
 _SURE_TEXT = {
-    "int": r"-?\d{1,9}",
-    "bigint": r"-?\d{1,18}",
-    "decimal(38,0)": r"-?\d{1,37}",
-    "double": r"-?\d+\.?\d*|-?\.\d+",
+    "int": r"-?\d{1,9}+",
+    "bigint": r"-?\d{1,15}+",
+    "decimal(38,0)": r"-?\d{1,15}+|-?[1-9]\d{19,36}+",
+    "double": r"-?\d++\.\d*+|-?\d{1,15}+|-?\.\d++",
     "date": _SURE_DAY,
     "timestamp_ntz": rf"{_SURE_DAY}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,6}})?",
     "boolean": _BOOLEAN,
-    "string": r'[^,"]+|"[^"]*"',
+    "string": r'[^,"]++|"[^"]*+"',
 }
 
 
@@ -83,9 +84,15 @@ class Fit(IntFlag):
     DATE = auto()
     TIMESTAMP = auto()
     BOOLEAN = auto()
+    # Not a type: it is lacking where a double would change a whole number, such as a long id.
+    EXACT = auto()
 
 
-_FROM_BIGINT_UP = Fit.BIGINT | Fit.DECIMAL | Fit.DOUBLE
+# Up to here, no two whole numbers are the same double.
+EXACT_IN_DOUBLE = 2**53 - 1
+
+_FROM_DOUBLE_UP = Fit.DOUBLE | Fit.EXACT
+_FROM_BIGINT_UP = Fit.BIGINT | Fit.DECIMAL | _FROM_DOUBLE_UP
 
 # Spark's type for each fit, in order of preference.
 _TYPE_OF_FIT = {
@@ -148,13 +155,19 @@ def read_all(fields: Mapping[str, Field]) -> dict[str, Column]:
     return {name: value(*field) for name, field in fields.items()}
 
 
-def sure_line_pattern(types: Sequence[str | None]) -> str:
-    """A pattern for lines whose fields surely fit ``types``, of which ``None`` takes only an empty field.
+def sure_line_pattern(fits: Sequence[int | None]) -> str:
+    """A pattern for lines whose fields surely have the flags ``fits``, of which ``None`` takes only an empty field.
 
-    A line that does not match may still fit; it has to be split and judged field by field.
+    A line that does not match may still have them; it has to be split and judged field by field.
     """
-    texts = (_SURE_TEXT[kind] if kind else "" for kind in types)
-    return r"\A" + ",".join(f'(?:{text}|"(?:{text})?")?' for text in texts) + r"\z"
+
+    def sure_text(flags: int | None) -> str:
+        if flags is None:
+            return ""
+        is_long_id = flags & Fit.BIGINT and not flags & Fit.EXACT
+        return r"-?\d{1,18}+|-?[1-8]\d{18}" if is_long_id else _SURE_TEXT[preferred_type_name(flags)]
+
+    return r"\A" + ",".join(f'(?:{text}|"(?:{text})?"|)' for text in map(sure_text, fits)) + r"\z"
 
 
 def fitting_types(field: Column) -> Column:
@@ -165,17 +178,18 @@ def fitting_types(field: Column) -> Column:
 
     whole, length = field.try_cast("bigint"), F.octet_length(field)
     number_fit = (
-        F.when(field.contains(".") | (length > 38), flags(Fit.DOUBLE))
+        F.when(field.contains(".") | (length > 38), flags(_FROM_DOUBLE_UP))
         .when((length < 10) | whole.between(-(2**31), 2**31 - 1), flags(Fit.INT | _FROM_BIGINT_UP))
-        .when(F.isnotnull(whole), flags(_FROM_BIGINT_UP))
-        .otherwise(flags(Fit.DECIMAL | Fit.DOUBLE))
+        .when(whole.between(-EXACT_IN_DOUBLE, EXACT_IN_DOUBLE), flags(_FROM_BIGINT_UP))
+        .when(F.isnotnull(whole), flags(_FROM_BIGINT_UP & ~Fit.EXACT))
+        .otherwise(flags(Fit.DECIMAL | _FROM_DOUBLE_UP))
     )
     return (
         F.when(_matches(field, PLAIN.double), number_fit)
         .when(F.isnotnull(read_as(field, "date")), flags(Fit.DATE | Fit.TIMESTAMP))
         .when(F.isnotnull(read_as(field, "timestamp_ntz", EXTENDED)), flags(Fit.TIMESTAMP))
         .when(_matches(field, _BOOLEAN), flags(Fit.BOOLEAN))
-        .when(_matches(field, EXTENDED.double), flags(Fit.DOUBLE))
+        .when(_matches(field, EXTENDED.double), flags(_FROM_DOUBLE_UP))
         .when(field != "", flags(0))
     )
 
@@ -188,5 +202,6 @@ def preferred_type(fits: Column | str, among: Fit = ~Fit(0)) -> Column:
 
 
 def preferred_type_name(fits: int) -> str:
-    """``preferred_type`` for flags that are at hand."""
+    """``preferred_type`` for flags that are at hand. A column stays text rather than have an id rounded."""
+    fits = fits if fits & Fit.EXACT else fits & ~Fit.DOUBLE
     return next((name for fit, name in _TYPE_OF_FIT.items() if fit & fits), "string")

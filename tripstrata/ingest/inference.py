@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.csv_text import Fit, preferred_type, split_fields
 from tripstrata.operators.column_types import fits_by_position
 from tripstrata.operators.frames import broadcast_if_small
-from tripstrata.sources.csv_lines import CsvLines
-from tripstrata.sources.workspace import materialize
+from tripstrata.sources.csv_lines import CsvFolderLines, CsvLines
 
 SAMPLE_RECORDS = 500
 
@@ -23,24 +22,25 @@ def file_schemas(delivery: CsvLines) -> DataFrame:
     return _schemas(delivery.headers, delivery.records).select(*_REPORT)
 
 
-def sampled_file_schemas(delivery: CsvLines, records_per_file: int = SAMPLE_RECORDS, seed: int = 0) -> DataFrame:
-    """As ``file_schemas``, but only about ``records_per_file`` records of each file are split and judged.
+def sampled_file_schemas(delivery: CsvFolderLines, records_per_file: int = SAMPLE_RECORDS) -> DataFrame:
+    """As ``file_schemas``, but only about ``records_per_file`` records of each file are read at all.
 
-    They are drawn evenly from the whole file, so a type that changes near its end is seen too. ``judged_values``
-    is the evidence for a guess. With 95% confidence, at most ``misfit_share`` of the column's values would not
-    fit it: 0 for a string column and for a file small enough to be judged whole.
+    They come from places all over the file, so a type that changes in its course is seen too. ``judged_values`` is
+    the evidence for a guess; without any, the type is null. If misfits are scattered, then with 95% confidence at
+    most ``misfit_share`` of the column's values would not fit: 0 for text and for a file that was read whole.
     """
-    rates = delivery.lines.groupBy("file_id").agg(F.expr(f"try_divide({records_per_file:d}, count(*) - 1) AS rate"))
-    rates = broadcast_if_small(materialize(rates, "rates"))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "file_id", "line_text"), F.lit(2**53)) / 2**53
-    sample = delivery.records.join(rates, "file_id").where(draw < F.col("rate"))
+    sample = delivery.sample(records_per_file)
+    headers = sample.where("is_header").select("file_id", split_fields("line_text").alias("names"))
+    extents = sample.groupBy("file_id").agg(F.bool_and("is_whole").alias("is_whole"))
     return (
-        _schemas(delivery.headers, sample)
-        .join(rates, "file_id")
+        _schemas(headers, sample.where("NOT is_header"))
+        .join(extents, "file_id")
+        .withColumn("data_type", F.expr("if(is_whole OR value_count > 0, data_type, NULL)"))
         .selectExpr(
             *_REPORT,
             "value_count AS judged_values",
-            "if(rate < 1 AND data_type != 'string', least(3 / value_count, 1), 0) AS misfit_share",
+            """CASE WHEN is_whole OR data_type = 'string' THEN 0
+                    WHEN value_count > 0 THEN least(3 / value_count, 1) END AS misfit_share""",
         )
     )
 

@@ -10,22 +10,24 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripstrata.errors import OverlongRecordError
 from tripstrata.functions.csv_text import is_blank
 from tripstrata.ingest.evolving import records_by_name
 from tripstrata.operators.frames import broadcast_if_small
 from tripstrata.plans.bronze import write_converted
-from tripstrata.session import session_settings
+from tripstrata.session import with_fixed_splits
 from tripstrata.sources import storage
 from tripstrata.sources.csv_lines import CsvFolderLines, CsvLines
 from tripstrata.sources.workspace import materialize
 
-# Only a stray quote makes a record this long. Its text is kept, but as one record per block.
+# Only a stray quote makes a record this long. It fails the load, rather than fill the memory of a task.
 LONGEST_RECORD_BYTES = 256 * 2**20
 
 
-def whole_records(lines: DataFrame, longest_record_bytes: int = LONGEST_RECORD_BYTES) -> DataFrame:
-    """Join physical lines into records. The result has the columns of ``lines``; line_text is a whole record."""
-    lines = lines.withColumn("quotes", F.expr("""octet_length(line_text) - octet_length(replace(line_text, '"'))"""))
+def whole_records(delivery: CsvLines, longest_record_bytes: int = LONGEST_RECORD_BYTES) -> DataFrame:
+    """Join physical lines into records. The result has the columns of the lines; line_text is a whole record."""
+    quotes = F.expr("""octet_length(line_text) - octet_length(replace(line_text, '"'))""")
+    lines = delivery.lines.withColumn("quotes", quotes)
     earlier_blocks = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         lines.groupBy("file_id", "block")
@@ -52,17 +54,17 @@ def whole_records(lines: DataFrame, longest_record_bytes: int = LONGEST_RECORD_B
     place = ["file_id", "block", "line_no", "line_text"]
     pieces = materialize(pieces, "pieces")
     crossing = materialize(_join_across_blocks(pieces.where("NOT (opens AND closes)"), longest_record_bytes), "joined")
+    if overlong := crossing.where(F.col("size") > longest_record_bytes).select("file_id", "size").first():
+        name = delivery.files.where(F.col("file_id") == overlong.file_id).first().file_name
+        raise OverlongRecordError(f"A record of {name} runs over {overlong.size} bytes; is a quote left open?")
     records = pieces.where("opens AND closes").select(*place).unionByName(crossing.select(*place))
     return records.withColumn("line_text", F.expr(r"trim(TRAILING '\r' FROM line_text)")).where(~is_blank("line_text"))
 
 
 def with_lines_joined(delivery: CsvLines) -> CsvLines:
     """The same files with each whole record as one line."""
-    spark = delivery.files.sparkSession
-    # Unless this is fixed, block borders follow the number of live executors and could differ between two scans.
-    setting = "spark.sql.files.minPartitionNum"
-    with session_settings(spark, {setting: spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism}):
-        return CsvLines(delivery.files, whole_records(delivery.lines))
+    with with_fixed_splits(delivery.files.sparkSession):
+        return CsvLines(delivery.files, whole_records(delivery))
 
 
 def load_multiline(
@@ -79,13 +81,17 @@ def _joined_text(*order: str) -> Column:
 
 
 def _join_across_blocks(pieces: DataFrame, longest_record_bytes: int) -> DataFrame:
-    """Join the pieces that block borders cut apart. A block has at most two: its first and its last."""
+    """Join the pieces that block borders cut apart. A block has at most two: its first and its last.
+
+    The text of a record that is too long is never gathered; its ``size`` tells.
+    """
     so_far = Window.partitionBy("file_id").orderBy("block", "line_no").rowsBetween(Window.unboundedPreceding, 0)
     size = F.sum(F.octet_length("line_text")).over(Window.partitionBy("file_id", "record"))
     return (
         pieces.withColumn("record", F.count_if("opens").over(so_far))
-        .withColumn("kept_apart", F.when(size > longest_record_bytes, F.col("block")))
-        .groupBy("file_id", "record", "kept_apart")
+        .withColumn("size", size)
+        .withColumn("line_text", F.when(F.col("size") <= longest_record_bytes, F.col("line_text")))
+        .groupBy("file_id", "record", "size")
         .agg(F.min(F.struct("block", "line_no")).alias("start"), _joined_text("block", "line_no").alias("line_text"))
-        .select("file_id", "start.*", "line_text")
+        .select("file_id", "start.*", "line_text", "size")
     )

@@ -57,7 +57,7 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column types of each trip file guessed from a sample of its records, with the risk of each guess."""
-    return inference.sampled_file_schemas(LandingArchive.read(spark, data_dir, INBOX, FLEETS).csv_lines())
+    return union_all(map(inference.sampled_file_schemas, _restored_deliveries(spark, data_dir, INBOX, FLEETS)))
 
 
 def raw_csv_peek(spark: SparkSession, data_dir: str) -> DataFrame:

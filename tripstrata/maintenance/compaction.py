@@ -1,4 +1,4 @@
-"""Rewriting a silver dataset of many small files into few large ones per pickup month."""
+"""Rewriting a silver dataset of many small files into few large ones."""
 
 import logging
 import math
@@ -7,12 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripstrata.errors import StorageError
 from tripstrata.functions.times import hour_start
 from tripstrata.functions.trips import pickup_month
 from tripstrata.operators.frames import broadcast_if_small, estimated_bytes, small_frame
+from tripstrata.operators.records import RECENCY
 from tripstrata.plans.checks import require_equal_counts
+from tripstrata.sources import storage
 from tripstrata.sources.datasets import read_dataset
-from tripstrata.sources.snapshots import SnapshotTable
+from tripstrata.sources.snapshots import SnapshotTable, Staged
 from tripstrata.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -21,6 +24,7 @@ DIVISION = "pickup_month"
 TARGET_FILE_BYTES = 128 * 2**20
 
 _TRIAL_ROWS = 200_000
+_STREAM_LOG = "_spark_metadata"
 
 
 class Compaction(NamedTuple):
@@ -32,25 +36,48 @@ class Compaction(NamedTuple):
 def compact(spark: SparkSession, silver: str, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Rewrite the dataset divided by pickup month, changing no row or value.
 
-    Each new file covers a run of hours, so a query on a span of time skips the others. The new files replace the
-    old as one snapshot, and only after both have been counted. From then on the dataset is a snapshot table, to
-    be read with ``read_dataset``.
+    Each new file covers a run of hours, so a query on a span of time skips the others. The new files take the
+    place of the old for every reader, but only after both have been counted.
     """
+    if storage.exists(spark, storage.child(silver, _STREAM_LOG)):
+        raise StorageError(f"{silver} is the output of a stream, whose log names its files")
     table = SnapshotTable(spark, silver)
-    old = read_dataset(spark, silver)
+    table.finish_moves()
+    old_paths = table.paths
+    old = table.read_paths(old_paths, read_dataset(spark, silver).schema) if old_paths else read_dataset(spark, silver)
     rows = old.withColumn(DIVISION, pickup_month())
     hours = materialize(rows.groupBy(DIVISION, hour_start("pickup_at").alias("hour")).count(), "hours")
     month_rows = dict(hours.groupBy(DIVISION).sum("count").collect())
     total_rows = sum(month_rows.values())
 
     rows_per_file = _rows_per_file(old, total_rows, target_file_bytes)
-    folder = table.write_folder(_one_task_per_file(rows, hours, month_rows, rows_per_file), [DIVISION])
-    new = table.read_paths([folder], rows.schema)
-    require_equal_counts({"old files": total_rows, "new files": new.count()})
-    table.publish([folder], rows.schema)
+    staged = table.stage(_one_task_per_file(rows, hours, month_rows, rows_per_file), [DIVISION])
+    return _exchange(table, old_paths, total_rows, staged)
 
-    result = Compaction(total_rows, len(old.inputFiles()), len(new.inputFiles()))
-    log.info("Rewrote %d rows from %d files into %d", *result)
+
+def compact_merged(spark: SparkSession, silver: str, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+    """Join the files of a merged table that are under half the target size, so that it can still be merged into.
+
+    The new files lie directly in the folder and in order of receipt, like those of a merge. The others stay.
+    """
+    table = SnapshotTable(spark, silver)
+    table.finish_moves()
+    sizes = {file.name: file.size for file in storage.list_files(spark, silver)}
+    small = [name for name in table.files if sizes[name] < target_file_bytes / 2]
+    rows = table.read_paths(small, table.schema)
+    if len(small) < 2:
+        return Compaction(0, len(table.files), len(table.files))
+    files = math.ceil(sum(map(sizes.get, small)) / target_file_bytes)
+    staged = table.stage(rows.repartitionByRange(files, *RECENCY).sortWithinPartitions(*RECENCY))
+    return _exchange(table, small, rows.count(), staged)
+
+
+def _exchange(table: SnapshotTable, old_paths: list[str], old_rows: int, staged: Staged) -> Compaction:
+    require_equal_counts({"old files": old_rows, "new files": staged.rows})
+    files_before = len(table.paths)
+    table.publish(staged, old_paths)
+    result = Compaction(old_rows, files_before, len(table.paths))
+    log.info("Rewrote %d rows; %d files became %d", *result)
     return result
 
 

@@ -5,6 +5,17 @@ from tripstrata.sources.duckdb_sql import NEWEST_OF_TRIP, RECORDS, SILVER, secon
 
 SILVER_UPSERT_LATEST = f"SELECT * FROM {SILVER} WHERE trip_id IS NOT NULL QUALIFY {NEWEST_OF_TRIP}"
 
+PUBLISH_CURRENT_SILVER = " UNION ALL ".join(
+    f"""
+    SELECT {stage_no} AS stage_no, pickup_at::DATE AS pickup_date, count(*) AS row_count,
+           count(DISTINCT trip_id) AS trip_count, sum(total_amount) AS revenue, count(fare_per_mile) AS rated_rows,
+           max(received_at) AS last_received_at
+    FROM (SELECT * FROM {SILVER} WHERE trip_id IS NOT NULL AND received_at < '{border}' QUALIFY {NEWEST_OF_TRIP})
+    GROUP BY pickup_date
+    """
+    for stage_no, border in enumerate(["2024-03-01", "2024-03-25", "2024-03-25", "infinity"], start=1)
+)
+
 SILVER_LATE_DAY_RELOAD = """
     SELECT pickup_at::DATE AS pickup_date, count(*) FILTER (received_at < '2024-03-25') AS rows_before,
            count(*) AS rows_after, bool_or(received_at >= '2024-03-25') AS rewritten, sum(fare_amount) AS fare_total

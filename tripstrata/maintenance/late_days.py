@@ -6,15 +6,22 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.errors import StorageError
 from tripstrata.functions.times import clock_time
 from tripstrata.functions.trips import pickup_date
+from tripstrata.operators.records import require_columns
 from tripstrata.plans.silver import TAXI_RULE, SilverRule
-from tripstrata.sources.datasets import read_dataset, replace_dataset
+from tripstrata.sources import storage
+from tripstrata.sources.datasets import replace_dataset
+from tripstrata.sources.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)
 
 DIVISION = "pickup_date"
 
+# What Spark calls the division of a null value.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def dated_silver(bronze: DataFrame, rule: SilverRule = TAXI_RULE) -> DataFrame:
     return rule.apply(bronze).withColumn(DIVISION, pickup_date())
@@ -31,19 +38,22 @@ def reload_dates(
     """Bring in the rows of ``bronze`` received since a moment, and return the dates that were replaced.
 
     Each such date gets its stored rows from before that moment plus the new ones, so repeating a reload changes
-    nothing. The files of other dates are neither read nor written.
+    nothing. The old files make way only once the new ones are complete, so a reload that stops at any point loses no
+    row. The files of other dates are neither read nor written. A dataset that is divided otherwise is refused.
     """
-    is_new = F.col("received_at") >= clock_time(received_since)
+    require_columns(bronze, "received_at")
+    table, is_new = SnapshotTable(bronze.sparkSession, silver), F.col("received_at") >= clock_time(received_since)
+    if not storage.exists(table.spark, silver) or any(not path.startswith(f"{DIVISION}=") for path in table.paths):
+        raise StorageError(f"{silver} is not divided by {DIVISION}; write it by date in full first")
     arrivals = dated_silver(bronze.where(is_new), rule)
-    dates = [day for (day,) in arrivals.select(DIVISION).distinct().collect()]
-    if not dates:
-        return dates
-    touched = F.col(DIVISION).isin([day for day in dates if day]) | (F.isnull(DIVISION) & F.lit(None in dates))
-    earlier = read_dataset(bronze.sparkSession, silver, arrivals.schema).where(touched & ~is_new)
-    writer = _gathered_by_date(earlier.unionByName(arrivals)).write.partitionBy(DIVISION)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(silver)
-    log.info("Replaced %d date(s) of %s", len(dates), silver)
-    return dates
+    dates = arrivals.select(DIVISION, F.coalesce(F.col(DIVISION).cast("string"), F.lit(_NO_DATE))).distinct().collect()
+    if dates:
+        folders = {f"{DIVISION}={name}" for _, name in dates}
+        touched = [path for path in table.paths if path.partition("/")[0] in folders]
+        earlier = table.read_paths(touched, arrivals.schema).where(~is_new)
+        table.publish(table.stage(_gathered_by_date(earlier.unionByName(arrivals)), [DIVISION]), touched)
+        log.info("Replaced %d date(s) of %s", len(dates), silver)
+    return [day for day, _ in dates]
 
 
 def _gathered_by_date(rows: DataFrame) -> DataFrame:

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstrata.functions.columns import named
 from tripstrata.functions.times import clock_time
-from tripstrata.functions.trips import fare_per_mile
+from tripstrata.functions.trips import fare_per_mile, pickup_date
 from tripstrata.maintenance import late_days
+from tripstrata.maintenance.compaction import compact_merged
 from tripstrata.maintenance.history import correction_impact, trip_history
-from tripstrata.maintenance.upsert import upsert_latest
-from tripstrata.operators.frames import small_frame
+from tripstrata.maintenance.upsert import published_silver, upsert_latest
+from tripstrata.operators.frames import small_frame, union_all
 from tripstrata.plans.queries import new_layers
 from tripstrata.plans.silver import for_export
+from tripstrata.schema import FARE_PER_MILE
 from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.tables import read_trips
-from tripstrata.sources.workspace import new_workspace
+from tripstrata.sources.workspace import materialize, new_workspace
 
 
 def silver_upsert_latest(
@@ -32,6 +35,34 @@ def silver_upsert_latest(
     return for_export(read_dataset(spark, silver))
 
 
+def publish_current_silver(
+    spark: SparkSession, data_dir: str, borders: tuple[str, str] = ("2024-03-01", "2024-03-25")
+) -> DataFrame:
+    """What a plain Parquet reader finds in silver's folder per pickup date, after each of four changes to it.
+
+    The trips received before and between ``borders`` are merged, the files are compacted, and the rest is merged.
+    """
+    trips = read_trips(spark, data_dir)
+    silver, unkeyed = new_layers(spark).silver, new_workspace(spark, "unkeyed")
+    before, after = F.col("received_at") < clock_time(borders[0]), F.col("received_at") >= clock_time(borders[1])
+    stages = []
+    for stage_no, batch in enumerate([before, ~before & ~after, None, after], start=1):
+        if batch is None:
+            compact_merged(spark, silver)
+        else:
+            upsert_latest(trips.where(batch), silver, unkeyed)
+        by_date = published_silver(spark, silver).groupBy(pickup_date().alias("pickup_date"))
+        figures = by_date.agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count(DISTINCT trip_id) AS trip_count"),
+            F.expr("sum(total_amount) AS revenue"),
+            F.count(named(FARE_PER_MILE)).alias("rated_rows"),
+            F.expr("max(received_at) AS last_received_at"),
+        )
+        stages.append(materialize(figures.select(F.lit(stage_no).alias("stage_no"), "*"), "figures"))
+    return union_all(stages)
+
+
 def silver_late_day_reload(spark: SparkSession, data_dir: str, first_load_at: str = "2024-03-25") -> DataFrame:
     """Store silver by date as of ``first_load_at``, reload what came later, and report each date before and after."""
     trips = read_trips(spark, data_dir)

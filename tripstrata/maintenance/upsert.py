@@ -1,10 +1,12 @@
-"""A silver table that holds the current version of each trip."""
+"""A silver table that holds the current version of each trip, in files that any Parquet reader can use."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.operators.records import RECENCY, latest_per_key
+from tripstrata.operators.records import RECENCY, latest_per_key, require_columns
+from tripstrata.plans.checks import require_equal_counts
 from tripstrata.plans.silver import TAXI_RULE, SilverRule
+from tripstrata.sources import storage
 from tripstrata.sources.snapshots import SnapshotTable
 
 
@@ -13,23 +15,30 @@ def upsert_latest(batch: DataFrame, silver: str, unkeyed: str, rule: SilverRule
 
     A newer record replaces the stored row whole; an older or repeated one changes nothing, so batches may come
     in any order and more than once. Records without a trip_id go to the table ``unkeyed``, once each.
+
+    Corrections follow their trip within weeks, so files in order of receipt are seldom rewritten after that.
     """
+    require_columns(batch, "trip_id", *RECENCY)
     spark, rows = batch.sparkSession, rule.apply(batch)
     _add_unseen(rows.where(F.isnull("trip_id")), SnapshotTable(spark, unkeyed))
-    _keep_latest(rows.where(F.isnotnull("trip_id")), SnapshotTable(spark, silver))
+    latest = latest_per_key(rows.where(F.isnotnull("trip_id")), ["trip_id"])
+    SnapshotTable(spark, silver).upsert(latest, ["trip_id"], cluster_by=RECENCY, newer_by=RECENCY)
+
+
+def published_silver(spark: SparkSession, silver: str) -> DataFrame:
+    """The rows of the ``*.parquet`` files directly in the folder of a merged table, as an outside reader sees them.
+
+    A merge that was stopped while it moved its files is finished first. Fails unless those files then hold as many
+    rows as the merges so far add up to.
+    """
+    table = SnapshotTable(spark, silver)
+    table.finish_moves()
+    reader = spark.read.schema(table.schema)
+    published = reader.parquet(storage.child(storage.without_wildcards(silver), "*.parquet"))
+    require_equal_counts({"published": published.count(), "current": table.row_count})
+    return published
 
 
 def _add_unseen(rows: DataFrame, table: SnapshotTable) -> None:
     records = rows.dropDuplicates(["record_id"])
     table.append(records.join(table.read(), "record_id", "anti") if table.exists else records)
-
-
-def _keep_latest(rows: DataFrame, table: SnapshotTable) -> None:
-    """Corrections follow their trip within weeks, so files in order of receipt are seldom rewritten after that."""
-    latest = latest_per_key(rows, ["trip_id"])
-    if table.exists:
-        stored = table.read().select(F.col("trip_id").alias("_trip_id"), F.struct(*RECENCY).alias("_recency"))
-        outdated = (F.col("trip_id") == F.col("_trip_id")) & (F.struct(*RECENCY) <= F.col("_recency"))
-        table.upsert(latest.join(stored, outdated, "anti"), ["trip_id"], cluster_by=RECENCY)
-    else:
-        table.append(latest.repartitionByRange(*RECENCY))

@@ -1,27 +1,12 @@
 """Finding and applying column types for data that arrived as text."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.columns import named
-from tripstrata.functions.csv_text import (
-    Field,
-    fitting_types,
-    preferred_type_name,
-    read_all,
-    read_as,
-    sure_line_pattern,
-)
-from tripstrata.sources.csv_folder import CSV_DIALECT, CsvScan, observe_file_starts
-
-# Below this size, judging every field costs less than opening every file for a guess.
-GUESS_FROM_BYTES = 16 * 2**20
-
-# Types are guessed from this many records, shared out over the starts of all files.
-RECORDS_TO_GUESS_FROM = 2_000
-_FEWEST_RECORDS_PER_FILE = 20
+from tripstrata.functions.csv_text import EXACT_IN_DOUBLE, Field, fitting_types, preferred_type_name, read_all, read_as
 
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 _NUMBER_TYPES = (*_WHOLE_TYPES, "float", "double", "decimal")
@@ -52,39 +37,10 @@ def infer_types(text: DataFrame) -> dict[str, str]:
 
     One pass; one row per column is fetched.
     """
-    return {name: preferred_type_name(fits) for name, fits in _fits_of_all(text).items()}
-
-
-def infer_csv_types(scan: CsvScan, skipped: Collection[str] = ()) -> dict[str, str]:
-    """``infer_types`` for the columns of CSV files but those ``skipped``. It also has every header checked.
-
-    For a large delivery the types are first guessed from the start of each file. One match per line then clears
-    nearly all of them, and only the few that remain are split and judged. The result is the same either way.
-    """
-    text = scan.records()
-    if not scan.names or scan.dialect != CSV_DIALECT or sum(file.size for file in scan.files) < GUESS_FROM_BYTES:
-        fits = _fits_of_all(text)
-    else:
-        fits = _fits_of_first(text, max(RECORDS_TO_GUESS_FROM // len(scan.files), _FEWEST_RECORDS_PER_FILE))
-        guess = {name: preferred_type_name(flags) for name, flags in fits.items()} | dict.fromkeys(skipped, "string")
-        if set(scan.names) - set(skipped):
-            doubtful = scan.records_unlike(sure_line_pattern([guess.get(name) for name in scan.names]))
-            fits |= {name: flags & fits.get(name, flags) for name, flags in _fits_of_all(doubtful).items()}
-    return {name: preferred_type_name(flags) for name, flags in fits.items() if name not in skipped}
-
-
-def _fits_of_all(text: DataFrame) -> dict[str, int]:
     if not text.columns:
         return {}
     fits = fits_by_position(text, F.array(*map(named, text.columns))).where("value_count > 0")
-    return {text.columns[row.position]: row.fits for row in fits.collect()}
-
-
-def _fits_of_first(text: DataFrame, rows_per_file: int) -> dict[str, int]:
-    judged = text.select(F.transform(F.array(*map(named, text.columns)), fitting_types).alias("fits"))
-    fits = (F.bit_and(F.get("fits", position)).alias(name) for position, name in enumerate(text.columns))
-    found = observe_file_starts(judged, rows_per_file, *fits)
-    return {name: flags for name, flags in found.items() if flags is not None}
+    return {text.columns[row.position]: preferred_type_name(row.fits) for row in fits.collect()}
 
 
 def typed_column(rows: DataFrame, name: str, data_type: str) -> Column:
@@ -97,8 +53,11 @@ def typed_column(rows: DataFrame, name: str, data_type: str) -> Column:
         return value
     if is_number_type(stored_type) and is_number_type(data_type):
         converted = value.try_cast(data_type)
-        may_lose_fraction = is_whole_type(data_type) and not is_whole_type(stored_type)
-        return F.when(converted == value, converted) if may_lose_fraction else converted
+        if not is_whole_type(data_type) or is_whole_type(stored_type):
+            return converted
+        # A larger double may stand for any of several whole numbers.
+        is_exact = F.abs(value) <= EXACT_IN_DOUBLE if stored_type in ("float", "double") else F.lit(True)
+        return F.when((converted == value) & is_exact, converted)
     if is_time_type(stored_type) and is_time_type(data_type):
         return value.cast(data_type)
     return read_as(value if stored_type == "string" else value.cast("string"), data_type)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.errors import MissingColumnError
 from tripstrata.functions.columns import quoted
 from tripstrata.functions.trips import is_ride
 
@@ -16,8 +17,17 @@ from tripstrata.functions.trips import is_ride
 RECENCY = ("received_at", "record_id")
 
 
+def require_columns(rows: DataFrame, *names: str) -> None:
+    """Fail, naming those that ``rows`` lack in any case."""
+    present = {name.lower() for name in rows.columns}
+    if missing := [name for name in names if name.lower() not in present]:
+        hint = "; the receive command adds record_id and received_at" if set(missing) & set(RECENCY) else ""
+        raise MissingColumnError(f"The records have no column {' or '.join(missing)}{hint}")
+
+
 def once_per_record(trips: DataFrame, *columns: str) -> DataFrame:
     """record_id and ``columns`` without redelivered copies, which are equal in every column."""
+    require_columns(trips, "record_id")
     return trips.select("record_id", *columns).dropDuplicates(["record_id"])
 
 
@@ -30,10 +40,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
 
 def current_trips(trips: DataFrame, *columns: str) -> DataFrame:
     """The newest record of each trip_id, with ``columns`` or with all. Records without a trip_id are left out."""
+    require_columns(trips, "trip_id", *RECENCY)
     known = trips.where(F.isnotnull("trip_id"))
     return latest_per_key(known.select("trip_id", *RECENCY, *columns) if columns else known, ["trip_id"])
 
 
+def counted_trips(trips: DataFrame, *columns: str) -> DataFrame:
+    """As ``current_trips`` with ``columns``, but a record without a trip_id counts as a trip of its own."""
+    require_columns(trips, "trip_id", *RECENCY, *columns)
+    own_key = F.expr("if(trip_id IS NULL, record_id, NULL) AS _unkeyed")
+    records = trips.select("trip_id", own_key, *RECENCY, *map(quoted, columns))
+    return latest_per_key(records, ["trip_id", "_unkeyed"]).drop("_unkeyed")
+
+
 def current_rides(trips: DataFrame, *columns: str) -> DataFrame:
     """trip_id, both times and ``columns`` of the trips whose newest record is time spent on the road."""
     current = current_trips(trips, "pickup_at", "dropoff_at", "fare_amount", *columns)

@@ -1,24 +1,37 @@
 """Bronze: every delivered record as Parquet, typed and stamped but otherwise untouched."""
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.functions.columns import named
 from tripstrata.functions.csv_text import EXTENDED, Field, read_all, read_as
-from tripstrata.operators.column_types import infer_csv_types, infer_types
+from tripstrata.operators.column_types import infer_types
 from tripstrata.schema import STAMP
 from tripstrata.session import FOR_CONVERTING_TEXT, session_settings
 from tripstrata.sources import storage
-from tripstrata.sources.csv_folder import CsvScan, reporting_header_mismatch, require_csv_files
+from tripstrata.sources.csv_folder import (
+    SKIPPED_LINE,
+    CsvScan,
+    reporting_header_mismatch,
+    require_csv_files,
+    text_lines,
+)
+from tripstrata.sources.csv_screen import screen
 from tripstrata.sources.datasets import replace_dataset
+from tripstrata.sources.storage import StoredFile
 
 log = logging.getLogger(__name__)
 
+_WRONG_GUESS = "The sample suggested"
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -27,8 +40,8 @@ class CsvFormat:
     ``options`` go to Spark's CSV reader, for example ``sep``, ``multiLine`` or ``mode``.
     ``types`` declares columns by lower-case name; a value unreadable as its declared type becomes null. The other
     columns get the narrowest type that fits all their values.
-    ``sampling_ratio`` below 1 infers from that share of the records. A value that does not fit such a guess fails
-    the load; it is never dropped.
+    ``sampling_ratio`` below 1 infers from that share of the records. If a value does not fit such a guess, the
+    load starts again and infers from all records.
     """
 
     options: Mapping[str, str] = field(default_factory=dict)
@@ -71,28 +84,47 @@ def load_bronze(spark: SparkSession, source: str, bronze: str, csv_format: CsvFo
     files = require_csv_files(spark, source)
     storage.require_outside(spark, source, bronze)
     with reporting_header_mismatch():
-        records = _typed_records(CsvScan(spark, files, csv_format.options), csv_format)
-        report = LoadReport(tuple(file.name for file in files), write_converted(records, bronze), stamp(records).schema)
+        records = _typed_records(spark, files, csv_format)
+        try:
+            rows = write_converted(records, bronze)
+        except (Py4JJavaError, PySparkException) as error:
+            if not (misfit := re.search(f"{_WRONG_GUESS}.*", str(error))):
+                raise
+            log.warning("%s; inferring from all records instead", misfit[0])
+            return load_bronze(spark, source, bronze, replace(csv_format, sampling_ratio=1.0))
+    report = LoadReport(tuple(file.name for file in files), rows, stamp(records).schema)
     log.info("Loaded %d rows into %s\n%s", report.rows, bronze, report.schema.treeString())
     return report
 
 
-def _typed_records(scan: CsvScan, csv_format: CsvFormat) -> DataFrame:
-    declared = [name for name in scan.names if name.lower() in csv_format.types]
+def _typed_records(spark: SparkSession, files: Sequence[StoredFile], csv_format: CsvFormat) -> DataFrame:
     if csv_format.sampling_ratio < 1:
-        records = scan.records()
+        records = CsvScan(spark, files, csv_format.options).records()
         guess = infer_types(records.sample(csv_format.sampling_ratio, seed=0))
         converted = {name: _read_or_fail(name, kind) for name, kind in guess.items()}
     elif csv_format.options:
         # An option such as dateFormat would have the reader expect other notations than were inferred.
-        records = scan.records()
-        converted = {name: named(name).try_cast(kind) for name, kind in infer_csv_types(scan, declared).items()}
+        records = CsvScan(spark, files, csv_format.options).records()
+        converted = {name: named(name).try_cast(kind) for name, kind in infer_types(records).items()}
     else:
-        records, converted = scan.records(infer_csv_types(scan, declared)), {}
-    converted |= read_all({name: Field(named(name), csv_format.types[name.lower()]) for name in declared})
-    return records.select(*(converted.get(name, named(name)) for name in scan.names)).toDF(*scan.names)
+        records, converted = _screened_records(spark, files, csv_format.types), {}
+    declared = {name: kind for name in records.columns if (kind := csv_format.types.get(name.lower()))}
+    converted |= read_all({name: Field(named(name), kind) for name, kind in declared.items()}) if declared else {}
+    if not converted:
+        return records
+    return records.select(*(converted.get(name, named(name)) for name in records.columns)).toDF(*records.columns)
+
+
+def _screened_records(spark: SparkSession, files: Sequence[StoredFile], declared: Mapping[str, str]) -> DataFrame:
+    """All records in their inferred types; the ``declared`` columns are left as text."""
+    names, types, has_skipped_lines = screen(spark, files, declared)
+    records = CsvScan(spark, files, names=names).records(types)
+    if has_skipped_lines:
+        skipped = text_lines(spark, files).where(F.col("line_text").rlike(SKIPPED_LINE))
+        records = records.union(skipped.select("line_text", *(F.lit(None) for _ in names[1:])))
+    return records
 
 
 def _read_or_fail(name: str, data_type: str) -> Column:
-    complaint = F.concat(F.lit(f"The sample suggested {data_type} for {name}, but it holds: "), named(name))
+    complaint = F.concat(F.lit(f"{_WRONG_GUESS} {data_type} for {name}, but it holds: "), named(name))
     return F.coalesce(read_as(named(name), data_type, EXTENDED), F.when(named(name) != "", F.raise_error(complaint)))

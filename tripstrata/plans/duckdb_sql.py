@@ -1,7 +1,7 @@
 """What the queries of this package return, stated in DuckDB's SQL for the tests."""
 
 from tripstrata.schema import TRIP_FILE_TYPES
-from tripstrata.sources.duckdb_sql import RATIO, SILVER, columns_by_name, delivered
+from tripstrata.sources.duckdb_sql import RATIO, SILVER, columns_by_name, daily_revenue, delivered
 
 CSV_TO_BRONZE = f"{delivered('inbox')} SELECT {columns_by_name(TRIP_FILE_TYPES)} FROM records"
 
@@ -25,6 +25,19 @@ DAILY_REFRESH_RERUN = f"""
     GROUP BY run_no
 """
 
+_RECEIVED = f"(SELECT arrived_at, file_name, row_no, {columns_by_name(TRIP_FILE_TYPES)} FROM records)"
+_LAST_DELIVERED = "row_number() OVER (PARTITION BY trip_id ORDER BY arrived_at DESC, file_name DESC, row_no DESC) = 1"
+
+CSV_TO_GOLD = delivered("inbox") + daily_revenue(f"(FROM {_RECEIVED} QUALIFY trip_id IS NULL OR {_LAST_DELIVERED})")
+
+WITHDRAW_DELIVERED_FILES = f"""
+    {delivered("inbox")}
+    SELECT trip_id, file_name, pickup_at, total_amount, {RATIO} AS fare_per_mile, NOT was_current AS restored
+    FROM (SELECT *, {_LAST_DELIVERED} AS was_current FROM {_RECEIVED} WHERE trip_id IS NOT NULL)
+    WHERE arrived_at::DATE NOT BETWEEN '2024-03-18' AND '2024-03-24'
+    QUALIFY {_LAST_DELIVERED}
+"""
+
 ADHOC_SQL_OVER_SILVER = f"""
     SELECT vendor_id, payment_type, count(*) AS row_count, count(fare_per_mile) AS rated_rows,
            avg(fare_per_mile) AS mean_fare_per_mile, max(fare_per_mile) AS max_fare_per_mile,

@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 from tripstrata.errors import NoInputError
 from tripstrata.functions.columns import named
 from tripstrata.functions.times import clock_time
+from tripstrata.ingest.receipt import deliveries
 from tripstrata.operators.column_types import conform, typed_column
 from tripstrata.operators.frames import small_frame
 from tripstrata.plans import adhoc, checks
 from tripstrata.plans.bronze import load_bronze, write_bronze
+from tripstrata.plans.lakehouse import Lakehouse
 from tripstrata.plans.refresh import DailyRefresh
 from tripstrata.plans.silver import TAXI_RULE, for_export, make_silver, write_silver
-from tripstrata.schema import FARE_PER_MILE, TRIP_FILE_TYPES
+from tripstrata.schema import FARE_PER_MILE, STAMP, TRIP_FILE_TYPES
 from tripstrata.sources import storage
 from tripstrata.sources.csv_folder import find_csv_files, require_csv_files
 from tripstrata.sources.datasets import dataset_path, read_dataset
 from tripstrata.sources.landing import INBOX, DeliveryReplay, LandingArchive
 from tripstrata.sources.object_store import ObjectStore, require_writable
-from tripstrata.sources.tables import read_trips, table_path
-from tripstrata.sources.workspace import new_workspace
+from tripstrata.sources.snapshots import SnapshotTable
+from tripstrata.sources.tables import read_trips, read_zones, table_path
+from tripstrata.sources.workspace import materialize, new_workspace
 
 INPUT_TABLES = ("trips", "landing_lines", "landing_files", "zones", "tariffs")
 
@@ -128,14 +131,16 @@ def daily_refresh_rerun(
     )
 
 
-def object_store_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def object_store_layers(
+    spark: SparkSession, data_dir: str, bronze_bucket: str | None = None, silver_bucket: str | None = None
+) -> DataFrame:
     """Run the daily job into two buckets after a write check, and report what each then holds.
 
-    TRIPSTRATA_BRONZE and TRIPSTRATA_SILVER name the buckets, as in ``s3a://bronze``. Where one is unset, a working
-    folder on the cluster's shared storage takes its place.
+    The buckets are addresses such as ``s3a://bronze``. Where one is not given, a working folder on the cluster's
+    shared storage takes its place.
     """
     ObjectStore.from_environment(os.environ).connect(spark)
-    buckets = [os.environ.get(f"TRIPSTRATA_{layer.upper()}") or new_workspace(spark, layer) for layer in Layers._fields]
+    buckets = [bucket or new_workspace(spark, "bucket") for bucket in (bronze_bucket, silver_bucket)]
     for bucket in buckets:
         require_writable(spark, bucket)
     layers = Layers(*map(dataset_path, buckets))
@@ -147,6 +152,40 @@ def object_store_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, reports, f"layer string, store string, {_STAMP_REPORT}").drop("processed_at")
 
 
+def csv_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the inbox's files through bronze and a merged silver to gold, each trip in its last delivered version."""
+    source, arrivals = _inbox_with_arrivals(spark, data_dir)
+    gold = new_workspace(spark, "gold")
+    Lakehouse(spark, *new_layers(spark)).run(source, read_zones(spark, data_dir), gold, arrivals)
+    return read_dataset(spark, gold).drop(STAMP)
+
+
+def withdraw_delivered_files(
+    spark: SparkSession, data_dir: str, first_day: str = "2024-03-18", last_day: str = "2024-03-24"
+) -> DataFrame:
+    """Load the inbox, withdraw the files that arrived on the given days, and return stored silver.
+
+    ``restored`` marks the trips that got an earlier version back.
+    """
+    source, arrivals = _inbox_with_arrivals(spark, data_dir)
+    lake = Lakehouse(spark, *new_layers(spark))
+    lake.load(source, arrivals)
+    register = deliveries(SnapshotTable(spark, lake.bronze))
+    names = [entry.file_name for entry in register if first_day <= entry.arrived_at[:10] <= last_day]
+    affected = materialize(read_dataset(spark, lake.silver).where(F.col("file_name").isin(names)).select("trip_id"))
+    lake.withdraw(names)
+    return (
+        for_export(read_dataset(spark, lake.silver))
+        .join(affected.withColumn("restored", F.lit(True)), "trip_id", "left")
+        .select("trip_id", "file_name", "pickup_at", "total_amount", "fare_per_mile", "restored")
+        .fillna(False, "restored")
+    )
+
+
+def _inbox_with_arrivals(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    return restored_folder(spark, data_dir, INBOX), LandingArchive.read(spark, data_dir, INBOX).files
+
+
 def empty_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the load's input check on every folder of the landing area."""
     archive = LandingArchive.read(spark, data_dir)

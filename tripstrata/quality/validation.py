@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.columns import is_finite, named
 from tripstrata.functions.trips import fare_per_mile
 from tripstrata.operators.frames import small_frame
+from tripstrata.operators.records import require_columns
 from tripstrata.plans.bronze import stamp
 from tripstrata.plans.checks import require_equal_counts
 from tripstrata.plans.silver import write_silver
@@ -50,6 +51,8 @@ def value_findings(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
     Both layers are reduced per record in one shared aggregation, so there is no join for copies to multiply in.
     """
+    for layer in (bronze, silver):
+        require_columns(layer, "record_id")
     bronze_side = bronze.select("record_id", F.lit(False).alias("in_silver"), fare_per_mile().alias("ratio"))
     silver_side = silver.select("record_id", F.lit(True).alias("in_silver"), named(FARE_PER_MILE).alias("ratio"))
     records = (

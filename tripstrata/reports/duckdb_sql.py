@@ -9,23 +9,35 @@ from tripstrata.sources.duckdb_sql import (
     RIDES,
     SILVER,
     columns_by_name,
+    daily_revenue,
     delivered,
     seconds,
 )
 
-GOLD_DAILY_REVENUE = f"""
-    SELECT pickup_at::DATE AS pickup_date, pickup_zone_id, zone_name, district, count(*) AS trip_count,
-           sum(passenger_count)::BIGINT AS passengers, sum(trip_distance) AS miles, sum(fare_amount) AS fares,
-           sum(tip_amount) AS tips, sum(total_amount) AS revenue,
-           sum(fare_amount) FILTER (trip_distance > 0)
-               / sum(trip_distance) FILTER (trip_distance > 0 AND fare_amount IS NOT NULL) AS fare_per_mile
-    FROM (SELECT * FROM {RECORDS} QUALIFY trip_id IS NULL OR {NEWEST_OF_TRIP})
-    LEFT JOIN zones ON zone_id = pickup_zone_id
-    GROUP BY ALL
-"""
+_COUNTED = f"(SELECT * FROM {RECORDS} QUALIFY trip_id IS NULL OR {NEWEST_OF_TRIP})"
+
+GOLD_DAILY_REVENUE = daily_revenue(_COUNTED)
 
 GOLD_INCREMENTAL_REFRESH = GOLD_DAILY_REVENUE
 
+GOLD_STAR_SCHEMA = f"""
+    WITH members AS (
+        SELECT row_number() OVER (ORDER BY zone_id NULLS FIRST) AS zone_key, zone_id, zone_name, district
+        FROM (SELECT zone_id FROM zones UNION SELECT unnest([pickup_zone_id, dropoff_zone_id, NULL]) FROM trips)
+        LEFT JOIN zones USING (zone_id)
+    )
+    SELECT record_id, trip_id, coalesce(strftime(pickup_at, '%Y%m%d')::BIGINT, 0) AS pickup_date_key,
+           coalesce(strftime(dropoff_at, '%Y%m%d')::BIGINT, 0) AS dropoff_date_key,
+           a.zone_key AS pickup_zone_key, b.zone_key AS dropoff_zone_key, pickup_at::DATE AS pickup_date,
+           isodow(pickup_at)::INTEGER AS pickup_weekday, dropoff_at::DATE AS dropoff_date,
+           pickup_zone_id, a.zone_name AS pickup_zone_name, a.district AS pickup_district,
+           dropoff_zone_id, b.zone_name AS dropoff_zone_name, b.district AS dropoff_district,
+           total_amount, {RATIO} AS fare_per_mile
+    FROM {_COUNTED}
+    JOIN members a ON a.zone_id IS NOT DISTINCT FROM pickup_zone_id
+    JOIN members b ON b.zone_id IS NOT DISTINCT FROM dropoff_zone_id
+"""
+
 REVENUE_SUBTOTALS = f"""
     SELECT grouping(pickup_month, vendor_id, payment_type)::INTEGER AS total_level, pickup_month, vendor_id,
            payment_type, count(*) AS row_count, count(DISTINCT cab_id) AS cabs, sum(total_amount) AS revenue,

@@ -3,12 +3,12 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.trips import pickup_date
 from tripstrata.operators.frames import small_frame, union_all
-from tripstrata.operators.records import RECENCY, latest_per_key
+from tripstrata.operators.records import counted_trips
 from tripstrata.operators.zones import with_zone_columns
 from tripstrata.plans.bronze import stamp
 from tripstrata.plans.checks import require_equal_counts
@@ -34,21 +34,23 @@ _CONTRIBUTIONS = {
     "rated_miles": "if(trip_distance > 0 AND fare_amount IS NOT NULL, trip_distance, NULL)",
 }
 
-# A record without a trip_id stands for a trip of its own.
-_TRIP_KEY = ("trip_id", "if(trip_id IS NULL, record_id, NULL) AS unkeyed_record_id")
+_TRIP_COLUMNS = ("pickup_at", "pickup_zone_id", *_SUMS.values())
 
-
-def daily_revenue(silver: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per pickup date and zone: the count and the sums of each trip's newest record, and the pooled fare per mile."""
-    records = silver.selectExpr(*_TRIP_KEY, *RECENCY, "pickup_at", "pickup_zone_id", *_SUMS.values())
-    return _gold_rows(_contributions(latest_per_key(records, ["trip_id", "unkeyed_record_id"])), zones)
+# The columns of a delivered file that gold is made from.
+GOLD_INPUT = ("trip_id", *_TRIP_COLUMNS)
 
 
 def make_gold(spark: SparkSession, silver: str, zones: DataFrame, gold: str) -> int:
-    """Replace the gold dataset from stored silver. Fails unless it accounts for every trip; returns their number."""
+    """Replace the gold dataset from stored silver. Fails unless it accounts for every trip; returns their number.
+
+    Per pickup date and zone it has the count and the sums of each trip's newest record, and the pooled fare per mile.
+    """
     storage.require_outside(spark, silver, gold)
-    records = read_dataset(spark, silver)
-    return _store(daily_revenue(records, zones), gold, records.selectExpr(*_TRIP_KEY).distinct().count())
+    trips, seen = counted_trips(read_dataset(spark, silver), *_TRIP_COLUMNS), Observation()
+    in_gold = _store(_gold_rows(_contributions(trips.observe(seen, F.expr("count(*) AS trips"))), zones), gold)
+    # A task that is run again after a lost executor is observed twice, so only a count of its own proves a difference.
+    counted = in_gold if in_gold and in_gold == seen.get["trips"] else trips.count()
+    return require_equal_counts({"silver trips": counted, "gold": in_gold})
 
 
 def update_gold(spark: SparkSession, current: Sequence[str], zones: DataFrame, file_sums: str, gold: str) -> int:
@@ -66,12 +68,13 @@ def update_gold(spark: SparkSession, current: Sequence[str], zones: DataFrame, f
         parts.append(summed.read().join(present, "file_name", "semi"))
         known = {name for (name,) in summed.read().select("file_name").distinct().collect()}
     for table in tables:
-        new_paths = [path for name, path in table.files.items() if name not in known]
+        new_paths = [name for name in table.files if name not in known]
         log.info("Summing %d of the %d files of %s", len(new_paths), len(table.files), table.location)
         trips = table.read_paths(new_paths, table.schema, file_name="file_name")
         parts.append(_added_up(_contributions(trips, "file_name"), "file_name"))
     summed.replace(union_all(parts).hint("rebalance"))
-    return _store(_gold_rows(summed.read(), zones), gold, sum(table.read().count() for table in tables))
+    in_gold = _store(_gold_rows(summed.read(), zones), gold)
+    return require_equal_counts({"silver trips": sum(table.row_count for table in tables), "gold": in_gold})
 
 
 def _contributions(trips: DataFrame, *kept: str) -> DataFrame:
@@ -89,7 +92,7 @@ def _gold_rows(contributions: DataFrame, zones: DataFrame) -> DataFrame:
     return labelled.select(*_ZONE_DAY, "zone_name", "district", "trip_count", *_SUMS, "fare_per_mile")
 
 
-def _store(rows: DataFrame, gold: str, trips: int) -> int:
+def _store(rows: DataFrame, gold: str) -> int:
+    """Returns the number of trips that the stored rows account for."""
     replace_dataset(stamp(rows), gold)
-    in_gold = read_dataset(rows.sparkSession, gold, rows.schema).agg(F.sum("trip_count")).first()[0] or 0
-    return require_equal_counts({"silver trips": trips, "gold": in_gold})
+    return read_dataset(rows.sparkSession, gold, rows.schema).agg(F.sum("trip_count")).first()[0] or 0

@@ -11,6 +11,7 @@ from tripstrata.plans.queries import stored_silver
 from tripstrata.reports import demand, fares, ratings, revenue
 from tripstrata.reports.gold import make_gold, update_gold
 from tripstrata.reports.shifts import shifts, waits_by_zone
+from tripstrata.reports.star import ENDS, Star
 from tripstrata.schema import FEEDBACK_TYPES, STAMP, TRIP_FILE_TYPES
 from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.landing import FEEDBACK, FLEETS, INBOX, LandingArchive
@@ -36,6 +37,23 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, first_run_at: s
     return read_dataset(spark, gold).drop(STAMP)
 
 
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a fact table of trips with date and zone dimensions, and return each stored fact with its members."""
+    star = Star(spark, new_workspace(spark, "gold"))
+    star.build(stored_silver(spark, data_dir), read_zones(spark, data_dir))
+    return star.resolved().selectExpr(
+        "record_id",
+        "trip_id",
+        *(f"{end}_{dimension}_key" for dimension in ("date", "zone") for end in ENDS),
+        "pickup_date.date AS pickup_date",
+        "pickup_date.weekday AS pickup_weekday",
+        "dropoff_date.date AS dropoff_date",
+        *(f"{end}_zone.{name} AS {end}_{name}" for end in ENDS for name in ("zone_id", "zone_name", "district")),
+        "total_amount",
+        "fare_per_mile",
+    )
+
+
 def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by month, vendor and payment type, with every subtotal and the grand total."""
     return revenue.subtotals(read_trips(spark, data_dir))

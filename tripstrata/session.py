@@ -1,7 +1,7 @@
 """Creating a session, and changing its settings for the length of one job."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +59,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def with_fixed_splits(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, scans of the same files are split alike. Otherwise that follows the number of executors."""
+    setting = "spark.sql.files.minPartitionNum"
+    return session_settings(spark, {setting: spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism})

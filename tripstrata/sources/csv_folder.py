@@ -1,14 +1,14 @@
 """Finding the CSV files of a source folder and reading those that share a header in one scan."""
 
+import json
 import logging
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tripstrata.errors import HeaderMismatchError, NoInputError
 from tripstrata.functions.columns import quoted
+from tripstrata.functions.csv_text import is_blank
 from tripstrata.session import session_settings
 from tripstrata.sources import storage
 from tripstrata.sources.storage import StoredFile
@@ -32,14 +33,19 @@ CSV_DIALECT = {"escape": '"'}
 # Spark's CSV reader with nothing to split or unquote: it skips headers and blank lines and leaves the rest whole.
 WHOLE_LINES = {"header": True, "sep": "\n", "quote": "", "escape": ""}
 
-_READING_FILE_STARTS = {
-    # Neither split a file nor pack several into one task.
-    "spark.sql.files.maxPartitionBytes": 2**50,
-    "spark.sql.files.openCostInBytes": 2**50,
-    "spark.sql.files.maxPartitionNum": 2**31 - 1,
-    # Adaptive execution would drop an observation together with a stage that turns out empty.
-    "spark.sql.adaptive.enabled": "false",
-}
+# Lines of tabs or other control characters. They are not blank, but Spark's CSV reader skips them as if they were.
+SKIPPED_LINE = r"\A *+[\x00-\x1f][\x00-\x20]*+\z"
+
+_WHOLE_FILE = 2**50
+
+
+class Line(NamedTuple):
+    """``block`` and ``line_no`` order a file's lines. They depend on how one query splits the files."""
+
+    file_name: str
+    block: int
+    line_no: int
+    line_text: str
 
 
 def find_csv_files(spark: SparkSession, folder: str) -> list[StoredFile]:
@@ -74,56 +80,91 @@ def text_schema(names: Sequence[str]) -> StructType:
 class CsvScan:
     """CSV files that share a header, read in one scan. ``options`` go to Spark's CSV reader.
 
-    Every file's header is compared with the first, ignoring case, by the task that reads the file's start, so
-    the check costs no pass of its own. Run actions on ``records`` inside ``reporting_header_mismatch``.
+    Unless the ``names`` of a header that all are known to have are given, every file's header is compared with the
+    first, ignoring case, by the task that reads the file's start, so the check costs no pass of its own. Run actions
+    on ``records`` inside ``reporting_header_mismatch``.
     """
 
     def __init__(
-        self, spark: SparkSession, files: Sequence[StoredFile], options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        files: Sequence[StoredFile],
+        options: Mapping[str, str] | None = None,
+        names: Sequence[str] | None = None,
     ) -> None:
         self.files = files
         self.dialect = {**CSV_DIALECT, **(options or {})}
         self._spark = spark
-        header = _first_header(spark, files, self.dialect)
-        self.names = distinct_names(header)
-        self._renamed = self.names != header
-        if self._renamed:
-            _require_one_header(spark, files, self.dialect, len(header))
+        self.names, self._is_checked = names, True
+        if names is None:
+            header = _first_header(spark, files, self.dialect)
+            self.names = distinct_names(header)
+            self._is_checked = self.names != header
+            if self._is_checked:
+                _require_one_header(spark, files, self.dialect, len(header))
 
     def records(self, types: Mapping[str, str] | None = None) -> DataFrame:
         """All records: as text, except in the columns of ``types``, where every value must be known to fit."""
         columns = ", ".join(f"{quoted(name)} {(types or {}).get(name, 'string')}" for name in self.names)
-        reader = self._spark.read.options(**{"header": True, "enforceSchema": self._renamed, **self.dialect})
+        reader = self._spark.read.options(**{"header": True, "enforceSchema": self._is_checked, **self.dialect})
         return reader.schema(columns or StructType()).csv(reader_paths(self.files))
 
-    def records_unlike(self, pattern: str) -> DataFrame:
-        """As text, the records whose line does not match ``pattern``. The other lines are never split.
 
-        Arrow's matcher reads each character once, and is on long patterns several times faster than Java's.
-        """
+def parsed_fields(line: Column | str, names: Sequence[str]) -> Column:
+    """A struct with a line's fields as text under ``names``, padded or cut as by Spark's CSV reader."""
+    columns = ", ".join(f"{quoted(name)} string" for name in names or ["_c0"])
+    return F.from_csv(line, F.lit(columns), CSV_DIALECT)
 
-        def unmatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pc.invert(pc.match_substring_regex(batch["line"], pattern)))
 
-        # Named after the header line, the one column draws no warning from Spark's header check.
-        reader = self._spark.read.options(**WHOLE_LINES).schema(text_schema([",".join(self.names)]))
-        lines = reader.csv(reader_paths(self.files)).toDF("line").mapInArrow(unmatched, "line string")
-        fields = F.from_csv("line", F.lit(text_schema(self.names).toDDL()), self.dialect)
-        return lines.select(F.inline(F.array(fields)))
+def shared_header(headers: Mapping[str, Sequence[str]]) -> list[str]:
+    """Column names for the header that all files have, given by file name. Fails if two differ by more than case."""
+    variants = {tuple(map(str.lower, headers[name])): name for name in sorted(headers, reverse=True)}
+    if len(examples := sorted(variants.values())) > 1:
+        raise HeaderMismatchError(f"The header of {examples[1]} differs from that of {examples[0]}")
+    return distinct_names(headers[examples[0]]) if examples else []
 
 
-def observe_file_starts(scan: DataFrame, rows_per_file: int, *aggregates: Column) -> dict[str, object]:
-    """The named ``aggregates`` over the first rows that ``scan`` reads from each file. The rest is never read.
+def observe_file_starts(
+    scan: DataFrame, rows_per_split: int, *aggregates: Column, split_bytes: int = _WHOLE_FILE
+) -> dict[str, object]:
+    """The named ``aggregates`` over the first rows that ``scan`` reads from each file, or from each of its splits.
 
-    A limit stops every task early but keeps the rows of one task only, so they are observed on the way to it.
+    The rest is never read. A limit stops every task early but keeps the rows of one task only, so they are observed
+    on the way to it.
     """
     seen = Observation()
-    with session_settings(scan.sparkSession, _READING_FILE_STARTS):
-        scan.observe(seen, *aggregates).limit(rows_per_file).write.format("noop").mode("overwrite").save()
+    one_split_per_task = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": split_bytes,
+        "spark.sql.files.maxPartitionNum": 2**31 - 1,
+        # Adaptive execution would drop an observation together with a stage that turns out empty.
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with session_settings(scan.sparkSession, one_split_per_task):
+        scan.observe(seen, *aggregates).limit(rows_per_split).write.format("noop").mode("overwrite").save()
     return seen.get
 
 
+def first_lines(
+    spark: SparkSession, files: Sequence[StoredFile], count: int, split_bytes: int = _WHOLE_FILE
+) -> list[Line]:
+    """The first ``count`` lines that are not blank of each file, or of each of its splits, in order."""
+    filled = text_lines(spark, files).where(~is_blank("line_text"))
+    gathered = F.to_json(F.collect_list(F.array(*(F.col(name).cast("string") for name in Line._fields))))
+    found = observe_file_starts(filled, count, gathered.alias("lines"), split_bytes=split_bytes)["lines"]
+    return sorted({Line(name, int(block), int(line_no), text) for name, block, line_no, text in json.loads(found)})
+
+
+def text_lines(spark: SparkSession, files: Sequence[StoredFile], line_end: str | None = None) -> DataFrame:
+    """Every physical line, with the columns of ``Line``."""
+    return spark.read.text(reader_paths(files), lineSep=line_end).select(
+        source_file_name().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def distinct_names(header: Sequence[str | None]) -> list[str]:
     """Column names for a header: a repeated name gets its position appended, an empty one becomes ``_c<position>``."""
     uses = Counter(name.lower() for name in header if name)

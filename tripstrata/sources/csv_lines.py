@@ -4,25 +4,35 @@ However many files and headers there are, they are read in one scan, and a large
 Headers are found once, stored as a table with one row per file, and joined to the records.
 """
 
+import math
+from collections import defaultdict
+from collections.abc import Collection
 from datetime import datetime, timedelta
 from functools import cached_property
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.csv_text import is_blank, split_fields
-from tripstrata.operators.frames import broadcast_if_small, small_frame
+from tripstrata.operators.frames import broadcast_if_small, small_frame, union_all
 from tripstrata.sources.csv_folder import (
+    SKIPPED_LINE,
     WHOLE_LINES,
-    observe_file_starts,
+    first_lines,
     reader_paths,
     require_csv_files,
     source_file_name,
+    text_lines,
 )
 from tripstrata.sources.workspace import materialize
 
-# From this mean file size on, fetching a few lines from the start of each file is cheaper than a scan of all.
-STOP_EARLY_FROM_BYTES = 32 * 2**20
+_LINE = "file_name string, block bigint, line_no bigint, line_text string"
+
+# A file is sampled at about this many places, which lie at least this far apart.
+_SAMPLED_PLACES = 16
+_LEAST_SPACING_BYTES = 2**15
+_FILES_SAMPLED_AT_ONCE = 256
 
 
 class CsvLines:
@@ -70,47 +80,67 @@ class CsvFolderLines(CsvLines):
     """The CSV files directly in a folder.
 
     ``register`` gives file_id and arrived_at for every file_name. Without it, files are numbered by name and
-    count as arrived when last modified. A line's place depends on how a query splits the files, so places
-    order the lines within one query and must not be carried into another.
+    count as arrived when last modified. With ``only``, files of other names are left out. A line's place depends on
+    how a query splits the files, so places order the lines within one query and must not be carried into another.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, register: DataFrame | None = None, line_end: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        register: DataFrame | None = None,
+        line_end: str | None = None,
+        only: Collection[str] | None = None,
     ) -> None:
-        found = require_csv_files(spark, folder)
         self.folder = folder
-        self._paths = reader_paths(found)
-        self._mean_size = sum(file.size for file in found) / len(found)
+        self._spark = spark
+        self._found = [file for file in require_csv_files(spark, folder) if only is None or file.name in only]
         listed = small_frame(
             spark,
             [
                 (number, file.name, datetime(1970, 1, 1) + timedelta(milliseconds=file.modified_ms))
-                for number, file in enumerate(found, start=1)
+                for number, file in enumerate(self._found, start=1)
             ],
             "file_id bigint, file_name string, arrived_at timestamp_ntz",
         )
         files = listed if register is None else _registered(listed, register)
-        self._scan = spark.read.text(self._paths, lineSep=line_end).select(
-            source_file_name().alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line_text"),
-        )
-        super().__init__(files, _with_file_id(self._scan, files))
+        super().__init__(files, _with_file_id(text_lines(spark, self._found, line_end), files))
 
     def leading_lines(self, count: int) -> DataFrame:
-        if self._mean_size < STOP_EARLY_FROM_BYTES:
-            return self.filled_lines
-        filled = self._scan.where(~is_blank("line_text"))
-        starts = observe_file_starts(filled, count, F.collect_list(F.struct("*")).alias("lines"))["lines"]
-        schema = "file_name string, block bigint, line_no bigint, line_text string"
-        return _with_file_id(small_frame(self.files.sparkSession, set(starts), schema), self.files)
+        return _with_file_id(small_frame(self._spark, first_lines(self._spark, self._found, count), _LINE), self.files)
 
     @property
     def records(self) -> DataFrame:
-        reader = self.files.sparkSession.read.options(**WHOLE_LINES).schema("line_text string")
-        records = reader.csv(self._paths).select(source_file_name().alias("file_name"), "line_text")
-        return _with_file_id(records, self.files)
+        reader = self._spark.read.options(**WHOLE_LINES).schema("line_text string")
+        records = reader.csv(reader_paths(self._found)).select(source_file_name().alias("file_name"), "line_text")
+        return _with_file_id(records, self.files).unionByName(self._skipped_records)
+
+    @cached_property
+    def _skipped_records(self) -> DataFrame:
+        skipped = self.lines.where(F.col("line_text").rlike(SKIPPED_LINE))
+        return materialize(skipped.select("file_id", "line_text"), "skipped")
+
+    def sample(self, records_per_file: int) -> DataFrame:
+        """Each file's header and about ``records_per_file`` of its records. The rest of it is never read.
+
+        The records stand at evenly spaced places, whose distance follows from the file's size. Columns: file_id,
+        line_text, ``is_header``, and ``is_whole``, which is true if nothing was left out up to the next place.
+        """
+        by_spacing, parts = defaultdict(list), []
+        for file in self._found:
+            spacing = max(2 ** (file.size // _SAMPLED_PLACES).bit_length(), _LEAST_SPACING_BYTES)
+            places = 2 ** round(math.log2(file.size // spacing + 1))
+            by_spacing[spacing, math.ceil(records_per_file / places) + 1].append(file)
+        for (spacing, count), files in by_spacing.items():
+            for some in batched(files, _FILES_SAMPLED_AT_ONCE):
+                lines, rows = first_lines(self._spark, some, count, spacing), []
+                headers = {line.file_name: line for line in reversed(lines)}
+                for (name, _), grouped in groupby(lines, key=lambda line: line[:2]):
+                    run = list(grouped)
+                    rows += [(name, line.line_text, line == headers[name], len(run) < count) for line in run]
+                schema = "file_name string, line_text string, is_header boolean, is_whole boolean"
+                parts.append(materialize(small_frame(self._spark, rows, schema), "sample"))
+        return _with_file_id(union_all(parts), self.files)
 
 
 def _with_file_id(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -33,6 +33,18 @@ def seconds(start: str, end: str) -> str:
     return f"((epoch_us({end}) - epoch_us({start})) / 1e6)"
 
 
+def daily_revenue(counted_trips: str) -> str:
+    return f"""
+        SELECT pickup_at::DATE AS pickup_date, pickup_zone_id, zone_name, district, count(*) AS trip_count,
+               sum(passenger_count)::BIGINT AS passengers, sum(trip_distance) AS miles, sum(fare_amount) AS fares,
+               sum(tip_amount) AS tips, sum(total_amount) AS revenue,
+               sum(fare_amount) FILTER (trip_distance > 0)
+                   / sum(trip_distance) FILTER (trip_distance > 0 AND fare_amount IS NOT NULL) AS fare_per_mile
+        FROM {counted_trips} LEFT JOIN zones ON zone_id = pickup_zone_id
+        GROUP BY ALL
+    """
+
+
 def read_as(field: str, data_type: str) -> str:
     name, pattern = _READABLE[data_type]
     return f"CASE WHEN regexp_full_match({field}, '{pattern}') THEN try_cast({field} AS {name}) END"

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripstrata.errors import StorageError
 from tripstrata.operators.frames import broadcast_if_small
 from tripstrata.sources import storage
 from tripstrata.sources.csv_folder import CSV_FILE_NAME
 from tripstrata.sources.csv_lines import CsvLines
 from tripstrata.sources.tables import read_table
-from tripstrata.sources.workspace import new_workspace
+from tripstrata.sources.workspace import materialize, new_workspace
 
 # The folders of the landing area: vendors' trip files, fleets' trip files with headers of their own, riders' comments.
 INBOX = "inbox"
@@ -52,16 +53,24 @@ class LandingArchive:
         return CsvLines(files, _lines_of(files, self.lines))
 
     def restore(self, root: str | None = None) -> str:
-        """Write every file to ``root/folder/file_name`` and return the root, by default a new working folder."""
+        """Write every file to ``root/folder/file_name`` and return the root, by default a new working folder.
+
+        Lines are put in order block by block, so a large file is sorted by many tasks. Fails unless every file
+        then has the size of its lines.
+        """
         spark = self.files.sparkSession
         root = root or new_workspace(spark, "landing")
         paths = self.files.select("file_id", _relative_path().alias("path"))
-        lines = _lines_of(self.files, self.lines)
-        address = storage.qualified(spark, root)
-        if address.startswith("file:"):
-            _restore_in_blocks(paths, lines, address.removeprefix("file:"))
+        blocks = _lines_of(self.files, self.lines).groupBy("file_id", "block")
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+        texts = blocks.agg(F.array_join(in_order, "\n").alias("text"))
+        sizes = materialize(blocks.agg(F.sum(F.octet_length("line_text") + 1).alias("size")), "blocks")
+        due = paths.join(sizes, "file_id", "left").groupBy("file_id", "path").agg(F.sum("size").alias("size")).collect()
+        if storage.qualified(spark, root).startswith("file:"):
+            _restore_in_place(paths, texts, sizes, root)
         else:
-            _restore_as_streams(paths, lines, root)
+            _restore_as_streams(due, texts, root)
+        _require_sizes(spark, root, due)
         return root
 
 
@@ -97,23 +106,24 @@ def _relative_path() -> Column:
     return F.when(leads_outside, F.raise_error(F.concat(F.lit("Path leaves the landing area: "), path))).otherwise(path)
 
 
-def _restore_in_blocks(paths: DataFrame, lines: DataFrame, root: str) -> None:
+def _restore_in_place(paths: DataFrame, texts: DataFrame, sizes: DataFrame, root: str) -> None:
     """On a shared mount, many tasks write one file at once, each block at its own byte offset."""
-    blocks = lines.groupBy("file_id", "block")
-    texts = blocks.agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("lines"))
-    earlier_blocks = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.agg(F.sum(F.octet_length("line_text") + 1).alias("size")).withColumn(
-        "offset", F.coalesce(F.sum("size").over(earlier_blocks), F.lit(0))
-    )
-    content = F.concat(F.array_join("lines.line_text", "\n"), F.lit("\n")).cast("binary")
-    pieces = texts.join(offsets, ["file_id", "block"]).join(broadcast_if_small(paths), "file_id")
-    pieces = pieces.select("path", "offset", content.alias("content"))
+    spark = paths.sparkSession
+    so_far = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
+    places = broadcast_if_small(sizes.withColumn("offset", so_far - F.col("size")))
+    pieces = texts.join(places, ["file_id", "block"]).join(broadcast_if_small(paths), "file_id")
+    pieces = pieces.select("path", "offset", F.concat("text", F.lit("\n")).cast("binary").alias("content"))
     empty_starts = paths.select("path", F.lit(0).alias("offset"), F.lit(b"").alias("content"))
-    pieces.unionByName(empty_starts).foreachPartition(lambda rows: _write_pieces(root, rows))
+    with storage.temporary_folder(spark, root, "_restoring") as mark:
+        local_mark = storage.qualified(spark, mark).removeprefix("file:")
+        pieces.unionByName(empty_starts).foreachPartition(lambda rows: _write_pieces(local_mark, rows))
 
 
-def _write_pieces(root: str, pieces: Iterable[Row]) -> None:
-    """A repeated task writes the same bytes to the same places."""
+def _write_pieces(mark: str, pieces: Iterable[Row]) -> None:
+    """Write beside the folder ``mark``. A repeated task writes the same bytes to the same places."""
+    root = os.path.dirname(mark)
+    if not os.path.isdir(mark):
+        raise OSError(f"{root} is not shared by all machines")
     for path, offset, content in pieces:
         target = f"{root}/{path}"
         os.makedirs(os.path.dirname(target), exist_ok=True)
@@ -122,16 +132,25 @@ def _write_pieces(root: str, pieces: Iterable[Row]) -> None:
             file.write(content)
 
 
-def _restore_as_streams(paths: DataFrame, lines: DataFrame, root: str) -> None:
-    """HDFS and object stores take a file from one writer only, so its lines are sorted on disk and streamed."""
-    spark = lines.sparkSession
-    parts = storage.child(root, "_parts")
-    ordered = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
-    ordered.select("file_id", "line_text").write.partitionBy("file_id").text(parts)
-    for file_id, path in paths.toLocalIterator():
-        written = storage.list_files(spark, storage.child(parts, f"file_id={file_id}"))
-        part = next((file for file in written if file.name.startswith("part-")), None)
-        if part:
-            storage.move(spark, part.path, storage.child(root, path))
-        else:
-            storage.write_text(spark, storage.child(root, path), "")
+def _restore_as_streams(files: Iterable[Row], texts: DataFrame, root: str) -> None:
+    """HDFS and object stores take a file from one writer only, which gets its finished blocks in order."""
+    spark = texts.sparkSession
+    ordered = texts.repartition("file_id").sortWithinPartitions("file_id", "block").drop("block")
+    with storage.temporary_folder(spark, root, "_restoring") as folder:
+        parts = storage.child(folder, "parts")
+        ordered.write.partitionBy("file_id").options(maxRecordsPerFile=0, compression="none").text(parts)
+        written = {path.partition("/")[0]: path for path in storage.data_files(spark, parts)}
+        for file in files:
+            if part := written.get(f"file_id={file.file_id}"):
+                storage.move(spark, storage.child(parts, part), storage.child(root, file.path))
+            else:
+                storage.write_text(spark, storage.child(root, file.path), "")
+
+
+def _require_sizes(spark: SparkSession, root: str, files: Iterable[Row]) -> None:
+    due = {storage.child(root, file.path): file.size or 0 for file in files}
+    folders = {address.rpartition("/")[0] for address in due}
+    found = {(folder, file.name): file.size for folder in folders for file in storage.list_files(spark, folder)}
+    for address, size in due.items():
+        if (restored := found.get(tuple(address.rsplit("/", 1)))) != size:
+            raise StorageError(f"{address} was restored with {restored} bytes instead of {size}")

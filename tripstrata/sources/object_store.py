@@ -3,18 +3,36 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tripstrata.errors import StorageError
+from tripstrata.operators.frames import small_frame
 from tripstrata.sources import storage
-from tripstrata.sources.datasets import count_rows
 
 log = logging.getLogger(__name__)
 
-_PROBE_ROWS = 2
+PROBE_DATASET = "test.parquet"
+PROBE_ROWS = (("test", 1), ("data", 2))
+
+# Hadoop settings for one attempt and five-second timeouts, in clients that are not shared with other jobs.
+IMPATIENT = {
+    "fs.s3a.impl.disable.cache": "true",
+    "fs.s3a.attempts.maximum": "0",
+    "fs.s3a.retry.limit": "0",
+    "fs.s3a.retry.throttle.limit": "0",
+    "fs.s3a.connection.establish.timeout": "5000",
+    "fs.s3a.connection.timeout": "5000",
+    "fs.s3a.connection.request.timeout": "5000",
+    "fs.hdfs.impl.disable.cache": "true",
+    "ipc.client.connect.max.retries": "0",
+    "ipc.client.connect.max.retries.on.timeouts": "0",
+    "ipc.client.connect.timeout": "5000",
+    "ipc.client.rpc-timeout.ms": "5000",
+}
 
 
 @dataclass(frozen=True)
@@ -62,15 +80,40 @@ class ObjectStore:
             configuration.set(name, value)
 
 
-def require_writable(spark: SparkSession, layer: str) -> None:
-    """Have executors write a tiny dataset into a hidden folder of ``layer`` and read it back."""
+class WriteCheck(NamedTuple):
+    """``probe_rows`` are those read back, and ``failure_reason`` is null exactly if the location is writable."""
+
+    writable: bool
+    attempts: int
+    probe_rows: int | None
+    failure_reason: str | None
+
+
+def check_writing(spark: SparkSession, layer: str, store: ObjectStore = ObjectStore()) -> WriteCheck:
+    """Have an executor replace the two-row dataset ``test.parquet`` in ``layer``, once, and read it back.
+
+    The check has a client of its own, with the settings of ``store`` over the session's and with ``IMPATIENT``, so
+    a dead endpoint fails within seconds while other jobs keep their retries. Nothing else in the layer is touched.
+    """
+    probe = storage.child(layer, PROBE_DATASET)
+    options = store.hadoop_settings() | IMPATIENT
+    rows = small_frame(spark, PROBE_ROWS, "col1 string, col2 bigint")
     try:
-        with storage.temporary_folder(spark, layer, "_write_check") as folder:
-            probe = storage.child(folder, "probe")
-            spark.range(_PROBE_ROWS, numPartitions=1).write.parquet(probe)
-            read_back = count_rows(spark, probe)
-    except (Py4JJavaError, PySparkException) as error:
-        raise StorageError(f"Cannot write to {layer}") from error
-    if read_back != _PROBE_ROWS:
-        raise StorageError(f"Wrote {_PROBE_ROWS} rows to {layer} but read back {read_back}")
+        rows.coalesce(1).write.options(**options).mode("overwrite").parquet(probe)
+        reader = spark.read.options(**options).schema(rows.schema)
+        read_back = reader.parquet(storage.without_wildcards(probe)).collect()
+    except Py4JJavaError as error:
+        return WriteCheck(False, 1, None, error.java_exception.toString().partition("\n")[0])
+    except PySparkException as error:
+        return WriteCheck(False, 1, None, f"{type(error).__name__}: {error}".partition("\n")[0])
+    if sorted(read_back) != sorted(PROBE_ROWS):
+        return WriteCheck(False, 1, None, f"Read back {len(read_back)} rows other than those written")
+    return WriteCheck(True, 1, len(read_back), None)
+
+
+def require_writable(spark: SparkSession, layer: str) -> None:
+    """Fail, naming the cause, unless ``check_writing`` succeeds."""
+    outcome = check_writing(spark, layer)
+    if not outcome.writable:
+        raise StorageError(f"Cannot write to {layer}: {outcome.failure_reason}")
     log.info("Write check passed for %s", layer)

@@ -1,139 +1,222 @@
-"""Parquet tables that change in one step.
+"""Folders of Parquet files in which some files can be exchanged for others in one step.
 
-New files are written under ``_data`` and become part of the table when a journal entry under ``_snapshots``
-lists them. Until then readers see the earlier files, so a job that stops midway does no harm. Files are never
-deleted here; ``superseded_files`` names those that a retention rule may expire. One writer at a time.
+The folder holds exactly the current rows, so any Parquet reader can use it. New files are written under ``_staged``.
+A journal entry then names them and the files that they replace, and from that moment the change counts. Last, the
+old files move to ``_superseded`` and the new ones into the folder. A job that stops before the entry does no harm. If
+it stops after, this class still reads the right rows, and the next writer finishes the moves.
+
+Nothing is deleted here; ``superseded_files`` names what a retention rule may expire. One writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.errors import StorageError
-from tripstrata.operators.frames import matching_keys
+from tripstrata.operators.frames import broadcast_if_small, matching_keys, union_all
 from tripstrata.sources import storage
 from tripstrata.sources.journal import Journal
+from tripstrata.sources.workspace import temporary_table
 
-_DATA_FOLDER = "_data"
+_STAGED_FOLDER = "_staged"
+_SUPERSEDED_FOLDER = "_superseded"
 _JOURNAL_FOLDER = "_snapshots"
 
 
+class Staged(NamedTuple):
+    """Rows that have been written to a ``folder`` of the table but are not part of it yet."""
+
+    folder: str
+    rows: int
+    schema: StructType
+    divided_by: Sequence[str]
+
+
 class SnapshotTable:
-    """The table at ``location`` as of its newest snapshot. Paths within it are relative to the location."""
+    """The table at ``location`` as of its last change. Paths within it are relative to the location."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
         self._journal = Journal(spark, storage.child(location, _JOURNAL_FOLDER))
+        self._found: dict[str, str] | None = None
 
     @property
     def exists(self) -> bool:
+        """False for a plain dataset too, until it is first changed in this way."""
         return self._journal.number > 0
 
     @property
     def paths(self) -> list[str]:
-        """The files, or the one partitioned folder, that make up the table."""
-        return self._journal.entry.get("paths", [])
+        """The files that make up the table."""
+        return sorted(self._folder_of_path())
 
     @property
-    def files(self) -> dict[str, str]:
-        """The path of each file by its name. A location that was written in another way is refused."""
-        if self.exists:
-            foreign = any(not path.endswith(".parquet") for path in self.paths)
-        else:
-            foreign = storage.exists(self.spark, self.location) and self.read_paths([""], StructType()).inputFiles()
-        if foreign:
+    def files(self) -> list[str]:
+        """The ``paths``, which are bare names. A location that is divided or was written in another way is refused."""
+        if self.divided_by or (self.paths and not self.exists):
             raise StorageError(f"{self.location} holds a dataset that another kind of job maintains")
-        return {path.rpartition("/")[2]: path for path in self.paths}
+        return self.paths
 
     @property
     def schema(self) -> StructType:
         if not self.exists:
-            raise StorageError(f"No snapshot has been published at {self.location}")
+            raise StorageError(f"No merged or compacted table at {self.location}")
         return StructType.fromJson(self._journal.entry["schema"])
 
+    @property
+    def divided_by(self) -> list[str]:
+        return self._journal.entry.get("divided_by", [])
+
+    @property
+    def is_rewritten(self) -> bool:
+        """False as long as files have only been added, and not by ``upsert``."""
+        return self.notes.get("rewritten", False)
+
+    @property
+    def row_count(self) -> int:
+        """The rows that all changes so far add up to, whatever the folder holds now."""
+        return self._journal.entry["rows"] if self.exists else self._count(self.paths)
+
+    @property
+    def notes(self) -> dict:
+        """What the table's writers have stored together with their changes."""
+        return self._journal.entry.get("notes", {})
+
     def read(self) -> DataFrame:
-        return self.read_paths(self.paths, self.schema)
+        if self._journal.entry.get("moves"):
+            return self.read_paths(self.paths, self.schema)
+        return self.spark.read.schema(self.schema).parquet(storage.without_wildcards(self.location))
 
-    def read_paths(self, paths: Sequence[str], schema: StructType, file_name: str | None = None) -> DataFrame:
+    def read_paths(self, paths: Collection[str], schema: StructType, file_name: str | None = None) -> DataFrame:
         """The rows at ``paths``; with ``file_name``, also a column of that name that tells each row's file."""
         if not paths:
-            rows, source = self.spark.createDataFrame([], schema).limit(0), F.lit("")
-        else:
-            locations = [storage.without_wildcards(storage.child(self.location, path)) for path in paths]
-            rows, source = self.spark.read.schema(schema).parquet(*locations), F.col("_metadata.file_name")
-        return rows.withColumn(file_name, source) if file_name else rows
-
-    def write_folder(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write ``rows`` into a new folder that readers do not see yet, and return its path."""
-        folder = storage.child(_DATA_FOLDER, uuid.uuid4().hex)
-        rows.write.partitionBy(*partition_by).parquet(storage.child(self.location, folder))
-        return folder
-
-    def publish(self, paths: Sequence[str], schema: StructType, batch_id: int | None = None) -> None:
-        """Make ``paths`` the content of the table."""
-        self._journal.append({"paths": list(paths), "schema": schema.jsonValue(), "batch_id": batch_id})
+            rows = self.spark.createDataFrame([], schema).limit(0)
+            return rows.withColumn(file_name, F.lit("")) if file_name else rows
+        folder_of, parts = self._folder_of_path(), []
+        for folder in {folder_of[path] for path in paths}:
+            files = [storage.child(folder, path) for path in paths if folder_of[path] == folder]
+            reader = self.spark.read.schema(schema).option("basePath", folder)
+            rows = reader.parquet(*map(storage.without_wildcards, files))
+            parts.append(rows.withColumn(file_name, F.col("_metadata.file_name")) if file_name else rows)
+        return union_all(parts)
+
+    def stage(self, rows: DataFrame, divided_by: Sequence[str] = ()) -> Staged:
+        """Write ``rows`` where readers do not see them yet."""
+        folder, written = storage.child(_STAGED_FOLDER, uuid.uuid4().hex), Observation()
+        writer = rows.observe(written, F.count(F.lit(1)).alias("rows")).write.partitionBy(*divided_by)
+        writer.parquet(storage.child(self.location, folder))
+        return Staged(folder, written.get["rows"], rows.schema, divided_by)
+
+    def publish(self, staged: Staged, replaced: Collection[str] = (), notes: Mapping | None = None) -> None:
+        """Put the ``staged`` files in place of those ``replaced``, and store ``notes`` in the same step."""
+        self.finish_moves()
+        self._journal.append(
+            {
+                "schema": staged.schema.jsonValue(),
+                "divided_by": list(staged.divided_by),
+                "rows": self.row_count - self._count(replaced) + staged.rows,
+                "notes": {**self.notes, "rewritten": self.is_rewritten or bool(replaced), **(notes or {})},
+                "moves": {"staged": staged.folder, "replaced": sorted(replaced)},
+            }
+        )
+        self.finish_moves()
+
+    def finish_moves(self) -> None:
+        """Make the folder show the last change to every reader. It can be stopped and repeated at any point."""
+        if not (moves := self._journal.entry.get("moves")):
+            return
+        self._found = None
+        staged = storage.child(self.location, moves["staged"])
+        superseded = storage.child(self.location, _SUPERSEDED_FOLDER, str(self._journal.number))
+        storage.move_files(self.spark, moves["replaced"], self.location, superseded)
+        storage.move_files(self.spark, storage.data_files(self.spark, staged), staged, self.location)
+        self._journal.append({**self._journal.entry, "moves": None})
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be read from the table itself, its whole content."""
-        self.publish(self._write_files(rows), rows.schema)
+        self.publish(self.stage(rows), self.files)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``. A micro-batch that comes again is skipped."""
         if not self._skips(rows, batch_id):
-            self.publish([*self.files.values(), *self._write_files(rows)], rows.schema, batch_id)
+            staged = self.stage(self._with_stored_columns(rows))
+            if staged.rows or not self.exists:
+                self.publish(staged, notes={"batch_id": batch_id})
 
     def upsert(
-        self, changes: DataFrame, keys: Sequence[str], cluster_by: Sequence[str], batch_id: int | None = None
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        cluster_by: Sequence[str],
+        batch_id: int | None = None,
+        newer_by: Sequence[str] = (),
     ) -> None:
         """Add ``changes``, one row per key, in place of the stored rows with those keys. Null equals null.
 
-        The changes are computed and written once. Only files that lose a row are rewritten, in ranges of
+        With ``newer_by``, a change counts only if it is greater in those columns than the stored row. The stored
+        keys are read once. Only files that lose a row are rewritten, together with the new rows and in ranges of
         ``cluster_by``, so that old rows settle in files which later upserts leave alone.
         """
-        if not self.exists:
-            self.append(changes, batch_id)
-        elif not self._skips(changes, batch_id):
-            self._replace_rows(changes, keys, cluster_by, batch_id)
+        if self._skips(changes, batch_id):
+            return
+        notes = {"batch_id": batch_id, "rewritten": True}
+        with temporary_table(changes, "changes") as new:
+            if not self.files:
+                self.publish(self.stage(new.repartitionByRange(*cluster_by)), notes=notes)
+                return
+            with temporary_table(self._matches(new, keys, newer_by), "matches") as matches:
+                by_file = matches.groupBy("_file").agg(F.count_if("_wins"), F.count_if(~F.col("_wins"))).collect()
+                touched, outdated = [file for file, wins, _ in by_file if wins], sum(row[2] for row in by_file)
+                if not touched and outdated == new.count():
+                    return
+                beaten, beating = (broadcast_if_small(matches.where(test)) for test in ("_wins", "NOT _wins"))
+                survivors = matching_keys(self.read_paths(touched, self.schema), beaten, keys, "anti")
+                winners = matching_keys(new, beating, keys, "anti") if outdated else new
+                rows = survivors.unionByName(winners, allowMissingColumns=True).repartitionByRange(*cluster_by)
+                self.publish(self.stage(rows), touched, notes)
 
     def superseded_files(self) -> list[str]:
-        """Addresses of the Parquet files at this location that the newest snapshot does not use."""
-        used = set(self.read().inputFiles())
-        reader = self.spark.read.schema(StructType()).option("recursiveFileLookup", True)
-        present = reader.parquet(self.location, storage.child(self.location, _DATA_FOLDER, "*")).inputFiles()
-        return sorted(unquote(urlsplit(file).geturl()) for file in present if file not in used)
+        """Addresses of the Parquet files at this location that the table no longer uses, or never came to use."""
+        used = {storage.child(folder, path) for path, folder in self._folder_of_path().items()}
+        folders = (storage.child(self.location, name) for name in (_STAGED_FOLDER, _SUPERSEDED_FOLDER))
+        present = {storage.child(folder, path) for folder in folders for path in storage.data_files(self.spark, folder)}
+        return sorted(present - used)
+
+    def _folder_of_path(self) -> dict[str, str]:
+        """Where each current file is: at the location, unless its move is still to come."""
+        if self._found is None:
+            moves = self._journal.entry.get("moves") or {}
+            folders = [storage.child(self.location, moves["staged"]), self.location] if moves else [self.location]
+            self._found = {path: folder for folder in folders for path in storage.data_files(self.spark, folder)}
+            for path in moves.get("replaced", ()):
+                self._found.pop(path, None)
+        return self._found
+
+    def _count(self, paths: Collection[str]) -> int:
+        return self.read_paths(paths, StructType()).count() if paths else 0
+
+    def _with_stored_columns(self, rows: DataFrame) -> DataFrame:
+        return self.read_paths([], self.schema).unionByName(rows, allowMissingColumns=True) if self.files else rows
+
+    def _matches(self, new: DataFrame, keys: Sequence[str], newer_by: Sequence[str]) -> DataFrame:
+        """The stored ``keys`` that ``new`` has too, with their ``_file`` and whether the new row ``_wins``."""
+        stored = self.read_paths(self.files, self.schema, file_name="_file")
+        offered = broadcast_if_small(new.select(F.struct(*keys, *newer_by).alias("_new")))
+        wins = F.struct(*(f"_new.{name}" for name in newer_by)) > F.struct(*newer_by) if newer_by else F.lit(True)
+        matched = stored.join(offered, [F.col(key).eqNullSafe(F.col(f"_new.{key}")) for key in keys])
+        return matched.select(*keys, "_file", wins.alias("_wins"))
 
     def _skips(self, rows: DataFrame, batch_id: int | None) -> bool:
         """True if the table holds this micro-batch already. Its rows are still computed, for the stream's state."""
-        last = self._journal.entry.get("batch_id")
+        last = self.notes.get("batch_id")
         if batch_id is None or last is None or batch_id > last:
             return False
         if batch_id < last:
             raise StorageError(f"{self.location} is ahead of the stream; it was written with another checkpoint")
         rows.write.format("noop").mode("overwrite").save()
         return True
-
-    def _write_files(self, rows: DataFrame) -> list[str]:
-        folder = self.write_folder(rows)
-        written = storage.list_files(self.spark, storage.child(self.location, folder))
-        return [storage.child(folder, file.name) for file in written if file.name.endswith(".parquet")]
-
-    def _replace_rows(
-        self, changes: DataFrame, keys: Sequence[str], cluster_by: Sequence[str], batch_id: int | None
-    ) -> None:
-        kept, added = self.files, self._write_files(changes)
-        new = self.read_paths(added, changes.schema)
-        # This reads only the key columns and fetches at most one name per file of the table.
-        located = self.read_paths(self.paths, self.schema, file_name="_file_name")
-        names = matching_keys(located, new, keys, "semi").select("_file_name").distinct()
-        if touched := [kept.pop(name) for (name,) in names.collect()]:
-            survivors = matching_keys(self.read_paths(touched, self.schema), new, keys, "anti")
-            added += self._write_files(survivors.repartitionByRange(*cluster_by))
-        elif new.isEmpty():
-            return
-        schema = self.read_paths([], self.schema).unionByName(new, allowMissingColumns=True).schema
-        self.publish([*kept.values(), *added], schema, batch_id)

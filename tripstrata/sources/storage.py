@@ -2,16 +2,23 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tripstrata.errors import StorageError
 
+# On an object store a move is a copy, and mostly waiting.
+_MOVES_AT_ONCE = 16
+_SCHEME_AND_HOST = re.compile(r"\A[^:/]+:(?://[^/]*)?")
+
 
 @dataclass(frozen=True)
 class StoredFile:
@@ -101,6 +108,32 @@ def list_files(spark: SparkSession, folder: str) -> list[StoredFile]:
     return sorted(files, key=lambda file: file.name)
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths, relative to ``folder``, of all files in and below it that Spark's readers do not hide."""
+    if not exists(spark, folder):
+        return []
+    reader = spark.read.schema(StructType()).option("recursiveFileLookup", True)
+    addresses = reader.parquet(without_wildcards(folder)).inputFiles()
+    root = child(_SCHEME_AND_HOST.sub("", qualified(spark, folder)), "")
+    return [unquote(_SCHEME_AND_HOST.sub("", address)).removeprefix(root) for address in addresses]
+
+
+def move_files(spark: SparkSession, paths: Sequence[str], origin: str, target: str) -> None:
+    """Move files to the same relative ``paths`` in another folder. Those that are there already are passed over."""
+    file_system, _ = _resolve(spark, origin)
+
+    def move_one(path: str) -> None:
+        source, destination = _path(spark, child(origin, path)), _path(spark, child(target, path))
+        is_due = file_system.exists(source)
+        if not (file_system.rename(source, destination) if is_due else file_system.exists(destination)):
+            raise StorageError(f"Cannot move {path} from {origin} to {target}")
+
+    for folder in {path.rpartition("/")[0] for path in paths}:
+        file_system.mkdirs(_path(spark, child(target, folder)))
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(move_one, paths))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new address, which must be free."""
     file_system, source_path = _resolve(spark, source)
@@ -149,3 +182,16 @@ def require_outside(spark: SparkSession, source: str, target: str) -> None:
     """Fail if replacing ``target`` would destroy ``source``."""
     if child(qualified(spark, source), "").startswith(child(qualified(spark, target), "")):
         raise StorageError(f"Refusing to replace {target}: it holds {source}")
+
+
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Fail if ``folder`` is a path on this machine that the executors of a cluster do not see."""
+    is_one_machine = re.fullmatch(r"local(\[.*])?", spark.sparkContext.master)
+    if is_one_machine or not qualified(spark, folder).startswith("file:"):
+        return
+    with temporary_folder(spark, folder, "probe") as probe:
+        write_text(spark, child(probe, "mark"), "mark")
+        try:
+            spark.read.text(without_wildcards(probe)).count()
+        except (Py4JJavaError, PySparkException) as error:
+            raise StorageError(f"The executors do not see the folder {folder}") from error

@@ -29,6 +29,7 @@ def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
+        storage.require_shared(spark, shared)
         _application_folders[owner] = storage.make_application_folder(spark, shared, "tripstrata")
     return _application_folders[owner]
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripstrata.functions.times import HOUR_SECONDS, clock_time, seconds_between, time_slot
+from tripstrata.operators.frames import broadcast_if_small
+from tripstrata.sources import storage
 from tripstrata.sources.snapshots import SnapshotTable
 from tripstrata.sources.workspace import temporary_table
 from tripstrata.streaming.settings import StreamSettings
@@ -20,36 +22,45 @@ def start_correction_alerts(trips: DataFrame, alerts: str, history: str, setting
     """Append to ``alerts`` each pair of a trip's records that were received within 72 hours with different totals.
 
     Either record of a pair may come first, at any distance, so a stream-stream join could never drop state.
-    Earlier records are kept in the table ``history`` instead, of which a batch reads only the days around its own.
-    A redelivered copy has the time of its original and so finds it there, which spares the stream any state.
+    Earlier records are kept in the dataset ``history`` instead, divided into slots of 72 hours. A batch reads only
+    the slots of its records and those next to them, so one very old record costs three slots. A redelivered copy has
+    the time of its original and so finds it there, which spares the stream any state. For the same reason it does no
+    harm that a batch which is done again adds its records twice.
     """
     spark = trips.sparkSession
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        seen = SnapshotTable(spark, history)
-        seen.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        with temporary_table(_disputed_records(seen.read(), batch, batch_id), "disputed") as disputed:
-            SnapshotTable(spark, alerts).append(_new_pairs(disputed, batch_id), batch_id)
+        slot = time_slot("received_at", ALERT_HOURS * HOUR_SECONDS)
+        marked = batch.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "slot": slot})
+        with temporary_table(marked.distinct(), "batch") as new:
+            new.hint("rebalance", "slot").write.partitionBy("slot").mode("append").parquet(history)
+            with temporary_table(_disputed_records(history_in_reach(history, new), new), "disputed") as disputed:
+                SnapshotTable(spark, alerts).append(_new_pairs(disputed, batch_id), batch_id)
 
     records = trips.where(F.isnotnull("trip_id")).select(*ALERT_INPUT)
     return settings.start(spark, records.writeStream.foreachBatch(store))
 
 
-def _disputed_records(history: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The records within reach of the batch whose trip has a row in it and more than one total.
+def history_in_reach(history: str, batch: DataFrame) -> DataFrame:
+    """The stored records in the batch's slots and those next to them. No other slot is even listed."""
+    spark = batch.sparkSession
+    slots = batch.select(F.expr("explode(sequence(slot - 1, slot + 1))")).distinct().collect()
+    folders = (storage.child(history, f"slot={slot}") for (slot,) in slots)
+    present = [storage.without_wildcards(folder) for folder in folders if storage.exists(spark, folder)]
+    return spark.read.schema(batch.schema).option("basePath", history).parquet(*present) if present else batch
+
+
+def _disputed_records(near: DataFrame, batch: DataFrame) -> DataFrame:
+    """The records of ``near`` whose trip has a row in the batch and more than one total.
 
     Each comes once, with the batch that brought it first.
     """
-    first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None:
-        return history.limit(0)
-    reach = F.expr(_REACH)
-    near = history.where(F.col("received_at").between(clock_time(first) - reach, clock_time(last) + reach))
+    of_batch = near.join(broadcast_if_small(batch.select("trip_id").distinct().hint("rebalance")), "trip_id", "semi")
     totals_differ = "min(total_amount) != max(total_amount) OR count(total_amount) NOT IN (0, count(*))"
-    trips = near.groupBy("trip_id").agg(F.expr(f"max(batch_id) = {batch_id} AND ({totals_differ}) AS disputed"))
-    # The shuffle asked for here puts both sides of the join in the form in which Spark splits a hot trip_id.
+    trips = of_batch.groupBy("trip_id").agg(F.expr(f"{totals_differ} AS disputed"))
+    # The shuffles asked for here put both sides of a join in the form in which Spark splits a hot trip_id.
     disputed = near.join(trips.where("disputed").select("trip_id").hint("rebalance"), "trip_id", "semi")
-    return disputed.groupBy(*ALERT_INPUT).agg(F.min("batch_id").alias("batch_id"))
+    return disputed.groupBy(*ALERT_INPUT, "slot").agg(F.min("batch_id").alias("batch_id"))
 
 
 def _new_pairs(records: DataFrame, batch_id: int) -> DataFrame:
@@ -58,7 +69,6 @@ def _new_pairs(records: DataFrame, batch_id: int) -> DataFrame:
     A new record is first set against the different totals that its trip has in neighbouring 72-hour slots, and
     only then against the records that carry them. Records with equal totals or far apart never meet.
     """
-    records = records.withColumn("slot", time_slot("received_at", ALERT_HOURS * HOUR_SECONDS))
     version = F.struct("received_at", "record_id", "total_amount")
     totals = (
         records.groupBy("trip_id", F.col("slot").alias("other_slot"), F.array("total_amount").alias("other_total"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripstrata.errors import StorageError
 from tripstrata.session import session_settings
 from tripstrata.sources.datasets import read_dataset
+from tripstrata.sources.snapshots import SnapshotTable
 
 # State lives on the executors' disks rather than their heaps, and each batch uploads only its changes.
 _STATE_SETTINGS = {
@@ -39,7 +41,12 @@ class StreamSettings:
         return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
     def read_parquet(self, spark: SparkSession, location: str) -> DataFrame:
-        """The files of a growing Parquet dataset as a stream, in the schema that it has now."""
+        """The files of a growing Parquet dataset as a stream, in the schema that it has now.
+
+        A table whose files get rewritten is refused, since the stream would take their rows again.
+        """
+        if SnapshotTable(spark, location).is_rewritten:
+            raise StorageError(f"Cannot follow {location} as a stream: its files are merged or compacted")
         return self.reader(spark, read_dataset(spark, location).schema).parquet(location)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, parquet: str | None = None) -> StreamingQuery:
