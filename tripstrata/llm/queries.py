@@ -21,7 +21,6 @@ from tripstrata.llm.secret_ledger import BASE_RULES, SecretLedger
 from tripstrata.llm.style_tree import extract_main_text
 from tripstrata.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from tripstrata.llm.vocabulary import load_vocabulary
-from tripstrata.operators.frames import spread_if_narrow
 from tripstrata.sources.tables import read_table
 from tripstrata.sources.workspace import new_workspace
 
@@ -61,12 +60,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens and the digests of their ids and of the bytes that these decode to."""
     vocabulary = load_vocabulary(VOCABULARY_FILE)
-    docs = spread_if_narrow(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return docs.withColumn("ids", tokens.encoded(F.col("text"), vocabulary)).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return tokens.with_token_ids(docs, vocabulary).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(tokens.packed(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(tokens.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(tokens.packed(F.col("token_ids")), 256).alias("ids_sha256"),
+        F.sha2(tokens.decoded(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
     )
 
 

@@ -4,74 +4,53 @@ Each function maps a row on its own, so nothing is shuffled and other columns, r
 care. A null text counts as empty. There are no special tokens: their spelling in a text is ordinary text.
 """
 
-import re
-import struct
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.batches import as_lists, strings
+from tripstrata.llm.batches import as_lists, piece_bounds, spread, strings
+from tripstrata.llm.pieces import split, split_all
+from tripstrata.llm.prefix_tables import PrefixTables
 from tripstrata.llm.vocabulary import Vocabulary
+from tripstrata.operators.frames import computed_once, spread_if_narrow
 
-# Bounds on what a task remembers of the pieces it has encoded.
-_REMEMBERED_PIECES = 2**18
-_REMEMBERED_LENGTH = 64
+# Equal pieces within this much text are encoded once.
+_ENCODED_AT_ONCE_BYTES = 3 * 2**20
+_DECODED_AT_ONCE_ROWS = 256
 
-# Letters and numbers that came after Unicode 16. The tiktoken library splits them as symbols, and ids must agree.
-_RECENT_CHARACTER = re.compile(
-    r"[^\x00-\u0557](?<=[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
-    r"\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee"
-    r"\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f"
-    r"\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff"
-    r"\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
-    r"\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
-    r"\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed"
-    r"\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
-    r"\U000323b0-\U00033479\U0003d000-\U0003fc3f])"
-)
 
-
-class Encoder(dict):
-    """Encodes texts piece by piece. As a dictionary, it holds the packed ids of the pieces seen lately."""
+class Encoder:
+    """Cuts texts into pieces and encodes the different ones among them."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self._pattern = regex.compile(vocabulary.split_pattern)
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.vocabulary.encode_piece(piece.encode())
-        packed = struct.pack(f"<{len(ids)}i", *ids)
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            self[piece] = packed
-        return packed
-
-    def split(self, text: str) -> list[str]:
-        if text.isascii() or not _RECENT_CHARACTER.search(text):
-            return self._pattern.findall(text)
-        as_symbols = _RECENT_CHARACTER.sub("\N{REPLACEMENT CHARACTER}", text)
-        return [text[match.start() : match.end()] for match in self._pattern.finditer(as_symbols)]
 
-    def encode_pieces(self, pieces: Sequence[str]) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<i4")
+    @cached_property
+    def _tables(self) -> PrefixTables:
+        return PrefixTables(self.vocabulary)
 
-    def encode(self, text: str) -> np.ndarray:
-        return self.encode_pieces(self.split(text))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        runs = []
+        for offset, length in piece_bounds(texts, _ENCODED_AT_ONCE_BYTES):
+            pieces, borders = split_all(strings(texts.slice(offset, length)), self.vocabulary.split_pattern)
+            distinct = pieces.dictionary_encode()
+            by_piece = self._tables.encode(distinct.dictionary).take(distinct.indices)
+            runs.append(pa.ListArray.from_arrays(by_piece.offsets.take(borders), by_piece.values))
+        return pa.concat_arrays(runs)
 
     def reencode(self, earlier_ids: list[int], text: str) -> list[int]:
         """The ids of ``text``. Those of an earlier version are kept wherever the change does not reach."""
         vocabulary = self.vocabulary
         earlier, present = vocabulary.decode(earlier_ids), text.encode()
         token_ends = np.cumsum([0, *map(vocabulary.lengths.__getitem__, earlier_ids)])
-        old_pieces, new_pieces = self.split(earlier.decode()), self.split(text)
+        old_pieces, new_pieces = (split(version, vocabulary.split_pattern) for version in (earlier.decode(), text))
         head, tail = _common_ends(old_pieces, new_pieces)
         changed = new_pieces[head : len(new_pieces) - tail]
         start = len("".join(old_pieces[:head]).encode())
@@ -87,17 +66,22 @@ class Encoder(dict):
             between = present[token_ends[left] : token_ends[right] + growth]
             middle = vocabulary.splice(earlier_ids[first:left], between, earlier_ids[right:last])
         else:
-            middle = self.encode_pieces(changed).tolist()
+            middle = self._tables.encode(pa.array(changed, pa.binary())).values.to_pylist()
         return earlier_ids[:first] + middle + earlier_ids[last:]
 
 
+def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every row of ``docs`` with the ``token_ids`` of its ``text``, worked out once however often they are used."""
+    return spread_if_narrow(docs).withColumn("token_ids", computed_once(encoded(F.col("text"), vocabulary)))
+
+
 def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     """The ids of the whole ``text``, each match of the split pattern encoded separately."""
     encoder = Encoder(vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _id_lists([encoder.encode(text.as_py() or "") for text in texts])
+        return encoder.encode(texts)
 
     return encode(text)
 
@@ -109,7 +93,7 @@ def reencoded(earlier_ids: Column, text: Column, vocabulary: Vocabulary) -> Colu
     @F.arrow_udf("array<int>")
     def reencode(id_lists: pa.Array, texts: pa.Array) -> pa.Array:
         rows = ((ids.as_py() or [], text.as_py() or "") for ids, text in zip(id_lists, texts, strict=True))
-        return _id_lists([np.array(encoder.reencode(ids, text), np.int32) for ids, text in rows])
+        return pa.array([np.array(encoder.reencode(ids, text), np.int32) for ids, text in rows], pa.list_(pa.int32()))
 
     return reencode(earlier_ids, text)
 
@@ -123,14 +107,16 @@ def encoded_with_mask(text: Column, spans: Column, vocabulary: Vocabulary) -> Co
 
     @F.arrow_udf("struct<ids: array<int>, mask: array<boolean>>")
     def encode_with_mask(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-        ids, masks = [], [np.empty(0, bool)]
+        parts, counts = [], []
         for whole, marked in zip(strings(texts), span_lists.to_pylist(), strict=True):
             cuts = [0, *(span[side] for span in marked or [] for side in ("start", "end")), len(whole)]
-            parts = [encoder.encode(whole[start:end]) for start, end in pairwise(cuts)]
-            ids.append(np.concatenate(parts))
-            masks.append(np.repeat(np.arange(len(parts)) % 2 == 1, list(map(len, parts))))
-        mask_lists = as_lists(np.concatenate(masks), list(map(len, ids)))
-        return pa.StructArray.from_arrays([_id_lists(ids), mask_lists], ["ids", "mask"])
+            parts += [whole[start:end] for start, end in pairwise(cuts)]
+            counts.append(len(cuts) - 1)
+        by_part = encoder.encode(pa.array(parts, pa.string()))
+        mask = np.repeat(spread(np.array(counts))[1] % 2 == 1, by_part.value_lengths().to_numpy())
+        offsets = by_part.offsets.take(np.cumsum([0, *counts]))
+        columns = [pa.ListArray.from_arrays(offsets, values) for values in (by_part.values, pa.array(mask))]
+        return pa.StructArray.from_arrays(columns, ["ids", "mask"])
 
     return encode_with_mask(text, spans)
 
@@ -139,14 +125,18 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that ``ids`` stand for; null if the list is null or holds a null or an id of no token."""
     tokens = pa.array(vocabulary.tokens, pa.binary())
 
-    @F.arrow_udf("binary")
-    def decode(id_lists: pa.Array) -> pa.Array:
+    def spell(id_lists: pa.Array) -> pa.Array:
         flat = id_lists.flatten()
         known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
         spelled = tokens.take(pc.if_else(known, flat, None))
         joined = pc.binary_join(as_lists(spelled, id_lists.value_lengths().fill_null(0).to_numpy()), b"")
         return pc.if_else(id_lists.is_valid(), joined, None)
 
+    @F.arrow_udf("binary")
+    def decode(id_lists: pa.Array) -> pa.Array:
+        starts = range(0, len(id_lists), _DECODED_AT_ONCE_ROWS)
+        return pa.concat_arrays([spell(id_lists.slice(start, _DECODED_AT_ONCE_ROWS)) for start in starts])
+
     return decode(ids)
 
 
@@ -161,10 +151,6 @@ def packed(ids: Column) -> Column:
     return pack(ids)
 
 
-def _id_lists(rows: list[np.ndarray]) -> pa.ListArray:
-    return as_lists(np.concatenate([np.empty(0, np.int32), *rows]), list(map(len, rows)))
-
-
 def _common_ends(one: Sequence, other: Sequence) -> tuple[int, int]:
     """The lengths of the common beginning, and of the common end of what follows it."""
     head = len(commonprefix([one, other]))

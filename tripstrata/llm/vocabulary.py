@@ -10,12 +10,13 @@ import base64
 import math
 import os
 from collections.abc import Mapping
+from functools import cache
 from pathlib import Path
 
-# Cuts a text into the pieces that are encoded separately: contractions, words, numbers, symbols and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+import numpy as np
+import pandas as pd
 
-_REMEMBERED_PAIRS = 2**18
+from tripstrata.llm.pieces import SPLIT_PATTERN
 
 
 class Vocabulary:
@@ -30,25 +31,28 @@ class Vocabulary:
             self.tokens[rank] = token
         self.lengths = [len(token or b"") for token in self.tokens]
         self._longest = max(self.lengths)
-        self._halves: dict[int, tuple[int, int]] = {}
+        self.halves: dict[int, tuple[int, int]] = {}
+        # For each token, the longest other one that it ends with.
+        self.shorter = [-1] * len(self.tokens)
         self._merges: dict[tuple[int, int], int] = {}
-        self._verdicts: dict[int, bool] = {}
         for rank, token in enumerate(self.tokens):
             if self.lengths[rank] > 1:
                 self._add_merge(token, ranks)
-        # For every beginning of a token, the tokens that it ends with, longest first.
-        self._endings = {
-            beginning: tuple(ranks[beginning[cut:]] for cut in range(len(beginning)) if beginning[cut:] in ranks)
-            for beginning in {token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        }
+                self.shorter[rank] = next(ranks[token[cut:]] for cut in range(1, len(token)) if token[cut:] in ranks)
+
+        # A trie of the tokens. The node of a beginning is found under that of the next shorter one and its last byte.
+        beginnings = sorted({token[:end] for token in ranks for end in range(1, len(token) + 1)})
+        nodes = {beginning: node for node, beginning in enumerate(beginnings)}
+        self._edges = pd.Index([nodes.get(beginning[:-1], -1) * 256 + beginning[-1] for beginning in beginnings])
+        self._token_of_node = np.array([ranks.get(beginning, -1) for beginning in beginnings])
 
     def _add_merge(self, token: bytes, ranks: Mapping[bytes, int]) -> None:
         """Find the two tokens that the merges so far leave of ``token``."""
         for cut in range(1, len(token)):
             halves = ranks.get(token[:cut]), ranks.get(token[cut:])
-            are_made = all(half is not None and (self.lengths[half] == 1 or half in self._halves) for half in halves)
+            are_made = all(half is not None and (self.lengths[half] == 1 or half in self.halves) for half in halves)
             if are_made and self.may_follow(*halves):
-                self._halves[ranks[token]], self._merges[halves] = halves, ranks[token]
+                self.halves[ranks[token]], self._merges[halves] = halves, ranks[token]
                 return
         raise ValueError(f"The token {token!r} is no merge of tokens of lower rank")
 
@@ -58,7 +62,7 @@ class Vocabulary:
         Their merges are undone from the latest on. No pair that touches on the way may have been due before the
         merge that was just undone; of equal merges, the one on the left is due first.
         """
-        halves, merges, due_before = self._halves, self._merges, math.inf
+        halves, merges, due_before = self.halves, self._merges, math.inf
         while merges.get((left, right), math.inf) >= due_before:
             if right in halves and (right >= left or left not in halves):
                 due_before, right = right + 1, halves[right][0]
@@ -68,23 +72,26 @@ class Vocabulary:
                 return True
         return False
 
+    def longest_tokens(self, data: bytes, piece_ends: np.ndarray) -> np.ndarray:
+        """For each byte, the longest token that ends with it within its piece. ``piece_ends`` is given by byte."""
+        values, longest = np.frombuffer(data, np.uint8), np.empty(len(data), np.int64)
+        places, nodes = np.arange(len(data)), np.full(len(data), -1)
+        while places.size:
+            nodes = self._edges.get_indexer(nodes * 256 + values[places])
+            places, nodes = places[nodes >= 0], nodes[nodes >= 0]
+            tokens = self._token_of_node[nodes]
+            longest[places[tokens >= 0]] = tokens[tokens >= 0]
+            goes_on = places + 1 < piece_ends[places]
+            places, nodes = places[goes_on] + 1, nodes[goes_on]
+        return longest
+
     def extend_table(self, last_tokens: list[int], piece: bytes) -> list[int]:
         """Complete the table of each prefix's last token, which is filled for some beginning of ``piece``."""
-        endings, lengths, verdicts, count = self._endings, self.lengths, self._verdicts, len(self.lengths)
-        start = max(len(last_tokens) - self._longest, 0)
-        for end in range(len(last_tokens) + 1, len(piece) + 1):
-            while (candidates := endings.get(piece[start:end])) is None:
-                start += 1
-            for token in candidates:
-                if lengths[token] == end:
-                    break
-                before = last_tokens[end - lengths[token] - 1]
-                if (fits := verdicts.get(pair := before * count + token)) is None:
-                    if len(verdicts) >= _REMEMBERED_PAIRS:
-                        verdicts.clear()
-                    fits = verdicts[pair] = self.may_follow(before, token)
-                if fits:
-                    break
+        overlap, lengths, may_follow = min(len(last_tokens), self._longest), self.lengths, cache(self.may_follow)
+        tail = piece[len(last_tokens) - overlap :]
+        for token in self.longest_tokens(tail, np.full(len(tail), len(tail)))[overlap:].tolist():
+            while 1 < lengths[token] <= len(last_tokens) and not may_follow(last_tokens[-lengths[token]], token):
+                token = self.shorter[token]
             last_tokens.append(token)
         return last_tokens
 
@@ -96,9 +103,6 @@ class Vocabulary:
             end -= self.lengths[ids[-1]]
         return ids[::-1]
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        return self.read_table(self.extend_table([], piece))
-
     def splice(self, before: list[int], middle: bytes, after: list[int]) -> list[int]:
         """Encode one piece of which the tokens ``before`` and ``after`` some new bytes are known.
 
