@@ -11,7 +11,7 @@ from tripstrata.llm.mixing import mix_sources
 from tripstrata.llm.near_duplicates import without_near_duplicates
 from tripstrata.llm.queries import TRAINING_MIX, VOCABULARY_FILE, toxicity_model
 from tripstrata.llm.secret_ledger import SecretLedger
-from tripstrata.llm.tokens import with_token_ids
+from tripstrata.llm.tokens import encode_documents
 from tripstrata.llm.toxicity import without_toxic
 from tripstrata.llm.vocabulary import load_vocabulary
 from tripstrata.sources.tables import read_table
@@ -40,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``source``, the ``token_ids`` of its whole text, none if that is null, and ``n_tokens``."""
-    rows = with_token_ids(docs.select("doc_id", "source", "text"), load_vocabulary(VOCABULARY_FILE))
-    return rows.drop("text").withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    rows = encode_documents(docs.select("doc_id", "source", "text"), load_vocabulary(VOCABULARY_FILE))
+    return rows.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [

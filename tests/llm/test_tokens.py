@@ -33,7 +33,7 @@ def library(vocabulary):
 
 @pytest.fixture(scope="module")
 def encoder(vocabulary):
-    return tokens.Encoder(vocabulary)
+    return tokens.Tokenizer(vocabulary)
 
 
 def merged_pair_by_pair(ranks, piece):
@@ -72,7 +72,7 @@ def test_every_character_is_split_as_by_the_library():
     characters = "".join(chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000)
     for pattern in (r"\p{L}", r"\p{N}", r"\s"):
         plain = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=BYTES, special_tokens={})
-        ids = tokens.Encoder(Vocabulary(BYTES, pattern)).encode(pa.array([characters]))
+        ids = tokens.Tokenizer(Vocabulary(BYTES, pattern)).encode(pa.array([characters]))
         assert ids.to_pylist() == [plain.encode_ordinary(characters)]
     assert split_all([characters], SPLIT_PATTERN)[0].cast("string").to_pylist() == split(characters, SPLIT_PATTERN)
 
@@ -108,7 +108,7 @@ def test_an_edit_encodes_only_the_bytes_near_it(vocabulary, library, monkeypatch
 
     monkeypatch.setattr(Vocabulary, "extend_table", staticmethod(counting))
     for text in (word[:4000] + "the" + word[4003:], word + "ing"):
-        assert tokens.Encoder(vocabulary).reencode(library(word), text) == library(text)
+        assert tokens.Tokenizer(vocabulary).reencode(library(word), text) == library(text)
     assert 0 < sum(encoded_bytes) < 100
 
 
@@ -125,6 +125,12 @@ def test_the_round_trip_of_odd_rows(spark, library, tmp_path):
     assert rows_of(queries.token_round_trip(spark, str(tmp_path))) == sorted(expected(*row) for row in rows)
 
 
+def test_other_columns_pass_through_and_namesakes_give_way(spark, vocabulary, library):
+    rows = small_frame(spark, [("own", "a cat", [1.5])], "token_ids string, text string, `a.b` array<double>")
+    result = tokens.encode_documents(rows, vocabulary)
+    assert (result.columns, rows_of(result)) == (["a.b", "token_ids"], [([1.5], library("a cat"))])
+
+
 def test_columns_of_ids(spark, vocabulary, library):
     rows = [(1, library("a cat"), "a cart"), (2, None, "new"), (3, library("gone"), None), (4, [], "")]
     edits = small_frame(spark, rows, "id int, ids array<int>, text string")

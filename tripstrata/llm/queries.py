@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.llm import tokens
 from tripstrata.llm.embedding_duplicates import embedding_components
 from tripstrata.llm.mixing import Recipe, plan_mix
 from tripstrata.llm.near_duplicates import near_duplicate_classes
@@ -19,6 +18,7 @@ from tripstrata.llm.pii_candidates import BASE_KINDS
 from tripstrata.llm.pii_examples import made_up_examples
 from tripstrata.llm.secret_ledger import BASE_RULES, SecretLedger
 from tripstrata.llm.style_tree import extract_main_text
+from tripstrata.llm.tokens import round_trip
 from tripstrata.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from tripstrata.llm.vocabulary import load_vocabulary
 from tripstrata.sources.tables import read_table
@@ -61,11 +61,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens and the digests of their ids and of the bytes that these decode to."""
     vocabulary = load_vocabulary(VOCABULARY_FILE)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return tokens.with_token_ids(docs, vocabulary).select(
+    return round_trip(docs, vocabulary).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(tokens.packed(F.col("token_ids")), 256).alias("ids_sha256"),
-        F.sha2(tokens.decoded(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

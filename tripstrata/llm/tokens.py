@@ -1,10 +1,10 @@
-"""Columns of token ids: encoding texts, decoding ids, and bringing ids up to date after an edit.
+"""Token ids: encoding texts, decoding ids, and bringing ids up to date after an edit.
 
 Each function maps a row on its own, so nothing is shuffled and other columns, repeated rows and empty tables need no
 care. A null text counts as empty. There are no special tokens: their spelling in a text is ordinary text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property
 from itertools import pairwise
 from os.path import commonprefix
@@ -15,19 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.batches import as_lists, piece_bounds, spread, strings
+from tripstrata.functions.columns import named
+from tripstrata.llm.batches import as_lists, piece_bounds, spread, strings, text_pieces
 from tripstrata.llm.pieces import split, split_all
 from tripstrata.llm.prefix_tables import PrefixTables
 from tripstrata.llm.vocabulary import Vocabulary
-from tripstrata.operators.frames import computed_once, spread_if_narrow
+from tripstrata.operators.frames import spread_if_narrow
 
-# Equal pieces within this much text are encoded once.
-_ENCODED_AT_ONCE_BYTES = 3 * 2**20
+_ENCODED_AT_ONCE_BYTES = 2**21
 _DECODED_AT_ONCE_ROWS = 256
 
 
-class Encoder:
-    """Cuts texts into pieces and encodes the different ones among them."""
+class Tokenizer:
+    """What a task does with its texts and ids. Equal pieces of texts are encoded once."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -36,6 +36,10 @@ class Encoder:
     def _tables(self) -> PrefixTables:
         return PrefixTables(self.vocabulary)
 
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        return pa.array(self.vocabulary.tokens, pa.binary())
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         runs = []
         for offset, length in piece_bounds(texts, _ENCODED_AT_ONCE_BYTES):
@@ -45,6 +49,13 @@ class Encoder:
             runs.append(pa.ListArray.from_arrays(by_piece.offsets.take(borders), by_piece.values))
         return pa.concat_arrays(runs)
 
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        flat = id_lists.flatten()
+        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._tokens)))
+        spelled = self._tokens.take(pc.if_else(known, flat, None))
+        joined = pc.binary_join(as_lists(spelled, id_lists.value_lengths().fill_null(0).to_numpy()), b"")
+        return pc.if_else(id_lists.is_valid(), joined, None)
+
     def reencode(self, earlier_ids: list[int], text: str) -> list[int]:
         """The ids of ``text``. Those of an earlier version are kept wherever the change does not reach."""
         vocabulary = self.vocabulary
@@ -70,30 +81,46 @@ class Encoder:
         return earlier_ids[:first] + middle + earlier_ids[last:]
 
 
-def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every row of ``docs`` with the ``token_ids`` of its ``text``, worked out once however often they are used."""
-    return spread_if_narrow(docs).withColumn("token_ids", computed_once(encoded(F.col("text"), vocabulary)))
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every row of ``docs`` with ``token_ids`` in place of its ``text``."""
+    tokenizer = Tokenizer(vocabulary)
+    return _replace_text(docs, {"token_ids": "array<int>"}, lambda texts: [tokenizer.encode(texts)])
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every row of ``docs`` with ``packed_ids`` in place of its ``text``, and the bytes ``decoded`` from those ids.
+
+    The ids are little-endian 32-bit integers, the layout that training jobs map into memory.
+    """
+    tokenizer = Tokenizer(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        id_lists = tokenizer.encode(texts)
+        packed = [ids.astype("<u4").tobytes() for ids in id_lists.to_numpy(zero_copy_only=False)]
+        return [pa.array(packed, pa.binary()), tokenizer.decode(id_lists)]
+
+    return _replace_text(docs, {"packed_ids": "binary", "decoded": "binary"}, there_and_back)
 
 
 def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     """The ids of the whole ``text``, each match of the split pattern encoded separately."""
-    encoder = Encoder(vocabulary)
+    tokenizer = Tokenizer(vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return encoder.encode(texts)
+        return tokenizer.encode(texts)
 
     return encode(text)
 
 
 def reencoded(earlier_ids: Column, text: Column, vocabulary: Vocabulary) -> Column:
     """The same as ``encoded(text)``, given what that was before ``text`` was edited or appended to, or null."""
-    encoder = Encoder(vocabulary)
+    tokenizer = Tokenizer(vocabulary)
 
     @F.arrow_udf("array<int>")
     def reencode(id_lists: pa.Array, texts: pa.Array) -> pa.Array:
         rows = ((ids.as_py() or [], text.as_py() or "") for ids, text in zip(id_lists, texts, strict=True))
-        return pa.array([np.array(encoder.reencode(ids, text), np.int32) for ids, text in rows], pa.list_(pa.int32()))
+        return pa.array([np.array(tokenizer.reencode(*row), np.int32) for row in rows], pa.list_(pa.int32()))
 
     return reencode(earlier_ids, text)
 
@@ -103,7 +130,7 @@ def encoded_with_mask(text: Column, spans: Column, vocabulary: Vocabulary) -> Co
 
     The text is cut at the ends of the spans first, so no token lies partly within one.
     """
-    encoder = Encoder(vocabulary)
+    tokenizer = Tokenizer(vocabulary)
 
     @F.arrow_udf("struct<ids: array<int>, mask: array<boolean>>")
     def encode_with_mask(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
@@ -112,7 +139,7 @@ def encoded_with_mask(text: Column, spans: Column, vocabulary: Vocabulary) -> Co
             cuts = [0, *(span[side] for span in marked or [] for side in ("start", "end")), len(whole)]
             parts += [whole[start:end] for start, end in pairwise(cuts)]
             counts.append(len(cuts) - 1)
-        by_part = encoder.encode(pa.array(parts, pa.string()))
+        by_part = tokenizer.encode(pa.array(parts, pa.string()))
         mask = np.repeat(spread(np.array(counts))[1] % 2 == 1, by_part.value_lengths().to_numpy())
         offsets = by_part.offsets.take(np.cumsum([0, *counts]))
         columns = [pa.ListArray.from_arrays(offsets, values) for values in (by_part.values, pa.array(mask))]
@@ -123,32 +150,31 @@ def encoded_with_mask(text: Column, spans: Column, vocabulary: Vocabulary) -> Co
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that ``ids`` stand for; null if the list is null or holds a null or an id of no token."""
-    tokens = pa.array(vocabulary.tokens, pa.binary())
-
-    def spell(id_lists: pa.Array) -> pa.Array:
-        flat = id_lists.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
-        spelled = tokens.take(pc.if_else(known, flat, None))
-        joined = pc.binary_join(as_lists(spelled, id_lists.value_lengths().fill_null(0).to_numpy()), b"")
-        return pc.if_else(id_lists.is_valid(), joined, None)
+    tokenizer = Tokenizer(vocabulary)
 
     @F.arrow_udf("binary")
     def decode(id_lists: pa.Array) -> pa.Array:
         starts = range(0, len(id_lists), _DECODED_AT_ONCE_ROWS)
-        return pa.concat_arrays([spell(id_lists.slice(start, _DECODED_AT_ONCE_ROWS)) for start in starts])
+        return pa.concat_arrays([tokenizer.decode(id_lists.slice(start, _DECODED_AT_ONCE_ROWS)) for start in starts])
 
     return decode(ids)
 
 
-def packed(ids: Column) -> Column:
-    """``ids``, which hold no nulls, as little-endian 32-bit integers: the layout that training jobs map into memory."""
+def _replace_text(docs: DataFrame, types: Mapping[str, str], convert: Callable[[pa.Array], list]) -> DataFrame:
+    """Put the columns that ``convert`` makes of ``text`` in its place and in that of any namesakes.
 
-    @F.arrow_udf("binary")
-    def pack(id_lists: pa.Array) -> pa.Array:
-        rows = id_lists.to_numpy(zero_copy_only=False)
-        return pa.array([None if row is None else row.astype("<i4", copy=False).data for row in rows], pa.binary())
+    Unlike a column function, this hands its results back piece by piece and never holds those of a whole batch.
+    """
+    kept = docs.drop("text", *types).columns
+    # Spark cannot hand a column with a dot in its name to Python.
+    rows = docs.select("text", *(named(name).alias(f"_{place}") for place, name in enumerate(kept)))
+
+    def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_pieces(batches, _ENCODED_AT_ONCE_BYTES):
+            yield pa.record_batch([*piece.columns[1:], *convert(piece["text"])], [*piece.column_names[1:], *types])
 
-    return pack(ids)
+    schema = rows.drop("text").withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()}).schema
+    return spread_if_narrow(rows).mapInArrow(convert_all, schema).toDF(*kept, *types)
 
 
 def _common_ends(one: Sequence, other: Sequence) -> tuple[int, int]:
