@@ -18,7 +18,8 @@ from tripstrata.operators.frames import small_frame
 
 def bag(text):
     words = (text or "").lower().split()
-    return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
+    counts = Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
+    return Counter({shingle: count.bit_length() for shingle, count in counts.items()})
 
 
 def all_pairs_classes(texts):
@@ -68,6 +69,7 @@ def test_classes_equal_those_of_all_pairs(spark):
         *(edited(original, 1 + seed % 6, seed) for seed in range(90)),
         *(f"{passage} {prose(seed, 2 + seed % 20)}" for seed in range(60)),
         *chain,
+        *(f"{prose('line', 9)} " * repeats for repeats in (2, 5, 6, 40, 70)),
         *[prose("copied", 40)] * 30,
         *(prose(seed, 50) for seed in range(100, 120)),
         " ".join(on_the_border),
@@ -100,10 +102,13 @@ def test_a_shared_passage_alone_gives_no_pairs(spark):
     assert possible_pairs(sets, 0.8).isEmpty()
 
 
-@pytest.mark.parametrize(("weighted", "expected"), [(True, [(1,), (2,)]), (False, [(1,), (1,)])])
-def test_repeats_within_a_text_count_if_weighted(spark, weighted, expected):
-    docs = documents(spark, [(1, "a b c d e f " * 3), (2, "a b c d e f " * 30)])
-    assert rows_of(near_duplicate_classes(docs, Similarity(weighted=weighted)), "class_id") == expected
+@pytest.mark.parametrize(
+    ("weighting", "expected"), [("count", [0, 1, 2, 2]), ("damped", [0, 1, 2, 3]), ("presence", [0, 0, 2, 3])]
+)
+def test_how_repeats_within_a_text_count(spark, weighting, expected):
+    texts = ["a b c d e f " * 3, "a b c d e f " * 30, *(prose(seed, 30) + " buy now" * 300 for seed in range(2))]
+    classes = near_duplicate_classes(documents(spark, list(enumerate(texts))), Similarity(weighting=weighting))
+    assert rows_of(classes, "doc_id", "class_id") == list(enumerate(expected))
 
 
 def test_odd_rows(spark):

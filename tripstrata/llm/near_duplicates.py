@@ -14,6 +14,7 @@ import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +36,17 @@ _SIGNED_AT_ONCE_BYTES = 2**17
 class Similarity:
     """When two texts are near copies, and how such pairs are looked for.
 
-    Words are parted by white space and compared in lower case. A shingle weighs as often as it occurs, or 1 if
-    ``weighted`` is false. A pair of similarity s shares no bucket with a chance of (1 - s ** band_size) ** bands:
-    by default 3 in a million at 0.8, and 1 in a hundred million at 0.85.
+    Words are parted by white space and compared in lower case. A shingle that occurs n times in a text weighs n by
+    the ``weighting`` count, 1 by presence, and 1 + log2(n) rounded down if damped. Damping keeps a filler that is
+    repeated at length from linking texts which have nothing else in common.
+
+    A pair of similarity s shares no bucket with a chance of (1 - s ** band_size) ** bands: by default 3 in a million
+    at 0.8, and 1 in a hundred million at 0.85.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    weighted: bool = True
+    weighting: Literal["count", "damped", "presence"] = "damped"
     bands: int = 32
     band_size: int = 5
 
@@ -50,9 +54,10 @@ class Similarity:
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per ``doc_id``: ``class_id``, the smallest id of its class; ``kept``, whether it is that one; its ``rows``.
 
-    Only ``doc_id`` and ``text`` are read. A text with fewer words than a shingle is one shingle. Null texts and
-    those without words form one class. Rows that repeat an id are one document, linked through any of its texts.
-    Rows without an id take no part and are not reported.
+    Only ``doc_id`` and ``text`` are read, the latter whole however long. A pair exactly at the threshold is linked.
+    A text with fewer words than a shingle is one shingle. Null texts and those without words form one class. Rows
+    that repeat an id are one document, linked through any of its texts. Rows without an id take no part and are not
+    reported. An empty table gives no rows.
     """
     texts = spread_if_narrow(docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL"))
     signing = texts.mapInArrow(partial(_sign, similarity), "doc_id bigint, digest binary, buckets array<bigint>")
@@ -136,8 +141,9 @@ def _weighted_shingles(texts: Sequence[str], similarity: Similarity) -> tuple[np
     for own in np.split(shingles, run_starts(text_of)):
         own.sort()
     starts = run_starts(text_of, shingles)
-    weights = np.diff(starts, append=len(shingles)) if similarity.weighted else np.ones_like(starts)
-    return text_of[starts], shingles[starts], weights
+    counts = np.diff(starts, append=len(shingles))
+    weights = {"count": counts, "damped": np.log2(2 * counts).astype(np.int64), "presence": np.sign(counts)}
+    return text_of[starts], shingles[starts], weights[similarity.weighting]
 
 
 def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
