@@ -34,7 +34,7 @@ def embedding_components(embeddings: DataFrame, min_cosine: float = 0.95, cell_r
     counted and connected inside the tasks, so a crowd of n near copies never becomes n * n rows.
 
     Only ``vec_id`` and ``embedding`` are read. A vector that is null, zero or holds a null or non-finite component
-    links with nothing. A repeated id counts once, and rows without an id are not reported.
+    links with nothing. A repeated id counts once, rows without an id are not reported, and an empty table gives none.
     """
     copies, distinct = _distinct_vectors(embeddings)
     schema = "vec_id bigint, links bigint, anchor bigint"

@@ -43,6 +43,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Only ``doc_id``, ``source`` and ``text`` are read. Null is a source and an id like any other. Null texts and
     those without words are never taken. Repeated rows all count, and are taken or left together like one document.
+    A long text is never cut. A source without words keeps its turn in the weights, and an empty table gives no rows.
     """
     measured = _measured(docs, recipe)
     planned = _with_copies(measured, measured, recipe)

@@ -68,7 +68,8 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query's candidates are the vectors of
     its length but for the one with its own id, and it gets all of them if there are fewer than ``k``. Ties go to the
-    smaller id. Rows without an id or a direction take no part, and a repeated id counts once.
+    smaller id. Rows without an id or a direction take no part, and a repeated id counts once. If either table is
+    empty, so is the result.
     """
     vectors, asked = (materialize(usable_vectors(rows), "vectors") for rows in (embeddings, queries))
     lengths = asked.select(F.size("embedding")).intersect(vectors.select(F.size("embedding"))).collect()

@@ -98,12 +98,16 @@ def fit_pii(examples: DataFrame, max_proposals: int = 100_000, miss_cost: float
 
 
 def with_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """Every row of ``docs`` with the ``spans`` of its ``text``, which replace any column of that name."""
+    """Every row of ``docs`` with the ``spans`` of its ``text``, which replace any column of that name.
+
+    Texts are read whole however long. Of overlapping proposals that are equally likely, the earlier and then the
+    longer stays. No other column plays a part, so nulls in them, repeated rows and an empty table pass through.
+    """
     return spread_if_narrow(docs).withColumn("spans", model.spans(F.col("text")))
 
 
 def redact_personal_data(docs: DataFrame, model: PiiModel, placeholder: str = PLACEHOLDER) -> DataFrame:
-    """All rows and columns of ``docs``, with ``placeholder`` for the personal data in ``text``."""
+    """All rows and columns of ``docs``, with ``placeholder`` for the personal data in ``text``. Null stays null."""
     marked = spread_if_narrow(docs).select(F.struct("*").alias("document"), model.spans(F.col("text")).alias("spans"))
     return with_text(marked, redacted(F.col("document.text"), F.col("spans"), placeholder))
 

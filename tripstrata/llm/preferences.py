@@ -57,7 +57,8 @@ def format_preferences(
 
     Repeated rows count once, and different ones with one number are ordered by role and text. A null text is
     empty, a null role is ``missing_role``, a null or negative number comes before 0, and a null ``pair_id`` is an
-    id like any other. A row whose ``is_chosen`` is null belongs to both sides. Other columns are ignored.
+    id like any other. A row whose ``is_chosen`` is null belongs to both sides. No text is cut, other columns are
+    ignored, and an empty table gives no rows.
     """
     rows = turns.select(
         "pair_id",

@@ -78,7 +78,9 @@ class SecretLedger:
     def scan(self, docs: DataFrame, path_columns: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Per row of ``docs``, repeated or not: its ``path_columns``, ``blob_id``, and ``spans`` in order of start.
 
-        The path columns say where and when a text stood, such as file and commit, and may hold nulls.
+        The path columns say where and when a text stood, such as file and commit, and may hold nulls. Others but
+        ``text`` are ignored. Texts are searched whole however long, spans of one start go by end and kind, and an
+        empty table gives no rows and leaves the ledger as it is.
         """
         path = F.struct(*map(named, path_columns))
         paths = self._record(docs, path)

@@ -47,7 +47,8 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
 
     Only those columns and ``html`` are read, and ids play no part. A null or empty page gives an empty text. A page
     without a host in its address is a site of its own. Repeated rows all get their text, but copies of a page
-    count once in the tree, and so do not make an article look like a template.
+    count once in the tree, and so do not make an article look like a template. Pages are read whole however long,
+    a node exactly at the threshold stays, and an empty table gives no rows.
     """
     parsed = _parsed(pages)
     outlines = _outlines(parsed)

@@ -104,12 +104,15 @@ def fit_toxicity(
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Every row of ``docs`` with the ``score`` of its ``text``, which replaces any column of that name."""
+    """Every row of ``docs`` with the ``score`` of its ``text``, which replaces any column of that name.
+
+    No other column plays a part, so nulls in them, repeated rows and an empty table pass through as they are.
+    """
     return spread_if_narrow(docs).withColumn("score", model.score(F.col("text")))
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``text`` scores below ``threshold``."""
+    """The rows of ``docs``, unchanged, whose ``text`` scores below ``threshold``. A tie with it goes."""
     return spread_if_narrow(docs).where(model.score(F.col("text")) < threshold)
 
 
