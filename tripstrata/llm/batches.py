@@ -5,19 +5,36 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from tripstrata.operators.frames import spread_if_narrow
 
 # Arrays with a number per character of this much text still fit the processor's cache.
 PIECE_BYTES = 2**18
 # What a row counts for besides its text, so that a piece of very short texts is bounded too.
 _ROW_BYTES = 2**9
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
+
+
+def for_python(rows: DataFrame) -> DataFrame:
+    """``rows`` of texts, shared among all cores and handed to Python in small batches.
+
+    By default a batch takes up to 64 MB, several times over and outside the heap, where executors have least room.
+    A session that sets no size of its own is given a smaller one, and keeps it.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return spread_if_narrow(rows)
+
 
 def keep_freed_memory() -> None:
     """Have the C library reuse the arrays of one piece for the next, and not fault their pages in anew each time.
 
     It hands freed memory back to the system unless it has seen a larger block freed. This one is never touched.
     """
-    np.empty(2**25 - 2**17, np.uint8)
+    np.empty(2**24, np.uint8)
 
 
 def piece_bounds(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:

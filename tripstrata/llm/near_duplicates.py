@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.llm import darts
-from tripstrata.llm.batches import as_lists, run_starts, spread, strings, text_pieces
+from tripstrata.llm.batches import as_lists, for_python, run_starts, spread, strings, text_pieces
 from tripstrata.llm.prefix_filter import possible_pairs
 from tripstrata.llm.words import GOLDEN, Words, not_space
 from tripstrata.operators.components import connected_components
-from tripstrata.operators.frames import broadcast_if_small, spread_if_narrow
+from tripstrata.operators.frames import broadcast_if_small
 from tripstrata.sources.workspace import materialize
 
 _SIGNED_AT_ONCE_BYTES = 2**17
@@ -59,7 +59,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     that repeat an id are one document, linked through any of its texts. Rows without an id take no part and are not
     reported. An empty table gives no rows.
     """
-    texts = spread_if_narrow(docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL"))
+    texts = for_python(docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL"))
     signing = texts.mapInArrow(partial(_sign, similarity), "doc_id bigint, digest binary, buckets array<bigint>")
     signed = materialize(signing, "signatures")
     originals = materialize(signed.groupBy("digest").agg(F.min("doc_id").alias("node")), "originals")

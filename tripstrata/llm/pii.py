@@ -14,14 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.batches import piece_bounds, strings, text_pieces
+from tripstrata.llm.batches import for_python, piece_bounds, strings, text_pieces
 from tripstrata.llm.boosting import BoostedTrees, fit_calibration, fit_trees
 from tripstrata.llm.factorization import logistic
 from tripstrata.llm.pii_candidates import KINDS, LEARNT_KINDS, Span, base_spans, features, proposals
 from tripstrata.llm.pii_examples import ARROW_SPANS, SPANS
 from tripstrata.llm.sampling import bounded_sample, uniform
 from tripstrata.llm.spans import PLACEHOLDER, redacted, with_text
-from tripstrata.operators.frames import spread_if_narrow
 from tripstrata.sources.workspace import materialize
 
 _SCORED_AT_ONCE = 4096
@@ -103,12 +102,12 @@ def with_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     Texts are read whole however long. Of overlapping proposals that are equally likely, the earlier and then the
     longer stays. No other column plays a part, so nulls in them, repeated rows and an empty table pass through.
     """
-    return spread_if_narrow(docs).withColumn("spans", model.spans(F.col("text")))
+    return for_python(docs).withColumn("spans", model.spans(F.col("text")))
 
 
 def redact_personal_data(docs: DataFrame, model: PiiModel, placeholder: str = PLACEHOLDER) -> DataFrame:
     """All rows and columns of ``docs``, with ``placeholder`` for the personal data in ``text``. Null stays null."""
-    marked = spread_if_narrow(docs).select(F.struct("*").alias("document"), model.spans(F.col("text")).alias("spans"))
+    marked = for_python(docs).select(F.struct("*").alias("document"), model.spans(F.col("text")).alias("spans"))
     return with_text(marked, redacted(F.col("document.text"), F.col("spans"), placeholder))
 
 

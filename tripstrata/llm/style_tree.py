@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.llm.batches import piece_bounds, strings
+from tripstrata.llm.batches import for_python, piece_bounds, strings
 from tripstrata.llm.html_blocks import FURNITURE, PROSE, page_blocks
-from tripstrata.operators.frames import broadcast_if_small, spread_if_narrow
+from tripstrata.operators.frames import broadcast_if_small
 from tripstrata.sources.workspace import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
@@ -85,7 +85,7 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     site = F.coalesce(host, F.md5("html"), F.lit(""))
-    rows = spread_if_narrow(pages.select("page_id", "url", "html"))
+    rows = for_python(pages.select("page_id", "url", "html"))
     parsed = rows.select("page_id", "url", site.alias("site"), blocks_of("html").alias("blocks"))
     return parsed.withColumn("layout", F.xxhash64(F.sort_array(F.array_distinct(F.transform("blocks", _node)))))
 

@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.columns import named
-from tripstrata.llm.batches import as_lists, piece_bounds, spread, strings, text_pieces
+from tripstrata.llm.batches import as_lists, for_python, piece_bounds, spread, strings, text_pieces
 from tripstrata.llm.pieces import split, split_all
 from tripstrata.llm.prefix_tables import PrefixTables
 from tripstrata.llm.vocabulary import Vocabulary
-from tripstrata.operators.frames import spread_if_narrow
 
-_ENCODED_AT_ONCE_BYTES = 2**21
+_ENCODED_AT_ONCE_BYTES = 2**20
 _DECODED_AT_ONCE_ROWS = 256
 
 
@@ -174,7 +173,7 @@ def _replace_text(docs: DataFrame, types: Mapping[str, str], convert: Callable[[
             yield pa.record_batch([*piece.columns[1:], *convert(piece["text"])], [*piece.column_names[1:], *types])
 
     schema = rows.drop("text").withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()}).schema
-    return spread_if_narrow(rows).mapInArrow(convert_all, schema).toDF(*kept, *types)
+    return for_python(rows).mapInArrow(convert_all, schema).toDF(*kept, *types)
 
 
 def _common_ends(one: Sequence, other: Sequence) -> tuple[int, int]:

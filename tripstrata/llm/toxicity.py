@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.batches import as_lists, piece_bounds, run_starts, strings, text_pieces
+from tripstrata.llm.batches import as_lists, for_python, piece_bounds, run_starts, strings, text_pieces
 from tripstrata.llm.factorization import FactorizationMachine, SparseRows, Training, fit_machine
 from tripstrata.llm.sampling import bounded_sample
 from tripstrata.llm.words import Words, letter_or_digit
-from tripstrata.operators.frames import broadcast_if_small, spread_if_narrow
+from tripstrata.operators.frames import broadcast_if_small
 from tripstrata.sources.workspace import materialize
 
 # Beginnings of these lengths stand for a word's stem, so that forms never seen in training count too.
@@ -27,7 +27,7 @@ STEM_LENGTHS = (4, 5, 6)
 _SIGNIFICANT = 10.83
 # A term that makes the odds twenty times better or worse has the value 1. Weaker ones need dearer weights.
 _UNIT_SHIFT = 3.0
-_COUNTED_AT_ONCE_BYTES = 2**21
+_COUNTED_AT_ONCE_BYTES = 2**20
 _FILTER_SLOTS = 2**20
 
 
@@ -93,7 +93,7 @@ def fit_toxicity(
     examples = materialize(labelled.select("text", F.col("toxic").cast("boolean")).distinct(), "examples")
 
     terms = _telling_terms(examples, max_terms, max_entries)
-    encoded = examples.mapInArrow(partial(_encode, terms), "features array<int>, toxic boolean")
+    encoded = for_python(examples).mapInArrow(partial(_encode, terms), "features array<int>, toxic boolean")
     # Sorted rows make the model independent of how the input was split.
     table = materialize(encoded, "examples").orderBy("toxic", "features").toArrow()
     lists = table["features"].combine_chunks()
@@ -108,12 +108,12 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     No other column plays a part, so nulls in them, repeated rows and an empty table pass through as they are.
     """
-    return spread_if_narrow(docs).withColumn("score", model.score(F.col("text")))
+    return for_python(docs).withColumn("score", model.score(F.col("text")))
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``text`` scores below ``threshold``. A tie with it goes."""
-    return spread_if_narrow(docs).where(model.score(F.col("text")) < threshold)
+    return for_python(docs).where(model.score(F.col("text")) < threshold)
 
 
 def hashed_terms(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +142,8 @@ def _telling_terms(examples: DataFrame, max_terms: int, max_entries: int) -> Ter
     statistic = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
     shift = F.abs(F.log((toxic + rate) / (holders - toxic + 1 - rate) * (1 - rate) / rate))
     ranked = (
-        examples.mapInArrow(_count_terms, "term bigint, holders bigint, toxic bigint")
+        for_python(examples)
+        .mapInArrow(_count_terms, "term bigint, holders bigint, toxic bigint")
         .groupBy("term")
         .agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
         .select("term", "holders", statistic.alias("statistic"), shift.alias("shift"))
