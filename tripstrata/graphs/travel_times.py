@@ -12,6 +12,9 @@ FEWEST_RECORDS_PER_LEG = 3
 
 _PAIR = ["from_zone_id", "to_zone_id"]
 
+# A leg costs 1 besides its seconds, so that one number orders chains by their time and then by their legs.
+_COST_OF_A_SECOND = 2**24
+
 
 def direct_legs(trips: DataFrame) -> DataFrame:
     """``direct_seconds``, the lower median duration, for each ordered pair of zones with at least three records.
@@ -44,14 +47,12 @@ def travel_times(trips: DataFrame) -> DataFrame:
 
 def _shortest_chains(legs: DataFrame) -> DataFrame:
     """Extend by one leg the chains that improved in the last pass, until none does."""
-    onward = broadcast_if_small(legs.toDF("via", "next_zone_id", "leg_seconds"))
-    best = legs.selectExpr(*_PAIR, "direct_seconds AS travel_seconds", "1 AS legs")
-    passes = 1
-    while not (gained := best.where(F.col("legs") == passes)).isEmpty():
+    best = legs.selectExpr(*_PAIR, f"direct_seconds * {_COST_OF_A_SECOND} + 1 AS cost")
+    onward = broadcast_if_small(best.toDF("via", "next_zone_id", "leg_cost"))
+    leg_count, passes = (F.col("cost") % _COST_OF_A_SECOND).cast("int"), 1
+    while not (gained := best.where(leg_count == passes)).isEmpty():
         passes += 1
-        longer = gained.join(onward, F.expr("to_zone_id = via AND next_zone_id != from_zone_id")).selectExpr(
-            "from_zone_id", "next_zone_id", "travel_seconds + leg_seconds", "legs + 1"
-        )
-        shortest = best.union(longer).groupBy(*_PAIR).agg(F.min(F.struct("travel_seconds", "legs")).alias("best"))
-        best = materialize(shortest.select(*_PAIR, "best.*"), "chains")
-    return best
+        longer = gained.join(onward, F.expr("to_zone_id = via AND next_zone_id != from_zone_id"))
+        chains = best.union(longer.selectExpr("from_zone_id", "next_zone_id", "cost + leg_cost"))
+        best = materialize(chains.groupBy(*_PAIR).agg(F.min("cost").alias("cost")), "chains")
+    return best.select(*_PAIR, F.expr(f"cost DIV {_COST_OF_A_SECOND} AS travel_seconds"), leg_count.alias("legs"))
