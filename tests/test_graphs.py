@@ -59,6 +59,10 @@ def test_flow_rank_solves_the_balance_equations(spark, data_dir):
         [(1, 1), (1, 2), (1, 2), (1, 3), (2, 1), (2, 2), (2, 3)],
         # Cabs that end in a loop settle as slowly as the walk ever does.
         [(1, 2), (2, 3), (3, 2), (4, 4), *((0, destination) for destination in range(1, 40))],
+        # Settled exactly after one step, and a one-way street that is longer than the steps of a job.
+        [(1, 2)],
+        [(7, 7)],
+        [*((zone, zone + 1) for zone in range(25)), (25, 20)],
     ],
 )
 def test_flow_rank_settles_on_any_network(spark, routes):

@@ -1,17 +1,20 @@
 """Where cabs end up in the long run if they follow the observed trips: PageRank over zones.
 
-Trips are first reduced to one row per route. A cab that does not follow a route passes through a hub, a state of its
-own, from which it goes to any zone alike. That leaves the zones' shares in proportion, and makes a step of the walk
-one join and one sum, with no total to fetch in between. So many steps run as one job.
+Trips are first reduced to one row per route. If one cab starts in every zone and follows routes until it first jumps,
+the visits that the zones expect are in proportion to their long-run shares. That makes a step of the walk one join
+and one sum, with no total to fetch in between, so many steps run as one job. The next job starts from the blend of
+those steps that a further one would change least (reduced rank extrapolation), which spares most of them.
 """
 
 import math
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstrata.errors import JobError
 from tripstrata.functions.trips import ROUTE, has_route
-from tripstrata.operators.frames import small_frame
 from tripstrata.operators.records import once_per_record
 from tripstrata.session import session_settings
 from tripstrata.sources.workspace import materialize
@@ -19,14 +22,11 @@ from tripstrata.sources.workspace import materialize
 FOLLOW_PROBABILITY = 0.85
 TOLERANCE = 1e-12
 
-# Waiting at the hub keeps the walk from swinging between it and the zones without pickups.
-_WAIT_PROBABILITY = 0.25
-_STEPS_PER_JOB = 16
+_STEPS_PER_JOB = 8
+_MOST_JOBS = 100
 _MOVES_PER_TASK = 500_000
-_STEP = """
-    SELECT /*+ SHUFFLE_HASH(earlier) */ next AS state, sum(share * chance) AS share, sum(before * chance) AS before
-    FROM {{moves}} JOIN ({earlier}) AS earlier USING (state) GROUP BY next
-"""
+_VISITS = [f"visits_{step}" for step in range(_STEPS_PER_JOB + 1)]
+_LATEST = _VISITS[-1]
 
 
 def flow_rank(trips: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -42,41 +42,74 @@ def flow_rank(trips: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         .agg(F.sum("out").alias("pickups"), F.sum("in").alias("dropoffs"), F.expr("count_if(out > 0) AS routes")),
         "zones",
     )
-    zone_count, route_count = zones.selectExpr("greatest(count(*), 1)", "coalesce(sum(routes), 0)").first()
-    # Every step has the same size, so there is nothing to gain by planning again after each.
-    steady = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": route_count // _MOVES_PER_TASK + 2}
+    route_count, usual_dropoffs = zones.agg(F.sum("routes"), F.avg("dropoffs")).first()
+    zones = zones.drop("routes")
+    if not route_count:
+        return zones.withColumn("flow_score", F.lit(0.0))
+    # A first guess is that the routes which cabs follow end where the observed trips do.
+    routes_followed = FOLLOW_PROBABILITY / (1 - FOLLOW_PROBABILITY)
+    guess = zones.select("zone_id", (1 + routes_followed * F.col("dropoffs") / usual_dropoffs).alias("visits"))
+    # All steps have one size and one shape, so there is nothing to gain by planning or compiling anew for each.
+    steady = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.shuffle.partitions": route_count // _MOVES_PER_TASK + 2,
+    }
     with session_settings(trips.sparkSession, steady):
-        shares, in_zones = _walk(_moves(routes, zones, zone_count), tolerance)
-    scores = shares.select(F.expr("state[0] AS zone_id"), (F.col("share") / in_zones).alias("flow_score"))
-    return zones.drop("routes").join(scores, "zone_id")
+        scores = _walk(_moves(routes, zones), guess, tolerance)
+    return zones.join(scores, "zone_id")
 
 
-def _moves(routes: DataFrame, zones: DataFrame, zone_count: int) -> DataFrame:
-    """The ``chance`` to go from a ``state`` to the ``next``. A state is an array of its zone, with null for the hub."""
-    hub = "array(bigint(NULL))"
+def _moves(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    """The ``chance`` to go from a zone to the ``next``. One more row per zone ``stays``, to carry earlier steps on."""
     along_routes = routes.join(zones, F.expr("pickup_zone_id = zone_id")).selectExpr(
-        "array(zone_id)", "array(dropoff_zone_id)", f"{FOLLOW_PROBABILITY}d * records / pickups"
+        "zone_id", "dropoff_zone_id AS next", f"{FOLLOW_PROBABILITY}d * records / pickups AS chance", "0d AS stays"
     )
-    to_hub = zones.selectExpr("array(zone_id)", hub, f"if(pickups > 0, 1 - {FOLLOW_PROBABILITY}d, 1)")
-    from_hub = zones.selectExpr(hub, "array(zone_id)", f"(1 - {_WAIT_PROBABILITY}d) / {zone_count}")
-    schema = "state array<bigint>, next array<bigint>, chance double"
-    waiting = small_frame(routes.sparkSession, [([None], [None], _WAIT_PROBABILITY)], schema)
-    return materialize(waiting.union(along_routes).union(to_hub).union(from_hub), "moves")
+    return materialize(along_routes.union(zones.selectExpr("zone_id", "zone_id", "0d", "1d")), "moves")
 
 
-def _walk(moves: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
-    """The long-run ``share`` of each state, and that of all zones together.
+def _walk(moves: DataFrame, start: DataFrame, tolerance: float) -> DataFrame:
+    """The ``flow_score`` of each ``zone_id``, whatever ``visits`` they ``start`` with."""
+    for _ in range(_MOST_JOBS):
+        walked = materialize(_steps(moves, start), "visits")
+        weights, total, change = _best_blend(walked)
+        blend = " + ".join(f"{weight}d * {name}" for weight, name in zip(weights, _VISITS[1:], strict=True))
+        start = walked.selectExpr("zone_id", f"{blend} AS visits")
+        if change <= tolerance * total:
+            return start.select("zone_id", (F.col("visits") / total).alias("flow_score"))
+    raise JobError(f"The flow scores do not settle to within {tolerance}")
 
-    The walk starts at the hub. The shares of the step before are walked along, to see how much a step still changes.
-    """
-    from_hub = moves.where("state[0] IS NULL")
-    shares = from_hub.selectExpr("next AS state", "chance AS share", "int(next = state) AS before")
-    steps = "SELECT * FROM {shares}"
+
+def _steps(moves: DataFrame, start: DataFrame) -> DataFrame:
+    """Each zone's visits at the ``start`` and after every step of one job. A step shifts them by one column."""
+    shifted = ", ".join(f"sum(stays * {after}) AS {before}" for before, after in pairwise(_VISITS))
+    steps = "SELECT zone_id, " + ", ".join(f"visits AS {name}" for name in _VISITS) + " FROM {start}"
     for _ in range(_STEPS_PER_JOB):
-        steps = _STEP.format(earlier=steps)
-    for _ in range(math.ceil(math.log(tolerance / 2, FOLLOW_PROBABILITY) / _STEPS_PER_JOB)):
-        shares = materialize(moves.sparkSession.sql(steps, moves=moves, shares=shares), "shares")
-        change, in_zones = shares.selectExpr("sum(abs(share - before))", "sum(nvl2(state[0], share, 0))").first()
-        if change <= tolerance * in_zones or not in_zones:
-            break
-    return shares, in_zones or 1.0
+        steps = f"""
+            SELECT /*+ SHUFFLE_HASH(earlier) */ next AS zone_id, {shifted}, 1 + sum(chance * {_LATEST}) AS {_LATEST}
+            FROM {{moves}} JOIN ({steps}) AS earlier USING (zone_id) GROUP BY next"""
+    return moves.sparkSession.sql(steps, moves=moves, start=start)
+
+
+def _best_blend(walked: DataFrame) -> tuple[list[float], float, float]:
+    """The steps' weights, which add up to 1; the visits of their blend in all; and a bound on its last change.
+
+    The weights give the least sum of squared changes, each divided by its zone's visits.
+    """
+    changes = [f"({after} - {before})" for before, after in pairwise(_VISITS)]
+    steps = ", ".join(f"{step}, {change}, {_VISITS[step]}" for step, change in enumerate(changes, 1))
+    products = ", ".join(f"sum(change * {other} / size)" for other in changes)
+    sums = (
+        walked.selectExpr("*", f"greatest({_LATEST}, 1) AS size")
+        .selectExpr("*", f"stack({_STEPS_PER_JOB}, {steps}) AS (step, change, visits)")
+        .groupBy("step")
+        .agg(F.expr(f"array({products})"), F.sum("visits"), F.sum("size"))
+        .collect()
+    )
+    _, gram, totals, sizes = map(np.array, zip(*sorted(sums), strict=True))
+    # Successive changes are nearly parallel, or zero. A raised diagonal keeps rounding from ruling the weights.
+    gram += np.diag(1e-14 * np.diag(gram) + 1e-40)
+    weights = np.linalg.solve(gram, np.ones(_STEPS_PER_JOB))
+    weights /= weights.sum()
+    return weights.tolist(), float(weights @ totals), math.sqrt(abs(weights @ gram @ weights) * sizes[0])
