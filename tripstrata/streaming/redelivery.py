@@ -1,10 +1,9 @@
 """Removing redelivered copies from a stream of trip records."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripstrata.streaming.settings import StreamSettings
@@ -14,9 +13,10 @@ def first_arrivals(records: DataFrame) -> DataFrame:
     """Each record_id once, however far apart its copies come. The state holds every id seen and nothing else.
 
     A stream, unlike a batch, does not combine duplicates before its shuffle. So each task thins out its own
-    first, and a flood of one record does not land on one state partition.
+    first, and a flood of one record does not land on one state partition. Only the ids go to Python for that.
     """
-    return records.mapInArrow(_without_nearby_copies, records.schema).dropDuplicates(["record_id"])
+    is_first_nearby = F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()
+    return records.where(is_first_nearby("record_id")).dropDuplicates(["record_id"])
 
 
 def start_storing_once(records: DataFrame, target: str, settings: StreamSettings) -> StreamingQuery:
@@ -24,7 +24,6 @@ def start_storing_once(records: DataFrame, target: str, settings: StreamSettings
     return settings.start(records.sparkSession, first_arrivals(records).writeStream, parquet=target)
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, first_places = np.unique(batch.column("record_id").to_numpy(), return_index=True)
-        yield batch.take(first_places)
+def _is_first_in_batch(ids: pa.Array) -> pa.Array:
+    _, first_places = np.unique(ids.to_numpy(), return_index=True)
+    return pa.array(np.bincount(first_places, minlength=len(ids)) > 0)
