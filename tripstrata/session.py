@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond this many paths, every reader runs a job just to list them. That only pays well above the default of 32.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Unlike the INT96 default, this encoding has min/max statistics and every Parquet reader knows it.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
