@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from tripstrata.cli import analysis, daily, upkeep
+from tripstrata.cli.commands import Commands
 from tripstrata.errors import JobError
 from tripstrata.session import get_session
 from tripstrata.sources.object_store import ObjectStore
@@ -15,16 +16,24 @@ from tripstrata.sources.object_store import ObjectStore
 log = logging.getLogger("tripstrata")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tripstrata", description="Bronze, silver and gold tables of taxi trips.")
+def parser_for(program: str, description: str, *groups: Commands) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for module in (daily, upkeep, analysis):
-        module.COMMANDS.add_to(commands)
+    for group in groups:
+        group.add_to(commands)
     return parser
 
 
+def build_parser() -> argparse.ArgumentParser:
+    description = "Bronze, silver and gold tables of taxi trips."
+    return parser_for("tripstrata", description, daily.COMMANDS, upkeep.COMMANDS, analysis.COMMANDS)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = build_parser().parse_args(arguments)
+    return run_command(build_parser().parse_args(arguments))
+
+
+def run_command(options: argparse.Namespace) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
