@@ -76,6 +76,14 @@ def test_pairs_of_terms_are_learnt_that_weights_alone_miss(spark):
     assert held_out_errors(rank=0) > 20
 
 
+def test_a_recurring_term_counts_for_more_than_a_stray_one(spark):
+    times = {number: (0, 0, 0, 1, 3, 9)[number % 6] for number in range(360)}
+    docs = documents(spark, [(number, prose(number, 30) + " vermix" * count) for number, count in times.items()])
+    model = fit_toxicity(docs, labels_of(spark, [(number, int(times[number] > 1)) for number in range(300)]))
+    scores = rows_of(with_toxicity(docs.where("doc_id >= 300"), model), "doc_id", "score")
+    assert {(times[doc_id], score >= 0.5) for doc_id, score in scores} == {(0, False), (1, False), (3, True), (9, True)}
+
+
 def test_odd_rows_are_scored_and_texts_are_read_to_their_end(spark, model):
     long = prose("long", 60_000)
     rows = [(1, None), (2, ""), (3, long), (4, long + " SNARFLED"), (5, "snarfles"), (5, "snarfles"), (None, "?!")]

@@ -2,7 +2,8 @@
 
 A text's terms are its words and their stems, as 64-bit hashes. Spark counts every term by label and picks those
 that go with one label more often than chance would have it. The machine then learns a weight for each, and factors
-whose products weigh pairs of terms, such as an insult together with the name of a group.
+whose products weigh pairs of terms, such as an insult together with the name of a group. A term that recurs in a text
+counts for more than one that may have strayed into it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,26 +28,37 @@ STEM_LENGTHS = (4, 5, 6)
 _SIGNIFICANT = 10.83
 # A term that makes the odds twenty times better or worse has the value 1. Weaker ones need dearer weights.
 _UNIT_SHIFT = 3.0
+# That value is for a term that occurs this often. It grows with the occurrences until there are enough to be sure.
+_USUAL_OCCURRENCES = 1.5
+_ENOUGH_OCCURRENCES = 4
 _COUNTED_AT_ONCE_BYTES = 2**20
 _FILTER_SLOTS = 2**20
 
 
 @dataclass(frozen=True)
 class Terms:
-    """The hashes of the terms that a model knows, sorted, and the value each has in a text that holds it."""
+    """The hashes of the terms that a model knows, sorted, and the value of each."""
 
     hashes: np.ndarray
     values: np.ndarray
 
-    def rows(self, texts: Sequence[str]) -> SparseRows:
+    def entries(self, texts: Sequence[str]) -> pa.ListArray:
+        """Per text, a number for each known term in it that tells which it is and how many occurrences count."""
         text_of, terms = hashed_terms(texts)
         possible = np.zeros(_FILTER_SLOTS, bool)
         possible[self.hashes & (_FILTER_SLOTS - 1)] = True
         likely = np.flatnonzero(possible[terms & (_FILTER_SLOTS - 1)])
         features = np.searchsorted(self.hashes, terms[likely], side="right") - 1
         known = self.hashes[features] == terms[likely]
-        text_of, features = np.divmod(np.unique(text_of[likely][known] * 2**32 + features[known]), 2**32)
-        return SparseRows(np.bincount(text_of, minlength=len(texts)), features, self.values[features])
+        found, counts = np.unique(text_of[likely][known] * 2**32 + features[known], return_counts=True)
+        text_of, features = np.divmod(found, 2**32)
+        entries = features * _ENOUGH_OCCURRENCES + np.minimum(counts, _ENOUGH_OCCURRENCES) - 1
+        return as_lists(entries.astype(np.int32), np.bincount(text_of, minlength=len(texts)))
+
+    def rows(self, entries: pa.ListArray) -> SparseRows:
+        features, repeats = np.divmod(entries.flatten().to_numpy(), _ENOUGH_OCCURRENCES)
+        values = self.values[features] * (repeats + 1) / _USUAL_OCCURRENCES
+        return SparseRows(entries.value_lengths().to_numpy(), features, values)
 
 
 @dataclass(frozen=True)
@@ -61,7 +73,7 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             scores = np.empty(len(texts))
             for offset, length in piece_bounds(texts):
-                rows = self.terms.rows(strings(texts.slice(offset, length)))
+                rows = self.terms.rows(self.terms.entries(strings(texts.slice(offset, length))))
                 scores[offset : offset + length] = self.machine.probabilities(rows)
             return pa.array(scores)
 
@@ -93,12 +105,10 @@ def fit_toxicity(
     examples = materialize(labelled.select("text", F.col("toxic").cast("boolean")).distinct(), "examples")
 
     terms = _telling_terms(examples, max_terms, max_entries)
-    encoded = for_python(examples).mapInArrow(partial(_encode, terms), "features array<int>, toxic boolean")
+    encoded = for_python(examples).mapInArrow(partial(_encode, terms), "entries array<int>, toxic boolean")
     # Sorted rows make the model independent of how the input was split.
-    table = materialize(encoded, "examples").orderBy("toxic", "features").toArrow()
-    lists = table["features"].combine_chunks()
-    features = lists.flatten().to_numpy()
-    rows = SparseRows(lists.value_lengths().to_numpy(), features, terms.values[features])
+    table = materialize(encoded, "examples").orderBy("toxic", "entries").toArrow()
+    rows = terms.rows(table["entries"].combine_chunks())
     toxic = table["toxic"].to_numpy().astype(float)
     return ToxicityModel(terms, fit_machine(rows, toxic, len(terms.hashes), training))
 
@@ -169,6 +179,4 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _encode(terms: Terms, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_pieces(batches):
-        rows = terms.rows(strings(piece["text"]))
-        features = as_lists(rows.features.astype(np.int32), rows.lengths)
-        yield pa.record_batch({"features": features, "toxic": piece["toxic"]})
+        yield pa.record_batch({"entries": terms.entries(strings(piece["text"])), "toxic": piece["toxic"]})
