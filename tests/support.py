@@ -1,10 +1,12 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
-from types import ModuleType
+from types import ModuleType, SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -105,6 +107,23 @@ def stated_queries(queries: ModuleType, statements: ModuleType) -> list:
     ]
 
 
+@contextmanager
+def bytes_moved(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Once the block has ended: the bytes that its jobs have ``shuffled`` and ``written``."""
+    moved, tag, context = SimpleNamespace(), uuid.uuid4().hex, spark.sparkContext
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    scala_context = context._jsc.sc()
+    scala_context.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala_context.statusTracker().getJobIdsForTag(tag))
+    stages = list(map(scala_context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    moved.shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
+    moved.written = sum(stage.outputBytes() for stage in stages)
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan after a run, with the changes that adaptive execution made."""
     result.collect()

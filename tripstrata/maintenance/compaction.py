@@ -2,6 +2,7 @@
 
 import logging
 import math
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from tripstrata.errors import StorageError
 from tripstrata.functions.times import hour_start
 from tripstrata.functions.trips import pickup_month
-from tripstrata.operators.frames import broadcast_if_small, estimated_bytes, small_frame
+from tripstrata.operators.frames import broadcast_if_small, estimated_bytes, small_frame, union_all
 from tripstrata.operators.records import RECENCY
 from tripstrata.plans.checks import require_equal_counts
+from tripstrata.session import FOR_SEPARATE_PARTS, session_settings
 from tripstrata.sources import storage
 from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.snapshots import SnapshotTable, Staged
@@ -24,6 +26,8 @@ DIVISION = "pickup_month"
 TARGET_FILE_BYTES = 128 * 2**20
 
 _TRIAL_ROWS = 200_000
+# Every run of files is a scan of its own, and a plan of thousands of scans is slow to make.
+_RUNS_PER_WRITE = 256
 _STREAM_LOG = "_spark_metadata"
 
 
@@ -59,17 +63,49 @@ def compact_merged(spark: SparkSession, silver: str, target_file_bytes: int = TA
     """Join the files of a merged table that are under half the target size, so that it can still be merged into.
 
     The new files lie directly in the folder and in order of receipt, like those of a merge. The others stay.
+    Neighbours in time are joined by one task per new file. Rows are shuffled only where files that overlap in time
+    hold more than one new file does.
     """
     table = SnapshotTable(spark, silver)
     table.finish_moves()
-    sizes = {file.name: file.size for file in storage.list_files(spark, silver)}
-    small = [name for name in table.files if sizes[name] < target_file_bytes / 2]
-    rows = table.read_paths(small, table.schema)
+    small = {name: size for name, size in table.file_sizes.items() if size < target_file_bytes / 2}
+    rows = table.read_paths(small, table.schema, file_name="_file")
     if len(small) < 2:
         return Compaction(0, len(table.files), len(table.files))
-    files = math.ceil(sum(map(sizes.get, small)) / target_file_bytes)
-    staged = table.stage(rows.repartitionByRange(files, *RECENCY).sortWithinPartitions(*RECENCY))
-    return _exchange(table, small, rows.count(), staged)
+
+    def joined(run: list[str]) -> DataFrame:
+        part, files = table.read_paths(run, table.schema), math.ceil(sum(map(small.get, run)) / target_file_bytes)
+        return part.repartitionByRange(files, *RECENCY) if files > 1 else part.coalesce(1)
+
+    staged = None
+    with session_settings(spark, FOR_SEPARATE_PARTS):
+        for runs in batched(_runs_in_time(rows, small, target_file_bytes), _RUNS_PER_WRITE):
+            staged = table.stage(union_all(map(joined, runs)).sortWithinPartitions(*RECENCY), beside=staged)
+    return _exchange(table, list(small), rows.count(), staged)
+
+
+def _runs_in_time(rows: DataFrame, sizes: dict[str, int], target_file_bytes: int) -> list[list[str]]:
+    """The files in order of receipt, in runs of up to the target size. Files that overlap always share a run."""
+    bounds = (F.expr(f"coalesce(string({bound}(received_at)), '')") for bound in ("min", "max"))
+    spans = dict.fromkeys(sizes, ("", ""))
+    spans |= {name: (first, last) for name, first, last in rows.groupBy("_file").agg(*bounds).collect()}
+    overlapping, reached = [], ""
+    for name in sorted(spans, key=spans.get):
+        first, last = spans[name]
+        if first >= reached:
+            overlapping.append([])
+        overlapping[-1].append(name)
+        reached = max(reached, last)
+
+    runs, room = [], 0
+    for names in overlapping:
+        size = sum(map(sizes.get, names))
+        if size > room:
+            runs.append([])
+            room = target_file_bytes
+        runs[-1] += names
+        room -= size
+    return runs
 
 
 def _exchange(table: SnapshotTable, old_paths: list[str], old_rows: int, staged: Staged) -> Compaction:

@@ -52,13 +52,17 @@ def publish_current_silver(
         else:
             upsert_latest(trips.where(batch), silver, unkeyed)
         by_date = published_silver(spark, silver).groupBy(pickup_date().alias("pickup_date"))
-        figures = by_date.agg(
+        totals = by_date.agg(
             F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT trip_id) AS trip_count"),
             F.expr("sum(total_amount) AS revenue"),
             F.count(named(FARE_PER_MILE)).alias("rated_rows"),
             F.expr("max(received_at) AS last_received_at"),
         )
+        # In one aggregation with the distinct count, all totals would be shuffled once per trip.
+        trip_counts = by_date.agg(F.count_distinct("trip_id")).toDF("day", "trip_count")
+        figures = totals.join(trip_counts, F.expr("day <=> pickup_date")).select(
+            "pickup_date", "row_count", "trip_count", "revenue", "rated_rows", "last_received_at"
+        )
         stages.append(materialize(figures.select(F.lit(stage_no).alias("stage_no"), "*"), "figures"))
     return union_all(stages)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.operators.records import RECENCY, latest_per_key, require_columns
+from tripstrata.operators.records import RECENCY, require_columns
 from tripstrata.plans.checks import require_equal_counts
 from tripstrata.plans.silver import TAXI_RULE, SilverRule
 from tripstrata.sources import storage
@@ -17,12 +17,13 @@ def upsert_latest(batch: DataFrame, silver: str, unkeyed: str, rule: SilverRule
     in any order and more than once. Records without a trip_id go to the table ``unkeyed``, once each.
 
     Corrections follow their trip within weeks, so files in order of receipt are seldom rewritten after that.
+    The batch is read several times and must give the same rows each time, as stored files do.
     """
     require_columns(batch, "trip_id", *RECENCY)
     spark, rows = batch.sparkSession, rule.apply(batch)
     _add_unseen(rows.where(F.isnull("trip_id")), SnapshotTable(spark, unkeyed))
-    latest = latest_per_key(rows.where(F.isnotnull("trip_id")), ["trip_id"])
-    SnapshotTable(spark, silver).upsert(latest, ["trip_id"], cluster_by=RECENCY, newer_by=RECENCY)
+    keyed = rows.where(F.isnotnull("trip_id"))
+    SnapshotTable(spark, silver).upsert(keyed, ["trip_id"], cluster_by=RECENCY, newer_by=RECENCY)
 
 
 def published_silver(spark: SparkSession, silver: str) -> DataFrame:

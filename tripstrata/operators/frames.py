@@ -22,9 +22,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    return estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark ``lookup`` for broadcast if its size allows. A larger one is shuffled, and Spark splits hot keys."""
-    return F.broadcast(lookup) if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 def spread_if_narrow(rows: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from tripstrata.functions.trips import is_ride
 # Of two records of a trip, the one that is greater in these columns is the newer.
 RECENCY = ("received_at", "record_id")
 
+# Repeated keys are marked in at most this many 64-bit words, so their broadcast is bounded however many there are.
+_MARK_WORDS = 2**20
+
 
 def require_columns(rows: DataFrame, *names: str) -> None:
     """Fail, naming those that ``rows`` lack in any case."""
@@ -38,6 +41,27 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     return latest.select(*keys, "_latest.*").select(*map(quoted, rows.columns))
 
 
+def latest_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key once, with its greatest values in ``order`` and whether it is ``_repeated`` in ``rows``."""
+    versions = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_latest"), F.expr("count(*) > 1 AS _repeated"))
+    return versions.select(*keys, "_latest.*", "_repeated")
+
+
+def rows_of_versions(rows: DataFrame, versions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """As ``latest_per_key``, given the ``latest_versions`` of ``rows``, with no shuffle for keys that come once.
+
+    Each repeated key marks the bit that its hash names, and only rows with a marked bit are compared. A key that
+    shares such a bit by chance is compared needlessly, with the same result.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(_MARK_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, F.lit(64)).cast("int"))
+    marks = F.broadcast(versions.where("_repeated").groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    compared = latest_per_key(rows.join(marks, is_marked, "semi"), keys, order)
+    return rows.join(marks, is_marked, "anti").unionByName(compared)
+
+
 def current_trips(trips: DataFrame, *columns: str) -> DataFrame:
     """The newest record of each trip_id, with ``columns`` or with all. Records without a trip_id are left out."""
     require_columns(trips, "trip_id", *RECENCY)

@@ -11,6 +11,9 @@ FOR_WIDE_EXPRESSIONS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # Converting every field of a CSV record is faster in many small methods than fused into one.
 FOR_CONVERTING_TEXT = {"spark.sql.codegen.wholeStage": "false"}
 
+# Otherwise Spark runs a union of one-task parts in a single task.
+FOR_SEPARATE_PARTS = {"spark.sql.unionOutputPartitioning": "false"}
+
 SESSION_DEFAULTS = {
     **FOR_WIDE_EXPRESSIONS,
     "spark.sql.session.timeZone": "UTC",
@@ -67,3 +70,9 @@ def with_fixed_splits(spark: SparkSession) -> AbstractContextManager:
     """Inside the block, scans of the same files are split alike. Otherwise that follows the number of executors."""
     setting = "spark.sql.files.minPartitionNum"
     return session_settings(spark, {setting: spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism})
+
+
+def with_files_apart(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, no task reads more than one file. Otherwise Spark packs files by size, whatever they hold."""
+    task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return session_settings(spark, {"spark.sql.files.openCostInBytes": task_bytes})

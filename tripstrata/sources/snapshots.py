@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripstrata.errors import StorageError
-from tripstrata.operators.frames import broadcast_if_small, matching_keys, union_all
+from tripstrata.operators.frames import broadcast_if_small, fits_broadcast, matching_keys, union_all
+from tripstrata.operators.records import latest_versions, rows_of_versions
+from tripstrata.session import with_files_apart
 from tripstrata.sources import storage
 from tripstrata.sources.journal import Journal
 from tripstrata.sources.workspace import temporary_table
@@ -26,6 +28,9 @@ _STAGED_FOLDER = "_staged"
 _SUPERSEDED_FOLDER = "_superseded"
 _JOURNAL_FOLDER = "_snapshots"
 
+# Rewritten files of a smaller mean size are joined with the new rows, so that small upserts do not pile up tiny files.
+_KEPT_APART_FROM_BYTES = 2**20
+
 
 class Staged(NamedTuple):
     """Rows that have been written to a ``folder`` of the table but are not part of it yet."""
@@ -62,6 +67,14 @@ class SnapshotTable:
             raise StorageError(f"{self.location} holds a dataset that another kind of job maintains")
         return self.paths
 
+    @property
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each of the ``files``."""
+        folder_of = self._folder_of_path()
+        listed = (file for folder in set(folder_of.values()) for file in storage.list_files(self.spark, folder))
+        sizes = {file.name: file.size for file in listed}
+        return {name: sizes[name] for name in self.files}
+
     @property
     def schema(self) -> StructType:
         if not self.exists:
@@ -105,12 +118,12 @@ class SnapshotTable:
             parts.append(rows.withColumn(file_name, F.col("_metadata.file_name")) if file_name else rows)
         return union_all(parts)
 
-    def stage(self, rows: DataFrame, divided_by: Sequence[str] = ()) -> Staged:
-        """Write ``rows`` where readers do not see them yet."""
-        folder, written = storage.child(_STAGED_FOLDER, uuid.uuid4().hex), Observation()
+    def stage(self, rows: DataFrame, divided_by: Sequence[str] = (), beside: Staged | None = None) -> Staged:
+        """Write ``rows`` where readers do not see them yet, alone or ``beside`` staged rows of the same schema."""
+        folder, written = beside.folder if beside else storage.child(_STAGED_FOLDER, uuid.uuid4().hex), Observation()
         writer = rows.observe(written, F.count(F.lit(1)).alias("rows")).write.partitionBy(*divided_by)
-        writer.parquet(storage.child(self.location, folder))
-        return Staged(folder, written.get["rows"], rows.schema, divided_by)
+        writer.mode("append" if beside else "error").parquet(storage.child(self.location, folder))
+        return Staged(folder, written.get["rows"] + (beside.rows if beside else 0), rows.schema, divided_by)
 
     def publish(self, staged: Staged, replaced: Collection[str] = (), notes: Mapping | None = None) -> None:
         """Put the ``staged`` files in place of those ``replaced``, and store ``notes`` in the same step."""
@@ -158,27 +171,29 @@ class SnapshotTable:
     ) -> None:
         """Add ``changes``, one row per key, in place of the stored rows with those keys. Null equals null.
 
-        With ``newer_by``, a change counts only if it is greater in those columns than the stored row. The stored
-        keys are read once. Only files that lose a row are rewritten, together with the new rows and in ranges of
-        ``cluster_by``, so that old rows settle in files which later upserts leave alone.
+        With ``newer_by``, a key may come more than once, and its greatest row in those columns counts if that is
+        greater than the stored row too. This is settled on those columns and the keys alone. ``changes`` is then
+        read again for the whole rows, so it must give the same rows each time.
+
+        The stored keys are read once. New rows are written in ranges of ``cluster_by`` and only files that lose a
+        row are rewritten, so that old rows settle in files which later upserts leave alone.
         """
         if self._skips(changes, batch_id):
             return
         notes = {"batch_id": batch_id, "rewritten": True}
-        with temporary_table(changes, "changes") as new:
+        with temporary_table(latest_versions(changes, keys, newer_by) if newer_by else changes, "changes") as offered:
+            new = rows_of_versions(changes, offered, keys, newer_by) if newer_by else offered
             if not self.files:
                 self.publish(self.stage(new.repartitionByRange(*cluster_by)), notes=notes)
                 return
-            with temporary_table(self._matches(new, keys, newer_by), "matches") as matches:
+            with temporary_table(self._matches(offered, keys, newer_by), "matches") as matches:
                 by_file = matches.groupBy("_file").agg(F.count_if("_wins"), F.count_if(~F.col("_wins"))).collect()
                 touched, outdated = [file for file, wins, _ in by_file if wins], sum(row[2] for row in by_file)
-                if not touched and outdated == new.count():
+                if not touched and outdated == offered.count():
                     return
-                beaten, beating = (broadcast_if_small(matches.where(test)) for test in ("_wins", "NOT _wins"))
-                survivors = matching_keys(self.read_paths(touched, self.schema), beaten, keys, "anti")
-                winners = matching_keys(new, beating, keys, "anti") if outdated else new
-                rows = survivors.unionByName(winners, allowMissingColumns=True).repartitionByRange(*cluster_by)
-                self.publish(self.stage(rows), touched, notes)
+                beaten, beating = (matches.where(test) for test in ("_wins", "NOT _wins"))
+                winners = matching_keys(new, broadcast_if_small(beating), keys, "anti") if outdated else new
+                self.publish(self._stage_merged(winners, touched, beaten, keys, cluster_by), touched, notes)
 
     def superseded_files(self) -> list[str]:
         """Addresses of the Parquet files at this location that the table no longer uses, or never came to use."""
@@ -211,6 +226,23 @@ class SnapshotTable:
         matched = stored.join(offered, [F.col(key).eqNullSafe(F.col(f"_new.{key}")) for key in keys])
         return matched.select(*keys, "_file", wins.alias("_wins"))
 
+    def _stage_merged(
+        self, new: DataFrame, touched: Sequence[str], beaten: DataFrame, keys: Sequence[str], cluster_by: Sequence[str]
+    ) -> Staged:
+        """Stage the ``new`` rows, and those of the ``touched`` files whose keys are not ``beaten``.
+
+        Each of those files covers a range already, so it is copied on its own, without a shuffle. They are divided
+        anew only if they are tiny, or if the beaten keys are too many to broadcast.
+        """
+        survivors = matching_keys(self.read_paths(touched, self.schema), broadcast_if_small(beaten), keys, "anti")
+        are_tiny = sum(map(self.file_sizes.get, touched)) <= len(touched) * _KEPT_APART_FROM_BYTES
+        if are_tiny or not fits_broadcast(beaten):
+            return self.stage(survivors.unionByName(new, allowMissingColumns=True).repartitionByRange(*cluster_by))
+        staged = self.stage(self._with_stored_columns(new).repartitionByRange(*cluster_by))
+        copies = survivors.unionByName(self.read_paths([], staged.schema), allowMissingColumns=True)
+        with with_files_apart(self.spark):
+            return self.stage(copies, beside=staged)
+
     def _skips(self, rows: DataFrame, batch_id: int | None) -> bool:
         """True if the table holds this micro-batch already. Its rows are still computed, for the stream's state."""
         last = self.notes.get("batch_id")
