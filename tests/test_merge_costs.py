@@ -95,3 +95,18 @@ def test_keys_that_share_a_mark_keep_their_own_latest_rows(spark, monkeypatch):
     rows, keys, order = rows.union(rows.where("id % 100 = 50")), ["key"], ["sent", "id"]
     latest = records.rows_of_versions(rows, records.latest_versions(rows, keys, order), keys, order)
     assert rows_of(latest) == rows_of(records.latest_per_key(rows, keys, order))
+
+
+def test_a_merge_moves_whole_rows_once_and_its_replay_moves_none(spark, tables):
+    batch = wide_trips(spark, 0, 6_100, trip_id="id % 6000").union(wide_trips(spark, 50, 150))
+    with bytes_moved(spark) as merge:
+        upsert_latest(batch, *tables)
+    files, size = SnapshotTable(spark, tables[0]).files, stored_bytes(tables[0])
+    with bytes_moved(spark) as replay:
+        upsert_latest(batch, *tables)
+
+    assert merge.shuffled < 1.3 * size
+    assert size <= merge.written < 1.3 * size
+    assert replay.shuffled + replay.written < 0.3 * size
+    assert SnapshotTable(spark, tables[0]).files == files
+    assert rows_of(published_silver(spark, tables[0]), "record_id") == [(record,) for record in range(100, 6_100)]
