@@ -110,3 +110,40 @@ def test_a_merge_moves_whole_rows_once_and_its_replay_moves_none(spark, tables):
     assert replay.shuffled + replay.written < 0.3 * size
     assert SnapshotTable(spark, tables[0]).files == files
     assert rows_of(published_silver(spark, tables[0]), "record_id") == [(record,) for record in range(100, 6_100)]
+
+
+def test_a_batch_too_large_to_broadcast_costs_no_more_in_a_larger_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 0)
+    batch, costs = wide_trips(spark, 100_000, 102_000).drop("payload"), []
+    for stored in (2_000, 60_000):
+        silver, unkeyed = (str(tmp_path / f"{name}-{stored}") for name in ("silver", "unkeyed"))
+        upsert_latest(wide_trips(spark, 0, stored).drop("payload"), silver, unkeyed)
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), bytes_moved(spark) as moved:
+            upsert_latest(batch, silver, unkeyed)
+        assert published_silver(spark, silver).count() == stored + 2_000
+        costs.append(moved.shuffled + moved.written)
+    assert costs[1] < 1.1 * costs[0]
+
+
+def test_new_keys_are_written_only_with_their_rows(spark, tables):
+    with bytes_moved(spark) as moved:
+        for start in (0, 30_000):
+            upsert_latest(wide_trips(spark, start, start + 30_000).drop("payload"), *tables)
+    assert moved.written < 1.1 * stored_bytes(tables[0])
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+@pytest.mark.parametrize("key_types", [("int", "bigint"), ("bigint", "int")])
+def test_stored_keys_are_found_whatever_their_type_and_marks(spark, tables, monkeypatch, key_types, words):
+    monkeypatch.setattr(records, "_MARK_WORDS", words)
+    keys, order = ["key", "part"], ["sent", "id"]
+    batches = [
+        spark.range(*span).selectExpr(
+            f"{kind}(nullif(id % 600, 7)) AS key", "nullif(id % 2, 1) AS part", "nullif(id % 7, 0) AS sent", "id"
+        )
+        for span, kind in zip([(0, 500), (450, 1_100)], key_types, strict=True)
+    ]
+    for batch in (*batches, batches[1].where("id < 0")):
+        SnapshotTable(spark, tables[0]).upsert(batch, keys, order, newer_by=order)
+    expected = records.latest_per_key(frames.union_all(batches), keys, order)
+    assert rows_of(SnapshotTable(spark, tables[0]).read()) == rows_of(expected)

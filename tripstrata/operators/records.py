@@ -5,6 +5,7 @@ shuffle once per task.
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from tripstrata.functions.trips import is_ride
 # Of two records of a trip, the one that is greater in these columns is the newer.
 RECENCY = ("received_at", "record_id")
 
-# Repeated keys are marked in at most this many 64-bit words, so their broadcast is bounded however many there are.
+# Keys are marked in at most this many 64-bit words, so their broadcast is bounded however many there are.
 _MARK_WORDS = 2**20
+_BITS_PER_MARK = 3
 
 
 def require_columns(rows: DataFrame, *names: str) -> None:
@@ -42,24 +44,39 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key once, with its greatest values in ``order`` and whether it is ``_repeated`` in ``rows``."""
-    versions = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_latest"), F.expr("count(*) > 1 AS _repeated"))
-    return versions.select(*keys, "_latest.*", "_repeated")
+    """Each key once, with its ``_latest`` values in ``order`` and whether it is ``_repeated`` in ``rows``.
 
+    The result is divided by ``_key``, a struct of the keys, so a join on that column does not shuffle it again.
+    """
+    by_key = rows.groupBy(F.struct(*keys).alias("_key"))
+    versions = by_key.agg(F.max(F.struct(*order)).alias("_latest"), F.expr("count(*) > 1 AS _repeated"))
+    return versions.select("_key.*", "*")
 
-def rows_of_versions(rows: DataFrame, versions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """As ``latest_per_key``, given the ``latest_versions`` of ``rows``, with no shuffle for keys that come once.
 
-    Each repeated key marks the bit that its hash names, and only rows with a marked bit are compared. A key that
-    shares such a bit by chance is compared needlessly, with the same result.
+def marked_by(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: Literal["semi", "anti"]) -> DataFrame:
+    """The ``rows`` whose keys may be (semi) or cannot be (anti) among those of ``others``, without shuffling them.
+
+    Each key of ``others`` marks the bits that its hash names. Other keys may find their bits marked by chance, and
+    more do so as the words fill up. The keys must have the same types on both sides. Null equals null.
     """
     digest = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(digest, 6), F.lit(_MARK_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, F.lit(64)).cast("int"))
-    marks = F.broadcast(versions.where("_repeated").groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    compared = latest_per_key(rows.join(marks, is_marked, "semi"), keys, order)
-    return rows.join(marks, is_marked, "anti").unionByName(compared)
+    word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_MARK), F.lit(_MARK_WORDS))
+    bits = F.lit(0)
+    for number in range(_BITS_PER_MARK):
+        place = F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    marks = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return rows.join(marks, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), how)
+
+
+def rows_of_versions(rows: DataFrame, versions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """As ``latest_per_key``, given the repeated ``latest_versions`` of ``rows``. Only those keys' rows are shuffled.
+
+    A key that shares their marks by chance is compared needlessly, with the same result.
+    """
+    repeated = versions.where("_repeated")
+    compared = latest_per_key(marked_by(rows, repeated, keys, "semi"), keys, order)
+    return marked_by(rows, repeated, keys, "anti").unionByName(compared)
 
 
 def current_trips(trips: DataFrame, *columns: str) -> DataFrame:

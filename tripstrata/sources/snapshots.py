@@ -10,6 +10,7 @@ Nothing is deleted here; ``superseded_files`` names what a retention rule may ex
 
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tripstrata.errors import StorageError
 from tripstrata.operators.frames import broadcast_if_small, fits_broadcast, matching_keys, union_all
-from tripstrata.operators.records import latest_versions, rows_of_versions
+from tripstrata.operators.records import latest_versions, marked_by, rows_of_versions
 from tripstrata.session import with_files_apart
 from tripstrata.sources import storage
 from tripstrata.sources.journal import Journal
@@ -175,25 +176,22 @@ class SnapshotTable:
         greater than the stored row too. This is settled on those columns and the keys alone. ``changes`` is then
         read again for the whole rows, so it must give the same rows each time.
 
-        The stored keys are read once. New rows are written in ranges of ``cluster_by`` and only files that lose a
-        row are rewritten, so that old rows settle in files which later upserts leave alone.
+        The stored keys are read once, and only those that ``changes`` may hold are shuffled. New rows are written in
+        ranges of ``cluster_by`` and only files that lose a row are rewritten, so that old rows settle in files which
+        later upserts leave alone.
         """
         if self._skips(changes, batch_id):
             return
-        notes = {"batch_id": batch_id, "rewritten": True}
-        with temporary_table(latest_versions(changes, keys, newer_by) if newer_by else changes, "changes") as offered:
-            new = rows_of_versions(changes, offered, keys, newer_by) if newer_by else offered
-            if not self.files:
-                self.publish(self.stage(new.repartitionByRange(*cluster_by)), notes=notes)
-                return
-            with temporary_table(self._matches(offered, keys, newer_by), "matches") as matches:
-                by_file = matches.groupBy("_file").agg(F.count_if("_wins"), F.count_if(~F.col("_wins"))).collect()
-                touched, outdated = [file for file, wins, _ in by_file if wins], sum(row[2] for row in by_file)
-                if not touched and outdated == offered.count():
-                    return
-                beaten, beating = (matches.where(test) for test in ("_wins", "NOT _wins"))
-                winners = matching_keys(new, broadcast_if_small(beating), keys, "anti") if outdated else new
-                self.publish(self._stage_merged(winners, touched, beaten, keys, cluster_by), touched, notes)
+        notes, counted = {"batch_id": batch_id, "rewritten": True}, Observation()
+        with nullcontext(changes) if newer_by else temporary_table(changes, "changes") as repeatable:
+            offered = self._with_stored_columns(repeatable)
+            versions = self._compared(offered, keys, newer_by).observe(counted, F.count_if("_wins").alias("wins"))
+            with temporary_table(versions.where("_repeated OR _file IS NOT NULL"), "contested") as contested:
+                new = rows_of_versions(offered, contested, keys, newer_by) if newer_by else offered
+                if not self.files:
+                    self.publish(self.stage(new.repartitionByRange(*cluster_by)), notes=notes)
+                elif counted.get["wins"]:
+                    self._merge(new, contested, keys, cluster_by, notes)
 
     def superseded_files(self) -> list[str]:
         """Addresses of the Parquet files at this location that the table no longer uses, or never came to use."""
@@ -218,13 +216,32 @@ class SnapshotTable:
     def _with_stored_columns(self, rows: DataFrame) -> DataFrame:
         return self.read_paths([], self.schema).unionByName(rows, allowMissingColumns=True) if self.files else rows
 
-    def _matches(self, new: DataFrame, keys: Sequence[str], newer_by: Sequence[str]) -> DataFrame:
-        """The stored ``keys`` that ``new`` has too, with their ``_file`` and whether the new row ``_wins``."""
-        stored = self.read_paths(self.files, self.schema, file_name="_file")
-        offered = broadcast_if_small(new.select(F.struct(*keys, *newer_by).alias("_new")))
-        wins = F.struct(*(f"_new.{name}" for name in newer_by)) > F.struct(*newer_by) if newer_by else F.lit(True)
-        matched = stored.join(offered, [F.col(key).eqNullSafe(F.col(f"_new.{key}")) for key in keys])
-        return matched.select(*keys, "_file", wins.alias("_wins"))
+    def _compared(self, offered: DataFrame, keys: Sequence[str], newer_by: Sequence[str]) -> DataFrame:
+        """The ``offered`` keys: whether each is ``_repeated``, the ``_file`` that has it, and whether it ``_wins``."""
+        versions = latest_versions(offered, keys, newer_by)
+        if not self.files:
+            return versions.select(*keys, "_repeated", F.expr("string(NULL) AS _file"), F.lit(True).alias("_wins"))
+        # Equal values hash alike only if they have one type.
+        widened = {key.name: F.col(key.name).cast(key.dataType) for key in offered.select(*keys).schema}
+        stored = self.read_paths(self.files, self.schema, file_name="_file").withColumns(widened)
+        rivals = marked_by(stored, offered, keys, "semi").select(
+            F.struct(*keys).alias("_key"), F.struct(*newer_by).alias("_stored"), "_file"
+        )
+        wins = F.expr("_file IS NULL OR _latest > _stored") if newer_by else F.lit(True)
+        # The size of Parquet files says little about that of rows which each carry a file name, so never broadcast.
+        compared = versions.join(rivals.hint("merge"), "_key", "left")
+        return compared.select(*keys, "_repeated", "_file", wins.alias("_wins"))
+
+    def _merge(
+        self, new: DataFrame, contested: DataFrame, keys: Sequence[str], cluster_by: Sequence[str], notes: Mapping
+    ) -> None:
+        """Publish the ``new`` rows in place of the stored ones, except for the ``contested`` keys that they lose."""
+        with temporary_table(contested.where(F.isnotnull("_file")), "matches") as matches:
+            by_file = matches.groupBy("_file").agg(F.count_if("_wins"), F.count_if(~F.col("_wins"))).collect()
+            touched, outdated = [file for file, wins, _ in by_file if wins], sum(row[2] for row in by_file)
+            beaten, beating = (matches.where(test) for test in ("_wins", "NOT _wins"))
+            winners = matching_keys(new, broadcast_if_small(beating), keys, "anti") if outdated else new
+            self.publish(self._stage_merged(winners, touched, beaten, keys, cluster_by), touched, notes)
 
     def _stage_merged(
         self, new: DataFrame, touched: Sequence[str], beaten: DataFrame, keys: Sequence[str], cluster_by: Sequence[str]
@@ -232,13 +249,13 @@ class SnapshotTable:
         """Stage the ``new`` rows, and those of the ``touched`` files whose keys are not ``beaten``.
 
         Each of those files covers a range already, so it is copied on its own, without a shuffle. They are divided
-        anew only if they are tiny, or if the beaten keys are too many to broadcast.
+        anew only if they are tiny, or if the beaten keys are too many to broadcast. ``new`` has every stored column.
         """
         survivors = matching_keys(self.read_paths(touched, self.schema), broadcast_if_small(beaten), keys, "anti")
         are_tiny = sum(map(self.file_sizes.get, touched)) <= len(touched) * _KEPT_APART_FROM_BYTES
         if are_tiny or not fits_broadcast(beaten):
             return self.stage(survivors.unionByName(new, allowMissingColumns=True).repartitionByRange(*cluster_by))
-        staged = self.stage(self._with_stored_columns(new).repartitionByRange(*cluster_by))
+        staged = self.stage(new.repartitionByRange(*cluster_by))
         copies = survivors.unionByName(self.read_paths([], staged.schema), allowMissingColumns=True)
         with with_files_apart(self.spark):
             return self.stage(copies, beside=staged)
