@@ -109,7 +109,7 @@ def stated_queries(queries: ModuleType, statements: ModuleType) -> list:
 
 @contextmanager
 def bytes_moved(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """Once the block has ended: the bytes that its jobs have ``shuffled`` and ``written``."""
+    """Once the block has ended: the bytes that its jobs have ``shuffled`` and ``written``, and their ``rows_read``."""
     moved, tag, context = SimpleNamespace(), uuid.uuid4().hex, spark.sparkContext
     context.addJobTag(tag)
     try:
@@ -119,7 +119,10 @@ def bytes_moved(spark: SparkSession) -> Iterator[SimpleNamespace]:
     scala_context = context._jsc.sc()
     scala_context.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, scala_context.statusTracker().getJobIdsForTag(tag))
-    stages = list(map(scala_context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    # In a long session Spark forgets skipped stages first, however recent. They have moved nothing.
+    known = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = list(map(scala_context.statusStore().lastStageAttempt, known))
+    moved.rows_read = sum(stage.inputRecords() for stage in stages)
     moved.shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
     moved.written = sum(stage.outputBytes() for stage in stages)
 

Stop scanning silver just to count it in publish_current_silver

Symptom: Publishing, compaction and merges each opened silver's files again only to count rows that another pass reads anyway.
Evidence: On 2 million trips, 10 of the 56 scans did nothing but count, and made up 13.0 of the 70.6 million rows read.
Fix: The published count is the sum of the per-date figures, compaction counts while it finds each file's time span, and a merge tallies its matches as it writes them; a count mismatch still fails and names both counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1178 -> 1250 s, shuffle 2.75 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 14.59 -> 8.65 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 738 -> 772 MB; at 6 GB of input CPU 4780 -> 4741 s, shuffle 17.12 -> 17.12 GB, spill 2.70 -> 1.61 GB, read 81.79 -> 46.78 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1154 -> 1194 s, shuffle 2.74 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 14.59 -> 8.66 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 772 -> 738 MB.

@@ -77,18 +77,18 @@ def compact_merged(spark: SparkSession, silver: str, target_file_bytes: int = TA
         part, files = table.read_paths(run, table.schema), math.ceil(sum(map(small.get, run)) / target_file_bytes)
         return part.repartitionByRange(files, *RECENCY) if files > 1 else part.coalesce(1)
 
+    bounds = (F.expr(f"coalesce(string({bound}(received_at)), '')") for bound in ("min", "max"))
+    by_file = rows.groupBy("_file").agg(*bounds, F.expr("count(*) AS rows")).collect()
+    spans = dict.fromkeys(small, ("", "")) | {name: (first, last) for name, first, last, _ in by_file}
     staged = None
     with session_settings(spark, FOR_SEPARATE_PARTS):
-        for runs in batched(_runs_in_time(rows, small, target_file_bytes), _RUNS_PER_WRITE):
+        for runs in batched(_runs_in_time(spans, small, target_file_bytes), _RUNS_PER_WRITE):
             staged = table.stage(union_all(map(joined, runs)).sortWithinPartitions(*RECENCY), beside=staged)
-    return _exchange(table, list(small), rows.count(), staged)
+    return _exchange(table, list(small), sum(file.rows for file in by_file), staged)
 
 
-def _runs_in_time(rows: DataFrame, sizes: dict[str, int], target_file_bytes: int) -> list[list[str]]:
+def _runs_in_time(spans: dict[str, tuple[str, str]], sizes: dict[str, int], target_file_bytes: int) -> list[list[str]]:
     """The files in order of receipt, in runs of up to the target size. Files that overlap always share a run."""
-    bounds = (F.expr(f"coalesce(string({bound}(received_at)), '')") for bound in ("min", "max"))
-    spans = dict.fromkeys(sizes, ("", ""))
-    spans |= {name: (first, last) for name, first, last in rows.groupBy("_file").agg(*bounds).collect()}
     overlapping, reached = [], ""
     for name in sorted(spans, key=spans.get):
         first, last = spans[name]
@@ -111,7 +111,7 @@ def _runs_in_time(rows: DataFrame, sizes: dict[str, int], target_file_bytes: int
 def _exchange(table: SnapshotTable, old_paths: list[str], old_rows: int, staged: Staged) -> Compaction:
     require_equal_counts({"old files": old_rows, "new files": staged.rows})
     files_before = len(table.paths)
-    table.publish(staged, old_paths)
+    table.publish(staged, old_paths, replaced_rows=old_rows)
     result = Compaction(old_rows, files_before, len(table.paths))
     log.info("Rewrote %d rows; %d files became %d", *result)
     return result

@@ -16,7 +16,7 @@ from tripstrata.plans.silver import for_export
 from tripstrata.schema import FARE_PER_MILE
 from tripstrata.sources.datasets import read_dataset
 from tripstrata.sources.tables import read_trips
-from tripstrata.sources.workspace import materialize, new_workspace
+from tripstrata.sources.workspace import new_workspace
 
 
 def silver_upsert_latest(
@@ -51,22 +51,26 @@ def publish_current_silver(
             compact_merged(spark, silver)
         else:
             upsert_latest(trips.where(batch), silver, unkeyed)
-        by_date = published_silver(spark, silver).groupBy(pickup_date().alias("pickup_date"))
-        totals = by_date.agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("sum(total_amount) AS revenue"),
-            F.count(named(FARE_PER_MILE)).alias("rated_rows"),
-            F.expr("max(received_at) AS last_received_at"),
-        )
-        # In one aggregation with the distinct count, all totals would be shuffled once per trip.
-        trip_counts = by_date.agg(F.count_distinct("trip_id")).toDF("day", "trip_count")
-        figures = totals.join(trip_counts, F.expr("day <=> pickup_date")).select(
-            "pickup_date", "row_count", "trip_count", "revenue", "rated_rows", "last_received_at"
-        )
-        stages.append(materialize(figures.select(F.lit(stage_no).alias("stage_no"), "*"), "figures"))
+        figures = published_silver(spark, silver, summarize=_figures_by_date)
+        stages.append(figures.select(F.lit(stage_no).alias("stage_no"), "*"))
     return union_all(stages)
 
 
+def _figures_by_date(silver: DataFrame) -> DataFrame:
+    by_date = silver.groupBy(pickup_date().alias("pickup_date"))
+    totals = by_date.agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("sum(total_amount) AS revenue"),
+        F.count(named(FARE_PER_MILE)).alias("rated_rows"),
+        F.expr("max(received_at) AS last_received_at"),
+    )
+    # In one aggregation with the distinct count, all totals would be shuffled once per trip.
+    trip_counts = by_date.agg(F.count_distinct("trip_id")).toDF("day", "trip_count")
+    return totals.join(trip_counts, F.expr("day <=> pickup_date")).select(
+        "pickup_date", "row_count", "trip_count", "revenue", "rated_rows", "last_received_at"
+    )
+
+
 def silver_late_day_reload(spark: SparkSession, data_dir: str, first_load_at: str = "2024-03-25") -> DataFrame:
     """Store silver by date as of ``first_load_at``, reload what came later, and report each date before and after."""
     trips = read_trips(spark, data_dir)

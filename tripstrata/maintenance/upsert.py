@@ -1,6 +1,8 @@
 """A silver table that holds the current version of each trip, in files that any Parquet reader can use."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.operators.records import RECENCY, require_columns
@@ -8,6 +10,7 @@ from tripstrata.plans.checks import require_equal_counts
 from tripstrata.plans.silver import TAXI_RULE, SilverRule
 from tripstrata.sources import storage
 from tripstrata.sources.snapshots import SnapshotTable
+from tripstrata.sources.workspace import materialize
 
 
 def upsert_latest(batch: DataFrame, silver: str, unkeyed: str, rule: SilverRule = TAXI_RULE) -> None:
@@ -26,18 +29,30 @@ def upsert_latest(batch: DataFrame, silver: str, unkeyed: str, rule: SilverRule
     SnapshotTable(spark, silver).upsert(keyed, ["trip_id"], cluster_by=RECENCY, newer_by=RECENCY)
 
 
-def published_silver(spark: SparkSession, silver: str) -> DataFrame:
+def published_silver(
+    spark: SparkSession, silver: str, summarize: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """The rows of the ``*.parquet`` files directly in the folder of a merged table, as an outside reader sees them.
 
     A merge that was stopped while it moved its files is finished first. Fails unless those files then hold as many
     rows as the merges so far add up to.
+
+    With ``summarize``, which must put every row in one group and give each group's ``row_count``, that summary is
+    stored and returned instead. It outlasts later merges, and the files need no count of their own.
     """
     table = SnapshotTable(spark, silver)
     table.finish_moves()
     reader = spark.read.schema(table.schema)
     published = reader.parquet(storage.child(storage.without_wildcards(silver), "*.parquet"))
-    require_equal_counts({"published": published.count(), "current": table.row_count})
-    return published
+    if summarize is None:
+        result, rows = published, published.count()
+    else:
+        total = Observation()
+        summary = summarize(published).observe(total, F.expr("coalesce(sum(row_count), 0) AS rows"))
+        result = materialize(summary, "figures")
+        rows = total.get["rows"]
+    require_equal_counts({"published": rows, "current": table.row_count})
+    return result
 
 
 def _add_unseen(rows: DataFrame, table: SnapshotTable) -> None:

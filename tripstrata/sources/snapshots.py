@@ -126,14 +126,25 @@ class SnapshotTable:
         writer.mode("append" if beside else "error").parquet(storage.child(self.location, folder))
         return Staged(folder, written.get["rows"] + (beside.rows if beside else 0), rows.schema, divided_by)
 
-    def publish(self, staged: Staged, replaced: Collection[str] = (), notes: Mapping | None = None) -> None:
-        """Put the ``staged`` files in place of those ``replaced``, and store ``notes`` in the same step."""
+    def publish(
+        self,
+        staged: Staged,
+        replaced: Collection[str] = (),
+        notes: Mapping | None = None,
+        replaced_rows: int | None = None,
+    ) -> None:
+        """Put the ``staged`` files in place of those ``replaced``, and store ``notes`` in the same step.
+
+        The replaced files are counted, unless the caller has just read them and gives their ``replaced_rows``.
+        """
         self.finish_moves()
+        if replaced_rows is None:
+            replaced_rows = self._count(replaced)
         self._journal.append(
             {
                 "schema": staged.schema.jsonValue(),
                 "divided_by": list(staged.divided_by),
-                "rows": self.row_count - self._count(replaced) + staged.rows,
+                "rows": self.row_count - replaced_rows + staged.rows,
                 "notes": {**self.notes, "rewritten": self.is_rewritten or bool(replaced), **(notes or {})},
                 "moves": {"staged": staged.folder, "replaced": sorted(replaced)},
             }
@@ -236,29 +247,40 @@ class SnapshotTable:
         self, new: DataFrame, contested: DataFrame, keys: Sequence[str], cluster_by: Sequence[str], notes: Mapping
     ) -> None:
         """Publish the ``new`` rows in place of the stored ones, except for the ``contested`` keys that they lose."""
-        with temporary_table(contested.where(F.isnotnull("_file")), "matches") as matches:
-            by_file = matches.groupBy("_file").agg(F.count_if("_wins"), F.count_if(~F.col("_wins"))).collect()
-            touched, outdated = [file for file, wins, _ in by_file if wins], sum(row[2] for row in by_file)
+        tally = Observation()
+        matched = contested.where(F.isnotnull("_file")).observe(
+            tally,
+            F.expr("collect_set(if(_wins, _file, NULL)) AS touched"),
+            F.expr("count_if(_wins) AS beaten"),
+            F.expr("count_if(NOT _wins) AS outdated"),
+        )
+        with temporary_table(matched, "matches") as matches:
+            found = tally.get
             beaten, beating = (matches.where(test) for test in ("_wins", "NOT _wins"))
-            winners = matching_keys(new, broadcast_if_small(beating), keys, "anti") if outdated else new
-            self.publish(self._stage_merged(winners, touched, beaten, keys, cluster_by), touched, notes)
+            winners = matching_keys(new, broadcast_if_small(beating), keys, "anti") if found["outdated"] else new
+            staged, copied = self._stage_merged(winners, found["touched"], beaten, keys, cluster_by)
+            replaced_rows = None if copied is None else copied + found["beaten"]
+            self.publish(staged, found["touched"], notes, replaced_rows)
 
     def _stage_merged(
         self, new: DataFrame, touched: Sequence[str], beaten: DataFrame, keys: Sequence[str], cluster_by: Sequence[str]
-    ) -> Staged:
+    ) -> tuple[Staged, int | None]:
         """Stage the ``new`` rows, and those of the ``touched`` files whose keys are not ``beaten``.
 
         Each of those files covers a range already, so it is copied on its own, without a shuffle. They are divided
         anew only if they are tiny, or if the beaten keys are too many to broadcast. ``new`` has every stored column.
+        Also returns the number of rows copied, which is not known if the files were divided anew.
         """
         survivors = matching_keys(self.read_paths(touched, self.schema), broadcast_if_small(beaten), keys, "anti")
         are_tiny = sum(map(self.file_sizes.get, touched)) <= len(touched) * _KEPT_APART_FROM_BYTES
         if are_tiny or not fits_broadcast(beaten):
-            return self.stage(survivors.unionByName(new, allowMissingColumns=True).repartitionByRange(*cluster_by))
+            together = survivors.unionByName(new, allowMissingColumns=True)
+            return self.stage(together.repartitionByRange(*cluster_by)), None
         staged = self.stage(new.repartitionByRange(*cluster_by))
         copies = survivors.unionByName(self.read_paths([], staged.schema), allowMissingColumns=True)
         with with_files_apart(self.spark):
-            return self.stage(copies, beside=staged)
+            with_copies = self.stage(copies, beside=staged)
+        return with_copies, with_copies.rows - staged.rows
 
     def _skips(self, rows: DataFrame, batch_id: int | None) -> bool:
         """True if the table holds this micro-batch already. Its rows are still computed, for the stream's state."""
