@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tests.support import after, bytes_moved, rows_of, trip, trips_frame
 from tripstrata.errors import CountMismatchError
+from tripstrata.functions.times import clock_time
 from tripstrata.maintenance import compaction
 from tripstrata.maintenance.upsert import published_silver, upsert_latest
+from tripstrata.plans.silver import TAXI_RULE
 from tripstrata.sources import snapshots
+from tripstrata.sources.repeated_scan import RepeatedScan
 from tripstrata.sources.snapshots import SnapshotTable
 
 
@@ -20,6 +23,16 @@ def rows_per_cab(silver):
     return silver.groupBy("cab_id").agg(F.expr("count(*) AS row_count"))
 
 
+def stored_files(spark, folder, files):
+    for records in files:
+        trips_frame(spark, records).coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def received_on(day):
+    return F.col("received_at") == clock_time(after(days=day))
+
+
 def test_a_summary_of_published_silver_is_its_count_too(spark, tables):
     upsert_latest(trips_frame(spark, [trip(number, cab_id=number % 2 or None) for number in range(100)]), *tables)
     with bytes_moved(spark) as moved:
@@ -67,3 +80,39 @@ def test_the_row_count_follows_repeated_outdated_unkeyed_and_empty_batches(spark
         upsert_latest(trips_frame(spark, batch), *tables)
         assert SnapshotTable(spark, tables[0]).row_count == len(records)
         assert rows_of(spark.read.parquet(tables[0]), "record_id") == [(record,) for record in records]
+
+
+def test_whole_rows_are_read_only_from_the_files_that_hold_the_batch(spark, tables, other_store):
+    days = [[trip(100 * day + number, received_at=after(days=day)) for number in range(100)] for day in range(8)]
+    received = stored_files(spark, f"{other_store.address}/a b+100%", days)
+    with bytes_moved(spark) as moved:
+        upsert_latest(received.where(received_on(3)), *tables)
+    assert moved.rows_read < 2 * 800
+    assert rows_of(published_silver(spark, tables[0]), "record_id") == [(record,) for record in range(300, 400)]
+
+
+def test_files_with_only_unkeyed_or_repeated_rows_of_a_batch_are_not_skipped(spark, tables, tmp_path):
+    def sent(day, record_id, trip_id):
+        return trip(record_id, trip_id=trip_id, received_at=after(days=day))
+
+    files = [
+        [sent(0, 1, 1), sent(0, 2, 2), sent(1, 3, 1)],
+        [sent(0, 2, 2), sent(1, 4, None)],
+        [sent(0, 5, None), sent(0, 5, None)],
+        [sent(2, 6, None)],
+    ]
+    received = stored_files(spark, str(tmp_path / "a b%20c"), files)
+    for day in (9, 0, 1, 2, 9, 0):
+        upsert_latest(received.where(received_on(day)), *tables)
+    silver, unkeyed = (published_silver(spark, table) for table in tables)
+    assert rows_of(silver, "trip_id", "record_id") == [(1, 3), (2, 2)]
+    assert rows_of(unkeyed, "record_id") == [(4,), (5,), (6,)]
+    assert silver.columns == unkeyed.columns == TAXI_RULE.apply(received).columns
+
+
+def test_rows_without_one_fixed_file_are_read_as_they_are(spark, tmp_path):
+    received = stored_files(spark, str(tmp_path), [[trip(1)], [trip(1)]])
+    for rows in (received.dropDuplicates(["record_id"]), received.union(received), trips_frame(spark, [trip(1)])):
+        batch = rows.where("cab_id = 1")
+        scan = RepeatedScan(batch)
+        assert scan.first is scan.later() is batch

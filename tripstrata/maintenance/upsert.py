Reread only the files that hold the batch in silver_upsert_latest

Symptom: Every pass of a merge decoded the whole trips table, since Spark does not skip Parquet files by a filter on a clock time such as received_at.
Evidence: On 2 million trips in 8 files, the passes for whole rows read 27.5 million rows, although each batch lies in 3 or 4 of the files.
Fix: The pass over the keys now comes first and notes which files hold the batch; the passes for unkeyed records, repeated keys and new rows open only those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 978 -> 961 s, shuffle 2.80 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 14.56 -> 7.93 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3833 -> 3781 s, shuffle 18.53 -> 18.52 GB, spill 0.00 -> 0.00 GB, read 82.48 -> 45.21 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 991 -> 1095 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 14.52 -> 7.91 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,6 +1,7 @@
 """A silver table that holds the current version of each trip, in files that any Parquet reader can use."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,8 @@ def upsert_latest(batch: DataFrame, silver: str, unkeyed: str, rule: SilverRule
     """
     require_columns(batch, "trip_id", *RECENCY)
     spark, rows = batch.sparkSession, rule.apply(batch)
-    _add_unseen(rows.where(F.isnull("trip_id")), SnapshotTable(spark, unkeyed))
-    keyed = rows.where(F.isnotnull("trip_id"))
-    SnapshotTable(spark, silver).upsert(keyed, ["trip_id"], cluster_by=RECENCY, newer_by=RECENCY)
+    set_aside = partial(_add_unseen, table=SnapshotTable(spark, unkeyed))
+    SnapshotTable(spark, silver).upsert(rows, ["trip_id"], cluster_by=RECENCY, newer_by=RECENCY, set_aside=set_aside)
 
 
 def published_silver(

@@ -9,8 +9,10 @@ Nothing is deleted here; ``superseded_files`` names what a retention rule may ex
 """
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import nullcontext
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +25,7 @@ from tripstrata.operators.records import latest_versions, marked_by, rows_of_ver
 from tripstrata.session import with_files_apart
 from tripstrata.sources import storage
 from tripstrata.sources.journal import Journal
+from tripstrata.sources.repeated_scan import RepeatedScan
 from tripstrata.sources.workspace import temporary_table
 
 _STAGED_FOLDER = "_staged"
@@ -180,12 +183,15 @@ class SnapshotTable:
         cluster_by: Sequence[str],
         batch_id: int | None = None,
         newer_by: Sequence[str] = (),
+        set_aside: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Add ``changes``, one row per key, in place of the stored rows with those keys. Null equals null.
 
         With ``newer_by``, a key may come more than once, and its greatest row in those columns counts if that is
         greater than the stored row too. This is settled on those columns and the keys alone. ``changes`` is then
-        read again for the whole rows, so it must give the same rows each time.
+        read again for the whole rows, from only the files that hold it, so it must give the same rows each time.
+
+        With ``set_aside``, rows with a null in their keys are handed to it instead, before the table changes.
 
         The stored keys are read once, and only those that ``changes`` may hold are shuffled. New rows are written in
         ranges of ``cluster_by`` and only files that lose a row are rewritten, so that old rows settle in files which
@@ -194,10 +200,16 @@ class SnapshotTable:
         if self._skips(changes, batch_id):
             return
         notes, counted = {"batch_id": batch_id, "rewritten": True}, Observation()
+        is_offered = reduce(and_, map(F.isnotnull, keys)) if set_aside else F.lit(True)
         with nullcontext(changes) if newer_by else temporary_table(changes, "changes") as repeatable:
-            offered = self._with_stored_columns(repeatable)
-            versions = self._compared(offered, keys, newer_by).observe(counted, F.count_if("_wins").alias("wins"))
+            scan = RepeatedScan(repeatable)
+            compared = self._compared(self._with_stored_columns(scan.first.where(is_offered)), keys, newer_by)
+            versions = compared.observe(counted, F.expr("count(*) AS offered"), F.count_if("_wins").alias("wins"))
             with temporary_table(versions.where("_repeated OR _file IS NOT NULL"), "contested") as contested:
+                rows = scan.later() if counted.get["offered"] else repeatable
+                if set_aside:
+                    set_aside(rows.where(~is_offered))
+                offered = self._with_stored_columns(rows.where(is_offered))
                 new = rows_of_versions(offered, contested, keys, newer_by) if newer_by else offered
                 if not self.files:
                     self.publish(self.stage(new.repartitionByRange(*cluster_by)), notes=notes)
