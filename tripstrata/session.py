@@ -14,6 +14,9 @@ FOR_CONVERTING_TEXT = {"spark.sql.codegen.wholeStage": "false"}
 # Otherwise Spark runs a union of one-task parts in a single task.
 FOR_SEPARATE_PARTS = {"spark.sql.unionOutputPartitioning": "false"}
 
+# Only Spark's newer Parquet reader can add up the counts in the footers. The default one yields an empty row per row.
+FOR_COUNTING = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 SESSION_DEFAULTS = {
     **FOR_WIDE_EXPRESSIONS,
     "spark.sql.session.timeZone": "UTC",

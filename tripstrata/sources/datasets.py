@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tripstrata.errors import StorageError
 from tripstrata.schema import DATASET_NAME
+from tripstrata.session import FOR_COUNTING, session_settings
 from tripstrata.sources import storage
 from tripstrata.sources.snapshots import SnapshotTable
 
@@ -45,4 +46,6 @@ def row_count(spark: SparkSession, location: str) -> DataFrame:
 
 
 def count_rows(spark: SparkSession, location: str) -> int:
-    return read_dataset(spark, location, StructType()).count()
+    """The dataset's rows, as the sum of the counts in its files' footers."""
+    with session_settings(spark, FOR_COUNTING):
+        return read_dataset(spark, location, StructType()).count()
